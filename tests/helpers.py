@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,18 @@ def assert_share(count: int, total: int, chance: float) -> None:
     assert abs(count - total * chance) <= 5 * math.sqrt(total * chance * (1 - chance))
 
 
+def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
+    """The area under the ROC curve, from the rank sum of the positive rows."""
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+
+
+def assert_same_values(left: pd.DataFrame, right: pd.DataFrame, columns: list[str]) -> None:
+    """Two pandas frames hold the same rows in the given columns, repeats included."""
+    ordered = [df[columns].sort_values(columns, ignore_index=True) for df in (left, right)]
+    pd.testing.assert_frame_equal(*ordered, check_dtype=False, rtol=1e-9)
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type) or pa.types.is_large_list(data_type):

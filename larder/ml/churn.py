@@ -27,7 +27,7 @@ FEATURES = (
 
 
 def churn_examples(orders: DataFrame) -> DataFrame:
-    """Per customer with two or more orders: was the last gap long, and how were the earlier ones?"""
+    """Per customer with two or more orders, their earlier gaps and whether the last was long."""
     gap, earlier = F.col("days_since_prior_order"), ~F.col("is_last")
     # A first order's gap is only a filled-in zero.
     observed = earlier & (F.col("order_number") > 1)

@@ -40,16 +40,13 @@ def cluster_customers(customers: DataFrame, groups: int = GROUPS) -> Clustering:
     }
     points = customers.withColumns(standardised)
     assembler = VectorAssembler(inputCols=list(COORDINATES), outputCol="features")
-    k_means = KMeans(
-        k=groups, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, seed=SEED, predictionCol="cluster_id"
-    )
+    k_means = KMeans(k=groups, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, seed=SEED)
     with training_rows(points, ["user_id"]) as rows:
-        model = k_means.fit(assembler.transform(rows))
+        model = k_means.fit(assembler.transform(rows)).setPredictionCol("cluster_id")
     placed = materialize(model.transform(assembler.transform(points)).drop("features"))
 
-    centres = placed.groupBy("cluster_id").agg(
-        F.count("*").alias("customers"), *[F.avg(name).alias(f"mean_{name}") for name in COORDINATES]
-    )
+    means = [F.avg(name).alias(f"mean_{name}") for name in COORDINATES]
+    centres = placed.groupBy("cluster_id").agg(F.count("*").alias("customers"), *means)
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in COORDINATES))
     members = lookup(placed, centres, "cluster_id").select(
         *placed.drop(*COORDINATES).columns, distance.alias("distance")

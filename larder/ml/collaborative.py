@@ -37,8 +37,8 @@ class PurchaseMatrix:
         """The matrix of a table with one row per `user_id` and `product_id`."""
 
         def numbered(entity: str) -> DataFrame:
-            key = f"{entity}_id"
-            ranked = number_rows(bought.groupBy(key).count(), [F.desc("count"), key], f"{entity}_no")
+            key, number = f"{entity}_id", f"{entity}_no"
+            ranked = number_rows(bought.groupBy(key).count(), [F.desc("count"), key], number)
             return materialize(ranked.drop("count"))
 
         tasks = [partial(numbered, "user"), partial(numbered, "product")]
@@ -47,7 +47,7 @@ class PurchaseMatrix:
         return cls(customers, products, materialize(cells.select("user_no", "product_no")))
 
     def histories(self) -> DataFrame:
-        """Each customer with the numbers they `bought`, of which there is one per product at most."""
+        """Each customer with the product numbers they `bought`; the catalogue bounds the list."""
         bought = self.cells.groupBy("user_no").agg(F.collect_list("product_no").alias("bought"))
         return self.customers.join(bought, "user_no")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.ml.churn import GAP_CEILING_DAYS
 from larder.ml.fitting import on_expressions
+from larder.operators.joins import never_broadcast
 from larder.operators.ranking import top_k
 
 EARLY_ORDERS = 3
@@ -33,7 +34,7 @@ def value_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
     baskets = lines.groupBy("order_id").agg(
         F.count("*").alias("items"), F.count_if(F.col("reordered") == 1).alias("reorders")
     )
-    sized = orders.join(baskets, "order_id", "left").fillna(0, ["items", "reorders"])
+    sized = orders.join(never_broadcast(baskets), "order_id", "left").fillna(0)
     first = top_k(sized, ["order_number", "order_id"], EARLY_ORDERS, "nth", by=["user_id"])
     gap = F.least(F.greatest("days_since_prior_order", F.lit(0.0)), F.lit(GAP_CEILING_DAYS))
     early = first.groupBy("user_id").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.ml.fitting import on_expressions
+from larder.operators.cleaning import attach_orders
 from larder.operators.features import mark_last_orders
 from larder.operators.joins import lookup
 from larder.workspace import materialize
@@ -30,10 +31,10 @@ def point_in_time_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Last orders supply the label and nothing else. Customers whose last order has no lines give no
     examples, but their earlier lines still count towards the product features.
     """
-    orders = mark_last_orders(orders).select("order_id", "user_id", "order_number", "is_last")
+    orders = mark_last_orders(orders)
     earlier = ~F.col("is_last")
     pairs = materialize(
-        lookup(lines, orders, "order_id")
+        attach_orders(lines, orders, ["user_id", "order_number", "is_last"])
         .groupBy("user_id", "product_id")
         .agg(
             F.max(F.col("is_last").cast("double")).alias("label"),

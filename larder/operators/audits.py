@@ -9,7 +9,7 @@ from larder.functions import validity
 from larder.functions.labels import first_match
 from larder.functions.ratios import percent
 from larder.operators.cleaning import distinct_orders
-from larder.operators.joins import lookup, with_totals
+from larder.operators.joins import lookup, never_broadcast, with_totals
 
 
 def cleaning_funnel(raw_orders: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def dropped_lines(lines: DataFrame, raw_orders: DataFrame, products: DataFrame)
         "order_id", validity.is_valid_order().alias("_order_is_valid")
     )
     catalogue = products.select("product_id").distinct().withColumn("_catalogued", F.lit(True))
-    checked = lookup(lines, orders, "order_id", how="left")
+    checked = lookup(lines, never_broadcast(orders), "order_id", how="left")
     checked = lookup(checked, catalogue, "product_id", how="left")
     reason = first_match(
         [
@@ -92,7 +92,7 @@ def doubtful_reorder_flags(lines: DataFrame) -> DataFrame:
     expected = (F.col("order_number") > F.col("_first_number")).cast("int")
     flagged = lines.select("order_id", "user_id", "product_id", "order_number", "reordered")
     return (
-        lookup(flagged, first_bought, "user_id", "product_id")
+        lookup(flagged, never_broadcast(first_bought), "user_id", "product_id")
         .where(~F.col("reordered").eqNullSafe(expected))
         .select(*flagged.columns, expected.alias("expected_reordered"))
     )

@@ -16,24 +16,17 @@ from larder.operators.joins import with_totals
 
 
 def list_baskets(lines: DataFrame) -> DataFrame:
-    """Per order, the product id and name of each of its lines, ascending by id."""
-    per_product = lines.groupBy("order_id", "product_id", "product_name").count()
-    entries = F.sort_array(F.collect_list(F.struct("product_id", "product_name", "count")))
-
-    def repeated(field: str):
-        return F.flatten(
-            F.transform("entries", lambda e: F.array_repeat(e[field], e["count"].cast("int")))
-        )
-
-    return (
-        per_product.groupBy("order_id")
-        .agg(entries.alias("entries"), F.sum("count").cast("int").alias("basket_size"))
-        .select(
-            "order_id",
-            repeated("product_id").alias("products"),
-            repeated("product_name").alias("product_names"),
-            "basket_size",
-        )
+    """Per order, the product id and name of each of its lines, ascending by id.
+
+    A row is as long as its order, so this is for export only; mining uses `item_sets`.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("product_id", "product_name")))
+    listed = lines.groupBy("order_id").agg(entries.alias("entries"))
+    return listed.select(
+        "order_id",
+        F.col("entries.product_id").alias("products"),
+        F.col("entries.product_name").alias("product_names"),
+        F.size("entries").alias("basket_size"),
     )
 
 
@@ -68,20 +61,25 @@ def multi_line_share(sizes: DataFrame, min_size: int = 2) -> DataFrame:
     )
 
 
-def item_sets(lines: DataFrame, item: str = "product_id", by: Sequence[str] = ()) -> DataFrame:
-    """One row per order, with its distinct non-null values of `item` as the array `items`."""
-    return lines.groupBy(*by, "order_id").agg(F.collect_set(item).alias("items"))
+def item_sets(lines: DataFrame, item: str = "product_id") -> DataFrame:
+    """Per order, its distinct non-null values of `item` as the sorted array `items`."""
+    return lines.groupBy("order_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
-def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each `item`, the baskets that hold it (`item_count`) and all `baskets` of its group."""
+def count_items(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each `item` with the number of baskets that hold it, `item_count`."""
     members = baskets.select(*by, F.explode("items").alias("item"))
-    counts = members.groupBy(*by, "item").agg(F.count("*").alias("item_count"))
-    return with_totals(counts, baskets.groupBy(*by).agg(F.count("*").alias("baskets")), by)
+    return members.groupBy(*by, "item").agg(F.count("*").alias("item_count"))
+
+
+def item_support(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`count_items` beside the number of all `baskets` in the item's group."""
+    totals = baskets.groupBy(*by).agg(F.count("*").alias("baskets"))
+    return with_totals(count_items(baskets, by), totals, by)
 
 
 def keep_items(baskets: DataFrame, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Baskets cut down to the items listed in `wanted`; those left empty disappear."""
     members = baskets.select(*by, "order_id", F.explode("items").alias("item"))
     kept = members.join(wanted, [*by, "item"], "left_semi")
-    return kept.groupBy(*by, "order_id").agg(F.collect_list("item").alias("items"))
+    return kept.groupBy(*by, "order_id").agg(F.sort_array(F.collect_list("item")).alias("items"))

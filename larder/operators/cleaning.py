@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.labels import activity_level, daypart
 from larder.functions.validity import CLEAN, filled_gap, is_valid_order
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, never_broadcast
 from larder.operators.ranking import smallest_per_key
 from larder.sources import schemas
 
@@ -52,12 +52,24 @@ def enrich_products(products: DataFrame, aisles: DataFrame, departments: DataFra
 
 def catalogued_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines whose product is in the catalogue."""
-    return lookup(lines, products.select("product_id"), "product_id", how="left_semi")
+    return lookup(lines, products.select("product_id").distinct(), "product_id", how="left_semi")
 
 
-def attach_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines that belong to a clean order, with its customer and timing."""
-    return lookup(lines, orders.select("order_id", "user_id", *ORDER_TIMING), "order_id")
+def attach_orders(
+    lines: DataFrame, orders: DataFrame, columns: Iterable[str] = ("user_id", *ORDER_TIMING)
+) -> DataFrame:
+    """The lines that belong to one of the `orders`, with that order's `columns`."""
+    return lookup(lines, never_broadcast(orders.select("order_id", *columns)), "order_id")
+
+
+def match_orders(per_order: DataFrame, orders: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
+    """Like `attach_orders`, for lines that are already reduced to one or a few rows per order.
+
+    Reducing first is much cheaper wherever a job allows it. An order's lines lie side by side in
+    the files and combine before the shuffle, no key is left hot, and the join can reuse the
+    partitioning of both sides.
+    """
+    return per_order.join(never_broadcast(orders.select("order_id", *columns)), "order_id")
 
 
 def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

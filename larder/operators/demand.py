@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.cleaning import attach_orders, match_orders
 from larder.operators.joins import lookup
 from larder.operators.ranking import running_total
 
@@ -17,21 +18,23 @@ SKETCH_BITS = 12
 PERCENTILE_ACCURACY = 10_000
 
 
-def demand_totals(lines: DataFrame) -> DataFrame:
+def demand_totals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, distinct orders and reorder rate for every subset of department, weekday and hour.
 
     An order has one weekday and one hour, so its count adds up along both. Only two groupings,
     with and without the department, need to see order ids; the other six are sums of their cells.
     """
     weekday, hour, department = "order_dow", "order_hour_of_day", "department_name"
-    order = ["order_id", weekday, hour]
-    per_order = lines.groupingSets([order, [*order, department]], *order, department).agg(
+    shelved = lookup(lines, products.select("product_id", department), "product_id")
+    groupings = [["order_id"], ["order_id", department]]
+    per_order = shelved.groupingSets(groupings, "order_id", department).agg(
         (F.grouping(department) == 0).alias("by_department"),
         F.count("*").alias("lines"),
         F.count_if(F.col("reordered") == 1).alias("reorders"),
     )
     fixed = ["by_department", department]
-    cells = per_order.groupBy(*fixed, weekday, hour).agg(
+    timed = match_orders(per_order, orders, [weekday, hour])
+    cells = timed.groupBy(*fixed, weekday, hour).agg(
         F.sum("lines").alias("lines"),
         F.count("*").alias("orders"),
         F.sum("reorders").alias("reorders"),
@@ -58,9 +61,8 @@ def due_for_restock(
     gap = F.greatest("days_since_prior_order", F.lit(0.0)).alias("gap")
     gaps = orders.select("user_id", "order_number", "order_id", gap)
     days = running_total(gaps, F.col("gap"), "day", ["order_number", "order_id"], by=["user_id"])
-    days = days.select("order_id", "user_id", "day")
     regular = (
-        lookup(lines.select("order_id", "product_id"), days, "order_id")
+        attach_orders(lines, days, ["user_id", "day"])
         .groupBy("user_id", "product_id")
         .agg(
             F.count_distinct("order_id").alias("purchases"),

@@ -26,6 +26,9 @@ CONFUSION_CELLS = {
     "true_negatives": (0, 0),
 }
 SCORE_BINS = 10
+# A model has decayed when its latest week is past either limit, measured from its first week.
+MAX_STABILITY_INDEX = 0.1
+MAX_BRIER_GROWTH = 1.05
 
 _SECONDS_PER_DAY = 86_400
 _EPOCH_WEEKDAY = 3
@@ -87,15 +90,22 @@ def prediction_metrics(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> Dat
 
 
 def roc_auc(
-    scores: DataFrame, score: str = "probability", by: Sequence[str] = BY_VERSION
+    scores: DataFrame,
+    score: str = "probability",
+    by: Sequence[str] = BY_VERSION,
+    weight: str | None = None,
 ) -> DataFrame:
-    """`positives`, `negatives` and the exact area `auc_<score>`, with tied scores counting half."""
+    """`positives`, `negatives` and the exact area `auc_<score>`, with tied scores counting half.
+
+    `weight` names a column that says how many cases each row stands for.
+    """
+    cases = F.col(weight) if weight else F.lit(1)
     levels = (
         _labelled(scores)
         .groupBy(*by, score)
         .agg(
-            F.count_if(F.col("label") == 1).alias("positives"),
-            F.count_if(F.col("label") == 0).alias("negatives"),
+            sum_or_zero(F.when(F.col("label") == 1, cases)).alias("positives"),
+            sum_or_zero(F.when(F.col("label") == 0, cases)).alias("negatives"),
         )
     )
     ranked = running_total(levels, F.col("negatives"), "negatives_so_far", [score], by)
@@ -197,5 +207,22 @@ def weekly_drift(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> DataFrame
     )
 
 
+def detect_decay(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> DataFrame:
+    """Each model's first and latest week of `weekly_drift` compared, and whether it `decayed`."""
+    judged_week = F.when(F.isnotnull("brier_score"), F.col("week_start"))
+    trend = (
+        weekly_drift(scores, by)
+        .groupBy(*by)
+        .agg(
+            F.max_by("stability_index", "week_start").alias("stability_index"),
+            F.min_by("brier_score", judged_week).alias("first_brier"),
+            F.max_by("brier_score", judged_week).alias("latest_brier"),
+        )
+    )
+    drifted = F.col("stability_index") > MAX_STABILITY_INDEX
+    worsened = F.col("latest_brier") > F.col("first_brier") * MAX_BRIER_GROWTH
+    return trend.withColumn("decayed", F.coalesce(drifted | worsened, F.lit(False)))
+
+
 def _labelled(scores: DataFrame) -> DataFrame:
     return scores.where(F.isnotnull("label"))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from larder.functions import labels
 from larder.functions.labels import STANDARD_CUTOFFS, RfmCutoffs
+from larder.operators.baskets import count_items
 from larder.operators.cleaning import PRODUCT_NAMES
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, never_broadcast
 from larder.operators.ranking import number_rows
 
 FAVORITE_PRODUCTS = 3
 
+PAIR = ("user_id", "product_id")
 RFM_SCORES = {
     "recency": "rfm_recency_score",
     "frequency": "rfm_frequency_score",
@@ -58,7 +60,7 @@ def customer_rfm(
         F.count("*").alias("lines"), F.sum("reordered").alias("reorders")
     )
     habits = (
-        orders.join(baskets, "order_id", "left")
+        orders.join(never_broadcast(baskets), "order_id", "left")
         .groupBy("user_id")
         .agg(
             F.max_by("days_since_prior_order", order_sequence()).alias("recency_days"),
@@ -87,14 +89,13 @@ def customer_rfm(
 
 def purchase_totals(lines: DataFrame) -> DataFrame:
     """Counts and sums per customer and product. Spark skips those that a caller leaves unused."""
-    return lines.groupBy("user_id", "product_id").agg(
+    return lines.groupBy(*PAIR).agg(
         F.count("*").alias("lines"),
         F.sum("reordered").alias("reorders"),
         F.sum("add_to_cart_order").alias("cart_position_sum"),
         F.count("add_to_cart_order").alias("cart_positions"),
         F.max("order_number").alias("last_order_number"),
         F.count_if(F.col("order_number") == 1).alias("first_order_lines"),
-        F.count_distinct("order_id").alias("orders"),
     )
 
 
@@ -107,11 +108,12 @@ def with_diversity(customers: DataFrame, purchases: DataFrame) -> DataFrame:
 def customer_variety(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """How widely each customer shops, and the aisle and department names they buy most from."""
     shelf = ["aisle_id", "aisle_name", "department_id", "department_name"]
+    # One shuffle, made before the names widen the rows, serves every step below.
+    by_customer = purchases.repartition("user_id")
     shelves = (
-        lookup(purchases, products.select("product_id", *shelf), "product_id")
+        lookup(by_customer, products.select("product_id", *shelf), "product_id")
         .groupBy("user_id", *shelf)
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("products"))
-        .repartition("user_id")
     )
     lines_by_name = {
         f"{name}_lines": F.sum("lines").over(Window.partitionBy("user_id", name))
@@ -165,13 +167,12 @@ def customer_features(rfm: DataFrame, purchases: DataFrame, products: DataFrame)
 
 
 def product_sales(purchases: DataFrame) -> DataFrame:
-    """Sales measures per product. An order has one customer, so distinct orders add up."""
+    """Sales measures per product."""
     lines = F.sum("lines")
     cart_position = F.try_divide(F.sum("cart_position_sum"), F.sum("cart_positions"))
     return purchases.groupBy("product_id").agg(
         lines.alias("total_times_ordered"),
         F.count("*").alias("unique_users_ordered"),
-        F.sum("orders").alias("unique_orders_with_product"),
         F.sum("reorders").alias("times_reordered"),
         lines.alias("total_orders"),
         (F.sum("reorders") / lines).alias("product_reorder_rate"),
@@ -191,10 +192,24 @@ def rank_products(purchases: DataFrame) -> DataFrame:
     return number_rows(product_sales(purchases), by_popularity(), "popularity_rank")
 
 
-def product_features(purchases: DataFrame, products: DataFrame) -> DataFrame:
+def product_features(purchases: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
     """The product feature table; products that were never ordered are absent."""
-    names = products.select("product_id", *PRODUCT_NAMES)
-    return names.join(rank_products(purchases), "product_id")
+    orders = count_items(baskets).toDF("product_id", "unique_orders_with_product")
+    measures = rank_products(purchases).join(orders, "product_id")
+    return measures.join(products, "product_id").select(
+        "product_id",
+        *PRODUCT_NAMES,
+        "total_times_ordered",
+        "unique_users_ordered",
+        "unique_orders_with_product",
+        "times_reordered",
+        "total_orders",
+        "product_reorder_rate",
+        "avg_cart_position",
+        "first_order_ratio",
+        "first_order_count",
+        "popularity_rank",
+    )
 
 
 def with_pair_features(purchases: DataFrame, favorites: int = FAVORITE_PRODUCTS) -> DataFrame:
@@ -213,11 +228,12 @@ def with_pair_features(purchases: DataFrame, favorites: int = FAVORITE_PRODUCTS)
     )
 
 
-def customer_product_features(purchases: DataFrame, product_table: DataFrame) -> DataFrame:
-    """The customer-product feature table, with names and reorder rate from `product_features`."""
-    details = [*PRODUCT_NAMES, "product_reorder_rate"]
+def customer_product_features(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """The customer-product feature table, with each product's names and overall reorder rate."""
+    sold = product_sales(purchases).join(products, "product_id")
+    details = sold.select("product_id", *PRODUCT_NAMES, "product_reorder_rate")
     pairs = with_pair_features(purchases).select("product_id", "user_id", *PAIR_FEATURES)
-    return lookup(pairs, product_table.select("product_id", *details), "product_id", how="left")
+    return lookup(pairs, details, "product_id", how="left")
 
 
 def interaction_stats(pair_table: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.ratios import Ratio, smallest_count, wide
-from larder.operators.baskets import item_counts, item_sets, keep_items
+from larder.operators.baskets import count_items, keep_items
 from larder.operators.joins import stack
 from larder.operators.pairs import MIN_PAIR_SUPPORT
 from larder.operators.rules import ACTIONABLE, RuleBounds
@@ -21,7 +21,9 @@ MIN_ITEMSET_BASKETS = 20
 
 
 def mine_itemsets(
-    lines: DataFrame, min_support: float = MIN_PAIR_SUPPORT, min_baskets: int = MIN_ITEMSET_BASKETS
+    baskets: DataFrame,
+    min_support: float = MIN_PAIR_SUPPORT,
+    min_baskets: int = MIN_ITEMSET_BASKETS,
 ) -> DataFrame:
     """Every frequent set as an ascending array `items`, with `basket_count` out of `baskets`.
 
@@ -29,10 +31,10 @@ def mine_itemsets(
     `tail`. Counting the tails gives the sets that are one item larger. Items that did not extend a
     prefix to a frequent set leave its tails, so the rows shrink with every pass.
     """
-    baskets = materialize(item_sets(lines))
+    baskets = materialize(baskets)
     total = baskets.count()
     needed = max(min_baskets, smallest_count(min_support, total))
-    common = materialize(item_counts(baskets).where(F.col("item_count") >= needed))
+    common = materialize(count_items(baskets).where(F.col("item_count") >= needed))
     levels = [common.select(F.array("item").alias("items"), F.col("item_count").alias("count"))]
     branches = keep_items(baskets, common).select(
         F.array().cast("array<bigint>").alias("prefix"),

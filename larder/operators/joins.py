@@ -21,10 +21,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, *ids: str, how: str = "inner"
     aggregated by the id breaks the first condition, and grouping by the id afterwards breaks the
     second. Matching on the ids' bitwise complements finds the same rows and restores both.
     """
-    matching = {f"_not_{name}": F.bitwise_not(name) for name in ids}
-    dimension = dimension.withColumns(matching).drop(*ids)
-    condition = [complement == F.col(name) for name, complement in matching.items()]
-    return facts.join(dimension, condition, how).drop(*matching)
+    renamed = {name: f"_matched_{name}" for name in ids}
+    condition = [F.bitwise_not(name) == F.bitwise_not(other) for name, other in renamed.items()]
+    return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the order history, so that its next join sorts and merges.
+
+    Tables of ids compress so well that Spark would otherwise broadcast millions of rows, on the
+    strength of their size on disk. A merge is faster by then, and it spills instead of failing.
+    """
+    return table.hint("merge")
 
 
 def with_totals(df: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

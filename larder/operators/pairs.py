@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.draws import SEED, uniform
 from larder.functions.ratios import Ratio, as_fraction, wide
-from larder.operators.baskets import item_counts, item_sets, keep_items
+from larder.operators.baskets import item_support, keep_items
 from larder.workspace import materialize, shuffle_width
 
 MIN_PAIR_SUPPORT = 0.001
@@ -33,6 +33,8 @@ def count_pairs(
 
     With `leading`, a pair counts only if it involves one of a basket's first so many items. That
     is the increase in the counts when those items have just joined the basket.
+
+    The arrays must be sorted or stored, so that a retried task cuts them into the same tiles.
     """
     size, top, side = F.size("items"), F.col("top"), F.lit(tile_side)
     rows = size - 1 if leading is None else F.least(leading.cast("int"), size - 1)
@@ -62,21 +64,18 @@ def count_pairs(
 
 
 def frequent_pairs(
-    lines: DataFrame,
-    min_support: float = MIN_PAIR_SUPPORT,
-    item: str = "product_id",
-    by: Sequence[str] = (),
+    baskets: DataFrame, min_support: float = MIN_PAIR_SUPPORT, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The pairs held by at least `min_support` of the baskets in each `by` group.
+    """The pairs held by at least `min_support` of the `item_sets` in each `by` group.
 
     Columns: `item_a`, `item_b`, `pair_count`, the items' own `count_a` and `count_b`, and the
     group's `baskets`. A pair is no more frequent than either item, so rare items are taken out
     before pairing; at most (mean basket size / `min_support`) items can remain.
     """
-    baskets = materialize(item_sets(lines, item, by))
+    baskets = materialize(baskets)
     support = as_fraction(min_support)
     scaled = wide("baskets") * support.numerator + (support.denominator - 1)
-    counts = item_counts(baskets, by).withColumn(
+    counts = item_support(baskets, by).withColumn(
         "needed", Ratio(scaled, support.denominator).floor()
     )
     common = materialize(counts.where(F.col("item_count") >= F.col("needed")))
@@ -109,7 +108,7 @@ STANDARD_SUPPORT_ERROR = SupportError()
 
 
 def estimate_frequent_pairs(
-    lines: DataFrame,
+    baskets: DataFrame,
     min_support: float = MIN_PAIR_SUPPORT,
     error: SupportError = STANDARD_SUPPORT_ERROR,
     seed: int = SEED,
@@ -120,11 +119,11 @@ def estimate_frequent_pairs(
     only on the allowed error, about 8.5 million by default; with fewer the result is exact. The
     threshold is lowered by the absolute error, so that no frequent pair is missed.
     """
-    total = lines.select("order_id").distinct().count()
+    total = baskets.count()
     paired = min(total, error.baskets_needed())
     if paired < total:
-        lines = lines.where(uniform(["order_id"], "basket", seed) < paired / total)
-    pairs = frequent_pairs(lines, as_fraction(min_support) - as_fraction(error.absolute))
+        baskets = baskets.where(uniform(["order_id"], "basket", seed) < paired / total)
+    pairs = frequent_pairs(baskets, as_fraction(min_support) - as_fraction(error.absolute))
     return pairs.select(
         "item_a",
         "item_b",

@@ -18,14 +18,8 @@ def smallest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Unlike `dropDuplicates`, the choice does not depend on row order. Copies are reduced before
     the shuffle, so a key may repeat any number of times.
     """
-    others = [name for name in df.columns if name not in keys]
-    fields = [
-        field for name in others for field in (F.isnull(name).alias(f"_no_{name}"), F.col(name))
-    ]
-    smallest = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_row"))
-    return smallest.select(
-        *[name if name in keys else F.col("_row")[name].alias(name) for name in df.columns]
-    )
+    order = [F.asc_nulls_last(name) for name in df.columns if name not in keys]
+    return top_k(df, order, 1, "_copy_no", by=keys).drop("_copy_no")
 
 
 def top_k(df: DataFrame, order: Order, k: int, rank: str, by: Sequence[str] = ()) -> DataFrame:

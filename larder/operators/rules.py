@@ -156,7 +156,7 @@ def draw_shortlists(rules: DataFrame, lists: Mapping[str, Shortlist] = SHORTLIST
     )
 
 
-def complete_carts(lines: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
+def complete_carts(baskets: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     """For each order, the `k` products it lacks that the rules suggest with most lift.
 
     Rules are numbered from best to worst once, so the work per line is a minimum over integers. A
@@ -169,7 +169,7 @@ def complete_carts(lines: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     held = numbered.select(F.col("product_b_id").alias("product_a_id"), "product_b_id").distinct()
     links = links.unionByName(held.withColumn("rule_no", F.lit(0)))
     suggestions = (
-        lines.select("order_id", F.col("product_id").alias("product_a_id"))
+        baskets.select("order_id", F.explode("items").alias("product_a_id"))
         .join(links, "product_a_id")
         .groupBy("order_id", "product_b_id")
         .agg(F.min("rule_no").alias("rule_no"))

@@ -70,7 +70,7 @@ def _likely_pairs(buyers: DataFrame, min_jaccard: float) -> DataFrame:
         .agg(F.array(*bands).alias("bands"))
         .select("product_id", F.explode("bands").alias("band"))
         .groupBy("band")
-        .agg(F.collect_list("product_id").alias("items"))
+        .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
     )
     agreeing = count_pairs(buckets).where(F.col("pair_count") >= REQUIRED_AGREEMENTS)
     return agreeing.select("item_a", "item_b")

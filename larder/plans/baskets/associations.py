@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import baskets, itemsets, rules
+from larder.operators.cleaning import match_orders
 from larder.operators.joins import lookup
 from larder.operators.pairs import frequent_pairs
 from larder.plans.baskets.contents import most_frequent
@@ -25,7 +26,8 @@ def mine_baskets(warehouse: Warehouse) -> DataFrame:
     """Overwrite the pair and rule tables and their reports from the stored silver layer."""
     lines = warehouse.read(SILVER, "order_products_enriched")
     products = warehouse.read(SILVER, "products_enriched")
-    measured = materialize(rules.with_names(rules.measure_rules(frequent_pairs(lines)), products))
+    frequent = frequent_pairs(baskets.item_sets(lines))
+    measured = materialize(rules.with_names(rules.measure_rules(frequent), products))
     tables = (measured.select(*rules.PAIR_COLUMNS), rules.strong_rules(measured))
     pairs, strong = warehouse.store_all(GOLD, dict(zip(BASKET_TABLES, tables, strict=True)))
     reports = {
@@ -40,7 +42,7 @@ def mine_baskets(warehouse: Warehouse) -> DataFrame:
 
 def actionable_rules(views: Views) -> DataFrame:
     """The rules from the lower product id to the higher, without names."""
-    return rules.strong_rules(rules.measure_rules(frequent_pairs(views.lines())))
+    return rules.strong_rules(rules.measure_rules(frequent_pairs(views.baskets())))
 
 
 def association_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,14 +52,14 @@ def association_rules(spark: SparkSession, data_dir: str, output: str | None = N
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rules there are, how strong they are, and what share of pairs they make up."""
-    measured = materialize(rules.measure_rules(frequent_pairs(Views(spark, data_dir).lines())))
+    measured = materialize(rules.measure_rules(frequent_pairs(Views(spark, data_dir).baskets())))
     return rules.summarise_rules(rules.strong_rules(measured), measured)
 
 
 def rules_both_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules in both directions, so that a suggestion does not depend on which id is lower."""
     views = Views(spark, data_dir)
-    return rules.with_names(_two_way_rules(views.lines()), views.products())
+    return rules.with_names(_two_way_rules(views.baskets()), views.products())
 
 
 def rule_recommendations(
@@ -77,8 +79,8 @@ def merchandising_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest up to five missing products for every basket, each with the product behind it."""
-    lines = materialize(Views(spark, data_dir).lines().select("order_id", "product_id"))
-    return rules.complete_carts(lines, _two_way_rules(lines))
+    carts = materialize(Views(spark, data_dir).baskets())
+    return rules.complete_carts(carts, _two_way_rules(carts))
 
 
 def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +88,8 @@ def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views(spark, data_dir)
     segments = views.rfm().select("user_id", "rfm_segment")
     orders = lookup(views.orders().select("order_id", "user_id"), segments, "user_id")
-    lines = lookup(views.catalogued_lines(), orders, "order_id")
-    pairs = frequent_pairs(lines, by=["rfm_segment"])
+    item_sets = match_orders(baskets.item_sets(views.catalogued_lines()), orders, ["rfm_segment"])
+    pairs = frequent_pairs(item_sets, by=["rfm_segment"])
     return rules.strong_rules(rules.measure_rules(pairs, keep=["rfm_segment", "baskets"])).select(
         "rfm_segment",
         *rules.PRODUCT_IDS.values(),
@@ -101,8 +103,8 @@ def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that suggest one more product from two or more that are already in the cart."""
-    return itemsets.multi_item_rules(itemsets.mine_itemsets(Views(spark, data_dir).lines()))
+    return itemsets.multi_item_rules(itemsets.mine_itemsets(Views(spark, data_dir).baskets()))
 
 
-def _two_way_rules(lines: DataFrame) -> DataFrame:
-    return rules.strong_rules(rules.measure_rules(rules.both_directions(frequent_pairs(lines))))
+def _two_way_rules(item_sets: DataFrame) -> DataFrame:
+    return rules.strong_rules(rules.measure_rules(rules.both_directions(frequent_pairs(item_sets))))

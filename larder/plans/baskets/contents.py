@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import baskets, itemsets, pairs, rules
-from larder.operators.cleaning import category_names
+from larder.operators.cleaning import category_names, match_orders
 from larder.operators.ranking import top_k
 from larder.plans.views import Views
 from larder.workspace import materialize
@@ -16,27 +16,30 @@ TOP_PAIRS = 20
 
 def most_frequent(frequent_pairs: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     """The rows of `product_pairs` with the most baskets, numbered by `pair_rank`."""
-    return top_k(frequent_pairs, [F.desc("pair_count"), *rules.PRODUCT_IDS.values()], k, "pair_rank")
+    order = [F.desc("pair_count"), *rules.PRODUCT_IDS.values()]
+    return top_k(frequent_pairs, order, k, "pair_rank")
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with its products and their names as aligned lists."""
-    return baskets.list_baskets(Views(spark, data_dir).lines_with("product_name"))
+    views = Views(spark, data_dir)
+    listed = baskets.list_baskets(views.catalogued_lines_with("product_name"))
+    return match_orders(listed, views.orders())
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per basket size, and the share of orders with at least that many lines."""
-    return baskets.size_distribution(_basket_sizes(Views(spark, data_dir)))
+    return baskets.size_distribution(Views(spark, data_dir).basket_sizes())
 
 
 def multi_item_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have two or more lines and so can contribute to pairs at all."""
-    return baskets.multi_line_share(_basket_sizes(Views(spark, data_dir)))
+    return baskets.multi_line_share(Views(spark, data_dir).basket_sizes())
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of baskets that hold each product."""
-    counts = baskets.item_counts(materialize(baskets.item_sets(Views(spark, data_dir).lines())))
+    counts = baskets.item_support(materialize(Views(spark, data_dir).baskets()))
     return counts.select(
         F.col("item").alias("product_id"),
         F.col("item_count").alias("product_count"),
@@ -46,14 +49,14 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole co-purchase graph: each pair ever bought together, with its number of baskets."""
-    counts = pairs.count_pairs(baskets.item_sets(Views(spark, data_dir).lines()))
+    counts = pairs.count_pairs(Views(spark, data_dir).baskets())
     return counts.withColumnsRenamed(rules.PRODUCT_IDS)
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs that share at least one basket in a thousand."""
     views = Views(spark, data_dir)
-    measured = rules.measure_rules(pairs.frequent_pairs(views.lines()))
+    measured = rules.measure_rules(pairs.frequent_pairs(views.baskets()))
     return rules.with_names(measured, views.products()).select(*rules.PAIR_COLUMNS)
 
 
@@ -64,22 +67,23 @@ def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent pairs within a stated error, at a cost that levels off as baskets grow."""
-    estimates = pairs.estimate_frequent_pairs(Views(spark, data_dir).lines())
+    estimates = pairs.estimate_frequent_pairs(Views(spark, data_dir).baskets())
     return estimates.withColumnsRenamed(rules.PRODUCT_IDS)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set of products, of any size, that is often bought together."""
-    return itemsets.describe_itemsets(itemsets.mine_itemsets(Views(spark, data_dir).lines()))
+    return itemsets.describe_itemsets(itemsets.mine_itemsets(Views(spark, data_dir).baskets()))
 
 
 def aisle_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which aisles are shopped together more or less often than chance, to guide store layout."""
     views = Views(spark, data_dir)
+    aisle_sets = baskets.item_sets(views.catalogued_lines_with("aisle_id"), "aisle_id")
     together = F.col("pair_count")
     support = together / F.col("baskets")
     expected = (F.col("count_a") / F.col("baskets")) * (F.col("count_b") / F.col("baskets"))
-    affinity = pairs.frequent_pairs(views.lines_with("aisle_id"), item="aisle_id").select(
+    affinity = pairs.frequent_pairs(match_orders(aisle_sets, views.orders())).select(
         F.col("item_a").alias("aisle_a_id"),
         F.col("item_b").alias("aisle_b_id"),
         together,
@@ -89,8 +93,3 @@ def aisle_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
         (support / expected).alias("lift"),
     )
     return rules.with_names(affinity, category_names(views.raw("aisles"), "aisle"), "aisle")
-
-
-def _basket_sizes(views: Views) -> DataFrame:
-    sizes = baskets.basket_sizes(views.catalogued_lines())
-    return sizes.join(views.orders().select("order_id"), "order_id")

@@ -53,7 +53,8 @@ def dropped_order_lines(spark: SparkSession, data_dir: str, output: str | None =
     """Quarantine each line that enrichment loses, with the reason, so that counts reconcile."""
     views = Views(spark, data_dir)
     lines = stack(
-        views.raw(table).withColumn("source", F.lit(source)) for source, table in LINE_TABLES.items()
+        views.raw(table).withColumn("source", F.lit(source))
+        for source, table in LINE_TABLES.items()
     )
     dropped = audits.dropped_lines(lines, views.raw("grocery_orders"), views.raw("products"))
     return Warehouse.open(spark, output).store(QUARANTINE, "order_lines", dropped)

@@ -23,31 +23,43 @@ SILVER_TABLES = (
 
 
 def build_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> DataFrame:
-    """Overwrite the silver tables and their reports from the five bronze tables, given by name."""
+    """Store and validate the silver layer; one row per table with its size and keys."""
+    store_silver(warehouse, bronze)
+    return validate_silver(warehouse, bronze)
+
+
+def store_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> None:
+    """Overwrite the silver tables from the five bronze tables, given by name."""
 
     def store(**tables: DataFrame) -> list[DataFrame]:
-        now = F.current_timestamp()
-        stamped = {name: df.withColumn("silver_processing_time", now) for name, df in tables.items()}
+        stamp = {"silver_processing_time": F.current_timestamp()}
+        stamped = {name: df.withColumns(stamp) for name, df in tables.items()}
         return warehouse.store_all(SILVER, stamped)
 
-    raw_orders = bronze["orders"].select(*schemas.ORDERS)
     orders, products = store(
-        orders_cleaned=cleaning.clean_orders(raw_orders),
+        orders_cleaned=cleaning.clean_orders(bronze["orders"].select(*schemas.ORDERS)),
         products_enriched=cleaning.enrich_products(
             bronze["products"], bronze["aisles"], bronze["departments"]
         ),
     )
-    history, lines = store(
+    store(
         user_order_history=cleaning.summarise_orders(orders),
         order_products_enriched=cleaning.enrich_lines(bronze["order_products"], orders, products),
     )
 
-    stored = dict(zip(SILVER_TABLES, (orders, products, history, lines), strict=True))
+
+def validate_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """Report what cleaning removed or left unnamed, and reconcile the stored row counts.
+
+    Bad data only shows in the reports. Counts that disagree mean a faulty write and raise an error.
+    """
+    stored = {name: warehouse.read(SILVER, name) for name in SILVER_TABLES}
     measures = profiling.distinct_ids("order", "user", "product")
+    gaps = name_gaps(stored["products_enriched"], stored["order_products_enriched"])
     reports = {
         "silver_summary": profiling.summarise_tables(stored, measures),
-        "silver_cleaning_funnel": audits.cleaning_funnel(raw_orders),
-        "silver_enrichment_gaps": name_gaps(products, lines),
+        "silver_cleaning_funnel": audits.cleaning_funnel(bronze["orders"].select(*schemas.ORDERS)),
+        "silver_enrichment_gaps": gaps,
     }
     summary, funnel, _ = warehouse.store_all(REPORTS, reports)
 
@@ -79,10 +91,10 @@ def inputs_as_bronze(views: Views) -> dict[str, DataFrame]:
 
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
-    """The warehouse for these inputs, after building its silver layer if that is incomplete."""
+    """The warehouse for these inputs, after storing its silver tables if any is missing."""
     warehouse = Warehouse.for_inputs(spark, data_dir, output)
     if not warehouse.has_tables(SILVER, SILVER_TABLES):
-        build_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)))
+        store_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)))
     return warehouse
 
 

@@ -10,7 +10,8 @@ from larder.plans.views import Views
 
 def demand_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders and reorder rate by department, weekday and hour, with every subtotal."""
-    return demand_totals(Views(spark, data_dir).enriched_lines())
+    views = Views(spark, data_dir)
+    return demand_totals(views.orders(), views.raw_lines(), views.enriched_products())
 
 
 def restock_reminders(spark: SparkSession, data_dir: str) -> DataFrame:

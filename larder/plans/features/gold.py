@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import features, profiling
+from larder.operators.baskets import item_sets
 from larder.operators.cleaning import unique_columns
 from larder.operators.clustering import z_order
 from larder.operators.ranking import top_k
-from larder.plans.curation.silver import warehouse_with_silver
+from larder.plans.curation.silver import SILVER_TABLES, warehouse_with_silver
 from larder.plans.views import Views
 from larder.sources.table import Table
 from larder.sources.warehouse import GOLD, REPORTS, SILVER, Warehouse
@@ -30,38 +31,47 @@ MIN_CLUSTERED_FILES = 8
 
 
 def build_gold(warehouse: Warehouse) -> DataFrame:
-    """Overwrite and cluster the feature tables from the stored silver layer."""
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        stamped = unique_columns(df).withColumn("gold_processing_time", F.current_timestamp())
-        return warehouse.store(GOLD, name, stamped)
-
-    def build_customer_table() -> None:
-        rfm = features.customer_rfm(warehouse.read(SILVER, "orders_cleaned"), lines)
-        store("user_features", features.customer_features(rfm, purchases, products))
-
-    def build_product_tables() -> None:
-        by_product = store("product_features", features.product_features(purchases, products))
-        store("user_product_features", features.customer_product_features(purchases, by_product))
-
-    lines = warehouse.read(SILVER, "order_products_enriched")
-    products = warehouse.read(SILVER, "products_enriched")
-    purchases = materialize(features.purchase_totals(lines))
-    concurrently(warehouse.spark, [build_customer_table, build_product_tables])
+    """Store, cluster and validate the feature tables; one row per table with its size."""
+    store_features(warehouse, FEATURE_TABLES)
     rewrites = [
         partial(cluster_table, warehouse.table(GOLD, name), columns)
         for name, columns in FEATURE_TABLES.items()
     ]
     concurrently(warehouse.spark, rewrites)
+    return validate_gold(warehouse)
+
 
+def store_features(warehouse: Warehouse, names: Collection[str]) -> None:
+    """Overwrite the named feature tables, each noting the silver versions it was made from."""
+    made_from = warehouse.versions(SILVER, SILVER_TABLES)
+    orders = warehouse.read(SILVER, "orders_cleaned")
+    lines = warehouse.read(SILVER, "order_products_enriched")
+    products = warehouse.read(SILVER, "products_enriched")
+    purchases = materialize(features.purchase_totals(lines))
+    rfm, baskets = features.customer_rfm(orders, lines), item_sets(lines)
+    builders = {
+        "user_features": partial(features.customer_features, rfm, purchases, products),
+        "product_features": partial(features.product_features, purchases, baskets, products),
+        "user_product_features": partial(features.customer_product_features, purchases, products),
+    }
+
+    def store(name: str) -> None:
+        rows = unique_columns(builders[name]())
+        stamped = rows.withColumn("gold_processing_time", F.current_timestamp())
+        warehouse.store(GOLD, name, stamped, made_from=made_from)
+
+    concurrently(warehouse.spark, [partial(store, name) for name in names])
+
+
+def validate_gold(warehouse: Warehouse) -> DataFrame:
+    """Summarise the feature tables as they read back, and fail unless they agree in size."""
     favorites = ("is_favorite_product", F.count_if(F.col("is_favorite_product") == 1))
     measures = {**profiling.distinct_ids("user", "product"), "favorite_rows": favorites}
     stored = {name: warehouse.read(GOLD, name) for name in FEATURE_TABLES}
     summary = warehouse.store(REPORTS, "gold_summary", profiling.summarise_tables(stored, measures))
-
     pairs = summary.where(F.col("table_name") == "user_product_features").first()
-    expected = (pairs.distinct_users, pairs.distinct_products, purchases.count())
-    warehouse.verify(GOLD, dict(zip(FEATURE_TABLES, expected, strict=True)))
+    expected = {"user_features": pairs.distinct_users, "product_features": pairs.distinct_products}
+    warehouse.verify(GOLD, expected)
     return summary
 
 
@@ -74,11 +84,15 @@ def cluster_table(
     table.overwrite(clustered, operation="CLUSTER", columns=list(columns))
 
 
-def warehouse_with_gold(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
-    """The warehouse for these inputs, after building whichever of silver and gold is incomplete."""
+def warehouse_with_gold(
+    spark: SparkSession, data_dir: str, output: str | None, names: Iterable[str] = FEATURE_TABLES
+) -> Warehouse:
+    """The warehouse for these inputs, with the named feature tables as new as its silver layer."""
     warehouse = warehouse_with_silver(spark, data_dir, output)
-    if not warehouse.has_tables(GOLD, FEATURE_TABLES):
-        build_gold(warehouse)
+    silver = warehouse.versions(SILVER, SILVER_TABLES)
+    stale = [name for name in names if warehouse.table(GOLD, name).last_note("made_from") != silver]
+    if stale:
+        store_features(warehouse, stale)
     return warehouse
 
 
@@ -96,15 +110,14 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product sold: popularity, reach, reorder rate, cart position and overall rank."""
     views = Views(spark, data_dir)
-    return features.product_features(views.purchases(), views.enriched_products())
+    return features.product_features(views.purchases(), views.baskets(), views.enriched_products())
 
 
 def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and product: the purchase history, its rank and whether it is a favourite."""
     views = Views(spark, data_dir)
     purchases = materialize(views.purchases())
-    sales = views.enriched_products().join(features.product_sales(purchases), "product_id")
-    return features.customer_product_features(purchases, sales)
+    return features.customer_product_features(purchases, views.enriched_products())
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from larder.functions.draws import train_or_test
 from larder.ml import collaborative, next_basket
 from larder.ml.fitting import classify, fit_on_train
-from larder.operators.features import mark_last_orders
-from larder.operators.joins import lookup
+from larder.operators.cleaning import attach_orders
+from larder.operators.features import PAIR, mark_last_orders
 from larder.plans.models.tracking import record_classifier, record_metrics
 from larder.plans.views import Views
 from larder.sources.warehouse import GOLD, ML, Warehouse
 from larder.workspace import materialize
 
-PAIR = ["user_id", "product_id"]
-
 
 def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examples free of leakage: given earlier orders only, is a known product in the last one?"""
@@ -44,8 +42,8 @@ def collaborative_recommendations(
     the hits of simply recommending best sellers. The model is the two tables of taste vectors.
     """
     views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
-    orders = mark_last_orders(views.orders()).select("order_id", "user_id", "is_last")
-    lines = lookup(views.catalogued_lines(), orders, "order_id")
+    orders = mark_last_orders(views.orders())
+    lines = attach_orders(views.catalogued_lines(), orders, ["user_id", "is_last"])
     bought = materialize(lines.select(*PAIR, "is_last").distinct())
     matrix = collaborative.PurchaseMatrix.from_pairs(bought.where(~F.col("is_last")))
     customer_tastes, product_tastes = collaborative.learn_tastes(matrix)
@@ -54,7 +52,7 @@ def collaborative_recommendations(
     stored = warehouse.store(GOLD, "new_product_recommendations", best)
 
     def hits(recommended: DataFrame, metric: str) -> DataFrame:
-        found = recommended.join(bought.where("is_last"), PAIR, "left_semi")
+        found = recommended.join(bought.where("is_last"), list(PAIR), "left_semi")
         return found.agg(F.count("*").alias(metric))
 
     record_metrics(

@@ -66,7 +66,8 @@ def stages(warehouse: Warehouse, landing: str, fraction: float) -> dict[str, Cal
     """The stages of a refresh, in the order in which they run."""
 
     def silver() -> DataFrame:
-        return build_silver(warehouse, {name: warehouse.read(BRONZE, name) for name in BRONZE_TABLES})
+        bronze = {name: warehouse.read(BRONZE, name) for name in BRONZE_TABLES}
+        return build_silver(warehouse, bronze)
 
     return {
         "bronze": partial(load_bronze, warehouse, landing, fraction),

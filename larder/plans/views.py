@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import cleaning, features
+from larder.operators import baskets, cleaning, features
 from larder.operators.joins import lookup
 from larder.operators.sampling import OrderHistory
 from larder.sources.inputs import read_input, read_lines
@@ -46,21 +46,29 @@ class Views:
     def catalogued_lines(self, table: str | None = None) -> DataFrame:
         """Lines of known products, from one line table or both, not yet matched to orders."""
         lines = self.raw(table) if table else self.raw_lines()
-        return cleaning.catalogued_lines(lines, self.products())
+        return cleaning.catalogued_lines(lines, self.raw("products"))
+
+    def catalogued_lines_with(self, *product_columns: str) -> DataFrame:
+        """The same lines with some columns of the catalogue."""
+        details = self.products().select("product_id", *product_columns)
+        return lookup(self.raw_lines(), details, "product_id")
 
     def lines(self, table: str | None = None) -> DataFrame:
         """The lines that cleaning keeps, with customer and timing but no product details."""
         return cleaning.attach_orders(self.catalogued_lines(table), self.orders())
 
-    def lines_with(self, *product_columns: str) -> DataFrame:
-        """The same lines with some columns of the catalogue."""
-        details = self.products().select("product_id", *product_columns)
-        return lookup(cleaning.attach_orders(self.raw_lines(), self.orders()), details, "product_id")
-
     def enriched_lines(self) -> DataFrame:
         """The same lines with all product details."""
         return cleaning.enrich_lines(self.raw_lines(), self.orders(), self.enriched_products())
 
+    def baskets(self) -> DataFrame:
+        """The distinct products of each order, as the array `items`."""
+        return cleaning.match_orders(baskets.item_sets(self.catalogued_lines()), self.orders())
+
+    def basket_sizes(self) -> DataFrame:
+        """The number of lines of each order."""
+        return cleaning.match_orders(baskets.basket_sizes(self.catalogued_lines()), self.orders())
+
     def rfm(self) -> DataFrame:
         """Habits, scores and segment of each customer."""
         return features.customer_rfm(self.orders(), self.catalogued_lines())

@@ -15,6 +15,9 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most jobs begin with the same cleaning steps; their generated code is compiled once for all.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of each expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +30,22 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "12g",
+    # Batch work wants throughput from the garbage collector and does not mind its pauses.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=20 -XX:MetaspaceSize=512m "
+        "-XX:ReservedCodeCacheSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+    # With one user, all sessions can share one class loader and so one cache of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Inputs of a few megabytes should still use every core.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for `spark-submit`, which supplies the master and `spark.checkpoint.dir`."""
@@ -34,16 +53,9 @@ def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, sized so that inputs of a few megabytes use every core."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "12g",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    }
-    return _session({**local, **(settings or {})})
+    """A session that runs on the given number of this machine's cores."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
 def _session(settings: Mapping[str, str]) -> SparkSession:

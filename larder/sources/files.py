@@ -81,20 +81,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def remove_now(spark: SparkSession, own_folder: str) -> None:
-    """Remove a scratch folder that this application wrote."""
-    storage, location = _locate(spark, own_folder)
-    storage.delete(location, True)
-
-
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application just wrote removed when it ends."""
-    storage, location = _locate(spark, own_folder)
-    storage.deleteOnExit(location)
-
-
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A short text that changes when any file below `folder` is added, removed or rewritten."""
     listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     digest = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     return digest.first()[0] or "empty"
+
+
+class ScratchFolder:
+    """A new folder with a unique name below `parent`: the only kind of path that is ever removed.
+
+    It goes when the application ends, unless `remove` is called before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._storage, self._location = _locate(spark, self.path)
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._storage.delete(self._location, True)
+        self._storage.cancelDeleteOnExit(self._location)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.csv_fields import is_blank, parse_field
 from larder.sources import files, schemas
-from larder.workspace import new_folder
+from larder.workspace import new_folder, scratch_folder
 
 LINES_PER_PIECE = 4_000_000
 BYTES_PER_MB = 1024 * 1024
@@ -41,7 +41,7 @@ class StagedFile(NamedTuple):
 
 def stage_files(text_lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> list[StagedFile]:
     """Write rows of (source_file, line_no, line) out as files, ready for `deliver_files`."""
-    staging = new_folder(text_lines.sparkSession, "staging")
+    staging = f"{scratch_folder(text_lines.sparkSession).path}/files"
     pieces = text_lines.withColumns(
         {
             "file": F.xxhash64("source_file"),

@@ -108,7 +108,7 @@ class Table:
         return self._commit(operation, df.schema, metrics=metrics, notes=notes, folders=[folder])
 
     def append(self, df: DataFrame, **notes: Any) -> Version:
-        """Add rows without touching stored ones. Columns match by name; new ones widen the table."""
+        """Add rows beside the stored ones. Columns match by name, and new ones widen the table."""
         _schema_after_append(self.latest(), df.schema)
         folder, metrics = self._write(df)
         with _COMMIT_LOCK:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,14 @@ class Warehouse:
         """Whether all the named tables have a complete version."""
         return all(self.table(layer, name).exists() for name in names)
 
-    def store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+    def versions(self, layer: str, names: Collection[str]) -> dict[str, int]:
+        """The current version of each named table, for what is derived from them to note."""
+        return {name: self.table(layer, name).latest().number for name in names}
+
+    def store(self, layer: str, name: str, df: DataFrame, **notes: Any) -> DataFrame:
         """Overwrite a table, creating its layer if missing, and return it as read back."""
         table = self.table(layer, name)
-        version = table.overwrite(df)
+        version = table.overwrite(df, **notes)
         log.info("Stored %s.%s: %d rows", layer, name, version.metrics["written_rows"])
         return table.read(version.number)
 
@@ -73,6 +78,14 @@ class Warehouse:
         writes = [partial(self.store, layer, name, df) for name, df in tables.items()]
         return concurrently(self.spark, writes)
 
+    def derive(
+        self, layer: str, name: str, made_from: Mapping[str, Any], build: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """Read a table, after building it anew unless it was last made from the same sources."""
+        if self.table(layer, name).last_note("made_from") != made_from:
+            return self.store(layer, name, build(), made_from=made_from)
+        return self.read(layer, name)
+
     def stored_rows(self, layer: str, name: str) -> int:
         """The rows that were counted when an overwritten table was read back."""
         return self.table(layer, name).latest().metrics["written_rows"]

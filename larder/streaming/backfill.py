@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.draws import uniform
 from larder.sources import files
-from larder.workspace import new_folder
+from larder.workspace import scratch_folder
 
 WAVES = 3
 
@@ -39,7 +39,7 @@ def backfill(
     Waves that an earlier, interrupted backfill already delivered are not delivered again.
     """
     spark = rows.sparkSession
-    staging = new_folder(spark, "staging")
+    staging = f"{scratch_folder(spark).path}/waves"
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
     if not files.list_names(spark, staging):
         # One empty wave gives the stream a batch from which to create its tables.

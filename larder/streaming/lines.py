@@ -129,10 +129,11 @@ def stream_product_pairs(
 def _grown_baskets(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The baskets that gain products, with the `added` ones first in `items`."""
     touched = stored.join(arrived.select("order_id"), "order_id", "left_semi")
+    touched = touched.select("order_id", F.col("items").alias("earlier"))
     earlier = F.coalesce("earlier", F.array())
     new = F.array_except("items", earlier)
     return (
-        arrived.join(touched.select("order_id", F.col("items").alias("earlier")), "order_id", "left")
+        arrived.join(touched, "order_id", "left")
         .select("order_id", F.concat(new, earlier).alias("items"), F.size(new).alias("added"))
         .where(F.col("added") > 0)
     )

@@ -33,8 +33,9 @@ def track_order_changes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             if lacks_batch(table, batch_no):
                 table.append(rows, batch_no=batch_no)
 
-    first_copies = feed.select("change_id", "changed_at", *ORDER_VALUES).dropDuplicates(["change_id"])
-    return for_each_batch(first_copies.withColumn("quality_status", quality_status()), clean, route)
+    status = quality_status().alias("quality_status")
+    checked = feed.select("change_id", "changed_at", *ORDER_VALUES, status)
+    return for_each_batch(checked.dropDuplicates(["change_id"]), clean, route)
 
 
 def track_hourly_volume(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -84,8 +85,9 @@ def track_user_history(feed: DataFrame, warehouse: Warehouse) -> DataStreamWrite
         if lacks_batch(users, batch_no):
             owners = F.explode(F.array_compact(F.array("user_id", "previous_user_id")))
             affected = orders.last_written().select(owners.alias("user_id")).distinct()
-            summaries = summarise_orders(lookup(orders.read(), affected, "user_id", how="left_semi"))
-            users.upsert(affected.join(summaries, "user_id", "left"), ["user_id"], batch_no=batch_no)
+            their_orders = lookup(orders.read(), affected, "user_id", how="left_semi")
+            summaries = affected.join(summarise_orders(their_orders), "user_id", "left")
+            users.upsert(summaries, ["user_id"], batch_no=batch_no)
 
     return for_each_batch(feed, users, update)
 

@@ -19,10 +19,11 @@ MONITOR = "live_model_monitor"
 
 def track_accuracy(scores: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each model's accuracy and quality gate for the seven days from every UTC midnight."""
+    keys = ["model_version", "window_start"]
     accuracy = F.try_divide(F.count_if(F.col("prediction") == F.col("label")), F.count("label"))
     windows = (
         scores.withColumn("window_start", F.window("scored_at", "7 days", "1 day")["start"])
-        .groupBy("model_version", "window_start")
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("scored_rows"),
             F.avg("probability").alias("avg_probability"),
@@ -31,7 +32,7 @@ def track_accuracy(scores: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         )
         .withColumn("gate", quality_gate(F.col("accuracy")))
     )
-    return upsert_into(windows, warehouse.table(REPORTS, MONITOR), ["model_version", "window_start"])
+    return upsert_into(windows, warehouse.table(REPORTS, MONITOR), keys)
 
 
 def stream_model_monitor(

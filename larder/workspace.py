@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.sources import files
+from larder.sources.files import ScratchFolder
 
 T = TypeVar("T")
 
@@ -42,10 +42,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
+    """An unused path inside the shared folder, for output that outlasts the application."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new folder inside the shared folder, for files that only this application needs."""
+    return ScratchFolder(spark, shared_folder(spark))
+
+
 def materialize(df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of the result.
 
@@ -53,21 +58,20 @@ def materialize(df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     Spark decides whether a join may broadcast it. The files go when the application ends.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, "step")
+    folder = f"{scratch_folder(spark).path}/rows"
     df.write.partitionBy(*partition_by).parquet(folder)
-    files.remove_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
 def held_in_storage(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like `materialize`, but read by the session `spark`, and gone as soon as the block ends."""
-    folder = new_folder(spark, "step")
-    df.write.parquet(folder)
+    scratch = scratch_folder(spark)
     try:
-        yield spark.read.schema(df.schema).parquet(folder)
+        df.write.parquet(f"{scratch.path}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{scratch.path}/rows")
     finally:
-        files.remove_now(spark, folder)
+        scratch.remove()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -30,7 +30,8 @@ NAMES = (
     None,
     "Long, " * 400,
 )
-STRAY_FIELDS = ("n/a", " 1", "1 ", "+3", "-0", "1.0", "1e2", "1d", "NaN", "1e999", "3000000000", ".5")
+ODD_NUMBERS = ("+3", "-0", "1.0", "1e2", "3000000000", ".5")
+STRAY_FIELDS = (*ODD_NUMBERS, "n/a", " 1", "1 ", "1d", "NaN", "1e999")
 START = datetime(2023, 12, 30, tzinfo=UTC)
 
 
@@ -41,8 +42,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     product_ids = [HUGE + 1, HUGE + 2, -3, 0, 9, 10, 100, *range(11, 30)]
     orders = _orders(rng, user_ids)
     lines = _lines(rng, [order[0] for order in orders], product_ids)
+    aisle_ids, department_ids = [1, 2, 3, 4, 99], [1, 2, 3, 99]
     products = [
-        (product, NAMES[index % len(NAMES)], rng.choice([1, 2, 3, 4, 99]), rng.choice([1, 2, 3, 99]))
+        (product, NAMES[index % len(NAMES)], rng.choice(aisle_ids), rng.choice(department_ids))
         for index, product in enumerate([*product_ids, 777, *product_ids[5:9]])
     ]
     tables = {
@@ -85,7 +87,9 @@ def _orders(rng: random.Random, user_ids: list[int]) -> list[tuple]:
             number = rng.choice([nth] * 40 + [nth - 1, nth + 1, -2, MAX_INT, -MAX_INT - 1])
             order_id = rng.choice([0, HUGE]) + len(rows) - 3
             rows.append((order_id, user, number, *_order_values(rng), rng.choice(["prior", ""])))
-    conflicts = [(row[0], rng.choice(user_ids), 2, *_order_values(rng), "test") for row in rows[::25]]
+    conflicts = [
+        (row[0], rng.choice(user_ids), 2, *_order_values(rng), "test") for row in rows[::25]
+    ]
     return rows + conflicts
 
 

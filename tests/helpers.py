@@ -88,7 +88,8 @@ def assert_share(count: int, total: int, chance: float) -> None:
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     """The area under the ROC curve, from the rank sum of the positive rows."""
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    rank_sum = scores.rank()[labels == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives
 
 
 def assert_same_values(left: pd.DataFrame, right: pd.DataFrame, columns: list[str]) -> None:

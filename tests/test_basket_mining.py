@@ -15,8 +15,8 @@ from larder.operators import graph, rules
 from larder.operators.pairs import count_pairs
 from tests.helpers import expected, frame, rows_of, sample_data
 
-COUNTED_PAIRS = (
-    "item_a bigint, item_b bigint, pair_count bigint, count_a bigint, count_b bigint, baskets bigint"
+COUNTED_PAIRS = dict.fromkeys(
+    ["item_a", "item_b", "pair_count", "count_a", "count_b", "baskets"], "bigint"
 )
 
 
@@ -47,7 +47,8 @@ def test_rule_bounds_are_exact_at_any_size(spark, scale):
         4: (2 * scale, 10 * scale + 1, 2 * scale, 100 * scale),
     }
     pairs = frame(spark, [(item, 9, *row) for item, row in counts.items()], COUNTED_PAIRS)
-    strong = {row.product_a_id: row for row in rules.strong_rules(rules.measure_rules(pairs)).collect()}
+    kept = rules.strong_rules(rules.measure_rules(pairs))
+    strong = {row.product_a_id: row for row in kept.collect()}
     assert sorted(strong) == [1, 3]
     assert strong[1].lift < 1.5, "the double falls short where the fraction does not"
 
@@ -122,7 +123,9 @@ def assert_is_pagerank(found, edges: list[tuple]) -> None:
     system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
     exact = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
     ids, degrees, strengths, ranks = map(list, zip(*rows_of(found)))
-    assert (ids, degrees, strengths) == (nodes, [*(weights > 0).sum(axis=0)], [*weights.sum(axis=0)])
+    assert ids == nodes
+    assert degrees == list((weights > 0).sum(axis=0))
+    assert strengths == list(weights.sum(axis=0))
     np.testing.assert_allclose(ranks, exact, rtol=graph.RANK_TOLERANCE)
 
 

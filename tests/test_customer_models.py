@@ -26,7 +26,8 @@ def in_sequence(orders: pd.DataFrame) -> pd.DataFrame:
     """Orders with their position `nth` in the customer's history, and `is_last`."""
     ordered = orders.sort_values(["order_number", "order_id"])
     history = ordered.groupby("user_id")
-    return ordered.assign(nth=history.cumcount() + 1, is_last=history.cumcount(ascending=False) == 0)
+    is_last = history.cumcount(ascending=False) == 0
+    return ordered.assign(nth=history.cumcount() + 1, is_last=is_last)
 
 
 def held_out(rows: pd.DataFrame) -> pd.DataFrame:
@@ -62,7 +63,8 @@ def test_lifetime_value_model_beats_the_median(result, truth):
     items = orders["order_id"].map(truth("order_products_enriched")["order_id"].value_counts())
     early = orders["nth"] <= 3
     orders = orders.assign(early_items=items.where(early), later_items=items.where(~early))
-    wanted = orders.groupby("user_id").agg({"early_items": "sum", "later_items": "sum", "nth": "max"})
+    totals = {"early_items": "sum", "later_items": "sum", "nth": "max"}
+    wanted = orders.groupby("user_id").agg(totals)
     wanted = wanted[wanted["nth"] >= 3].reset_index()
     assert_same_values(predicted, wanted, ["user_id", "early_items", "later_items"])
     assert predicted["predicted_items"].between(0, 1e12).all()
@@ -100,7 +102,7 @@ def test_recommendations_are_new_personal_and_as_good_as_best_sellers(
 
 
 def test_scoring_in_blocks_equals_scoring_the_whole_catalogue(spark):
-    bought = [(user, product) for user in range(12) for product in range(9) if (user + 2) * product % 5]
+    bought = [(user, item) for user in range(12) for item in range(9) if (user + 2) * item % 5]
     everything = [(99, product) for product in range(9)]
     pairs = frame(spark, bought + everything, "user_id bigint, product_id bigint")
     matrix = collaborative.PurchaseMatrix.from_pairs(pairs)

@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from larder.catalog import sql_for
+from larder.operators.baskets import item_sets
 from larder.operators.pairs import SupportError, estimate_frequent_pairs, frequent_pairs
 from larder.operators.similarity import similar_by_buyers
 from tests.helpers import frame, run_sql
@@ -49,9 +50,9 @@ def test_estimated_pairs_hold_their_error_once_baskets_are_sampled(spark):
     rng, error = random.Random(1), SupportError(absolute=0.02, relative=0.2, risk_per_pair=1e-6)
     rows = [(order, int(rng.expovariate(0.3))) for order in range(40_000) for _ in range(4)]
     assert error.baskets_needed() < 40_000 / 3
-    lines = frame(spark, rows, "order_id bigint, product_id bigint")
-    exact = {row[:2]: row.pair_count / row.baskets for row in frequent_pairs(lines, 0.01).collect()}
-    found = {row[:2]: row for row in estimate_frequent_pairs(lines, 0.08, error).collect()}
+    carts = item_sets(frame(spark, rows, "order_id bigint, product_id bigint"))
+    exact = {row[:2]: row.pair_count / row.baskets for row in frequent_pairs(carts, 0.01).collect()}
+    found = {row[:2]: row for row in estimate_frequent_pairs(carts, 0.08, error).collect()}
     assert {pair for pair, support in exact.items() if support >= 0.08} <= found.keys()
     for pair, row in found.items():
         assert row.total_baskets == 40_000

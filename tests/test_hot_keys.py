@@ -40,10 +40,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(
         }
     )
     dimension = spark.range(9000).groupBy((F.col("id") % 4000).alias("key")).count()
-    split, plain = (
-        joined.groupBy("key").agg(F.sum("id").alias("total"))
-        for joined in (lookup(skewed, dimension, "key", how=how), skewed.join(dimension, "key", how))
-    )
+    split = lookup(skewed, dimension, "key", how=how).groupBy("key").sum("id")
+    plain = skewed.join(dimension, "key", how).groupBy("key").sum("id")
     assert "skew=true" in plan_of(split, capsys)
     assert "skew=true" not in plan_of(plain, capsys)
     assert_same_rows(split, plain)

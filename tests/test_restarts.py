@@ -106,7 +106,8 @@ def test_refresh_resumes_behind_its_finished_stages(spark, tmp_path, crash_befor
     finished = versions(BRONZE, SILVER, GOLD)
     assert len(finished) == 17 and len(sizes) == 15
     assert all(warehouse.model_location(name) for name in ("reorder_v1", "reorder_v2"))
-    assert {"bronze_order_quality", "silver_cleaning_funnel", "rule_summary"} <= {*versions(REPORTS)}
+    reports = {"bronze_order_quality", "silver_cleaning_funnel", "gold_summary", "rule_summary"}
+    assert reports <= versions(REPORTS).keys()
     assert rows_of(run()) == sizes and versions(BRONZE, SILVER, GOLD) == finished
 
     def bronze(name: str, columns: int) -> list[tuple]:

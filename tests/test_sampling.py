@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from larder.catalog import jobs
 from larder.operators import sampling
 from larder.sources.warehouse import BRONZE, REPORTS, Warehouse
-from tests.helpers import assert_same_rows, assert_same_values, assert_share, expected, rows_of, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    assert_same_values,
+    assert_share,
+    expected,
+    rows_of,
+    run_sql,
+)
 
 LINES = "(FROM order_products_prior UNION ALL FROM order_products_train)"
 
@@ -32,7 +39,8 @@ def test_histories_are_whole_or_absent(spark, awkward_dir):
 
 
 def test_fidelity_report_is_exact_for_the_draw(spark, awkward_dir):
-    drawn = [row.user_id for row in jobs()["customer_sample"](spark, awkward_dir).collect() if row[3]]
+    customers = jobs()["customer_sample"](spark, awkward_dir)
+    drawn = [row.user_id for row in customers.where("sampled").collect()]
 
     def measures(condition: str) -> dict[str, float]:
         sql = f"""
@@ -61,12 +69,14 @@ def test_bronze_keeps_all_orders_but_only_the_sampled_lines(spark, awkward_dir,
     orders = warehouse.read(BRONZE, "orders").drop("ingestion_time")
     assert_same_rows(orders, expected(awkward_dir, "bronze_orders_ingest"))
 
-    drawn = {row.order_id for row in orders.where(sampling.is_sampled_customer()).collect()} - {None}
+    sampled_orders = orders.where(sampling.is_sampled_customer()).collect()
+    drawn = {row.order_id for row in sampled_orders} - {None}
     parsed = rows_of(expected(awkward_dir, "stream_csv_landing"))
     kept = [(*line, 42, 0.21) for line in parsed if line[0] in drawn]
     assert kept and rows_of(warehouse.read(BRONZE, "order_products").drop("ingestion_time")) == kept
     assert sizes.pop(2) == ("order_products", len(parsed), len(kept), 8)
-    assert [(read - stored, width) for _, read, stored, width in sizes] == [(0, n) for n in (4, 4, 9, 6)]
+    assert all(read == stored for _, read, stored, _ in sizes)
+    assert [columns for *_, columns in sizes] == [4, 4, 9, 6]
     assert warehouse.read(REPORTS, "bronze_sample_histories").first().passed
 
 

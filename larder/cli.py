@@ -1,20 +1,23 @@
-"""The command line: list the jobs, run one of them, or refresh a warehouse from CSV files."""
+"""The command line: run jobs, refresh a warehouse from CSV files and look into it."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.catalog import jobs
+from larder.plans.overview import list_versions, summarise_layers
 from larder.plans.refresh import refresh
 from larder.session import cluster_session, local_session
-from larder.sources.warehouse import Warehouse
+from larder.sources.warehouse import LAYERS, RESULTS, Warehouse
 
-RESULTS = "results"
+SHOWN_ROWS = 60
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -27,21 +30,57 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
     spark = spark or (local_session(options.cores) if options.cores else cluster_session())
-    if options.command == "refresh":
-        result = refresh(spark, options.landing, options.output, options.fraction)
-    else:
-        result = run_job(spark, options.job, options.data, options.output)
-    result.show(truncate=40)
+    options.handler(spark, options)
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None, **settings: Any
+) -> DataFrame:
     """Run a job by name. With `output`, its result is also kept there as `results/<name>`."""
     job = jobs()[name]
-    if output is None:
-        return job(spark, data_dir)
-    stores_tables = "output" in inspect.signature(job).parameters
-    result = job(spark, data_dir, output) if stores_tables else job(spark, data_dir)
-    return Warehouse(spark, output).store(RESULTS, name, result)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    unknown = sorted(settings.keys() - set(accepted))
+    if unknown:
+        raise ValueError(f"{name} has no setting {unknown[0]}; it takes {accepted}")
+    if "output" in accepted:
+        settings["output"] = output
+    result = job(spark, data_dir, **settings)
+    return Warehouse(spark, output).store(RESULTS, name, result) if output else result
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show(run_job(spark, options.job, options.data, options.output, **dict(options.set)))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show(refresh(spark, options.landing, options.output, options.fraction))
+
+
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show(summarise_layers(Warehouse(spark, options.output)))
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show(list_versions(Warehouse(spark, options.output).table(options.layer, options.table)))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.output)
+    for layer in filter(warehouse.table_names, LAYERS):
+        for view in warehouse.publish(layer):
+            print(view)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(SHOWN_ROWS, truncate=48)
+
+
+def _setting(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError as error:
+        raise argparse.ArgumentTypeError(f"{text} is not NAME=VALUE with a JSON value") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,16 +88,28 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what they do")
 
-    run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
+    def command(name: str, handler: Any, summary: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary)
+        added.add_argument("--output", required=name != "run", help="warehouse folder")
+        added.add_argument("--cores", type=int, help="run on this machine with so many cores")
+        added.set_defaults(handler=handler)
+        return added
+
+    run = command("run", _run, "run one job on a folder of Parquet tables")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
-    run.add_argument("--output", help="warehouse folder for the job's tables and its result")
+    run.add_argument(
+        "--set", type=_setting, action="append", default=[], help="job setting, as NAME=VALUE"
+    )
 
-    full = commands.add_parser("refresh", help="build every table and model from CSV files")
+    full = command("refresh", _refresh, "build every table and model from CSV files")
     full.add_argument("--landing", required=True, help="folder with the CSV exports")
-    full.add_argument("--output", required=True, help="warehouse folder")
     full.add_argument("--fraction", type=float, default=1.0, help="share of customers to keep")
 
-    for command in (run, full):
-        command.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    history = command("history", _history, "list the versions of a table")
+    history.add_argument("layer", choices=LAYERS)
+    history.add_argument("table")
+
+    command("tables", _tables, "list the stored tables with their sizes")
+    command("publish", _publish, "make the stored tables known to the SQL catalog")
     return parser

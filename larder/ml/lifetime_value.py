@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.ml.churn import GAP_CEILING_DAYS
 from larder.ml.fitting import on_expressions
-from larder.operators.joins import never_broadcast
+from larder.operators.features import with_line_totals
 from larder.operators.ranking import top_k
 
 EARLY_ORDERS = 3
@@ -31,22 +31,19 @@ def value_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
     `label` is the logarithm of the later items. They span orders of magnitude, and a fit on that
     scale estimates their median, which one enormous account cannot drag along.
     """
-    baskets = lines.groupBy("order_id").agg(
-        F.count("*").alias("items"), F.count_if(F.col("reordered") == 1).alias("reorders")
-    )
-    sized = orders.join(never_broadcast(baskets), "order_id", "left").fillna(0)
+    sized = with_line_totals(orders, lines).fillna(0, ["lines", "reorders"])
     first = top_k(sized, ["order_number", "order_id"], EARLY_ORDERS, "nth", by=["user_id"])
     gap = F.least(F.greatest("days_since_prior_order", F.lit(0.0)), F.lit(GAP_CEILING_DAYS))
     early = first.groupBy("user_id").agg(
         F.count("*").alias("early_orders"),
-        F.sum("items").alias("early_items"),
+        F.sum("lines").alias("early_items"),
         F.sum("reorders").alias("early_reorders"),
-        F.min("items").alias("smallest_basket"),
-        F.max_by("items", "nth").alias("latest_basket"),
-        F.count_if(F.col("items") == 0).alias("empty_orders"),
+        F.min("lines").alias("smallest_basket"),
+        F.max_by("lines", "nth").alias("latest_basket"),
+        F.count_if(F.col("lines") == 0).alias("empty_orders"),
         F.avg(F.when(F.col("nth") > 1, gap)).alias("early_gap"),
     )
-    lifetime = sized.groupBy("user_id").agg(F.sum("items").alias("all_items"))
+    lifetime = sized.groupBy("user_id").agg(F.sum("lines").alias("all_items"))
     later_items = F.col("all_items") - F.col("early_items")
     return (
         early.where(F.col("early_orders") == EARLY_ORDERS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.cleaning import attach_orders, match_orders
+from larder.operators.features import mark_last_orders, with_line_totals
 from larder.operators.joins import lookup
 from larder.operators.ranking import running_total
 
@@ -18,16 +19,15 @@ SKETCH_BITS = 12
 PERCENTILE_ACCURACY = 10_000
 
 
-def demand_totals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def demand_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines, distinct orders and reorder rate for every subset of department, weekday and hour.
 
     An order has one weekday and one hour, so its count adds up along both. Only two groupings,
     with and without the department, need to see order ids; the other six are sums of their cells.
     """
     weekday, hour, department = "order_dow", "order_hour_of_day", "department_name"
-    shelved = lookup(lines, products.select("product_id", department), "product_id")
     groupings = [["order_id"], ["order_id", department]]
-    per_order = shelved.groupingSets(groupings, "order_id", department).agg(
+    per_order = lines.groupingSets(groupings, "order_id", department).agg(
         (F.grouping(department) == 0).alias("by_department"),
         F.count("*").alias("lines"),
         F.count_if(F.col("reordered") == 1).alias("reorders"),
@@ -51,6 +51,23 @@ def demand_totals(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     return totals.select(*grouping, "line_count", "order_count", "reorder_rate")
 
 
+def retention_curve(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order number: how many such orders were followed by another, and what they were like."""
+    followed = F.count_if(~F.col("is_last"))
+    return (
+        with_line_totals(mark_last_orders(orders), lines)
+        .groupBy("order_number")
+        .agg(
+            F.count("*").alias("orders"),
+            followed.alias("followed_orders"),
+            (followed / F.count("*")).alias("retention_rate"),
+            F.avg("days_since_prior_order").alias("avg_gap_days"),
+            F.avg("lines").alias("avg_basket_size"),
+            (F.sum("reorders") / F.sum("lines")).alias("reorder_rate"),
+        )
+    )
+
+
 def due_for_restock(
     orders: DataFrame, lines: DataFrame, min_purchases: int = MIN_REGULAR_PURCHASES
 ) -> DataFrame:

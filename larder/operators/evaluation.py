@@ -182,11 +182,24 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> DataF
     )
 
 
+def calibration(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> DataFrame:
+    """For each tenth of the probability range, the mean score beside the share that came true."""
+    return (
+        _labelled(scores)
+        .groupBy(*by, _score_bin().alias("score_bin"))
+        .agg(
+            F.count("*").alias("labelled_rows"),
+            F.avg("probability").alias("avg_probability"),
+            F.avg("label").alias("positive_rate"),
+        )
+    )
+
+
 def weekly_drift(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> DataFrame:
     """Per UTC week of `scored_at`: the Brier score, and the stability index against week one."""
     day = F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int")
     monday = F.date_from_unix_date(day - F.pmod(day + _EPOCH_WEEKDAY, F.lit(7)))
-    score_bin = F.least(F.floor(F.col("probability") * SCORE_BINS), F.lit(SCORE_BINS - 1))
+    score_bin = _score_bin()
     # One extra row in every bin keeps the logarithm finite where a bin is empty.
     shares = [
         (F.count_if(score_bin == index) + 1) / (F.count("*") + SCORE_BINS)
@@ -224,5 +237,9 @@ def detect_decay(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> DataFrame
     return trend.withColumn("decayed", F.coalesce(drifted | worsened, F.lit(False)))
 
 
+def _score_bin() -> Column:
+    return F.least(F.floor(F.col("probability") * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int")
+
+
 def _labelled(scores: DataFrame) -> DataFrame:
     return scores.where(F.isnotnull("label"))

@@ -48,6 +48,14 @@ def mark_last_orders(orders: DataFrame) -> DataFrame:
     return lookup(orders, last, "user_id").select(*orders.columns, is_last)
 
 
+def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each order's number of `lines` and of `reorders`; both are null without lines."""
+    totals = lines.groupBy("order_id").agg(
+        F.count("*").alias("lines"), F.sum("reordered").alias("reorders")
+    )
+    return orders.join(never_broadcast(totals), "order_id", "left")
+
+
 def customer_rfm(
     orders: DataFrame, lines: DataFrame, cutoffs: RfmCutoffs = STANDARD_CUTOFFS
 ) -> DataFrame:
@@ -56,11 +64,8 @@ def customer_rfm(
     Recency is the gap before the latest order, as the data has no calendar, and basket size stands
     in for spend, as it has no prices. Lines of orders that are not in `orders` are ignored.
     """
-    baskets = lines.groupBy("order_id").agg(
-        F.count("*").alias("lines"), F.sum("reordered").alias("reorders")
-    )
     habits = (
-        orders.join(never_broadcast(baskets), "order_id", "left")
+        with_line_totals(orders, lines)
         .groupBy("user_id")
         .agg(
             F.max_by("days_since_prior_order", order_sequence()).alias("recency_days"),
@@ -99,44 +104,46 @@ def purchase_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_diversity(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add just `product_diversity_score`, for callers that need no other part of the variety."""
-    diversity = (F.count("*") / F.sum("lines")).alias("product_diversity_score")
-    return customers.join(purchases.groupBy("user_id").agg(diversity), "user_id")
-
-
-def customer_variety(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """How widely each customer shops, and the aisle and department names they buy most from."""
-    shelf = ["aisle_id", "aisle_name", "department_id", "department_name"]
-    # One shuffle, made before the names widen the rows, serves every step below.
-    by_customer = purchases.repartition("user_id")
-    shelves = (
-        lookup(by_customer, products.select("product_id", *shelf), "product_id")
-        .groupBy("user_id", *shelf)
-        .agg(F.sum("lines").alias("lines"), F.count("*").alias("products"))
+def product_diversity(purchases: DataFrame) -> DataFrame:
+    """Each customer's number of different products, also as a share of their lines."""
+    return purchases.groupBy("user_id").agg(
+        F.count("*").alias("unique_products_ordered"),
+        (F.count("*") / F.sum("lines")).alias("product_diversity_score"),
     )
-    lines_by_name = {
-        f"{name}_lines": F.sum("lines").over(Window.partitionBy("user_id", name))
-        for name in ("aisle_name", "department_name")
-    }
 
-    def favorite(name: str) -> Column:
-        return F.min_by(name, F.struct(-F.col(f"{name}_lines"), F.isnull(name), name))
 
+def category_habits(purchases: DataFrame, products: DataFrame, category: str) -> DataFrame:
+    """How many ids of an 'aisle' or 'department' each customer shops, and their favourite name.
+
+    Ids that share a name count together for the favourite. A null name can win, but loses ties.
+    """
+    key, name = f"{category}_id", f"{category}_name"
+    most_lines = F.struct(-F.col("lines"), F.isnull(name), name)
     return (
-        shelves.withColumns(lines_by_name)
+        lookup(purchases, products.select("product_id", key, name), "product_id")
+        .groupBy("user_id", key, name)
+        .agg(F.sum("lines").alias("lines"))
+        .groupBy("user_id", name)
+        .agg(F.sum("lines").alias("lines"), F.count(key).alias("ids"))
         .groupBy("user_id")
         .agg(
-            F.sum("products").alias("unique_products_ordered"),
-            F.size(F.collect_set("aisle_id")).cast("long").alias("unique_aisles_shopped"),
-            F.size(F.collect_set("department_id")).cast("long").alias("unique_departments_shopped"),
-            (F.sum("products") / F.sum("lines")).alias("product_diversity_score"),
-            favorite("department_name").alias("favorite_department"),
-            favorite("aisle_name").alias("favorite_aisle"),
+            F.sum("ids").alias(f"unique_{category}s_shopped"),
+            F.min_by(name, most_lines).alias(f"favorite_{category}"),
         )
     )
 
 
+def customer_variety(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """How widely each customer shops, and the aisle and department names they buy most from."""
+    # One shuffle, made before the names widen the rows, serves every step below.
+    purchases = purchases.select(*PAIR, "lines").repartition("user_id")
+    return (
+        product_diversity(purchases)
+        .join(never_broadcast(category_habits(purchases, products, "aisle")), "user_id")
+        .join(never_broadcast(category_habits(purchases, products, "department")), "user_id")
+    )
+
+
 def customer_features(rfm: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The customer feature table, from `customer_rfm` and `purchase_totals`."""
     return rfm.join(customer_variety(purchases, products), "user_id").select(

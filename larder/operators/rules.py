@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.ratios import Ratio, percent, wide
+from larder.operators.baskets import item_support, keep_items
 from larder.operators.joins import lookup, with_totals
+from larder.operators.pairs import count_pairs
 from larder.operators.ranking import number_rows, top_k
 
 PRODUCT_IDS = {"item_a": "product_a_id", "item_b": "product_b_id"}
@@ -125,6 +127,37 @@ def summarise_rules(rules: DataFrame, pairs: DataFrame) -> DataFrame:
     return summary.withColumn("kept_pct", percent("rule_count", "frequent_pairs"))
 
 
+def backtest_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each rule's promise beside what happened in `baskets` that it was not mined from.
+
+    Of the `chances`, the baskets with the first product, `attached` held the second as well.
+    """
+    first, second = PRODUCT_IDS.values()
+    mentioned = rules.select(F.explode(F.array(first, second)).alias("item")).distinct()
+    together = count_pairs(keep_items(baskets, mentioned)).toDF("lower", "higher", "attached")
+    support = item_support(baskets)
+    chances = support.select("item", "item_count").toDF(first, "chances")
+    shares = support.select("item", F.col("item_count") / F.col("baskets")).toDF(second, "share_b")
+    attach_rate = F.try_divide("attached", "chances")
+    return (
+        rules.withColumns({"lower": F.least(first, second), "higher": F.greatest(first, second)})
+        .join(together, ["lower", "higher"], "left")
+        .join(chances, first, "left")
+        .join(shares, second, "left")
+        .fillna(0, ["chances", "attached"])
+        .select(
+            first,
+            second,
+            "confidence_a_to_b",
+            "lift",
+            "chances",
+            "attached",
+            attach_rate.alias("attach_rate"),
+            (attach_rate / F.col("share_b")).alias("observed_lift"),
+        )
+    )
+
+
 def recommend_for_terms(rules: DataFrame, terms: Sequence[str], k: int = 5) -> DataFrame:
     """Per search term, the `k` rules with most lift whose first product's name contains it."""
     matched = F.filter(F.lit(sorted(set(terms))), lambda term: F.col("product_a").contains(term))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.operators import baskets, itemsets, rules
 from larder.operators.cleaning import match_orders
+from larder.operators.features import mark_last_orders
 from larder.operators.joins import lookup
-from larder.operators.pairs import frequent_pairs
+from larder.operators.pairs import MIN_PAIR_SUPPORT, frequent_pairs
 from larder.plans.baskets.contents import most_frequent
 from larder.plans.curation.silver import warehouse_with_silver
 from larder.plans.views import Views
@@ -22,13 +23,17 @@ BASKET_TABLES = ("product_pairs", "association_rules")
 SEARCH_TERMS = ("Banana", "Organic Strawberries", "Organic Baby Spinach")
 
 
-def mine_baskets(warehouse: Warehouse) -> DataFrame:
+def mine_baskets(
+    warehouse: Warehouse,
+    min_support: float = MIN_PAIR_SUPPORT,
+    bounds: rules.RuleBounds = rules.ACTIONABLE,
+) -> DataFrame:
     """Overwrite the pair and rule tables and their reports from the stored silver layer."""
     lines = warehouse.read(SILVER, "order_products_enriched")
     products = warehouse.read(SILVER, "products_enriched")
-    frequent = frequent_pairs(baskets.item_sets(lines))
+    frequent = frequent_pairs(baskets.item_sets(lines), min_support)
     measured = materialize(rules.with_names(rules.measure_rules(frequent), products))
-    tables = (measured.select(*rules.PAIR_COLUMNS), rules.strong_rules(measured))
+    tables = (measured.select(*rules.PAIR_COLUMNS), rules.strong_rules(measured, bounds))
     pairs, strong = warehouse.store_all(GOLD, dict(zip(BASKET_TABLES, tables, strict=True)))
     reports = {
         "basket_sizes": baskets.size_distribution(baskets.basket_sizes(lines)),
@@ -45,9 +50,22 @@ def actionable_rules(views: Views) -> DataFrame:
     return rules.strong_rules(rules.measure_rules(frequent_pairs(views.baskets())))
 
 
-def association_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the frequent pairs and the rules strong enough to act on, and return the rules."""
-    return mine_baskets(warehouse_with_silver(spark, data_dir, output))
+def association_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_support: float = MIN_PAIR_SUPPORT,
+    min_confidence: float = rules.ACTIONABLE.min_confidence,
+    min_lift: float = rules.ACTIONABLE.min_lift,
+) -> DataFrame:
+    """Store the frequent pairs and the rules strong enough to act on, and return the rules.
+
+    A rule runs from the lower product id to the higher. Its support is the share of baskets with
+    both products, its confidence the share of the first one's baskets that also hold the second,
+    and its lift how many times likelier the second is there than in any basket.
+    """
+    bounds = rules.RuleBounds(min_confidence, min_lift)
+    return mine_baskets(warehouse_with_silver(spark, data_dir, output), min_support, bounds)
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +80,15 @@ def rules_both_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.with_names(_two_way_rules(views.baskets()), views.products())
 
 
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine rules without each customer's last order, and check how well they hold in those."""
+    views = Views(spark, data_dir)
+    item_sets = baskets.item_sets(views.catalogued_lines())
+    carts = materialize(match_orders(item_sets, mark_last_orders(views.orders()), ["is_last"]))
+    mined = materialize(_two_way_rules(carts.where(~F.col("is_last"))))
+    return rules.backtest_rules(mined, carts.where("is_last"))
+
+
 def rule_recommendations(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS
 ) -> DataFrame:

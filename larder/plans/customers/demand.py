@@ -1,17 +1,27 @@
-"""Demand over the week, reach across the catalogue and reminders to restock."""
+"""Demand over the week and over a customer's life, reach, and reminders to restock."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.demand import demand_totals, due_for_restock, estimate_reach
+from larder.operators.cleaning import category_names
+from larder.operators.demand import demand_totals, due_for_restock, estimate_reach, retention_curve
+from larder.operators.joins import lookup
 from larder.plans.views import Views
 
 
 def demand_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders and reorder rate by department, weekday and hour, with every subtotal."""
     views = Views(spark, data_dir)
-    return demand_totals(views.orders(), views.raw_lines(), views.enriched_products())
+    names = category_names(views.raw("departments"), "department")
+    lines = lookup(views.catalogued_lines_with("department_id"), names, "department_id", how="left")
+    return demand_totals(views.orders(), lines)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show after which order customers drop out, and how baskets change for those who stay."""
+    views = Views(spark, data_dir)
+    return retention_curve(views.orders(), views.catalogued_lines())
 
 
 def restock_reminders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,10 +94,14 @@ def land_exports(spark: SparkSession, data_dir: str) -> str:
     return land_files(read_input(spark, data_dir, "raw_csv_lines"))
 
 
-def bronze_layer_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all exports into bronze with a 21% customer sample; one row per table with its size."""
-    warehouse = Warehouse.open(spark, output)
-    return load_bronze(warehouse, land_exports(spark, data_dir), sampling.CUSTOMER_FRACTION)
+def bronze_layer_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fraction: float = sampling.CUSTOMER_FRACTION,
+) -> DataFrame:
+    """Load all exports into bronze, with a sample of customers' lines; one row per table."""
+    return load_bronze(Warehouse.open(spark, output), land_exports(spark, data_dir), fraction)
 
 
 def bronze_orders_ingest(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +18,31 @@ from larder.sources.warehouse import ML, REPORTS, Warehouse
 PLANNED_SAMPLE_LINES = (sampling.TARGET_SAMPLE_LINES, 70_000, 700)
 
 
-def sampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampling_plan(
+    spark: SparkSession, data_dir: str, targets: Sequence[int] = PLANNED_SAMPLE_LINES
+) -> DataFrame:
     """Work out how many customers to sample for each planned number of order lines."""
-    return sampling.plan_sample(Views(spark, data_dir).raw_history(), PLANNED_SAMPLE_LINES)
+    return sampling.plan_sample(Views(spark, data_dir).raw_history(), targets)
 
 
-def customer_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store all lines of 21% of customers; one row per customer with what the sample kept."""
+def customer_sample(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fraction: float = sampling.CUSTOMER_FRACTION,
+) -> DataFrame:
+    """Store all lines of a share of customers; one row per customer with what the sample kept."""
     full = Views(spark, data_dir).raw_history()
-    sample = store_sample(Warehouse.open(spark, output), full, sampling.CUSTOMER_FRACTION)
-    return sampling.compare_journeys(full, sample, sampling.is_sampled_customer())
+    sample = store_sample(Warehouse.open(spark, output), full, fraction)
+    return sampling.compare_journeys(full, sample, sampling.is_sampled_customer(fraction))
 
 
-def sample_fidelity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_fidelity_report(
+    spark: SparkSession, data_dir: str, fraction: float = sampling.CUSTOMER_FRACTION
+) -> DataFrame:
     """Compare the customer sample with the full data on size, coverage and mean basket."""
     full = Views(spark, data_dir).raw_history()
-    return sampling.sample_fidelity(full, sampling.sample_customers(full).lines)
+    return sampling.sample_fidelity(full, sampling.sample_customers(full, fraction).lines)
 
 
 def line_sample_and_split(

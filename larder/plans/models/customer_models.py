@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.draws import TEST, train_or_test
 from larder.ml import churn, clusters, lifetime_value
 from larder.ml.fitting import classify, fit_on_train
-from larder.operators.features import with_diversity
+from larder.operators.features import product_diversity
 from larder.plans.models.tracking import record_classifier, record_metrics
 from larder.plans.views import Views
 from larder.sources.warehouse import GOLD, ML, Warehouse
@@ -52,7 +52,7 @@ def lifetime_value_model(
 def customer_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn seven customer groups from behaviour, and show each beside the fixed RFM segment."""
     views = Views(spark, data_dir)
-    customers = with_diversity(views.rfm(), views.purchases())
+    customers = views.rfm().join(product_diversity(views.purchases()), "user_id")
     found = clusters.cluster_customers(
         customers.select("user_id", "rfm_segment", *clusters.COORDINATES)
     )

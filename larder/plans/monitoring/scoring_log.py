@@ -42,6 +42,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.sweep_thresholds(read_input(spark, data_dir, "scoring_log"))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities can be taken at face value, from low scores to high."""
+    return evaluation.calibration(read_input(spark, data_dir, "scoring_log"))
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how far each model's scores have moved and how well they match outcomes."""
     return evaluation.weekly_drift(read_input(spark, data_dir, "scoring_log"))

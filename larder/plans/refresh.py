@@ -7,17 +7,15 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.ml.reorder import VARIANTS
-from larder.operators.joins import stack
-from larder.operators.profiling import summarise_tables
 from larder.plans.baskets.associations import BASKET_TABLES, mine_baskets
 from larder.plans.curation.silver import SILVER_TABLES, build_silver
 from larder.plans.customers.segmentation import MARKETING_TABLE, export_segments
 from larder.plans.features.gold import FEATURE_TABLES, build_gold
 from larder.plans.ingest.bronze import BRONZE_TABLES, land_exports, load_bronze
 from larder.plans.models.reorder_training import train_models
+from larder.plans.overview import table_sizes
 from larder.sources import files
 from larder.sources.journal import Journal
 from larder.sources.landing import check_landing
@@ -26,9 +24,9 @@ from larder.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 log = logging.getLogger(__name__)
 
 LISTED_TABLES = {
-    BRONZE: tuple(BRONZE_TABLES),
-    SILVER: SILVER_TABLES,
-    GOLD: (*FEATURE_TABLES, MARKETING_TABLE, *BASKET_TABLES),
+    BRONZE: [*BRONZE_TABLES],
+    SILVER: [*SILVER_TABLES],
+    GOLD: [*FEATURE_TABLES, MARKETING_TABLE, *BASKET_TABLES],
 }
 
 
@@ -51,15 +49,11 @@ def refresh(spark: SparkSession, landing: str, output: str, fraction: float = 1.
         if name in state["finished"]:
             log.info("Stage %s is already finished", name)
             continue
+        log.info("Running stage %s", name)
         run_stage()
         state["finished"].append(name)
         progress.append(state)
-    return stack(
-        summarise_tables({name: warehouse.read(layer, name) for name in names}).select(
-            F.lit(layer).alias("layer"), "table_name", "row_count"
-        )
-        for layer, names in LISTED_TABLES.items()
-    )
+    return table_sizes(warehouse, LISTED_TABLES).drop("column_count")
 
 
 def stages(warehouse: Warehouse, landing: str, fraction: float) -> dict[str, Callable[[], object]]:

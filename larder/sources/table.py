@@ -72,11 +72,14 @@ class Table:
                 return notes[name]
         return default
 
+    def folders(self) -> list[str]:
+        """The paths of the folders that hold the newest version."""
+        version = self._version(None)
+        return [f"{self.path}/{name}" for name in version.folders + version.upsert_folders]
+
     def size_in_bytes(self) -> int:
         """Size of the files behind the newest version."""
-        version = self._version(None)
-        folders = version.folders + version.upsert_folders
-        return sum(files.total_bytes(self.spark, f"{self.path}/{name}") for name in folders)
+        return sum(files.total_bytes(self.spark, folder) for folder in self.folders())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a numbered version, or of the newest; later writes do not affect them."""

@@ -20,7 +20,8 @@ from larder.workspace import concurrently, new_folder, shared_folder
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-QUARANTINE, REPORTS, ML = "quarantine", "reports", "ml"
+QUARANTINE, REPORTS, ML, RESULTS = "quarantine", "reports", "ml", "results"
+LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE, REPORTS, ML, RESULTS)
 
 
 @dataclass(frozen=True)
@@ -97,12 +98,21 @@ class Warehouse:
             if found != expected:
                 raise RuntimeError(f"{layer}.{name} holds {found} rows instead of {expected}")
 
-    def register_views(self, layer: str) -> list[str]:
-        """Expose a layer's current tables to Spark SQL as views named `<layer>_<table>`."""
-        views = {f"{layer}_{name}": self.read(layer, name) for name in self.table_names(layer)}
-        for view, df in views.items():
-            df.createOrReplaceTempView(view)
-        return list(views)
+    def publish(self, layer: str) -> list[str]:
+        """Point the catalog's views `<layer>_db.<table>` at the layer's current table versions.
+
+        Readers keep seeing those versions until the next call. Tables that are merged into or
+        appended to span several folders and are left out; `read` serves them.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}_db")
+        views = []
+        for name in self.table_names(layer):
+            folder, *others = self.table(layer, name).folders()
+            if not others:
+                view, source = f"{layer}_db.{name}", folder.replace("`", "``")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{source}`")
+                views.append(view)
+        return views
 
     def save_model(self, name: str, model: PipelineModel) -> str:
         """Save a model beside its predecessors, make it the newest and return its location."""

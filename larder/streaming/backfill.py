@@ -13,6 +13,9 @@ from larder.sources import files
 from larder.workspace import scratch_folder
 
 WAVES = 3
+# A large wave is worked off in micro-batches of this size, which bounds the rows that one key can
+# bring to a task and the work that a crash can undo.
+MAX_BATCH_BYTES = 16 * 1024**3
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -48,5 +51,5 @@ def backfill(
     for name in files.list_names(spark, staging):
         if not files.exists(spark, f"{inbox}/{name}"):
             files.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
-        reader = spark.readStream.schema(rows.schema)
+        reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         catch_up(track(reader.parquet(inbox, recursiveFileLookup=True)))

@@ -96,3 +96,21 @@ def test_copies_of_a_row_are_drawn_separately_and_repeatably(spark):
     assert_share(drawn.where("key IS NULL AND split = 'test'").count(), 25_001, 0.2)
     assert_same_rows(sampling.split_rows(rows.repartition(7)), drawn)
     assert rows_of(sampling.split_rows(rows, seed=1)) != rows_of(drawn)
+
+
+@pytest.mark.parametrize("groups", [("control", "offer"), ("control", "coupon", "free delivery")])
+def test_campaign_groups_are_drawn_within_blocks_of_like_customers(spark, awkward_dir, groups):
+    assigned = jobs()["campaign_test_groups"](spark, awkward_dir, groups).toPandas()
+    customers = expected(awkward_dir, "rfm_scores").to_pandas()
+    lined_up = customers.sort_values(["total_orders", "avg_basket_size", "user_id"])
+    blocks = lined_up.assign(block=lined_up.groupby("rfm_segment").cumcount() // len(groups) + 1)
+    assert_same_values(assigned, blocks, ["user_id", "rfm_segment", "block"])
+    assert not assigned.duplicated(["rfm_segment", "block", "test_group"]).any()
+    assert set(assigned["test_group"]) == set(groups)
+
+
+def test_neither_campaign_group_always_gets_the_smaller_customer(result, truth):
+    customers = result("campaign_test_groups").merge(truth("rfm_scores"))
+    lined_up = customers.sort_values(["total_orders", "avg_basket_size", "user_id"])
+    smaller = lined_up.drop_duplicates(["rfm_segment", "block"])
+    assert_share((smaller["test_group"] == "control").sum(), len(smaller), 0.5)

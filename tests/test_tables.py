@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from larder.catalog import jobs
 from larder.sources import table as table_module
+from larder.sources.files import ScratchFolder
 from larder.sources.journal import Journal
 from larder.sources.table import Table
-from larder.sources.warehouse import SILVER, Warehouse
+from larder.sources.warehouse import GOLD, SILVER, Warehouse
 from larder.workspace import materialize, shared_folder
 from tests.helpers import frame, rows_of
 
@@ -81,17 +83,43 @@ def test_upserts_resolve_to_the_newest_row_also_across_a_rewrite(spark, table, m
         assert rows_of(table.read(number)) == sorted(state.items())
 
 
-def test_warehouse_verifies_and_exposes_its_tables(spark, tmp_path):
+def test_warehouse_verifies_row_counts(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.store(SILVER, "numbers", spark.range(5))
-    (tmp_path / SILVER / "half_written" / "data-0").mkdir(parents=True)
-    assert warehouse.register_views(SILVER) == ["silver_numbers"]
-    assert spark.sql("SELECT sum(id) FROM silver_numbers").first()[0] == 10
     warehouse.verify(SILVER, {"numbers": 5})
     with pytest.raises(RuntimeError, match="5 rows instead of 6"):
         warehouse.verify(SILVER, {"numbers": 6})
 
 
+def test_sql_readers_see_only_complete_and_published_versions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.store(SILVER, "numbers", spark.range(5))
+    (tmp_path / SILVER / "half_written" / "data-0").mkdir(parents=True)
+    assert warehouse.publish(SILVER) == ["silver_db.numbers"]
+    warehouse.store(SILVER, "numbers", spark.range(7))
+    assert spark.table("silver_db.numbers").count() == 5
+    warehouse.publish(SILVER)
+    assert spark.table("silver_db.numbers").count() == 7
+
+
+def test_feature_tables_are_rebuilt_only_after_silver_has_changed(spark, awkward_dir, tmp_path):
+    def feature_version() -> int:
+        jobs()["customer_segments_marketing"](spark, awkward_dir, str(tmp_path))
+        return Warehouse(spark, str(tmp_path)).table(GOLD, "user_features").latest().number
+
+    assert [feature_version(), feature_version()] == [0, 0]
+    jobs()["silver_layer_build"](spark, awkward_dir, str(tmp_path))
+    assert feature_version() == 1
+
+
+def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "keep.txt").write_text("kept")
+    scratch = ScratchFolder(spark, str(tmp_path))
+    spark.range(3).write.parquet(f"{scratch.path}/rows")
+    scratch.remove()
+    assert [path.name for path in tmp_path.iterdir()] == ["keep.txt"]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     paths = materialize(spark.range(3)).inputFiles()

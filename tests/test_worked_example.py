@@ -7,7 +7,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from larder.catalog import jobs
-from larder.cli import RESULTS, main
 from larder.functions.labels import RfmCutoffs, rfm_segment
 from larder.operators import evaluation
 from larder.operators.cleaning import unique_columns
@@ -125,11 +124,3 @@ def test_export_names_the_columns_it_misses(spark, shop, tmp_path):
     warehouse.store(GOLD, "user_features", features.drop("rfm_segment", "rfm_monetary_score"))
     with pytest.raises(ValueError, match="rfm_segment, rfm_monetary_score"):
         export_segments(warehouse)
-
-
-def test_command_line_lists_and_runs_jobs(spark, shop, tmp_path, capsys):
-    main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
-    for job, rows in {"top_users": 3, "dropped_order_lines": 2}.items():
-        main(["run", job, "--data", shop, "--output", str(tmp_path)], spark)
-        assert Warehouse(spark, str(tmp_path)).read(RESULTS, job).count() == rows

@@ -48,7 +48,7 @@ def cluster_customers(customers: DataFrame, groups: int = GROUPS) -> Clustering:
     means = [F.avg(name).alias(f"mean_{name}") for name in COORDINATES]
     centres = placed.groupBy("cluster_id").agg(F.count("*").alias("customers"), *means)
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in COORDINATES))
-    members = lookup(placed, centres, "cluster_id").select(
+    members = lookup(placed, centres, "cluster_id", how="left").select(
         *placed.drop(*COORDINATES).columns, distance.alias("distance")
     )
     return Clustering(members, scaling, centres)

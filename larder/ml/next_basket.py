@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.ml.fitting import on_expressions
 from larder.operators.cleaning import attach_orders
 from larder.operators.features import mark_last_orders
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, never_broadcast
 from larder.workspace import materialize
 
 FEATURES = (
@@ -57,8 +57,8 @@ def point_in_time_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("user_orders"), F.max("order_number").cast("long").alias("latest"))
     )
     customers = buyers.where("has_label").join(histories, "user_id")
-    candidates = lookup(pairs.where(F.col("pair_orders") > 0), customers, "user_id")
-    return lookup(candidates, products, "product_id").select(
+    candidates = pairs.where(F.col("pair_orders") > 0).join(never_broadcast(customers), "user_id")
+    return lookup(candidates, products, "product_id", how="left").select(
         "user_id",
         "product_id",
         "label",

@@ -45,7 +45,7 @@ def mark_last_orders(orders: DataFrame) -> DataFrame:
     """Add `is_last`, true for each customer's latest order, without sorting anyone's history."""
     last = orders.groupBy("user_id").agg(F.max_by("order_id", order_sequence()).alias("_last_id"))
     is_last = (F.col("order_id") == F.col("_last_id")).alias("is_last")
-    return lookup(orders, last, "user_id").select(*orders.columns, is_last)
+    return lookup(orders, last, "user_id", how="left").select(*orders.columns, is_last)
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def category_habits(purchases: DataFrame, products: DataFrame, category: str) ->
     key, name = f"{category}_id", f"{category}_name"
     most_lines = F.struct(-F.col("lines"), F.isnull(name), name)
     return (
-        lookup(purchases, products.select("product_id", key, name), "product_id")
+        lookup(purchases, products.select("product_id", key, name), "product_id", how="left")
         .groupBy("user_id", key, name)
         .agg(F.sum("lines").alias("lines"))
         .groupBy("user_id", name)

@@ -6,6 +6,9 @@ combined before each shuffle like any other hot key. Each iteration is written t
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from larder.workspace import materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 0.0005
+# A densely linked graph settles within this many steps, sooner than momentum would let it.
+PLAIN_STEPS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,32 +53,40 @@ def weighted_pagerank(
 ) -> DataFrame:
     """Each node's `degree`, `strength` (summed `weight`) and `rank`, within a relative tolerance.
 
-    The stopping rule is a bound and not a guess. Let c be the lowest rank per unit of strength. If
-    a step moves no rank by more than t * (1 - damping) * (1 / n + c * strength), the first term can
-    add up to at most t times the true rank over all later steps, and the second to at most t times
-    the current one, because a vector of strengths passes through a step unchanged.
+    Each step passes a `guess` along the links. If the graph is slow to settle, later guesses gain
+    momentum (second-order Richardson iteration), which needs a third of the steps at worst.
+
+    The stopping rule is a proven bound. Let c be the lowest rank per unit of strength. If a step
+    moves no rank by more than t * (1 - damping) * (1 / n + c * strength), the first term can add up
+    to at most t times the true rank over all later steps, and the second to at most t times the
+    current one, because a vector of strengths passes through a step unchanged.
     """
     links = _both_ways(materialize(edges.select("a", "b", "weight")))
     sizes = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
     nodes = materialize(links.groupBy("a").agg(*sizes))
     count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-    restart = (1 - damping) / max(count, 1)
-    ranks = nodes.withColumn("rank", restart + damping * F.col("strength") / F.lit(total_strength))
-    share = F.col("rank") / F.col("strength")
-    lowest_share, converged = damping / (total_strength or 1), count == 0
-    while not converged:
+    if count == 0:
+        return nodes.withColumnRenamed("a", "node").withColumn("rank", F.lit(0.0))
+
+    rank, guess, earlier, strength = map(F.col, ("rank", "guess", "earlier_guess", "strength"))
+    restart, lowest_share = (1 - damping) / count, damping / total_strength
+    first_guess = restart + lowest_share * strength
+    guesses = nodes.withColumns({"guess": first_guess, "earlier_guess": first_guess})
+    for step in itertools.count(1):
         inflow = (
-            lookup(links, ranks.select("a", share.alias("share")), "a")
+            lookup(links, guesses.select("a", (guess / strength).alias("share")), "a", how="left")
             .groupBy(F.col("b").alias("a"))
-            .agg((restart + damping * F.sum(F.col("share") * F.col("weight"))).alias("next_rank"))
+            .agg((restart + damping * F.sum(F.col("share") * F.col("weight"))).alias("rank"))
         )
-        step = {"moved": F.abs(F.col("next_rank") - F.col("rank")), "rank": F.col("next_rank")}
-        ranks = materialize(ranks.join(inflow, "a").withColumns(step).drop("next_rank"))
-        allowed = tolerance / 2 * (restart + (1 - damping) * lowest_share * F.col("strength"))
-        lowest_share, converged = ranks.agg(
-            F.min(share), F.bool_and(F.col("moved") <= allowed)
-        ).first()
-    return ranks.select(F.col("a").alias("node"), "degree", "strength", "rank")
+        ranks = materialize(guesses.join(inflow, "a"))
+        allowed = tolerance / 2 * (restart + (1 - damping) * lowest_share * strength)
+        settled = F.bool_and(F.abs(rank - guess) <= allowed)
+        lowest_share, converged = ranks.agg(F.min(rank / strength), settled).first()
+        if converged:
+            return ranks.select(F.col("a").alias("node"), "degree", "strength", "rank")
+        stride = 1 if step < PLAIN_STEPS else 2 / (1 + math.sqrt(1 - damping**2))
+        advanced = {"guess": earlier + stride * (rank - earlier), "earlier_guess": guess}
+        guesses = ranks.withColumns(advanced).drop("rank")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, *ids: str, how: str = "inner"
     shuffle and no later step relies on the join's partitioning. A dimension that was just
     aggregated by the id breaks the first condition, and grouping by the id afterwards breaks the
     second. Matching on the ids' bitwise complements finds the same rows and restores both.
+
+    Where every fact has a match, prefer `how="left"`: Spark then never broadcasts the facts.
     """
     renamed = {name: f"_matched_{name}" for name in ids}
     condition = [F.bitwise_not(name) == F.bitwise_not(other) for name, other in renamed.items()]

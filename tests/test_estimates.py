@@ -1,14 +1,16 @@
 """Jobs that trade exactness for speed stay within their stated errors."""
 
 import random
+from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from larder.catalog import sql_for
 from larder.operators.baskets import item_sets
 from larder.operators.pairs import SupportError, estimate_frequent_pairs, frequent_pairs
 from larder.operators.similarity import similar_by_buyers
-from tests.helpers import frame, run_sql
+from tests.helpers import frame, rows_of, run_sql
 
 PRODUCTS = ["product_a_id", "product_b_id"]
 
@@ -86,3 +88,12 @@ def test_similarity_bounds_are_inclusive_for_any_ids(spark):
     rows = [(product, user) for product, own in buyers.items() for user in own * 2]
     found = similar_by_buyers(frame(spark, rows, "product_id bigint, user_id bigint")).collect()
     assert sorted(map(tuple, found)) == [(1, 2, 2, 0.2), (1, 4, 5, 5 / 6)]
+
+
+def test_best_sellers_are_matched_from_a_share_of_their_buyers(spark):
+    sizes = [900, 4000, 4999, 5000, 24_000, 26_000, 130_000]
+    customers = spark.range(max(sizes)).toDF("user_id")
+    lines = customers.withColumn("product_id", F.explode(F.lit(sizes).cast("array<bigint>")))
+    found = similar_by_buyers(lines.where("user_id < product_id"))
+    nested = [(a, b, a, a / b) for a, b in combinations(sizes, 2) if 5 * a >= b]
+    assert rows_of(found) == nested

@@ -11,6 +11,11 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
+def file_name() -> Column:
+    """The name of a record's `source_file`, without its folders."""
+    return F.substring_index("source_file", "/", -1)
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
     return F.btrim(line, F.lit(" \t")) == ""

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.csv_fields import is_blank, parse_field, split_fields
+from larder.functions.csv_fields import file_name, is_blank, parse_field, split_fields
 from larder.functions.labels import first_match
 
 # From narrowest to widest; each takes every value of the ones before it.
@@ -53,8 +53,8 @@ def malformed_records(
     text_lines: DataFrame, layouts: Mapping[str, Mapping[str, str]]
 ) -> DataFrame:
     """The records that do not fit the columns declared in `layouts` for their file's name."""
-    is_file = {name: _file_name() == name for name in layouts}
-    records = _records(text_lines).where(_file_name().isin(*layouts))
+    is_file = {name: file_name() == name for name in layouts}
+    records = _records(text_lines).where(file_name().isin(*layouts))
     # Exploding a one-element array keeps the final filter from splitting the line once per check.
     split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
     declared = first_match((is_file[name], len(columns)) for name, columns in layouts.items())
@@ -87,14 +87,10 @@ def _first_bad_column(columns: Mapping[str, str]) -> Column:
     )
 
 
-def _file_name() -> Column:
-    return F.substring_index("source_file", "/", -1)
-
-
 def _records(text_lines: DataFrame) -> DataFrame:
     return text_lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
 
 
 def _fields(text_lines: DataFrame) -> DataFrame:
     fields = F.posexplode(split_fields(F.col("line"))).alias("position", "field")
-    return text_lines.select(_file_name().alias("file_name"), fields)
+    return text_lines.select(file_name().alias("file_name"), fields)

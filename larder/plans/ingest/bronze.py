@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.csv_fields import file_name
 from larder.functions.validity import ORDER_RANGES
 from larder.operators import sampling
 from larder.operators.profiling import quality_report
@@ -89,9 +90,12 @@ def store_sample(
     return sample._replace(lines=warehouse.store(BRONZE, LINES_TABLE, stamped))
 
 
-def land_exports(spark: SparkSession, data_dir: str) -> str:
-    """Write the table `raw_csv_lines` out as CSV files and return their landing folder."""
-    return land_files(read_input(spark, data_dir, "raw_csv_lines"))
+def land_exports(spark: SparkSession, data_dir: str, table: str | None = None) -> str:
+    """Write `raw_csv_lines` out as CSV files, all or those of one table; returns their folder."""
+    text_lines = read_input(spark, data_dir, "raw_csv_lines")
+    if table:
+        text_lines = text_lines.where(file_name().isin(*BRONZE_TABLES[table]))
+    return land_files(text_lines)
 
 
 def bronze_layer_load(
@@ -108,13 +112,13 @@ def bronze_orders_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load the order exports into bronze; one row per record, with the file it came from."""
-    orders = load_table(Warehouse.open(spark, output), land_exports(spark, data_dir), "orders")
-    return orders.drop("ingestion_time")
+    landing = land_exports(spark, data_dir, "orders")
+    return load_table(Warehouse.open(spark, output), landing, "orders").drop("ingestion_time")
 
 
 def bronze_products_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load the catalogue exports into bronze, keeping every name exactly as it was written."""
-    products = load_table(Warehouse.open(spark, output), land_exports(spark, data_dir), "products")
-    return products.drop("ingestion_time")
+    landing = land_exports(spark, data_dir, "products")
+    return load_table(Warehouse.open(spark, output), landing, "products").drop("ingestion_time")

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.catalog import jobs
+from larder.plans.ingest.exports import inspect_exports
 from larder.plans.overview import list_versions, summarise_layers
 from larder.plans.refresh import refresh
 from larder.session import cluster_session, local_session
@@ -52,8 +53,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(run_job(spark, options.job, options.data, options.output, **dict(options.set)))
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
+    for findings in inspect_exports(Warehouse(spark, options.output), options.landing):
+        _show(findings)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(refresh(spark, options.landing, options.output, options.fraction))
+    _show(refresh(spark, options.landing, options.output, options.fraction, options.model_fraction))
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,16 +101,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    run = command("run", _run, "run one job on a folder of Parquet tables")
+    run = command("run", _run, "run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder with the input tables")
+    run.add_argument("--data", required=True, help="folder of Parquet tables, or a warehouse")
     run.add_argument(
         "--set", type=_setting, action="append", default=[], help="job setting, as NAME=VALUE"
     )
 
+    check = command("inspect", _inspect, "check CSV files before loading them")
+    check.add_argument("--landing", required=True, help="folder with the CSV exports")
+
     full = command("refresh", _refresh, "build every table and model from CSV files")
     full.add_argument("--landing", required=True, help="folder with the CSV exports")
     full.add_argument("--fraction", type=float, default=1.0, help="share of customers to keep")
+    full.add_argument("--model-fraction", type=float, default=1.0, help="share of lines to model")
 
     history = command("history", _history, "list the versions of a table")
     history.add_argument("layer", choices=LAYERS)

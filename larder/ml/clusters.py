@@ -13,6 +13,7 @@ from larder.functions.draws import SEED
 from larder.ml.fitting import training_rows
 from larder.operators.features import RFM_SCORES
 from larder.operators.joins import lookup
+from larder.operators.profiling import aggregate_to_rows
 from larder.workspace import materialize
 
 COORDINATES = (*RFM_SCORES.values(), "product_diversity_score", "user_reorder_ratio")
@@ -64,4 +65,4 @@ def _scaling(customers: DataFrame) -> DataFrame:
         )
         for name in COORDINATES
     ]
-    return customers.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return aggregate_to_rows(customers, rows)

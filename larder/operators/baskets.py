@@ -8,25 +8,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.ratios import percent
-from larder.operators.joins import with_totals
+from larder.operators.joins import lookup, with_totals
 
 
-def list_baskets(lines: DataFrame) -> DataFrame:
+def list_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per order, the product id and name of each of its lines, ascending by id.
 
-    A row is as long as its order, so this is for export only; mining uses `item_sets`.
+    Repeats travel as counts, so no task receives more rows for an order than there are products.
+    They are spelled out only in the finished row.
     """
-    entries = F.sort_array(F.collect_list(F.struct("product_id", "product_name")))
-    listed = lines.groupBy("order_id").agg(entries.alias("entries"))
-    return listed.select(
-        "order_id",
-        F.col("entries.product_id").alias("products"),
-        F.col("entries.product_name").alias("product_names"),
-        F.size("entries").alias("basket_size"),
+
+    def repeated(field: str) -> Column:
+        return F.flatten(F.transform("entries", lambda e: F.array_repeat(e[field], e["lines"])))
+
+    counted = lines.groupBy("order_id", "product_id").agg(F.count("*").cast("int").alias("lines"))
+    names = products.select("product_id", "product_name")
+    entries = F.sort_array(F.collect_list(F.struct("product_id", "product_name", "lines")))
+    return (
+        lookup(counted.repartition("order_id"), names, "product_id", how="left")
+        .groupBy("order_id")
+        .agg(entries.alias("entries"), F.sum("lines").cast("int").alias("basket_size"))
+        .select(
+            "order_id",
+            repeated("product_id").alias("products"),
+            repeated("product_name").alias("product_names"),
+            "basket_size",
+        )
     )
 
 

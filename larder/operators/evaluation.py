@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.labels import model_grade, quality_gate
 from larder.functions.ratios import percent
-from larder.operators.profiling import sum_or_zero
+from larder.operators.profiling import aggregate_to_rows, sum_or_zero
 from larder.operators.ranking import running_total
 
 BY_VERSION = ("model_version",)
@@ -151,7 +151,7 @@ def compare_versions(metrics: DataFrame, old: str, new: str) -> DataFrame:
         )
         for metric in ("auc", *CLASS_METRICS)
     ]
-    return metrics.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return aggregate_to_rows(metrics, rows)
 
 
 def sweep_thresholds(scores: DataFrame, by: Sequence[str] = BY_VERSION) -> DataFrame:

@@ -71,7 +71,7 @@ def missing_names(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    return per_product.agg(F.array(*gaps).alias("gaps")).select(F.inline("gaps"))
+    return aggregate_to_rows(per_product, gaps)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
@@ -113,6 +113,11 @@ def distinct_ids(*entities: str) -> dict[str, tuple[str, Column]]:
     }
 
 
+def aggregate_to_rows(df: DataFrame, rows: Sequence[Column]) -> DataFrame:
+    """One row for each struct of aggregates, all from a single pass, and also over no input."""
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def sum_or_zero(count: Column | str) -> Column:
     """The sum of a count, which is 0 and not null over no rows."""
     return F.coalesce(F.sum(count), F.lit(0))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from larder.functions.draws import SEED, UNUSED, train_or_test, uniform
 from larder.functions.labels import first_match
 from larder.functions.ratios import Ratio, percent, wide
-from larder.operators.joins import lookup, stack, with_totals
-from larder.operators.profiling import sum_or_zero
+from larder.operators.joins import lookup, never_broadcast, stack, with_totals
+from larder.operators.profiling import aggregate_to_rows, sum_or_zero
 from larder.workspace import shuffle_width
 
 CUSTOMER_FRACTION = 0.21
@@ -91,10 +91,24 @@ def stamp_sampling(lines: DataFrame, fraction: float, seed: int = SEED) -> DataF
 
 
 def compare_journeys(full: OrderHistory, sample: OrderHistory, drawn: Column) -> DataFrame:
-    """Each customer's orders and lines in the full data and in the sample."""
-    sizes = _journey_sizes(full, "full").join(_journey_sizes(sample, "kept"), "user_id", "left")
-    return sizes.fillna(0).select(
-        "user_id", "full_orders", "full_lines", drawn.alias("sampled"), "kept_orders", "kept_lines"
+    """Each customer's orders and lines in the full data and in the sample.
+
+    `reached` says whether the sample has a line for any of their order ids. Where two customers
+    share an id, that can hold for one who was not drawn.
+    """
+    orders = _count_both(full.orders, sample.orders, ["user_id", "order_id"], "orders")
+    lines = _count_both(full.lines, sample.lines, ["order_id"], "lines")
+    return (
+        lookup(orders.where(F.isnotnull("user_id")), never_broadcast(lines), "order_id", how="left")
+        .groupBy("user_id")
+        .agg(
+            F.sum("full_orders").alias("full_orders"),
+            sum_or_zero("full_lines").alias("full_lines"),
+            drawn.alias("sampled"),
+            F.sum("kept_orders").alias("kept_orders"),
+            sum_or_zero(F.when(F.col("kept_orders") > 0, F.col("kept_lines"))).alias("kept_lines"),
+            (sum_or_zero("kept_lines") > 0).alias("reached"),
+        )
     )
 
 
@@ -111,11 +125,33 @@ def check_journeys(journeys: DataFrame) -> DataFrame:
     ).withColumn("passed", F.col("broken_histories") == 0)
 
 
-def sample_fidelity(full: OrderHistory, sampled_lines: DataFrame) -> DataFrame:
+def sample_fidelity(full: OrderHistory, sample: OrderHistory, journeys: DataFrame) -> DataFrame:
     """Size, customer and product coverage and mean basket of a sample beside the full data."""
-    both = _coverage(full, "full_value").join(
-        _coverage(OrderHistory(full.orders, sampled_lines), "sample_value"), "measure"
-    )
+
+    def compare(counts: DataFrame, **measures: Sequence[Column]) -> DataFrame:
+        rows = [
+            F.struct(
+                F.lit(name).alias("measure"),
+                in_full.cast("double").alias("full_value"),
+                in_sample.cast("double").alias("sample_value"),
+            )
+            for name, (in_full, in_sample) in measures.items()
+        ]
+        return aggregate_to_rows(counts, rows)
+
+    sides = [F.col("full_lines"), F.col("kept_lines")]
+    parts = [
+        compare(
+            _count_both(full.lines, sample.lines, ["order_id"], "lines"),
+            lines=[sum_or_zero(lines) for lines in sides],
+            avg_basket=[F.avg(F.when(lines > 0, lines)) for lines in sides],
+        ),
+        compare(
+            _count_both(full.lines, sample.lines, ["product_id"], "lines"),
+            products=[F.count_if(lines > 0) for lines in sides],
+        ),
+        compare(journeys, users=[F.count_if(F.col("full_lines") > 0), F.count_if("reached")]),
+    ]
     measure, value = F.col("measure"), F.col("sample_value")
     passed = first_match(
         [
@@ -123,7 +159,7 @@ def sample_fidelity(full: OrderHistory, sampled_lines: DataFrame) -> DataFrame:
             (measure == "avg_basket", F.abs(value - F.col("full_value")) < MAX_BASKET_DRIFT),
         ]
     )
-    return both.withColumns({"sample_pct": percent(value, "full_value"), "passed": passed})
+    return stack(parts).withColumns({"sample_pct": percent(value, "full_value"), "passed": passed})
 
 
 def split_rows(df: DataFrame, fraction: float = 1.0, seed: int = SEED) -> DataFrame:
@@ -156,25 +192,9 @@ def number_copies(df: DataFrame) -> DataFrame:
     return few.unionByName(many).select(*df.columns, F.explode(numbers).alias("copy_no"))
 
 
-def _lines_per_order(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id").agg(F.count("*").alias("lines"))
-
-
-def _journey_sizes(history: OrderHistory, prefix: str) -> DataFrame:
-    orders = history.orders.where(F.isnotnull("user_id")).groupBy("user_id", "order_id").count()
-    return (
-        lookup(orders, _lines_per_order(history.lines), "order_id", how="left")
-        .groupBy("user_id")
-        .agg(F.sum("count").alias(f"{prefix}_orders"), F.sum("lines").alias(f"{prefix}_lines"))
+def _count_both(full: DataFrame, kept: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The rows per key on either side, as `full_<name>` and `kept_<name>`, in one shuffle."""
+    rows = full.select(*keys, F.lit(False).alias("kept")).union(kept.select(*keys, F.lit(True)))
+    return rows.groupBy(*keys).agg(
+        F.count_if(~F.col("kept")).alias(f"full_{name}"), F.count_if("kept").alias(f"kept_{name}")
     )
-
-
-def _coverage(history: OrderHistory, value: str) -> DataFrame:
-    baskets = _lines_per_order(history.lines)
-    buyers = lookup(history.orders, baskets, "order_id", how="left_semi")
-    measures = [
-        baskets.agg(sum_or_zero("lines").alias("lines"), F.avg("lines").alias("avg_basket")),
-        buyers.agg(F.count_distinct("user_id").alias("users")),
-        history.lines.select("product_id").distinct().agg(F.count("*").alias("products")),
-    ]
-    return stack(row.unpivot([], row.columns, "measure", value) for row in measures)

@@ -23,7 +23,7 @@ def most_frequent(frequent_pairs: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with its products and their names as aligned lists."""
     views = Views(spark, data_dir)
-    listed = baskets.list_baskets(views.catalogued_lines_with("product_name"))
+    listed = baskets.list_baskets(views.catalogued_lines(), views.products())
     return match_orders(listed, views.orders())
 
 

@@ -62,23 +62,9 @@ def load_bronze(warehouse: Warehouse, landing: str, fraction: float = 1.0) -> Da
     reports = {"bronze_order_quality": quality_report(orders, "order_id", ORDER_RANGES)}
     if fraction < 1:
         full = sampling.OrderHistory(orders, sources[LINES_TABLE])
-        sample = store_sample(warehouse, full, fraction)
-        journeys = sampling.compare_journeys(full, sample, sampling.is_sampled_customer(fraction))
-        reports["bronze_sample_histories"] = sampling.check_journeys(journeys)
-        reports["bronze_sample_fidelity"] = sampling.sample_fidelity(full, sample.lines)
+        reports |= _sample_reports(full, store_sample(warehouse, full, fraction), fraction)
     warehouse.store_all(REPORTS, reports)
-
-    sizes = [
-        {
-            "table_name": name,
-            "source_rows": source_rows[name],
-            "stored_rows": warehouse.stored_rows(BRONZE, name),
-            "column_count": len(warehouse.read(BRONZE, name).columns),
-        }
-        for name in BRONZE_TABLES
-    ]
-    columns = "table_name string, source_rows bigint, stored_rows bigint, column_count int"
-    return small_frame(spark, sizes, columns)
+    return _load_summary(warehouse, source_rows)
 
 
 def store_sample(
@@ -122,3 +108,28 @@ def bronze_products_ingest(
     """Load the catalogue exports into bronze, keeping every name exactly as it was written."""
     landing = land_exports(spark, data_dir, "products")
     return load_table(Warehouse.open(spark, output), landing, "products").drop("ingestion_time")
+
+
+def _sample_reports(
+    full: sampling.OrderHistory, sample: sampling.OrderHistory, fraction: float
+) -> dict[str, DataFrame]:
+    drawn = sampling.is_sampled_customer(fraction)
+    journeys = materialize(sampling.compare_journeys(full, sample, drawn))
+    return {
+        "bronze_sample_histories": sampling.check_journeys(journeys),
+        "bronze_sample_fidelity": sampling.sample_fidelity(full, sample, journeys),
+    }
+
+
+def _load_summary(warehouse: Warehouse, source_rows: dict[str, int]) -> DataFrame:
+    sizes = [
+        {
+            "table_name": name,
+            "source_rows": rows,
+            "stored_rows": warehouse.stored_rows(BRONZE, name),
+            "column_count": len(warehouse.read(BRONZE, name).columns),
+        }
+        for name, rows in source_rows.items()
+    ]
+    columns = "table_name string, source_rows bigint, stored_rows bigint, column_count int"
+    return small_frame(warehouse.spark, sizes, columns)

@@ -8,8 +8,21 @@ from larder.operators.csv_checks import infer_column_types, malformed_records
 from larder.plans.ingest.bronze import land_exports
 from larder.sources import schemas
 from larder.sources.inputs import read_input
-from larder.sources.landing import file_inventory
-from larder.sources.warehouse import QUARANTINE, Warehouse
+from larder.sources.landing import file_inventory, read_text_lines
+from larder.sources.warehouse import QUARANTINE, REPORTS, Warehouse
+
+FAULTS = "csv_records"
+
+
+def inspect_exports(warehouse: Warehouse, landing: str) -> list[DataFrame]:
+    """Store and return a landing folder's inventory, column types and malformed records."""
+    text_lines = read_text_lines(warehouse.spark, landing)
+    reports = {
+        "landing_inventory": file_inventory(warehouse.spark, landing),
+        "landing_column_types": infer_column_types(text_lines),
+    }
+    faulty = malformed_records(text_lines, schemas.CSV_FILES)
+    return [*warehouse.store_all(REPORTS, reports), warehouse.store(QUARANTINE, FAULTS, faulty)]
 
 
 def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,4 +40,4 @@ def csv_malformed_records(
 ) -> DataFrame:
     """Quarantine the records with too few or too many fields, or with a word for a number."""
     faulty = malformed_records(read_input(spark, data_dir, "raw_csv_lines"), schemas.CSV_FILES)
-    return Warehouse.open(spark, output).store(QUARANTINE, "csv_records", faulty)
+    return Warehouse.open(spark, output).store(QUARANTINE, FAULTS, faulty)

@@ -13,6 +13,7 @@ from larder.operators import evaluation, sampling
 from larder.plans.ingest.bronze import store_sample
 from larder.plans.views import Views
 from larder.sources.warehouse import ML, REPORTS, Warehouse
+from larder.workspace import materialize
 
 # The standard sample, and two smaller extracts.
 PLANNED_SAMPLE_LINES = (sampling.TARGET_SAMPLE_LINES, 70_000, 700)
@@ -34,7 +35,8 @@ def customer_sample(
     """Store all lines of a share of customers; one row per customer with what the sample kept."""
     full = Views(spark, data_dir).raw_history()
     sample = store_sample(Warehouse.open(spark, output), full, fraction)
-    return sampling.compare_journeys(full, sample, sampling.is_sampled_customer(fraction))
+    drawn = sampling.is_sampled_customer(fraction)
+    return sampling.compare_journeys(full, sample, drawn).drop("reached")
 
 
 def sample_fidelity_report(
@@ -42,7 +44,10 @@ def sample_fidelity_report(
 ) -> DataFrame:
     """Compare the customer sample with the full data on size, coverage and mean basket."""
     full = Views(spark, data_dir).raw_history()
-    return sampling.sample_fidelity(full, sampling.sample_customers(full, fraction).lines)
+    sample = sampling.sample_customers(full, fraction)
+    sample = sample._replace(lines=materialize(sample.lines.select("order_id", "product_id")))
+    journeys = sampling.compare_journeys(full, sample, sampling.is_sampled_customer(fraction))
+    return sampling.sample_fidelity(full, sample, journeys)
 
 
 def line_sample_and_split(

@@ -30,22 +30,31 @@ LISTED_TABLES = {
 }
 
 
-def refresh(spark: SparkSession, landing: str, output: str, fraction: float = 1.0) -> DataFrame:
+def refresh(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    fraction: float = 1.0,
+    model_fraction: float = 1.0,
+) -> DataFrame:
     """Bring the warehouse at `output` up to date with `landing`; one row per table with its size.
 
+    `fraction` is the share of customers whose lines are loaded, and `model_fraction` the share of
+    those lines on which the reorder models are trained and tested.
+
     Stages hand data on through stored tables, and each is noted as finished after its last write.
-    A later call with the same files and sampling fraction continues behind the finished stages;
-    with other files or another fraction it starts from the beginning.
+    A later call with the same files and fractions continues behind the finished stages; with any
+    others it starts from the beginning.
     """
     check_landing(spark, landing)
     warehouse = Warehouse(spark, output)
     progress = Journal(spark, f"{output}/refresh_progress")
-    inputs = {"files": files.fingerprint(spark, landing), "fraction": fraction}
+    inputs = {"files": files.fingerprint(spark, landing), "fractions": [fraction, model_fraction]}
     state = progress.latest()
     if state is None or state["inputs"] != inputs:
         state = {"inputs": inputs, "finished": []}
         progress.append(state)
-    for name, run_stage in stages(warehouse, landing, fraction).items():
+    for name, run_stage in stages(warehouse, landing, fraction, model_fraction).items():
         if name in state["finished"]:
             log.info("Stage %s is already finished", name)
             continue
@@ -56,7 +65,9 @@ def refresh(spark: SparkSession, landing: str, output: str, fraction: float = 1.
     return table_sizes(warehouse, LISTED_TABLES).drop("column_count")
 
 
-def stages(warehouse: Warehouse, landing: str, fraction: float) -> dict[str, Callable[[], object]]:
+def stages(
+    warehouse: Warehouse, landing: str, fraction: float, model_fraction: float
+) -> dict[str, Callable[[], object]]:
     """The stages of a refresh, in the order in which they run."""
 
     def silver() -> DataFrame:
@@ -67,7 +78,7 @@ def stages(warehouse: Warehouse, landing: str, fraction: float) -> dict[str, Cal
         "bronze": partial(load_bronze, warehouse, landing, fraction),
         "silver": silver,
         "gold": partial(build_gold, warehouse),
-        "reorder_models": partial(train_models, warehouse, VARIANTS),
+        "reorder_models": partial(train_models, warehouse, VARIANTS, model_fraction),
         "segments": partial(export_segments, warehouse),
         "baskets": partial(mine_baskets, warehouse),
     }

@@ -1,21 +1,41 @@
-"""The input tables: one `<name>.parquet` file or folder per table in a data folder."""
+"""The input tables of the jobs.
+
+A data folder has one `<name>.parquet` file or folder per table. A warehouse that was loaded from
+CSV files serves as one too: its bronze layer then supplies the orders, lines and catalogue.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources import schemas
+from larder.functions.csv_fields import file_name
+from larder.sources import files, schemas
+from larder.sources.warehouse import BRONZE, Warehouse
 
 LINE_TABLES = {"prior": "order_products_prior", "train": "order_products_train"}
+# The bronze table that holds each input table, and the name of the files its rows came from.
+BRONZE_SOURCES = {
+    "grocery_orders": ("orders", "orders.csv"),
+    "order_products_prior": ("order_products", "order_products__prior.csv"),
+    "order_products_train": ("order_products", "order_products__train.csv"),
+    "products": ("products", "products.csv"),
+    "aisles": ("aisles", "aisles.csv"),
+    "departments": ("departments", "departments.csv"),
+}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, which saves Spark a job to infer one."""
-    schema = schemas.ddl(schemas.INPUT_TABLES[name])
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    columns, path = schemas.INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
+    if name in BRONZE_SOURCES and not files.exists(spark, path):
+        bronze_name, export = BRONZE_SOURCES[name]
+        loaded = Warehouse(spark, data_dir).table(BRONZE, bronze_name)
+        if loaded.exists():
+            return loaded.read().where(file_name() == export).select(*columns)
+    return spark.read.schema(schemas.ddl(columns)).parquet(path)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All order lines: those of customers' last orders and all others, in one scan."""
-    paths = [f"{data_dir}/{name}.parquet" for name in LINE_TABLES.values()]
-    return spark.read.schema(schemas.ddl(schemas.LINES)).parquet(*paths)
+    """All order lines: those of customers' last orders and all others."""
+    prior, train = (read_input(spark, data_dir, name) for name in LINE_TABLES.values())
+    return prior.unionByName(train)

@@ -14,18 +14,18 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.csv_fields import is_blank, parse_field
 from larder.sources import files, schemas
-from larder.workspace import new_folder, scratch_folder
+from larder.workspace import materialize, new_folder, scratch_folder
 
 LINES_PER_PIECE = 4_000_000
 BYTES_PER_MB = 1024 * 1024
 RENAME_THREADS = 16
 
-_PIECE_SUFFIX = r"\.part-[0-9]{5,}\z"
+_PIECE_SUFFIX = r"\.part-([0-9]{5,})\z"
 
 
 class LandingFolderError(OSError):
@@ -126,6 +126,31 @@ def file_inventory(spark: SparkSession, landing: str) -> DataFrame:
     return per_file.unionByName(total).select("source_file", "size_bytes", size_mb, "records")
 
 
+def read_text_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Every line of every file as (source_file, line_no, line); the reverse of `land_files`.
+
+    Tasks read a long file in blocks. Each numbers its own lines, and those numbers are then raised
+    by the lines in the file's earlier blocks.
+    """
+    check_landing(spark, landing)
+    path = F.col("_metadata.file_path")
+    block = ["source_file", "piece", "file_block_start"]
+    text = materialize(
+        spark.read.text(landing, recursiveFileLookup=True).select(
+            _source_file(spark, landing, path).alias("source_file"),
+            F.zeroifnull(F.regexp_extract(path, _PIECE_SUFFIX, 1).try_cast("int")).alias("piece"),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+    )
+    so_far = Window.partitionBy("source_file").orderBy("piece", "file_block_start")
+    shift = F.sum(F.count("*")).over(so_far) - F.max("position")
+    shifts = text.groupBy(*block).agg(shift.alias("shift"))
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return text.join(shifts, block, "left").select("source_file", line_no, "line")
+
+
 def read_exports(
     spark: SparkSession, landing: str, file_names: Sequence[str], streaming: bool = False
 ) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 
 from larder.catalog import jobs
 from larder.cli import main
-from larder.sources.warehouse import QUARANTINE, RESULTS, SILVER, Warehouse
+from larder.plans.ingest.bronze import land_exports, load_bronze
+from larder.sources.warehouse import QUARANTINE, REPORTS, RESULTS, SILVER, Warehouse
 from tests.helpers import assert_same_rows, expected
 
 
@@ -51,6 +52,28 @@ def test_settings_reach_the_job_and_unknown_ones_are_refused(larder, warehouse,
         larder("run", "top_users", "--data", awkward_dir, "--set", "limit=2")
 
 
+def test_a_landing_folder_is_inspected_like_its_archived_lines(larder, warehouse, awkward_dir):
+    larder("inspect", "--landing", land_exports(warehouse.spark, awkward_dir))
+    findings = {
+        "raw_file_inventory": warehouse.read(REPORTS, "landing_inventory"),
+        "csv_schema_inference": warehouse.read(REPORTS, "landing_column_types"),
+        "csv_malformed_records": warehouse.read(QUARANTINE, "csv_records"),
+    }
+    for job, stored in findings.items():
+        assert_same_rows(stored, expected(awkward_dir, job))
+
+
+def test_a_loaded_warehouse_serves_as_data_folder(larder, warehouse, awkward_dir):
+    load_bronze(warehouse, land_exports(warehouse.spark, awkward_dir))
+    larder("run", "key_profile", "--data", warehouse.root)
+    sizes = warehouse.read(RESULTS, "key_profile").select("table_name", "row_count")
+    assert dict(sizes.collect()) == {
+        "orders": expected(awkward_dir, "bronze_orders_ingest").num_rows,
+        "order_products": expected(awkward_dir, "stream_csv_landing").num_rows,
+        "products": expected(awkward_dir, "bronze_products_ingest").num_rows,
+    }
+
+
 def test_stored_tables_can_be_listed_traced_and_published(larder, warehouse, spark):
     for name, rows in [("small", 4), ("small", 3), ("large", 10)]:
         warehouse.store(SILVER, name, spark.range(rows))

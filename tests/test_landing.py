@@ -6,7 +6,14 @@ from pathlib import Path
 import pytest
 
 from larder.sources import schemas
-from larder.sources.landing import LandingFolderError, file_inventory, land_files, read_exports
+from larder.sources.inputs import read_input
+from larder.sources.landing import (
+    LandingFolderError,
+    file_inventory,
+    land_files,
+    read_exports,
+    read_text_lines,
+)
 from tests.helpers import assert_same_rows, frame, rows_of
 
 AISLES = ["aisle_id,aisle", *[f'{n},"é {n}, ""x"""' for n in range(40)], "", "\t", "aisle_id,aisle"]
@@ -26,6 +33,13 @@ def test_pieces_join_up_to_the_original_file(spark, lines_per_piece, pieces):
     assert b"".join(path.read_bytes() for path in paths) == ("\n".join(AISLES) + "\n").encode()
 
 
+def test_lines_keep_their_numbers_through_pieces_and_blocks(spark, awkward_dir, configure):
+    text_lines = read_input(spark, awkward_dir, "raw_csv_lines")
+    landing = land_files(text_lines, lines_per_piece=200)
+    configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    assert_same_rows(read_text_lines(spark, landing), text_lines)
+
+
 def test_a_file_in_pieces_reads_like_a_whole_one(spark):
     text_lines = as_text_lines(spark, {"raw/a b/aisles.csv": AISLES})
     whole, pieces = land_files(text_lines), land_files(text_lines, lines_per_piece=10)

@@ -136,8 +136,8 @@ def test_refresh_starts_over_for_other_files_or_another_fraction(
 ):
     fractions, all_stages = [], refresh.stages
 
-    def bronze_only(warehouse, landing, fraction):
-        load = all_stages(warehouse, landing, fraction)["bronze"]
+    def bronze_only(warehouse, landing, fraction, model_fraction):
+        load = all_stages(warehouse, landing, fraction, model_fraction)["bronze"]
         return {"bronze": load, "note": partial(fractions.append, fraction)}
 
     monkeypatch.setattr(refresh, "stages", bronze_only)

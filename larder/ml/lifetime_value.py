@@ -11,6 +11,7 @@ from larder.ml.churn import GAP_CEILING_DAYS
 from larder.ml.fitting import on_expressions
 from larder.operators.features import with_line_totals
 from larder.operators.ranking import top_k
+from larder.workspace import materialize
 
 EARLY_ORDERS = 3
 
@@ -31,7 +32,8 @@ def value_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
     `label` is the logarithm of the later items. They span orders of magnitude, and a fit on that
     scale estimates their median, which one enormous account cannot drag along.
     """
-    sized = with_line_totals(orders, lines).fillna(0, ["lines", "reorders"])
+    orders = orders.select("order_id", "user_id", "order_number", "days_since_prior_order")
+    sized = materialize(with_line_totals(orders, lines).fillna(0, ["lines", "reorders"]))
     first = top_k(sized, ["order_number", "order_id"], EARLY_ORDERS, "nth", by=["user_id"])
     gap = F.least(F.greatest("days_since_prior_order", F.lit(0.0)), F.lit(GAP_CEILING_DAYS))
     early = first.groupBy("user_id").agg(

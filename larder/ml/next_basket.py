@@ -58,7 +58,7 @@ def point_in_time_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     customers = buyers.where("has_label").join(histories, "user_id")
     candidates = pairs.where(F.col("pair_orders") > 0).join(never_broadcast(customers), "user_id")
-    return lookup(candidates, products, "product_id", how="left").select(
+    return lookup(candidates, materialize(products), "product_id", how="left").select(
         "user_id",
         "product_id",
         "label",

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from larder.functions.ratios import percent
 from larder.operators.joins import lookup, with_totals
 
+# Up to this many item ids are sent to the tasks as a set; more are joined as a table.
+MAX_LISTED_ITEMS = 20_000
+
 
 def list_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per order, the product id and name of each of its lines, ascending by id.
@@ -23,7 +26,9 @@ def list_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
 
     def repeated(field: str) -> Column:
-        return F.flatten(F.transform("entries", lambda e: F.array_repeat(e[field], e["lines"])))
+        spelled_out = F.transform("entries", lambda e: F.array_repeat(e[field], e["lines"]))
+        has_repeats = F.col("basket_size") > F.size("entries")
+        return F.when(has_repeats, F.flatten(spelled_out)).otherwise(F.col("entries")[field])
 
     counted = lines.groupBy("order_id", "product_id").agg(F.count("*").cast("int").alias("lines"))
     names = products.select("product_id", "product_name")
@@ -90,7 +95,20 @@ def item_support(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def keep_items(baskets: DataFrame, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Baskets cut down to the items listed in `wanted`; those left empty disappear."""
+    """Baskets cut down to the items that `wanted` lists for their group; empty ones may disappear.
+
+    One short list for all baskets filters them where they lie. Otherwise they are taken apart,
+    joined to the list and put together again, which costs a shuffle.
+    """
+    listed = [] if by else wanted.select("item").take(MAX_LISTED_ITEMS + 1)
+    if 0 < len(listed) <= MAX_LISTED_ITEMS:
+        # As text, since `isin` would make a call to the JVM for every id.
+        ids = ", ".join(f"{item:d}L" for (item,) in listed)
+        kept = F.expr(f"filter(items, item -> item IN ({ids}))")
+        return baskets.select("order_id", kept.alias("items"))
     members = baskets.select(*by, "order_id", F.explode("items").alias("item"))
-    kept = members.join(wanted, [*by, "item"], "left_semi")
-    return kept.groupBy(*by, "order_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return (
+        members.join(wanted, [*by, "item"], "left_semi")
+        .groupBy(*by, "order_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )

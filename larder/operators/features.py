@@ -16,6 +16,7 @@ from larder.operators.baskets import count_items
 from larder.operators.cleaning import PRODUCT_NAMES
 from larder.operators.joins import lookup, never_broadcast
 from larder.operators.ranking import number_rows
+from larder.workspace import materialize
 
 FAVORITE_PRODUCTS = 3
 
@@ -105,42 +106,45 @@ def purchase_totals(lines: DataFrame) -> DataFrame:
 
 
 def product_diversity(purchases: DataFrame) -> DataFrame:
-    """Each customer's number of different products, also as a share of their lines."""
-    return purchases.groupBy("user_id").agg(
-        F.count("*").alias("unique_products_ordered"),
-        (F.count("*") / F.sum("lines")).alias("product_diversity_score"),
-    )
+    """Just `product_diversity_score`, a customer's different products as a share of their lines."""
+    diversity = (F.count("*") / F.sum("lines")).alias("product_diversity_score")
+    return purchases.groupBy("user_id").agg(diversity)
 
 
-def category_habits(purchases: DataFrame, products: DataFrame, category: str) -> DataFrame:
-    """How many ids of an 'aisle' or 'department' each customer shops, and their favourite name.
+def customer_variety(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """How widely each customer shops, and the aisle and department names they buy most from.
 
     Ids that share a name count together for the favourite. A null name can win, but loses ties.
     """
-    key, name = f"{category}_id", f"{category}_name"
-    most_lines = F.struct(-F.col("lines"), F.isnull(name), name)
-    return (
-        lookup(purchases, products.select("product_id", key, name), "product_id", how="left")
-        .groupBy("user_id", key, name)
-        .agg(F.sum("lines").alias("lines"))
-        .groupBy("user_id", name)
-        .agg(F.sum("lines").alias("lines"), F.count(key).alias("ids"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("ids").alias(f"unique_{category}s_shopped"),
-            F.min_by(name, most_lines).alias(f"favorite_{category}"),
+    categories = ("aisle", "department")
+    placements = [
+        F.struct(
+            F.lit(number).alias("category"),
+            F.col(f"{category}_id").alias("id"),
+            F.col(f"{category}_name").alias("name"),
         )
+        for number, category in enumerate(categories)
+    ]
+    totals = [F.sum(name).alias(name) for name in ("lines", "products")]
+    # One shuffle, made before the names widen the rows, serves all three aggregations.
+    by_customer = purchases.select(*PAIR, "lines").repartition("user_id")
+    names = (
+        lookup(by_customer, products, "product_id", how="left")
+        .select("user_id", "lines", F.lit(1).alias("products"), F.inline(F.array(*placements)))
+        .groupBy("user_id", "category", "id", "name")
+        .agg(*totals)
+        .groupBy("user_id", "category", "name")
+        .agg(*totals, F.count("id").alias("ids"))
     )
 
+    def of(category: str, value: Column) -> Column:
+        return F.when(F.col("category") == categories.index(category), value)
 
-def customer_variety(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """How widely each customer shops, and the aisle and department names they buy most from."""
-    # One shuffle, made before the names widen the rows, serves every step below.
-    purchases = purchases.select(*PAIR, "lines").repartition("user_id")
-    return (
-        product_diversity(purchases)
-        .join(never_broadcast(category_habits(purchases, products, "aisle")), "user_id")
-        .join(never_broadcast(category_habits(purchases, products, "department")), "user_id")
+    most_lines = F.struct(-F.col("lines"), F.isnull("name"), "name")
+    return names.groupBy("user_id").agg(
+        F.sum(of("aisle", F.col("products"))).alias("unique_products_ordered"),
+        *[F.sum(of(c, F.col("ids"))).alias(f"unique_{c}s_shopped") for c in categories],
+        *[F.min_by("name", of(c, most_lines)).alias(f"favorite_{c}") for c in categories],
     )
 
 
@@ -160,7 +164,7 @@ def customer_features(rfm: DataFrame, purchases: DataFrame, products: DataFrame)
         "unique_products_ordered",
         "unique_aisles_shopped",
         "unique_departments_shopped",
-        "product_diversity_score",
+        (F.col("unique_products_ordered") / F.col("total_items")).alias("product_diversity_score"),
         "total_reorders",
         "total_items",
         "user_reorder_ratio",
@@ -238,7 +242,7 @@ def with_pair_features(purchases: DataFrame, favorites: int = FAVORITE_PRODUCTS)
 def customer_product_features(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The customer-product feature table, with each product's names and overall reorder rate."""
     sold = product_sales(purchases).join(products, "product_id")
-    details = sold.select("product_id", *PRODUCT_NAMES, "product_reorder_rate")
+    details = materialize(sold.select("product_id", *PRODUCT_NAMES, "product_reorder_rate"))
     pairs = with_pair_features(purchases).select("product_id", "user_id", *PAIR_FEATURES)
     return lookup(pairs, details, "product_id", how="left")
 

@@ -104,7 +104,7 @@ def gold_layer_build(spark: SparkSession, data_dir: str, output: str | None = No
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: RFM, variety, reorder habit, favourite aisle and department, usual times."""
     views = Views(spark, data_dir)
-    return features.customer_features(views.rfm(), views.purchases(), views.enriched_products())
+    return features.customer_features(views.rfm(), views.purchases(), views.product_dimension())
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

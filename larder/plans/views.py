@@ -1,4 +1,4 @@
-"""Cleaned data as lazy views over the input tables, for jobs that need no stored layer."""
+"""Cleaned data as views over the input tables, for jobs that need no stored layer."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from larder.operators import baskets, cleaning, features
 from larder.operators.joins import lookup
 from larder.operators.sampling import OrderHistory
 from larder.sources.inputs import read_input, read_lines
+from larder.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,10 @@ class Views:
         """One row per product, with aisle and department names."""
         return cleaning.enrich_products(*map(self.raw, ("products", "aisles", "departments")))
 
+    def product_dimension(self) -> DataFrame:
+        """The same, stored first, so that Spark knows its size before it plans a large join."""
+        return materialize(self.enriched_products())
+
     def catalogued_lines(self, table: str | None = None) -> DataFrame:
         """Lines of known products, from one line table or both, not yet matched to orders."""
         lines = self.raw(table) if table else self.raw_lines()
@@ -59,7 +64,7 @@ class Views:
 
     def enriched_lines(self) -> DataFrame:
         """The same lines with all product details."""
-        return cleaning.enrich_lines(self.raw_lines(), self.orders(), self.enriched_products())
+        return cleaning.enrich_lines(self.raw_lines(), self.orders(), self.product_dimension())
 
     def baskets(self) -> DataFrame:
         """The distinct products of each order, as the array `items`."""

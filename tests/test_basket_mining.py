@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from larder.catalog import jobs
 from larder.functions.ratios import Ratio, wide
+from larder.operators import baskets as basket_operators
 from larder.operators import graph, rules
 from larder.operators.pairs import count_pairs
-from tests.helpers import expected, frame, rows_of, sample_data
+from tests.helpers import assert_same_rows, expected, frame, rows_of, sample_data
 
 COUNTED_PAIRS = dict.fromkeys(
     ["item_a", "item_b", "pair_count", "count_a", "count_b", "baskets"], "bigint"
@@ -38,6 +39,14 @@ def test_tiles_cover_each_pair_once(spark, tile_side):
     assert rows_of(count_pairs(baskets, (), F.col("added"), tile_side)) == as_rows(increase)
 
 
+def test_pairs_are_the_same_when_too_many_items_are_frequent_to_list(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(basket_operators, "MAX_LISTED_ITEMS", 3)
+    wanted = expected(awkward_dir, "product_pairs")
+    assert_same_rows(jobs()["product_pairs"](spark, awkward_dir), wanted)
+
+
 @pytest.mark.parametrize("scale", [1, 10**11 + 3])
 def test_rule_bounds_are_exact_at_any_size(spark, scale):
     counts = {

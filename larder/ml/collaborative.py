@@ -8,7 +8,9 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from larder.workspace import concurrently, materialize, shuffle_width
 
 RECOMMENDATIONS = 10
 TASTE_SETTINGS = {"rank": 16, "maxIter": 8, "regParam": 0.1, "alpha": 5.0}
+# The vectors of this many buyers take about 400 MB in a task.
+MAX_BUYERS_PER_ITEM = 5_000_000
 # A scoring task holds one block of customers and one of products, whatever the totals are.
 CUSTOMERS_PER_BLOCK, PRODUCTS_PER_BLOCK, CUSTOMERS_PER_STEP = 50_000, 50_000, 128
 
@@ -28,8 +32,8 @@ CUSTOMERS_PER_BLOCK, PRODUCTS_PER_BLOCK, CUSTOMERS_PER_STEP = 50_000, 50_000, 12
 class PurchaseMatrix:
     """Who bought what, under the dense 32-bit numbers that MLlib needs in place of 64-bit ids."""
 
-    customers: DataFrame  # user_id, user_no
-    products: DataFrame  # product_id, product_no: 1 for the product with most buyers, and so on
+    customers: DataFrame  # user_id, purchases, user_no
+    products: DataFrame  # product_id, purchases, product_no: 1 for the one with most buyers
     cells: DataFrame  # user_no, product_no
 
     @classmethod
@@ -38,12 +42,13 @@ class PurchaseMatrix:
 
         def numbered(entity: str) -> DataFrame:
             key, number = f"{entity}_id", f"{entity}_no"
-            ranked = number_rows(bought.groupBy(key).count(), [F.desc("count"), key], number)
-            return materialize(ranked.drop("count"))
+            counts = bought.groupBy(key).agg(F.count("*").alias("purchases"))
+            return materialize(number_rows(counts, [F.desc("purchases"), key], number))
 
         tasks = [partial(numbered, "user"), partial(numbered, "product")]
         customers, products = concurrently(bought.sparkSession, tasks)
-        cells = lookup(lookup(bought, customers, "user_id"), products, "product_id")
+        cells = lookup(bought, customers.select("user_id", "user_no"), "user_id", how="left")
+        cells = lookup(cells, products, "product_id", how="left")
         return cls(customers, products, materialize(cells.select("user_no", "product_no")))
 
     def histories(self) -> DataFrame:
@@ -57,14 +62,27 @@ def learn_tastes(matrix: PurchaseMatrix) -> tuple[DataFrame, DataFrame]:
 
     This is alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008). A cell
     says only that a product was bought, since the aim is first purchases and not repeats.
+
+    MLlib solves each item in one task that holds all its buyers. A best seller is therefore entered
+    as several items, each with a share of the buyers. The chance of buying any of them is the sum
+    of their scores, so the product's taste is the sum of their vectors.
     """
-    blocks = tasks_for(matrix.cells.count())
-    als = ALS(userCol="user_no", itemCol="product_no", implicitPrefs=True, seed=SEED)
-    with training_rows(matrix.cells.withColumn("rating", F.lit(1)), matrix.cells.columns) as cells:
-        model = als.setParams(**TASTE_SETTINGS).setNumBlocks(blocks).fit(cells)
+    product_count = max(1, matrix.products.count())
+    shards = F.ceil(F.col("purchases") / MAX_BUYERS_PER_ITEM)
+    item = F.col("product_no") + F.pmod(F.hash("user_no"), shards) * product_count
+    ratings = lookup(matrix.cells, matrix.products, "product_no", how="left").select(
+        F.col("user_no").alias("user"), item.alias("item"), F.lit(1).alias("rating")
+    )
+    als = ALS(implicitPrefs=True, seed=SEED, **TASTE_SETTINGS)
+    with training_rows(ratings, ["user", "item"]) as rows:
+        model = als.setNumBlocks(tasks_for(matrix.cells.count())).fit(rows)
+
+    product_no = ((F.col("id") - 1) % product_count + 1).alias("product_no")
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("features"))))
+    product_tastes = model.itemFactors.groupBy(product_no).agg(summed.alias("taste"))
     return (
         matrix.customers.join(model.userFactors.toDF("user_no", "taste"), "user_no"),
-        matrix.products.join(model.itemFactors.toDF("product_no", "taste"), "product_no"),
+        matrix.products.join(product_tastes, "product_no"),
     )
 
 

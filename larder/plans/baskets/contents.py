@@ -72,7 +72,11 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every set of products, of any size, that is often bought together."""
+    """Every set of products, of any size, that is often bought together.
+
+    Often means in at least 20 baskets and at least one in a thousand. The sets are candidates for
+    bundles, and are given as their ascending ids joined by commas.
+    """
     return itemsets.describe_itemsets(itemsets.mine_itemsets(Views(spark, data_dir).baskets()))
 
 

@@ -99,13 +99,21 @@ def warehouse_with_silver(spark: SparkSession, data_dir: str, output: str | None
 
 
 def silver_layer_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the silver layer from the input tables; one row per table with its size and keys."""
+    """Rebuild the silver layer from the input tables; one row per table with its size and keys.
+
+    Stores `orders_cleaned`, `products_enriched`, `user_order_history` and `order_products_enriched`
+    with the time of processing, and reports the rows lost at each step and the names still missing.
+    """
     warehouse = Warehouse.for_inputs(spark, data_dir, output)
     return build_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)))
 
 
 def orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that all later work uses: one valid row per id, with the missing gap as 0."""
+    """The orders that all later work uses: one valid row per id, with the missing gap as 0.
+
+    Of rows that share an id the smallest is taken. It is valid if it has a customer and an order
+    number, a weekday from 0 to 6 and an hour from 0 to 23.
+    """
     return Views(spark, data_dir).orders()
 
 

@@ -25,7 +25,11 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restock_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regular purchases that each customer is now due to make again."""
+    """The regular purchases that each customer is now due to make again.
+
+    Regular means bought in three or more orders. It is due once the customer has gone without it
+    for as long as they usually do between purchases.
+    """
     views = Views(spark, data_dir)
     return due_for_restock(views.orders(), views.catalogued_lines())
 

@@ -97,7 +97,11 @@ def warehouse_with_gold(
 
 
 def gold_layer_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the feature tables from the silver layer; one row per table with its size."""
+    """Rebuild the feature tables from the silver layer; one row per table with its size.
+
+    Stores `user_features`, `product_features` and `user_product_features`, which the models and the
+    segments read, each clustered on the columns by which it is looked up.
+    """
     return build_gold(warehouse_with_silver(spark, data_dir, output))
 
 

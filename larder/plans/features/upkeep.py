@@ -42,7 +42,10 @@ def user_product_features_merge(
 def gold_clustered_rewrite(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Cluster the customer-product features on both ids, and show the file that holds each pair."""
+    """Cluster the customer-product features on both ids, and show the file that holds each pair.
+
+    Afterwards a lookup by customer or by product can skip most files. The old files stay readable.
+    """
     name = "user_product_features"
     table = Warehouse.open(spark, output).table(GOLD, name)
     if not table.exists():

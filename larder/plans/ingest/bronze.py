@@ -90,7 +90,12 @@ def bronze_layer_load(
     output: str | None = None,
     fraction: float = sampling.CUSTOMER_FRACTION,
 ) -> DataFrame:
-    """Load all exports into bronze, with a sample of customers' lines; one row per table."""
+    """Load all exports into bronze, with a sample of customers' lines; one row per table.
+
+    Nothing is cleaned, so that later stages can be rerun without the files. All orders are kept,
+    and every line of the sampled `fraction` of customers, whose histories thus stay whole. Reports
+    on the orders' quality and on the sample are stored beside the tables.
+    """
     return load_bronze(Warehouse.open(spark, output), land_exports(spark, data_dir), fraction)
 
 

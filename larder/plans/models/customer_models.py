@@ -18,7 +18,11 @@ CUSTOMER = ["user_id"]
 
 
 def churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score each customer's chance of a gap of over three weeks, from their earlier orders."""
+    """Score each customer's chance of a gap of over three weeks, from their earlier orders.
+
+    The gap before the latest order is the label. A fifth of the customers is held out, and the
+    model's metrics on them are added to `ml.model_metrics`.
+    """
     warehouse = Warehouse.open(spark, output)
     examples = _with_split(churn.churn_examples(Views(spark, data_dir).orders()))
     model = fit_on_train(churn.estimator(), examples, CUSTOMER)
@@ -32,7 +36,11 @@ def churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -
 def lifetime_value_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate the items each customer buys after their first three orders, from those orders."""
+    """Estimate the items each customer buys after their first three orders, from those orders.
+
+    Items stand in for value, as the data has no prices. A fifth of the customers is held out, and
+    the mean absolute error on them is added to `ml.model_metrics`.
+    """
     views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
     examples = _with_split(lifetime_value.value_examples(views.orders(), views.catalogued_lines()))
     model = fit_on_train(lifetime_value.estimator(), examples, CUSTOMER)

@@ -87,7 +87,11 @@ def stages(
 def full_refresh_from_csv(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Land the exports and run every stage on all customers, resuming a run that stopped."""
+    """Land the exports and run every stage on all customers, resuming a run that stopped.
+
+    This is `refresh` for exports that are archived in `raw_csv_lines`. It returns the row count of
+    each stored table except the two with predictions.
+    """
     root = Warehouse.open(spark, output).root
     landing = f"{root}/landing/{files.fingerprint(spark, f'{data_dir}/raw_csv_lines.parquet')}"
     if not files.exists(spark, landing):

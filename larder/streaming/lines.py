@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from larder.functions.ratios import smallest_count
 from larder.operators.baskets import item_sets
 from larder.operators.cleaning import catalogued_lines
+from larder.operators.features import PAIR
 from larder.operators.joins import lookup
 from larder.operators.pairs import MIN_PAIR_SUPPORT, count_pairs
 from larder.operators.rules import PRODUCT_IDS
@@ -21,6 +22,7 @@ from larder.sources.inputs import read_input
 from larder.sources.landing import deliver_files, stage_files
 from larder.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from larder.streaming.backfill import WAVES, backfill, catch_up, scattered_waves
+from larder.streaming.repeats import first_copies
 from larder.streaming.sinks import for_each_batch, lacks_batch, upsert_into
 from larder.workspace import materialize
 
@@ -48,7 +50,7 @@ def landed_lines(warehouse: Warehouse) -> DataFrame:
 def track_popularity(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep lines, reorders and distinct buyers per product, from cleaned lines."""
     sales = lines.select("product_id", "reordered", F.lit(True).alias("is_sale"))
-    first_purchases = lines.select("product_id", "user_id").dropDuplicates()
+    first_purchases = first_copies(lines.select(*PAIR), PAIR)
     new_buyers = first_purchases.select("product_id", F.lit(False).alias("is_sale"))
     totals = (
         sales.unionByName(new_buyers, allowMissingColumns=True)

@@ -17,6 +17,7 @@ from larder.sources.inputs import read_input
 from larder.sources.schemas import ORDER_VALUES
 from larder.sources.warehouse import GOLD, QUARANTINE, SILVER, Warehouse
 from larder.streaming.backfill import backfill, delivery_waves
+from larder.streaming.repeats import first_copies
 from larder.streaming.sinks import for_each_batch, lacks_batch, upsert_into
 
 CHANGES, HOURLY_VOLUME = "live_order_changes", "live_hourly_order_volume"
@@ -35,7 +36,7 @@ def track_order_changes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     status = quality_status().alias("quality_status")
     checked = feed.select("change_id", "changed_at", *ORDER_VALUES, status)
-    return for_each_batch(checked.dropDuplicates(["change_id"]), clean, route)
+    return for_each_batch(first_copies(checked, ["change_id"]), clean, route)
 
 
 def track_hourly_volume(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -54,11 +55,13 @@ def track_hourly_volume(feed: DataFrame, warehouse: Warehouse) -> DataStreamWrit
             F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.lit(False).alias("invalid")
         ),
     )
-    hours = (
+    sighted = (
         feed.withColumn("window_start", F.window("changed_at", "1 hour")["start"])
         .select("window_start", F.inline(sightings))
         .where(F.isnotnull("id"))
-        .dropDuplicates(["window_start", "kind", "id"])
+    )
+    hours = (
+        first_copies(sighted, ["window_start", "kind", "id"])
         .groupBy("window_start")
         .agg(
             F.count_if(F.col("kind") == "change").alias("changes"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -70,6 +72,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan with which Spark ran `df`, after any adaptive changes."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, allowing doubles to differ in their last digits."""
     found = actual.toArrow()

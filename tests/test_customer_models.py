@@ -74,9 +74,11 @@ def test_lifetime_value_model_beats_the_median(result, truth):
     assert error < (median - test["later_items"]).abs().mean()
 
 
+@pytest.mark.parametrize("buyers_per_item", [collaborative.MAX_BUYERS_PER_ITEM, 200])
 def test_recommendations_are_new_personal_and_as_good_as_best_sellers(
-    spark, data_dir, truth, tmp_path
+    spark, data_dir, truth, tmp_path, monkeypatch, buyers_per_item
 ):
+    monkeypatch.setattr(collaborative, "MAX_BUYERS_PER_ITEM", buyers_per_item)
     recommended = jobs()["collaborative_recommendations"](spark, data_dir, str(tmp_path)).toPandas()
     orders = in_sequence(truth("orders_cleaned"))[["order_id", "is_last"]]
     lines = truth("order_products_enriched").merge(orders, on="order_id")

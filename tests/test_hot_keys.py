@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.operators.clustering import z_order
 from larder.operators.joins import lookup
 from larder.operators.ranking import number_rows, running_total, top_k
-from tests.helpers import assert_same_rows, assert_same_values, frame
+from tests.helpers import assert_same_rows, assert_same_values, frame, plan_of
 
 ROWS = 60_000
 
@@ -20,15 +20,9 @@ def skewed(spark) -> DataFrame:
     return spark.range(ROWS, numPartitions=8).select("id", key.alias("key"))
 
 
-def plan_of(df: DataFrame, capsys) -> str:
-    df.collect()
-    df.explain()
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(
-    spark, skewed, configure, capsys, how
+    spark, skewed, configure, how
 ):
     configure(
         {
@@ -42,8 +36,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(
     dimension = spark.range(9000).groupBy((F.col("id") % 4000).alias("key")).count()
     split = lookup(skewed, dimension, "key", how=how).groupBy("key").sum("id")
     plain = skewed.join(dimension, "key", how).groupBy("key").sum("id")
-    assert "skew=true" in plan_of(split, capsys)
-    assert "skew=true" not in plan_of(plain, capsys)
+    assert "skew=true" in plan_of(split)
+    assert "skew=true" not in plan_of(plain)
     assert_same_rows(split, plain)
 
 
@@ -64,9 +58,9 @@ def test_running_total_spreads_a_hot_group_over_slices(spark, skewed, configure)
     assert_same_rows(number_rows(skewed, ["key", "id"], "n"), numbered)
 
 
-def test_top_lists_are_cut_before_the_shuffle(skewed, capsys):
-    assert "3, Partial" in plan_of(top_k(skewed, ["id"], 3, "rank", by=["key"]), capsys)
-    assert "TakeOrderedAndProject" in plan_of(top_k(skewed, ["key", "id"], 3, "rank"), capsys)
+def test_top_lists_are_cut_before_the_shuffle(skewed):
+    assert "3, Partial" in plan_of(top_k(skewed, ["id"], 3, "rank", by=["key"]))
+    assert "TakeOrderedAndProject" in plan_of(top_k(skewed, ["key", "id"], 3, "rank"))
 
 
 def assert_lookups_skip_most_files(rows, columns: list[str]) -> None:

@@ -62,18 +62,19 @@ def load_bronze(warehouse: Warehouse, landing: str, fraction: float = 1.0) -> Da
     reports = {"bronze_order_quality": quality_report(orders, "order_id", ORDER_RANGES)}
     if fraction < 1:
         full = sampling.OrderHistory(orders, sources[LINES_TABLE])
-        reports |= _sample_reports(full, store_sample(warehouse, full, fraction), fraction)
+        sample = store_sample(warehouse, LINES_TABLE, full, fraction)
+        reports |= _sample_reports(full, sample, fraction)
     warehouse.store_all(REPORTS, reports)
     return _load_summary(warehouse, source_rows)
 
 
 def store_sample(
-    warehouse: Warehouse, full: sampling.OrderHistory, fraction: float
+    warehouse: Warehouse, table: str, full: sampling.OrderHistory, fraction: float
 ) -> sampling.OrderHistory:
-    """Sample whole customers into the bronze line table; the result reads the stored lines."""
+    """Sample whole customers' lines into a bronze table; the result reads the stored lines."""
     sample = sampling.sample_customers(full, fraction)
     stamped = sampling.stamp_sampling(sample.lines, fraction)
-    return sample._replace(lines=warehouse.store(BRONZE, LINES_TABLE, stamped))
+    return sample._replace(lines=warehouse.store(BRONZE, table, stamped))
 
 
 def land_exports(spark: SparkSession, data_dir: str, table: str | None = None) -> str:

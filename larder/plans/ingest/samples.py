@@ -34,7 +34,7 @@ def customer_sample(
 ) -> DataFrame:
     """Store all lines of a share of customers; one row per customer with what the sample kept."""
     full = Views(spark, data_dir).raw_history()
-    sample = store_sample(Warehouse.open(spark, output), full, fraction)
+    sample = store_sample(Warehouse.open(spark, output), "order_products_sample", full, fraction)
     drawn = sampling.is_sampled_customer(fraction)
     return sampling.compare_journeys(full, sample, drawn).drop("reached")
 

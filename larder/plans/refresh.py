@@ -13,12 +13,13 @@ from larder.plans.baskets.associations import BASKET_TABLES, mine_baskets
 from larder.plans.curation.silver import SILVER_TABLES, build_silver
 from larder.plans.customers.segmentation import MARKETING_TABLE, export_segments
 from larder.plans.features.gold import FEATURE_TABLES, build_gold
-from larder.plans.ingest.bronze import BRONZE_TABLES, land_exports, load_bronze
+from larder.plans.ingest.bronze import BRONZE_TABLES, load_bronze
 from larder.plans.models.reorder_training import train_models
 from larder.plans.overview import table_sizes
 from larder.sources import files
+from larder.sources.inputs import read_input
 from larder.sources.journal import Journal
-from larder.sources.landing import check_landing
+from larder.sources.landing import check_landing, land_files
 from larder.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,6 @@ def full_refresh_from_csv(
     each stored table except the two with predictions.
     """
     root = Warehouse.open(spark, output).root
-    landing = f"{root}/landing/{files.fingerprint(spark, f'{data_dir}/raw_csv_lines.parquet')}"
-    if not files.exists(spark, landing):
-        files.move(spark, land_exports(spark, data_dir), landing)
+    archive = files.fingerprint(spark, f"{data_dir}/raw_csv_lines.parquet")
+    landing = land_files(read_input(spark, data_dir, "raw_csv_lines"), f"{root}/landing/{archive}")
     return refresh(spark, landing, root)

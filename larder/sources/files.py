@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -104,3 +105,9 @@ class ScratchFolder:
         """Remove the folder and what was written into it."""
         self._storage.delete(self._location, True)
         self._storage.cancelDeleteOnExit(self._location)
+
+
+def staging_path(spark: SparkSession, target: str) -> str:
+    """An unused path on the storage of the folder `target`, from which files can be moved in."""
+    parent = posixpath.join(posixpath.dirname(target.rstrip("/")), "_staging")
+    return f"{ScratchFolder(spark, parent).path}/files"

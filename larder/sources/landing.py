@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.csv_fields import is_blank, parse_field
 from larder.sources import files, schemas
-from larder.workspace import materialize, new_folder, scratch_folder
+from larder.workspace import materialize, new_folder
 
 LINES_PER_PIECE = 4_000_000
 BYTES_PER_MB = 1024 * 1024
@@ -39,9 +39,11 @@ class StagedFile(NamedTuple):
     folder: str
 
 
-def stage_files(text_lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> list[StagedFile]:
-    """Write rows of (source_file, line_no, line) out as files, ready for `deliver_files`."""
-    staging = f"{scratch_folder(text_lines.sparkSession).path}/files"
+def stage_files(
+    text_lines: DataFrame, landing: str, lines_per_piece: int = LINES_PER_PIECE
+) -> list[StagedFile]:
+    """Write rows of (source_file, line_no, line) out as files, ready to be moved to `landing`."""
+    staging = files.staging_path(text_lines.sparkSession, landing)
     pieces = text_lines.withColumns(
         {
             "file": F.xxhash64("source_file"),
@@ -77,11 +79,19 @@ def deliver_files(spark: SparkSession, staged: Iterable[StagedFile], landing: st
         list(pool.map(deliver, staged))
 
 
-def land_files(text_lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Lay rows of (source_file, line_no, line) out as a new landing folder and return its path."""
+def land_files(
+    text_lines: DataFrame, landing: str | None = None, lines_per_piece: int = LINES_PER_PIECE
+) -> str:
+    """Lay rows of (source_file, line_no, line) out as files in `landing`, or in a new folder.
+
+    Returns the folder. One that an earlier call has finished is left as it is.
+    """
     spark = text_lines.sparkSession
-    landing = new_folder(spark, "landing")
-    deliver_files(spark, stage_files(text_lines, lines_per_piece), landing)
+    landing = landing or new_folder(spark, "landing")
+    finished = f"{landing}/_LANDED"
+    if not files.exists(spark, finished):
+        deliver_files(spark, stage_files(text_lines, landing, lines_per_piece), landing)
+        files.write_text(spark, finished, "")
     return landing
 
 

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.draws import uniform
 from larder.sources import files
-from larder.workspace import scratch_folder
 
 WAVES = 3
 # A large wave is worked off in micro-batches of this size, which bounds the rows that one key can
@@ -42,7 +41,7 @@ def backfill(
     Waves that an earlier, interrupted backfill already delivered are not delivered again.
     """
     spark = rows.sparkSession
-    staging = f"{scratch_folder(spark).path}/waves"
+    staging = files.staging_path(spark, inbox)
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
     if not files.list_names(spark, staging):
         # One empty wave gives the stream a batch from which to create its tables.

@@ -107,7 +107,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str, output: str | None =
     """Land the exports in waves and load each line file once; one row per record, with its file."""
     warehouse = Warehouse.open(spark, output)
     landing = f"{warehouse.root}/inbox/exports"
-    staged = stage_files(read_input(spark, data_dir, "raw_csv_lines"))
+    staged = stage_files(read_input(spark, data_dir, "raw_csv_lines"), landing)
     for wave in range(WAVES):
         deliver_files(spark, staged[wave::WAVES], landing)
         catch_up(track_landed_lines(landing, warehouse))

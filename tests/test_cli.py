@@ -8,7 +8,7 @@ import pytest
 from larder.catalog import jobs
 from larder.cli import main
 from larder.plans.ingest.bronze import land_exports, load_bronze
-from larder.sources.warehouse import QUARANTINE, REPORTS, RESULTS, SILVER, Warehouse
+from larder.sources.warehouse import BRONZE, QUARANTINE, REPORTS, RESULTS, SILVER, Warehouse
 from tests.helpers import assert_same_rows, expected
 
 
@@ -86,3 +86,11 @@ def test_stored_tables_can_be_listed_traced_and_published(larder, warehouse, spa
     assert [(line[0], line[-1]) for line in writes] == [("0", "4"), ("1", "3")]
     assert larder("publish") == [["silver_db.large"], ["silver_db.small"]]
     assert spark.table("silver_db.small").count() == 3
+
+
+def test_drawing_a_sample_leaves_the_loaded_lines_alone(larder, warehouse, awkward_dir):
+    load_bronze(warehouse, land_exports(warehouse.spark, awkward_dir))
+    larder("run", "customer_sample", "--data", warehouse.root, "--set", "fraction=0.5")
+    assert len(warehouse.table(BRONZE, "order_products").history()) == 1
+    stamps = warehouse.read(BRONZE, "order_products_sample").first()
+    assert (stamps.sampling_seed, stamps.sampling_fraction) == (42, 0.5)

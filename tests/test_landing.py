@@ -27,7 +27,8 @@ def as_text_lines(spark, exports: dict[str, list[str]]):
 
 @pytest.mark.parametrize(("lines_per_piece", "pieces"), [(1000, 1), (10, 5)])
 def test_pieces_join_up_to_the_original_file(spark, lines_per_piece, pieces):
-    landing = land_files(as_text_lines(spark, {"raw/aisles.csv": AISLES}), lines_per_piece)
+    text_lines = as_text_lines(spark, {"raw/aisles.csv": AISLES})
+    landing = land_files(text_lines, lines_per_piece=lines_per_piece)
     paths = sorted(Path(landing, "raw").glob("aisles.csv*"))
     assert len(paths) == pieces
     assert b"".join(path.read_bytes() for path in paths) == ("\n".join(AISLES) + "\n").encode()

@@ -15,7 +15,7 @@ from larder.functions.ratios import percent
 from larder.operators.joins import lookup, with_totals
 
 # Up to this many item ids are sent to the tasks as a set; more are joined as a table.
-MAX_LISTED_ITEMS = 20_000
+MAX_LISTED_ITEMS = 10_000
 
 
 def list_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:

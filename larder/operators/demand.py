@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.cleaning import attach_orders, match_orders
+from larder.operators.baskets import item_sets
+from larder.operators.cleaning import match_orders
 from larder.operators.features import mark_last_orders, with_line_totals
 from larder.operators.joins import lookup
 from larder.operators.ranking import running_total
@@ -79,10 +80,11 @@ def due_for_restock(
     gaps = orders.select("user_id", "order_number", "order_id", gap)
     days = running_total(gaps, F.col("gap"), "day", ["order_number", "order_id"], by=["user_id"])
     regular = (
-        attach_orders(lines, days, ["user_id", "day"])
+        match_orders(item_sets(lines), days, ["user_id", "day"])
+        .withColumn("product_id", F.explode("items"))
         .groupBy("user_id", "product_id")
         .agg(
-            F.count_distinct("order_id").alias("purchases"),
+            F.count("*").alias("purchases"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
         )

@@ -9,21 +9,13 @@ from larder.functions.csv_fields import file_name
 from larder.functions.validity import ORDER_RANGES
 from larder.operators import sampling
 from larder.operators.profiling import quality_report
-from larder.sources import schemas
 from larder.sources.inputs import read_input
 from larder.sources.landing import land_files, read_exports
+from larder.sources.schemas import BRONZE_TABLES, ORDERS
 from larder.sources.warehouse import BRONZE, REPORTS, Warehouse
 from larder.workspace import concurrently, materialize, small_frame
 
 LINES_TABLE = "order_products"
-# The CSV files behind each bronze table.
-BRONZE_TABLES = {
-    "aisles": ("aisles.csv",),
-    "departments": ("departments.csv",),
-    "products": ("products.csv",),
-    "orders": ("orders.csv",),
-    LINES_TABLE: schemas.LINE_FILES,
-}
 
 
 def read_with_lineage(
@@ -58,7 +50,7 @@ def load_bronze(warehouse: Warehouse, landing: str, fraction: float = 1.0) -> Da
     source_rows = dict(zip(sources, counts, strict=True))
     warehouse.verify(BRONZE, {name: source_rows[name] for name in whole})
 
-    orders = warehouse.read(BRONZE, "orders").select(*schemas.ORDERS)
+    orders = warehouse.read(BRONZE, "orders").select(*ORDERS)
     reports = {"bronze_order_quality": quality_report(orders, "order_id", ORDER_RANGES)}
     if fraction < 1:
         full = sampling.OrderHistory(orders, sources[LINES_TABLE])

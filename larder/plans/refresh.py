@@ -13,13 +13,14 @@ from larder.plans.baskets.associations import BASKET_TABLES, mine_baskets
 from larder.plans.curation.silver import SILVER_TABLES, build_silver
 from larder.plans.customers.segmentation import MARKETING_TABLE, export_segments
 from larder.plans.features.gold import FEATURE_TABLES, build_gold
-from larder.plans.ingest.bronze import BRONZE_TABLES, load_bronze
+from larder.plans.ingest.bronze import load_bronze
 from larder.plans.models.reorder_training import train_models
 from larder.plans.overview import table_sizes
 from larder.sources import files
 from larder.sources.inputs import read_input
 from larder.sources.journal import Journal
 from larder.sources.landing import check_landing, land_files
+from larder.sources.schemas import BRONZE_TABLES
 from larder.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 log = logging.getLogger(__name__)

@@ -13,25 +13,16 @@ from larder.sources import files, schemas
 from larder.sources.warehouse import BRONZE, Warehouse
 
 LINE_TABLES = {"prior": "order_products_prior", "train": "order_products_train"}
-# The bronze table that holds each input table, and the name of the files its rows came from.
-BRONZE_SOURCES = {
-    "grocery_orders": ("orders", "orders.csv"),
-    "order_products_prior": ("order_products", "order_products__prior.csv"),
-    "order_products_train": ("order_products", "order_products__train.csv"),
-    "products": ("products", "products.csv"),
-    "aisles": ("aisles", "aisles.csv"),
-    "departments": ("departments", "departments.csv"),
-}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, which saves Spark a job to infer one."""
     columns, path = schemas.INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
-    if name in BRONZE_SOURCES and not files.exists(spark, path):
-        bronze_name, export = BRONZE_SOURCES[name]
-        loaded = Warehouse(spark, data_dir).table(BRONZE, bronze_name)
+    export = schemas.EXPORTS.get(name)
+    if export and not files.exists(spark, path):
+        loaded = Warehouse(spark, data_dir).table(BRONZE, export.bronze_table)
         if loaded.exists():
-            return loaded.read().where(file_name() == export).select(*columns)
+            return loaded.read().where(file_name() == export.file_name).select(*columns)
     return spark.read.schema(schemas.ddl(columns)).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 ORDER_VALUES = {
     "order_id": "bigint",
@@ -63,13 +64,27 @@ INPUT_TABLES = {
     "raw_csv_lines": RAW_CSV_LINES,
 }
 
-LINE_FILES = ("order_products__prior.csv", "order_products__train.csv")
-CSV_FILES = {
-    "aisles.csv": AISLES,
-    "departments.csv": DEPARTMENTS,
-    "products.csv": PRODUCTS,
-    "orders.csv": ORDERS,
-    **dict.fromkeys(LINE_FILES, LINES),
+
+class Export(NamedTuple):
+    """The name of a kind of CSV file, and the bronze table into which such files are loaded."""
+
+    file_name: str
+    bronze_table: str
+
+
+# The input tables that also arrive as CSV files.
+EXPORTS = {
+    "aisles": Export("aisles.csv", "aisles"),
+    "departments": Export("departments.csv", "departments"),
+    "products": Export("products.csv", "products"),
+    "grocery_orders": Export("orders.csv", "orders"),
+    "order_products_prior": Export("order_products__prior.csv", "order_products"),
+    "order_products_train": Export("order_products__train.csv", "order_products"),
+}
+CSV_FILES = {export.file_name: INPUT_TABLES[name] for name, export in EXPORTS.items()}
+BRONZE_TABLES = {
+    table: [export.file_name for export in EXPORTS.values() if export.bronze_table == table]
+    for _, table in EXPORTS.values()
 }
 
 

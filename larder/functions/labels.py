@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -24,9 +24,9 @@ AT_RISK_SEGMENTS = ("HIBERNATING", "AT_RISK", "NEED_ATTENTION")
 class RfmCutoffs:
     """Inclusive bounds for the scores 5, 4, 3 and 2 on each axis; anything else scores 1."""
 
-    max_recency_days: tuple[float, ...] = (7, 14, 21, 30)
-    min_orders: tuple[float, ...] = (50, 30, 15, 5)
-    min_basket_size: tuple[float, ...] = (20, 15, 10, 5)
+    max_recency_days: Sequence[float] = (7, 14, 21, 30)
+    min_orders: Sequence[float] = (50, 30, 15, 5)
+    min_basket_size: Sequence[float] = (20, 15, 10, 5)
 
 
 STANDARD_CUTOFFS = RfmCutoffs()

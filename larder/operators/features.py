@@ -137,14 +137,14 @@ def customer_variety(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .agg(*totals, F.count("id").alias("ids"))
     )
 
-    def of(category: str, value: Column) -> Column:
-        return F.when(F.col("category") == categories.index(category), value)
-
+    is_aisle = F.col("category") == categories.index("aisle")
     most_lines = F.struct(-F.col("lines"), F.isnull("name"), "name")
     return names.groupBy("user_id").agg(
-        F.sum(of("aisle", F.col("products"))).alias("unique_products_ordered"),
-        *[F.sum(of(c, F.col("ids"))).alias(f"unique_{c}s_shopped") for c in categories],
-        *[F.min_by("name", of(c, most_lines)).alias(f"favorite_{c}") for c in categories],
+        F.sum(F.when(is_aisle, F.col("products"))).alias("unique_products_ordered"),
+        F.sum(F.when(is_aisle, F.col("ids"))).alias("unique_aisles_shopped"),
+        F.sum(F.when(~is_aisle, F.col("ids"))).alias("unique_departments_shopped"),
+        F.min_by("name", F.when(is_aisle, most_lines)).alias("favorite_aisle"),
+        F.min_by("name", F.when(~is_aisle, most_lines)).alias("favorite_department"),
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.labels import STANDARD_CUTOFFS, RfmCutoffs
 from larder.operators import baskets, cleaning, features
 from larder.operators.joins import lookup
 from larder.operators.sampling import OrderHistory
@@ -74,9 +75,9 @@ class Views:
         """The number of lines of each order."""
         return cleaning.match_orders(baskets.basket_sizes(self.catalogued_lines()), self.orders())
 
-    def rfm(self) -> DataFrame:
+    def rfm(self, cutoffs: RfmCutoffs = STANDARD_CUTOFFS) -> DataFrame:
         """Habits, scores and segment of each customer."""
-        return features.customer_rfm(self.orders(), self.catalogued_lines())
+        return features.customer_rfm(self.orders(), self.catalogued_lines(), cutoffs)
 
     def purchases(self) -> DataFrame:
         """Totals per customer and product."""

@@ -7,12 +7,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from larder.catalog import jobs
-from larder.functions.labels import RfmCutoffs, rfm_segment
+from larder.functions.labels import rfm_segment
 from larder.operators import evaluation
 from larder.operators.cleaning import unique_columns
-from larder.operators.features import customer_rfm
 from larder.plans.customers.segmentation import export_segments
-from larder.plans.views import Views
 from larder.sources.warehouse import GOLD, Warehouse
 from tests.helpers import frame, rows_of, write_inputs
 
@@ -72,9 +70,8 @@ def test_customer_features(spark, shop):
 
 
 def test_other_cutoffs_give_other_segments(spark, shop):
-    views = Views(spark, shop)
-    small_shop = RfmCutoffs(min_orders=(3, 2, 1, 0), min_basket_size=(3, 2, 1, 0))
-    customers = customer_rfm(views.orders(), views.catalogued_lines(), small_shop)
+    small_shop = {"min_orders": [3, 2, 1, 0], "min_basket_size": [3, 2, 1, 0]}
+    customers = jobs()["rfm_scores"](spark, shop, cutoffs=small_shop)
     segments = rows_of(customers.select("user_id", "rfm_segment"))
     assert segments == [(1, "CHAMPIONS"), (2, "LOYAL"), (3, "AT_RISK")]
 

@@ -1,7 +1,8 @@
 """Components and centrality of an undirected graph, given as one row (a, b) per edge.
 
 Both iterate with joins and aggregations only, so a node that touches a third of all edges is
-combined before each shuffle like any other hot key. Each iteration is written to shared storage.
+combined before each shuffle like any other hot key. Each iteration is written to shared storage,
+where it replaces the one before.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
-from larder.workspace import materialize
+from larder.workspace import Iterations, materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 0.0005
@@ -27,11 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which flatten a chain
     in a number of iterations that grows with the logarithm of its length.
     """
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _is_flat(links):
-            break
+    iterations = Iterations()
+    downward = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = iterations.advance(downward.where(F.col("a") != F.col("b")).distinct())
+    while not _is_flat(links):
+        links = iterations.advance(_small_star(_large_star(links)))
     members = links.toDF("node", "component")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return members.unionByName(roots)
@@ -72,13 +73,14 @@ def weighted_pagerank(
     restart, lowest_share = (1 - damping) / count, damping / total_strength
     first_guess = restart + lowest_share * strength
     guesses = nodes.withColumns({"guess": first_guess, "earlier_guess": first_guess})
+    iterations = Iterations()
     for step in itertools.count(1):
         inflow = (
             lookup(links, guesses.select("a", (guess / strength).alias("share")), "a", how="left")
             .groupBy(F.col("b").alias("a"))
             .agg((restart + damping * F.sum(F.col("share") * F.col("weight"))).alias("rank"))
         )
-        ranks = materialize(guesses.join(inflow, "a"))
+        ranks = iterations.advance(guesses.join(inflow, "a"))
         allowed = tolerance / 2 * (restart + (1 - damping) * lowest_share * strength)
         settled = F.bool_and(F.abs(rank - guess) <= allowed)
         lowest_share, converged = ranks.agg(F.min(rank / strength), settled).first()

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds much of the data.
 
-No broadcast is forced here. Spark broadcasts a side when its estimated or measured size is below
-`spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
+Spark broadcasts a side when its estimated or measured size is below
+`spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise. A broadcast is only ever forced
+after the side's rows have been counted.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, *ids: str, how: str = "inner") -> DataFrame:
     """Join `facts` to a table with one row per integer id, keeping the facts' columns first.
@@ -37,6 +40,11 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it to be broadcast or else merged."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else never_broadcast(table)
+
+
 def with_totals(df: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of `totals`, which has one row per `by`, or a single row without it."""
     if by:

@@ -42,6 +42,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Scheme, host and absolute path, which name the same place in every process."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toUri().toASCIIString()
+
+
 def uri_without_scheme(spark: SparkSession, path: str) -> str:
     """Host and absolute path, escaped as they appear in a scan's `_metadata.file_path`."""
     storage, location = _locate(spark, path)
@@ -72,11 +78,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     storage, location = _locate(spark, draft)
     stream = storage.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

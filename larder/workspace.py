@@ -6,11 +6,14 @@ executor costs one task and never the steps before it.
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -19,13 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.sources import files
 from larder.sources.files import ScratchFolder
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_ACTIONS = 8
 
+_LIBRARY_ARCHIVE = "larder-library.zip"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach."""
@@ -57,10 +64,23 @@ def materialize(df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     Besides cutting lineage, this gives later steps column pruning and a measured size, from which
     Spark decides whether a join may broadcast it. The files go when the application ends.
     """
-    spark = df.sparkSession
-    folder = f"{scratch_folder(spark).path}/rows"
-    df.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _stored_in(scratch_folder(df.sparkSession), df, partition_by)
+
+
+class Iterations:
+    """Storage for a loop in which each result replaces the last, so that two exist at most."""
+
+    def __init__(self) -> None:
+        self._latest: ScratchFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Like `materialize`; what the call before returned can no longer be read."""
+        scratch = scratch_folder(df.sparkSession)
+        stored = _stored_in(scratch, df)
+        if self._latest:
+            self._latest.remove()
+        self._latest = scratch
+        return stored
 
 
 @contextmanager
@@ -74,6 +94,35 @@ def held_in_storage(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         scratch.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action's shuffle files go as soon as it ends.
+
+    Spark otherwise keeps them until their plan is garbage collected, so that a job of several
+    stored steps needs local disk for the sum of its shuffles instead of for the largest.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package, also on executors where it is not installed."""
+    context = spark.sparkContext
+    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    location = f"{scratch_folder(spark).path}/{_LIBRARY_ARCHIVE}"
+    files.write_bytes(spark, location, content.getvalue())
+    context.addPyFile(files.full_uri(spark, location))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle whose rows are few in bytes but each stand for much work."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -91,3 +140,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str
     """A DataFrame of a few records, such as run metrics, that needs no Python worker to scan."""
     schema = StructType.fromDDL(ddl)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def _stored_in(scratch: ScratchFolder, df: DataFrame, by: Iterable[str] = ()) -> DataFrame:
+    folder = f"{scratch.path}/rows"
+    df.write.partitionBy(*by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

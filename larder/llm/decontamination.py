@@ -38,6 +38,8 @@ _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 # Latin-1 punctuation, and the Unicode blocks of general and of CJK punctuation.
 _OTHER_SEPARATORS = re.compile("[¡«·»¿‐-⁞、-〃]")
 
+Span = tuple[int, int]
+
 
 def find_leaks(
     docs: DataFrame,
@@ -89,7 +91,7 @@ def normalise(text: str) -> str:
     return " ".join((spaced if spaced.isascii() else _OTHER_SEPARATORS.sub(" ", spaced)).split())
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Pattern:
     """A part of an item that begins at `start`, with the `budget` of edits that it may take."""
 
@@ -136,66 +138,69 @@ class Pattern:
             rises, falls = (losses << 1 | ~(level | gains)) & ones, level & gains & ones
         return least, end
 
+    def verify(self, text: str, origins: list[Span]) -> Iterator[tuple[Span, int, int]]:
+        """Those places of the item's start at which this part matches, with distance and end.
+
+        Places whose windows overlap are searched together, so that even a text in which every
+        position is a hit is read only once.
+        """
+        merged: list[Span] = []
+        for first, last in sorted(origins):
+            if merged and first <= merged[-1][1] + len(self.text):
+                first, last = merged[-1][0], max(last, merged.pop()[1])
+            merged.append((first, last))
+        for first, last in merged:
+            low = max(0, first + self.start - self.budget)
+            high = last + self.start + len(self.text) + self.budget
+            distance, length = self.closest(text[low:high])
+            if distance <= self.budget:
+                yield (first, last), distance, low + length
+
 
 class _Matcher:
     """Searches texts for a block of normalised items."""
 
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int, min_passage_chars: int):
-        self._items = [
-            (item_id, Pattern(text, 0, len(text) // chars_per_edit))
-            if len(text) >= min_passage_chars
-            else (item_id, Pattern(f"{_TEXT_EDGE}{text}{_TEXT_EDGE}", 0, 0))
-            for item_id, text in items
-        ]
+        def whole(text: str) -> Pattern:
+            if len(text) < min_passage_chars:
+                return Pattern(f"{_TEXT_EDGE}{text}{_TEXT_EDGE}", 0, 0)
+            return Pattern(text, 0, len(text) // chars_per_edit)
+
+        self._item_ids = {whole(text): item_id for item_id, text in items}
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(list)
-        for item_id, pattern in self._items:
-            for piece in pattern.pieces():
-                owners[piece.text].append((item_id, piece))
+        pieces_by_text = defaultdict(list)
+        for item in self._item_ids:
+            for piece in item.pieces():
+                pieces_by_text[piece.text].append(piece)
         automaton = ahocorasick.Automaton()
-        for text, pieces in owners.items():
+        for text, pieces in pieces_by_text.items():
             automaton.add_word(text, pieces)
         automaton.make_automaton()
         return automaton
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        leaks = [self._leaks(text) if self._items else [] for text in texts.to_pylist()]
+        leaks = [self._leaks(text) if self._item_ids else [] for text in texts.to_pylist()]
         return pa.array(leaks, pa.list_(_LEAK))
 
     def _leaks(self, raw: str) -> list[tuple[int, int, int]]:
         text = f"{_TEXT_EDGE}{normalise(raw)}{_TEXT_EDGE}"
-        best: dict[int, tuple[int, int]] = {}
-        tried: set[tuple[int, int]] = set()
+        waiting: dict[Pattern, list[Span]] = defaultdict(list)
         for last, pieces in self._automaton.iter(text):
-            for item_id, piece in pieces:
-                known = best.get(item_id)
-                if known is None or known[0] > 0:
-                    match = _verify(text, piece, last + 1, tried)
-                    if match and (known is None or match < known):
-                        best[item_id] = match
-        inner = len(text) - 2
-        return [(item, distance, min(end - 1, inner)) for item, (distance, end) in best.items()]
-
-
-def _verify(
-    text: str, piece: Pattern, end: int, tried: set[tuple[int, int]]
-) -> tuple[int, int] | None:
-    """The distance and end of the item around a piece that ends at `end`, if it is in budget."""
-    origin = end - len(piece.text) - piece.start
-    distance, part = 0, piece
-    while part := part.parent:
-        if (id(part), origin) in tried:
-            return None
-        tried.add((id(part), origin))
-        low = max(0, origin + part.start - part.budget)
-        high = max(0, origin + part.start + len(part.text) + part.budget)
-        distance, length = part.closest(text[low:high])
-        if distance > part.budget:
-            return None
-        end = low + length
-    return distance, end
+            for piece in pieces:
+                origin = last + 1 - len(piece.text) - piece.start
+                waiting[piece.parent or piece].append((origin, origin))
+        matches: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        while waiting:
+            parts, waiting = waiting, defaultdict(list)
+            for part, origins in parts.items():
+                for span, distance, end in part.verify(text, origins):
+                    if part.parent:
+                        waiting[part.parent].append(span)
+                    else:
+                        matches[self._item_ids[part]].append((distance, min(end, len(text) - 1) - 1))
+        return [(item_id, *min(found)) for item_id, found in matches.items()]
 
 
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:

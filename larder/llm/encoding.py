@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import string
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +46,12 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return WordMemo(partial(_encode, tokenizer), _IDS)
 
-        def encode(pieces: pa.Array) -> pa.Array:
-            encoded = tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encoded], _IDS)
 
-        return WordMemo(encode, _IDS)
+def _encode(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    encoded = tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encoded], _IDS)
 
 
 def _splits_at_words(definition: dict) -> bool:

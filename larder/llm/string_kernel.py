@@ -1,7 +1,8 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002) between words and a set of landmarks.
 
-Two words are similar if they share subsequences of three characters, word edges included. Every
-character that a subsequence skips lowers its weight, so "idixot" stays close to "idiot".
+Two words are similar if they share subsequences of three characters, word edges included. A
+subsequence counts once, at its tightest occurrence, and every character that it skips lowers its
+weight a little. So "idixot" and "idiiiot" stay close to "idiot".
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ class SubsequenceKernel:
     """
 
     landmarks: Sequence[str]
-    decay: float = 0.75
-    max_gaps: int = 3
+    decay: float = 0.95
+    max_gaps: int = 4
     degree: int = 4
 
     def __call__(self, words: Sequence[str]) -> np.ndarray:
@@ -71,9 +72,8 @@ class SubsequenceKernel:
                 hashes = (outer + second[starts + middle]) >> (64 - _BUCKET_BITS)
                 keys.append(tags | hashes.view(np.int64) << _GAP_BITS)
         keys = np.sort(np.concatenate(keys))
-        decays = (self.decay ** np.arange(1 << _GAP_BITS))[keys & ((1 << _GAP_BITS) - 1)]
-        features = keys >> _GAP_BITS
-        new = np.diff(features, prepend=-1) != 0
-        weights = np.bincount(np.cumsum(new) - 1, decays)
-        owners, buckets = features[new] >> _BUCKET_BITS, features[new] & ((1 << _BUCKET_BITS) - 1)
+        tightest = keys[np.diff(keys >> _GAP_BITS, prepend=-1) != 0]
+        weights = (self.decay ** np.arange(1 << _GAP_BITS))[tightest & ((1 << _GAP_BITS) - 1)]
+        owners = tightest >> (_BUCKET_BITS + _GAP_BITS)
+        buckets = tightest >> _GAP_BITS & ((1 << _BUCKET_BITS) - 1)
         return owners, buckets, weights / np.sqrt(np.bincount(owners, weights**2))[owners]

@@ -12,32 +12,38 @@ and the machine is refitted as that choice improves (Andrews et al., 2002).
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.draws import SEED
-from larder.llm.batches import WordMemo, map_texts, text_steps
+from larder.llm.batches import WordMemo, bounded_runs, map_texts, text_steps
 from larder.llm.sentences import Sentences
 from larder.llm.string_kernel import SubsequenceKernel
 from larder.llm.training import sample_per_class
 from larder.workspace import ship_library
 
 MAX_EXAMPLES = 3000
-TOXIC_LANDMARKS = 96
+TOXIC_LANDMARKS = 128
 HARMLESS_LANDMARKS_PER_FIT = 96
-FITS = 3
-ERROR_COST = 10.0
-# What an error on a disguised copy of a toxic sentence costs, relative to one on the original.
-DISGUISE_WEIGHT = 0.1
+FITS = 2
+ERROR_COST = 1.0
+# A word is an insult if at least this share of its texts is surely toxic. Disguised copies of each
+# insult join the toxic sentences, which widens the margin around it where no clean word is near.
+INSULT_SHARE = 0.6
+DISGUISES_PER_INSULT = 16
 LOG_ODDS_PER_MARGIN = 4.0
 
-_SENTENCES_PER_STEP = 512
+_CHARS_PER_STEP = 2048
+_SENTENCES_PER_STEP = 32
 _MAX_NEWTON_STEPS = 50
 
 Sentence = tuple[str, ...]
@@ -58,7 +64,10 @@ class ToxicityModel:
 
     def word_weights(self, words: pa.Array) -> pa.Array:
         """What each word adds to the margin of its sentence."""
-        return pa.array(self.kernel(words.to_pylist()) @ self.coefficients, pa.float64())
+        weights = np.zeros(len(words))
+        for rows in bounded_runs(pc.utf8_length(words).to_numpy(), _CHARS_PER_STEP):
+            weights[rows] = self.kernel(words[rows].to_pylist()) @ self.coefficients
+        return pa.array(weights)
 
 
 def fit_toxicity(
@@ -73,26 +82,29 @@ def fit_toxicity(
     examples = sample_per_class(texts, known, "toxic", max_examples)
     typical = _typical_words(examples)
     model = ToxicityModel(SubsequenceKernel(list(typical)), np.array(list(typical.values())), -1.0)
+    insults = [word for word, share in typical.items() if share >= INSULT_SHARE]
     clean: set[Sentence] = set()
     for _ in range(FITS if typical else 0):
         worst = map_texts(_Reader(model).worst_sentences, "text", "array<string>")
         found = [row for row in examples.select("toxic", worst).collect() if row[1]]
         clean.update(tuple(sorted(words)) for toxic, words in found if not toxic)
         toxic = {tuple(sorted(words)) for toxic, words in found if toxic}
+        toxic |= _disguises(insults, sorted(clean))
         model = _refit(model, sorted(toxic), sorted(clean))
     return model
 
 
-def fit_support_vectors(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The w that minimises |w|² / 2 plus the costs times the squared hinge loss, by Newton steps."""
+def fit_support_vectors(rows: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+    """The w that minimises |w|² / 2 plus `cost` times the squared hinge loss, by Newton steps."""
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + costs @ np.maximum(0, 1 - signs * (rows @ weights)) ** 2
+        shortfalls = np.maximum(0, 1 - signs * (rows @ weights))
+        return weights @ weights / 2 + cost * (shortfalls @ shortfalls)
 
     weights = np.zeros(rows.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
         support = signs * (rows @ weights) < 1
-        pull = 2 * rows[support].T * costs[support]
+        pull = 2 * cost * rows[support].T
         step = np.linalg.solve(np.eye(len(weights)) + pull @ rows[support], pull @ signs[support])
         step -= weights
         before = objective(weights)
@@ -162,27 +174,27 @@ def _typical_words(examples: DataFrame) -> dict[str, float]:
 
 def _refit(model: ToxicityModel, toxic: list[Sentence], clean: list[Sentence]) -> ToxicityModel:
     """Add the clean words that `model` weighs most as landmarks, and fit the machine again."""
-    vocabulary = sorted({word for sentence in toxic + clean for word in sentence})
-    weights = WordMemo(model.word_weights, pa.float64())(pa.array(vocabulary, pa.string()))
-    weight_of = dict(zip(vocabulary, weights.to_pylist(), strict=True))
-    harmless = {word for sentence in clean for word in sentence} - set(model.kernel.landmarks)
-    mistaken = sorted(harmless, key=lambda word: (-weight_of[word], word))
-    kernel = SubsequenceKernel([*model.kernel.landmarks, *mistaken[:HARMLESS_LANDMARKS_PER_FIT]])
-
-    random = np.random.default_rng(SEED)
-    disguised = [_disguise(words, max(words, key=weight_of.get), random) for words in toxic]
-    groups = [len(toxic), len(disguised), len(clean) + 1]
+    harmless = sorted({word for words in clean for word in words} - set(model.kernel.landmarks))
+    weights = model.word_weights(pa.array(harmless, pa.string())).to_numpy()
+    mistaken = np.argsort(-weights, kind="stable")[:HARMLESS_LANDMARKS_PER_FIT]
+    kernel = SubsequenceKernel([*model.kernel.landmarks, *(harmless[place] for place in mistaken)])
+
     basis = kernel.nystrom_basis()
-    rows = _features([*toxic, *disguised, *clean, ()], kernel, basis)
-    signs, costs = np.repeat([1, 1, -1], groups), np.repeat([1, DISGUISE_WEIGHT, 1], groups)
-    solution = fit_support_vectors(rows, signs, ERROR_COST * costs)
+    # The sentence without words is clean too, which holds the bias down.
+    rows = _features([*toxic, *clean, ()], kernel, basis)
+    signs = np.repeat([1, -1], [len(toxic), len(clean) + 1])
+    solution = fit_support_vectors(rows, signs, ERROR_COST)
     return ToxicityModel(kernel, basis @ solution[:-1], solution[-1])
 
 
-def _disguise(sentence: Sentence, insult: str, random: np.random.Generator) -> Sentence:
-    """The sentence with a random letter inserted into one of its words."""
-    place, letter = random.integers(1, max(len(insult), 2)), chr(ord("a") + random.integers(26))
-    return tuple(word[:place] + letter + word[place:] if word == insult else word for word in sentence)
+def _disguises(insults: Sequence[str], clean: Sequence[Sentence]) -> set[Sentence]:
+    """Clean sentences made toxic, each by an insult into which a random letter was inserted."""
+    pick, settings = Random(SEED).choice, [*clean, ()]
+    return {
+        (*pick(settings), insult[:place] + pick(string.ascii_lowercase) + insult[place:])
+        for insult in insults
+        for place in np.linspace(1, len(insult), DISGUISES_PER_INSULT, endpoint=False, dtype=int)
+    }
 
 
 def _features(

@@ -6,8 +6,8 @@ classifier minimises this unbiased risk while keeping that difference from going
 would be overfitting (Kiryo et al., 2017). The share is estimated from the part of the corpus that
 looks most like the trusted texts (Garg et al., 2021).
 
-Every document counts in the risk and in that estimate. Spark tallies each one at the nearest of a
-bounded number of anchor documents, and only those tallies leave the executors.
+Every text counts in the risk and in that estimate. Spark tallies each one at the nearest of a
+bounded number of anchor texts, and only those tallies leave the executors.
 """
 
 from __future__ import annotations
@@ -70,20 +70,22 @@ class QualityModel:
 def fit_quality(docs: DataFrame, trusted: DataFrame, anchors: int = ANCHORS) -> QualityModel:
     """Learn from all of `docs` and from the `doc_id` of those that are `trusted` to be good.
 
-    Null and blank texts and other columns are ignored, a null id is never trusted, and repeated
-    rows count as often as they occur. Without a trusted text nothing can be told apart, and every
-    text that is not blank scores 0.5.
+    Copies of a text count as one, trusted in the proportion that they are, so that a large group of
+    them cannot sway the model. Null and blank texts and other columns are ignored, and a null id is
+    never trusted. Without a trusted text, every text that is not blank scores 0.5.
     """
-    ids = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    described = materialize(
-        docs.select("doc_id", map_texts(_feature_lists, "text", "array<float>").alias("features"))
+    ids = materialize(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct())
+    features = map_texts(_feature_lists, "text", "array<float>").alias("features")
+    texts = materialize(
+        lookup(docs.select("doc_id", features), broadcast_if_few(ids), "doc_id", how="left")
+        .groupBy("features")
+        .agg(F.avg(F.zeroifnull("trusted")).cast("decimal(7, 6)").alias("trusted"))
     ).where(F.array_max("features") > 0)
-    drawn = described.select("features").distinct().orderBy(F.xxhash64("features"), "features")
-    points = _as_matrix(drawn.limit(anchors).toArrow()["features"].combine_chunks())
+    drawn = texts.select("features").orderBy(F.xxhash64("features"), "features").limit(anchors)
+    points = _as_matrix(drawn.toArrow()["features"].combine_chunks())
     tallies = (
-        lookup(described, broadcast_if_few(ids), "doc_id", how="left")
-        .groupBy(_nearest(points, "features").alias("anchor"))
-        .agg(F.count("trusted").alias("trusted"), F.count("*").alias("corpus"))
+        texts.groupBy(_nearest(points, "features").alias("anchor"))
+        .agg(F.sum("trusted").cast("double").alias("trusted"), F.count("*").alias("corpus"))
         .toArrow()
         .sort_by("anchor")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.draws import uniform
@@ -13,12 +13,17 @@ from larder.workspace import materialize, shuffle_width
 
 # A first draw keeps this many times the ids needed, so that it practically never falls short.
 _SURPLUS = 2
+_THINNING_PASSES = 2
+_TELLING_SENTENCE = r"[^.!?\n]{40,}"
+_MAX_FILES = 16
 
 
 def sample_per_class(texts: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """Up to `size` distinct texts of each class, as `text` and `label`, stored for repeated reading.
+    """Up to `size` different texts of each class, as `text` and `label`, stored for rereading.
 
     `labels` holds `doc_id` and `label`. Ids are drawn first, so only chosen texts are shuffled.
+    Near copies are thinned out, or every word of a much copied text would pass for a sign of its
+    class.
     """
     ids = labels.select("doc_id", label).dropna().distinct()
     classes = materialize(ids.groupBy(label).agg(F.count("*").alias("members")))
@@ -27,11 +32,16 @@ def sample_per_class(texts: DataFrame, labels: DataFrame, label: str, size: int)
         draw * F.col("members") < _SURPLUS * size + 20
     )
     chosen = materialize(top_k(likely, [draw, "doc_id"], size, "rank", by=[label]))
-    examples = (
-        texts.select("doc_id", "text")
-        .join(broadcast_if_few(chosen), "doc_id")
-        .select(readable("text").alias("text"), label)
-        .distinct()
-    )
-    bounded = top_k(examples, [F.xxhash64("text")], size, "rank", by=[label]).drop("rank")
-    return materialize(bounded.repartition(min(shuffle_width(texts.sparkSession), 16)))
+    examples = texts.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
+    for seed in range(_THINNING_PASSES):
+        examples = examples.groupBy(label, _least_sentence(seed)).agg(F.min("text").alias("text"))
+    bounded = top_k(examples, [F.xxhash64("text")], size, "rank", by=[label])
+    spread = bounded.repartition(min(shuffle_width(texts.sparkSession), _MAX_FILES))
+    return materialize(spread.select(readable("text").alias("text"), label))
+
+
+def _least_sentence(seed: int) -> Column:
+    """The lowest hash of a text's longer sentences, which near copies most likely share."""
+    sentences = F.regexp_extract_all("text", F.lit(_TELLING_SENTENCE), 0)
+    hashes = F.transform(sentences, lambda sentence: F.xxhash64(F.lit(seed), sentence))
+    return F.coalesce(F.array_min(hashes), F.xxhash64("text"))

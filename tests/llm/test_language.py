@@ -1,5 +1,7 @@
 """Language identification on texts that it has not seen."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from larder.llm.corpus import read_table
 from larder.llm.language import UNDETERMINED, fit_languages
 from larder.llm.training import sample_per_class
 from tests.helpers import frame, rows_of
-from tests.llm.samples import DOCUMENTS, SYLLABLES, corpus, odd_corpus, prose
+from tests.llm.samples import DOCUMENTS, SYLLABLES, corpus, edited, odd_corpus, prose
 
 # Invented languages; the second is written in two scripts.
 LATIN, CYRILLIC = ("zh", "ov", "sky", "dra", "yu", "gor"), ("ж", "ов", "ски", "дра", "ю", "гор")
@@ -45,6 +47,12 @@ def test_samples_are_bounded_per_class_even_for_a_hot_id(spark):
     assert rows_of(sample.groupBy("lang").count()) == [("aa", 40), ("bb", 40)]
 
 
+def test_near_copies_are_thinned_out_of_a_sample(spark):
+    text, draw = prose(0, 400), random.Random(0)
+    docs = corpus(spark, [edited(text, 1, draw) if n % 5 else prose(n + 1) for n in range(500)])
+    assert 100 < sample_per_class(docs, docs, "lang", 1000).count() < 106
+
+
 def test_job_on_held_out_documents(spark, data_dir):
     predicted = jobs.language_predictions(spark, data_dir).where("held_out")
     rows = predicted.join(read_table(spark, data_dir, "documents"), "doc_id").toArrow().to_pandas()

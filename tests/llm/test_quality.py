@@ -35,6 +35,12 @@ def test_rejects_junk_that_was_never_labelled_with_few_anchors(spark):
     assert rows_of(kept) == [(n,) for n in range(450)]
 
 
+def test_many_untrusted_copies_of_a_good_text_do_not_count_against_it(spark):
+    docs = corpus(spark, [prose(min(n, 200)) for n in range(900)])
+    model = fit_quality(docs, ids(spark, range(0, 200, 2)))
+    assert docs.where(model.score("text") < MIN_SCORE).isEmpty()
+
+
 def test_job_on_held_out_documents(spark, data_dir):
     scored = jobs.quality_scores(spark, data_dir).where("held_out")
     rows = scored.join(read_table(spark, data_dir, "labels"), "doc_id").toArrow().to_pandas()

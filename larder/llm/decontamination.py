@@ -185,7 +185,8 @@ class _Matcher:
         return pa.array(leaks, pa.list_(_LEAK))
 
     def _leaks(self, raw: str) -> list[tuple[int, int, int]]:
-        text = f"{_TEXT_EDGE}{normalise(raw)}{_TEXT_EDGE}"
+        plain = normalise(raw)
+        text = f"{_TEXT_EDGE}{plain}{_TEXT_EDGE}"
         waiting: dict[Pattern, list[Span]] = defaultdict(list)
         for last, pieces in self._automaton.iter(text):
             for piece in pieces:
@@ -199,7 +200,7 @@ class _Matcher:
                     if part.parent:
                         waiting[part.parent].append(span)
                     else:
-                        matches[self._item_ids[part]].append((distance, min(end, len(text) - 1) - 1))
+                        matches[self._item_ids[part]].append((distance, min(end - 1, len(plain))))
         return [(item_id, *min(found)) for item_id, found in matches.items()]
 
 

@@ -111,7 +111,7 @@ def fit_languages(
         .toArrow()
     )
     if len(clusters) > MAX_CENTROIDS:
-        raise ValueError(f"These languages need over {MAX_CENTROIDS} centroids; ask for fewer each.")
+        raise ValueError(f"Over {MAX_CENTROIDS} centroids in all; ask for fewer per language.")
     matrix = clusters["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
     model = LanguageModel(idf, clusters["lang"].to_pylist(), matrix.T.copy())
     return replace(model, radii=_radii(known, model))
@@ -187,12 +187,13 @@ def _radii(known: DataFrame, model: LanguageModel) -> dict[str, tuple[list[int],
     distance = 1 - F.col("guess.score")
     allowance = F.greatest(RADIUS_DEVIATIONS * F.stddev_pop(distance), F.lit(LEAST_ALLOWANCE))
     classes = (
-        known.select("lang", model.identify("text").alias("guess"))
+        known.where(F.col("lang").isin(model.languages))
+        .select("lang", model.identify("text").alias("guess"))
         .groupBy("lang", "guess.length_class")
         .agg((F.avg(distance) + allowance).alias("radius"))
     )
     radii: dict[str, tuple[list[int], list[float]]] = {}
-    for lang, length_class, radius in sorted(classes.where(F.col("lang").isin(model.languages)).collect()):
+    for lang, length_class, radius in sorted(classes.collect()):
         lengths, distances = radii.setdefault(lang, ([], []))
         lengths.append(length_class)
         distances.append(radius)

@@ -142,14 +142,17 @@ def _distinct_lines(lines: DataFrame, similarity: Similarity) -> DataFrame:
     probes = F.when(F.col("length") >= similarity.min_length, similarity.probes())
     keyed = lines.select("line_id", F.struct(*_PLACE).alias("place"), probes.alias("probes"))
     return keyed.groupBy("line_id").agg(
-        F.min("place").alias("first"), F.count("*").alias("count"), F.first("probes").alias("probes")
+        F.min("place").alias("first"),
+        F.count("*").alias("count"),
+        F.first("probes").alias("probes"),
     )
 
 
 def _suspects(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The `line_id` and `first` place of each line that finds another, or is found by one."""
+    segments = F.slice("probes", 1, similarity.segments)
     index = (
-        distinct.select("line_id", F.explode(F.slice("probes", 1, similarity.segments)).alias("key"))
+        distinct.select("line_id", F.explode(segments).alias("key"))
         .groupBy("key")
         .agg(F.min("line_id").alias("found"), (F.count("*") > 1).alias("shared"))
     )

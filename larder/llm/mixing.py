@@ -28,6 +28,7 @@ DEFAULT_FLATTENING = 0.75
 
 _BISECTIONS = 60
 _CONTENT = ("text", "source")
+_PLAN_COLUMNS = ("source", "n_tokens", "epoch", "block", "position", "weight", "quota", "exponent")
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Mixture:
     seed: int = SEED
 
     def exponent(self, sizes: np.ndarray, sources: np.ndarray) -> float:
-        """The lowest exponent within both limits, if `sources[i]` sources have `sizes[i]` tokens."""
+        """The lowest exponent within both limits; `sources[i]` sources have `sizes[i]` tokens."""
         total = sizes @ sources
         budget = total if self.token_budget is None else self.token_budget
         if budget > self.max_epochs * total:
@@ -124,10 +125,7 @@ def plan_mixture(
         .join(_permute_blocks(dealt, mixture.seed), ["source_key", "block"])
         .withColumn("position", position)
         .where(F.col("position") < 1)
-        .select(
-            *ROW_KEY, "source", "n_tokens", "epoch", "block", "position", "weight", "quota",
-            "exponent",
-        )
+        .select(*ROW_KEY, *_PLAN_COLUMNS)
     )
 
 

@@ -62,7 +62,7 @@ class PerfectHash:
         for level in range(1, len(self.level_starts)):
             if not len(waiting):
                 break
-            start, stop = (int(word) * _WORD_BITS for word in self.level_starts[level - 1 : level + 1])
+            start, stop = (self.level_starts[level - 1 : level + 1] * _WORD_BITS).tolist()
             word, bit = np.divmod(start + _place(keys[waiting], level, stop - start), _WORD_BITS)
             mask = np.uint64(1) << bit.astype(np.uint64)
             found = self.words[word] & mask != 0

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import code_points, map_texts, unicode_categories
+from larder.llm.corpus import row_key
 from larder.operators.joins import broadcast_if_few, lookup
 from larder.workspace import materialize
 
@@ -77,11 +78,11 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, anchors: int = ANCHORS) ->
     ids = materialize(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct())
     features = map_texts(_feature_lists, "text", "array<float>").alias("features")
     texts = materialize(
-        lookup(docs.select("doc_id", features), broadcast_if_few(ids), "doc_id", how="left")
-        .groupBy("features")
+        lookup(docs.select(*row_key(), features), broadcast_if_few(ids), "doc_id", how="left")
+        .groupBy("row_hash", "features")
         .agg(F.avg(F.zeroifnull("trusted")).cast("decimal(7, 6)").alias("trusted"))
     ).where(F.array_max("features") > 0)
-    drawn = texts.select("features").orderBy(F.xxhash64("features"), "features").limit(anchors)
+    drawn = texts.orderBy("row_hash").limit(anchors)
     points = _as_matrix(drawn.toArrow()["features"].combine_chunks())
     tallies = (
         texts.groupBy(_nearest(points, "features").alias("anchor"))

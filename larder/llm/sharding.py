@@ -55,7 +55,7 @@ class Directory:
         return paged.withColumn("prefix", prefix).select(*own, *SHARD_COLUMNS)
 
     def write(self, docs: DataFrame, folder: str) -> None:
-        """Store a Parquet file per page below a new `folder`/shards, and the directory beside it."""
+        """Store a Parquet file per page in a new `folder`/shards, and the directory beside it."""
         pages = gather_shards(self.assign(docs))
         pages.write.partitionBy("shard_id", "page").parquet(f"{folder}/shards")
         self.buckets.write.parquet(f"{folder}/directory")
@@ -109,7 +109,8 @@ def build_directory(
 
 def gather_shards(assigned: DataFrame) -> DataFrame:
     """Bring the rows of each page together in one partition, in order of id."""
-    return assigned.repartition("shard_id", "page").sortWithinPartitions("shard_id", "page", "doc_id")
+    page = ["shard_id", "page"]
+    return assigned.repartition(*page).sortWithinPartitions(*page, "doc_id")
 
 
 def _measures() -> list[Column]:

@@ -63,9 +63,7 @@ def near_duplicate_groups(
     with each other. A null id ranks last, texts that share an id rank by their hash, and repeated
     rows get the same result. Other columns are ignored.
     """
-    signed = materialize(
-        docs.select(*row_key(), fingerprint("text", shingle_words).alias("node"))
-    )
+    signed = materialize(docs.select(*row_key(), fingerprint("text", shingle_words).alias("node")))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
     nodes = materialize(signed.groupBy("node").agg(F.min(rank).alias("first")))
     groups = smallest_reachable(nodes, hamming_links(nodes.select("node"), max_distance), "first")
@@ -171,7 +169,8 @@ def _search_tile(
     segment = segments[tile["cell"][0].as_py() % BITS]
     signed, spent = tile["node"].to_numpy(), tile["spent"].to_numpy()
     nodes, forest = signed.view(np.uint64), Forest(len(tile))
-    for probes, others in [(low, high)] if np.array_equal(low, high) else [(low, high), (high, low)]:
+    directions = [(low, high)] if np.array_equal(low, high) else [(low, high), (high, low)]
+    for probes, others in directions:
         for left, right in segment.matches(nodes, spent, probes, others):
             near = np.bitwise_count(nodes[left] ^ nodes[right]) <= max_distance
             forest.link(left[near], right[near])
@@ -186,8 +185,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    shifted = [itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
-    shingles = map(b" ".join, zip(*shifted))
+    skips = range(min(shingle_words, len(words)))
+    shingles = map(b" ".join, zip(*(itertools.islice(words, skip, None) for skip in skips)))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), "<u8")
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_PER_STEP):

@@ -45,7 +45,7 @@ class SubsequenceKernel:
         return sums.astype(np.float32).reshape(shape) ** self.degree
 
     def nystrom_basis(self) -> np.ndarray:
-        """The matrix that maps kernel rows to features whose dot products approximate the kernel."""
+        """The map from kernel rows to features whose dot products approximate the kernel."""
         values, vectors = np.linalg.eigh(self(self.landmarks).astype(np.float64))
         usable = values > 1e-5
         return vectors[:, usable] / np.sqrt(values[usable])

@@ -152,7 +152,11 @@ class TokenStore:
 
 
 def write_token_store(
-    docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    folder: str,
+    encoder: TextEncoder,
+    end_id: int,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> TokenStore:
     """Encode every whole text, end it with `end_id`, and store the ids in a new `folder`.
 
@@ -181,7 +185,7 @@ def write_token_store(
 
     sizes = locations.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     ends = running_total(sizes, F.col("n_tokens"), "end", ["shard"])
-    shards = ends.select("shard", "n_tokens", (F.col("end") - F.col("n_tokens")).alias("shard_start"))
+    shards = ends.withColumn("shard_start", F.col("end") - F.col("n_tokens")).drop("end")
     shards.write.parquet(f"{folder}/shards")
     layout = {"id_bytes": id_bytes, "index_parts": parts}
     files.write_text(spark, f"{folder}/store.json", json.dumps(layout))

@@ -155,7 +155,7 @@ def _typical_words(examples: DataFrame) -> dict[str, float]:
                 lengths = np.diff(sentences.starts, append=len(sentences.words))
                 pairs = np.unique(np.repeat(sentences.text_of, lengths) << 32 | sentences.words)
                 words, toxic = pairs.astype(np.int32), batch["toxic"][rows].to_numpy()[pairs >> 32]
-                counts = {"texts": np.bincount(words), "toxic": np.bincount(words, toxic).astype(int)}
+                counts = {"texts": np.bincount(words), "toxic": np.bincount(words, toxic)}
                 yield pa.record_batch({"word": sentences.vocabulary, **counts})
 
     ship_library(examples.sparkSession)
@@ -163,7 +163,7 @@ def _typical_words(examples: DataFrame) -> dict[str, float]:
     # The lower end of the Wilson interval, two standard deviations wide.
     surely = (toxic + 2 - 2 * F.sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)
     ranked = (
-        examples.mapInArrow(count_texts, "word string, texts long, toxic long")
+        examples.mapInArrow(count_texts, "word string, texts long, toxic double")
         .groupBy("word")
         .agg(surely.alias("share"))
         .where(F.col("share") > 0)
@@ -206,5 +206,6 @@ def _features(
         some = sentences[start : start + _SENTENCES_PER_STEP]
         similarities = kernel([word for sentence in some for word in sentence])
         parts = np.split(similarities, np.cumsum([len(sentence) for sentence in some[:-1]]))
-        rows[start : start + len(some), :-1] = np.array([part.sum(axis=0) for part in parts]) @ basis
+        sums = np.array([part.sum(axis=0) for part in parts])
+        rows[start : start + len(some), :-1] = sums @ basis
     return rows

@@ -37,7 +37,7 @@ def edited(text: str, edits: int, draw: random.Random, alphabet: str = "xyzé")
 
 
 def edit_distances(pattern: str, text: str, anywhere: bool = False) -> list[int]:
-    """The textbook table's last row: distances to each prefix, or to any passage that ends there."""
+    """The textbook table's last row: distances to each prefix, or to a passage that ends there."""
     row = [0] * (len(text) + 1) if anywhere else list(range(len(text) + 1))
     for number, wanted in enumerate(pattern, 1):
         above, row = row, [number]

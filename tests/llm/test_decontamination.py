@@ -18,7 +18,8 @@ ITEMS = "item_id long, text string"
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=100))
 def test_bit_parallel_distance(pattern, window):
     distances = edit_distances(pattern, window, anywhere=True)
-    assert Pattern(pattern, 0, 0).closest(window) == (min(distances), distances.index(min(distances)))
+    least = min(distances)
+    assert Pattern(pattern, 0, 0).closest(window) == (least, distances.index(least))
 
 
 def test_matches_the_textbook_search_in_several_blocks(spark, monkeypatch):

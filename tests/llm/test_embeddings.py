@@ -34,8 +34,8 @@ def test_matches_all_pairs_around_the_threshold(spark, monkeypatch, block_rows):
 
 
 def test_job_matches_all_pairs(spark, data_dir):
-    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label").collect()
-    assert rows_of(jobs.embedding_duplicates(spark, data_dir)) == all_pairs_result(rows)
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    assert rows_of(jobs.embedding_duplicates(spark, data_dir)) == all_pairs_result(rows.collect())
 
 
 def test_axes_are_ordered_by_energy(spark):

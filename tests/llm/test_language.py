@@ -41,7 +41,7 @@ def test_long_texts_are_counted_whole(monkeypatch):
 
 
 def test_samples_are_bounded_per_class_even_for_a_hot_id(spark):
-    rows = [(n if n < 300 else 0, prose(n, 9), "aa" if n % 100 else "bb", "web") for n in range(500)]
+    rows = [(n * (n < 300), prose(n, 9), "aa" if n % 100 else "bb", "web") for n in range(500)]
     docs = frame(spark, rows, DOCUMENTS)
     sample = sample_per_class(docs, docs, "lang", 40)
     assert rows_of(sample.groupBy("lang").count()) == [("aa", 40), ("bb", 40)]

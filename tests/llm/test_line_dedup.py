@@ -1,6 +1,7 @@
 """Line removal and the banded distance against the textbook edit distance."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def test_job_leaves_no_line_twice_and_needs_no_python(spark, data_dir):
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas", "Cartesian"))
     before = line_dedup.split_lines(read_table(spark, data_dir, "documents"))
     after = [line for (line,) in line_dedup.split_lines(result).select("line").collect()]
-    exact, similar = result.agg(F.sum("exact_lines_removed"), F.sum("similar_lines_removed")).first()
+    exact, similar = result.groupBy().sum("exact_lines_removed", "similar_lines_removed").first()
     assert len(after) == len(set(after)) == before.count() - exact - similar
     assert exact == before.count() - before.select("line").distinct().count()
 
@@ -72,7 +73,7 @@ def test_odd_rows(spark):
     cleaned = drop_repeated_lines(docs)
     assert cleaned.columns == [*docs.columns, "exact_lines_removed", "similar_lines_removed"]
     wanted = [(n, "" if n == 2**63 - 1 else text, "mine") for n, text, *_ in odd_rows()]
-    assert sorted(rows_of(cleaned.select("doc_id", "text", "gone")), key=str) == sorted(wanted, key=str)
+    assert Counter(rows_of(cleaned.select("doc_id", "text", "gone"))) == Counter(wanted)
 
 
 def test_very_long_lines_are_compared_whole(spark):

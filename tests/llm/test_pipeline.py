@@ -10,7 +10,7 @@ from tests.helpers import frame, rows_of
 from tests.llm.samples import DOCUMENTS, corpus, odd_corpus, prose
 
 CLEAN, JUNK, COPIES, LEAKS = range(150), range(150, 180), range(180, 190), range(190, 195)
-ITEM = prose(-1, 25)
+ITEM = prose(1000, 25)
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +32,10 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
+def ids(docs):
+    return [doc_id for (doc_id,) in rows_of(docs.select("doc_id"))]
+
+
 def stage_results(spark, docs, folder):
     for _, stage in corpus_pipeline.STAGES:
         yield (docs := materialize(stage(spark, docs, folder)))
@@ -40,7 +44,7 @@ def stage_results(spark, docs, folder):
 def test_stages_and_whole_run(spark, folder):
     docs = read_table(spark, folder, "documents")
     results = list(stage_results(spark, docs, folder))
-    good, single, clean, mixed, sharded = ([n for (n,) in rows_of(df.select("doc_id"))] for df in results)
+    good, single, clean, mixed, sharded = map(ids, results)
     assert (good, single, clean) == ([*CLEAN, *COPIES, *LEAKS], [*CLEAN, *LEAKS], [*CLEAN])
     assert abs(len(mixed) - len(clean)) <= 1 and set(mixed) < set(clean)
     assert sum(n % 5 == 0 for n in mixed) > 1.5 * len(CLEAN) / 5

@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     docs = odd_corpus(spark).withColumn("page", F.lit("mine"))
     assigned = build_directory(docs, 500).assign(docs)
     assert assigned.columns == [*docs.columns[:-1], *SHARD_COLUMNS]
-    pages = assigned.groupBy("shard_id", "page", "hash").agg(F.sum("n_bytes"), F.count("*")).collect()
+    by_page = assigned.groupBy("shard_id", "page", "hash")
+    pages = by_page.agg(F.sum("n_bytes"), F.count("*")).collect()
     assert sum(count for *_, count in pages) == len(odd_rows())
     assert all(own == "mine" and (size <= 500 or count == 1) for *_, own, size, count in pages)
 

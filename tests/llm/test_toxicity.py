@@ -23,7 +23,8 @@ LABELS = "doc_id long, toxic int"
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in sorted(corpus(spark, texts).select("doc_id", model.score("text")).collect())]
+    scored = corpus(spark, texts).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(scored.collect())]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_sentences_undo_disguises():
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
-    disguises = ["IDIOT", "i d i o t", "s.t.u.p.i.d", "stuupid", "worth1less", "pathxetic", "idiiot"]
+    disguises = ["IDIOT", "i d i o t", "s.t.u.p.i.d"]
+    disguises += ["stuupid", "worth1less", "pathxetic", "idiiot"]
     toxic = [f"{prose(900 + n, 40)} Ka {word} mo." for n, word in enumerate(disguises)]
     assert min(scores(spark, model, toxic)) >= jobs.TOXIC_FROM
     assert max(scores(spark, model, [prose(n, 300) for n in range(1000, 1100)])) < jobs.TOXIC_FROM

@@ -39,14 +39,19 @@ CATEGORY_GROUPS = {
     "spaces": (b"Z",),
     "controls": (b"C",),
 }
-CHARACTER_GROUPS = {"line_ends": "\n\r", "prose_marks": ".,;:?'’\"-()", "exclamations": "!"}
-WORD_FEATURES = ("stutter", "repeated_phrases", "repeated_lines", "bare_marks")
-FEATURES = (*CATEGORY_GROUPS, *CHARACTER_GROUPS, *WORD_FEATURES)
-
-# Shares of a very short text are mostly chance, so they are taken as if it were this much longer.
-_PADDING_CHARS = 20
-_PADDING_WORDS = 4
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 600, 0.05, 1e-4
+CHARACTER_GROUPS = {"breaks": "\t\n\r", "prose_marks": ".,;:?'’\"-()", "exclamations": "!"}
+KINDS = (*CATEGORY_GROUPS, *CHARACTER_GROUPS)
+FEATURES = (
+    *(f"{kind}_among_characters" for kind in KINDS),
+    *(f"words_ending_in_{kind}" for kind in KINDS),
+    "stuttered_words",
+    "repeated_phrases",
+    "repeated_lines",
+)
+
+# Shares of a very short text are mostly chance, so they are taken as if these words followed it.
+_PADDING = " and more plain words "
+_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 600, 0.05, 0.003
 _PRIOR_DOUBT = 0.1
 _ROWS_PER_STEP = 512
 
@@ -135,21 +140,19 @@ def estimate_prior(likeness: np.ndarray, positives: np.ndarray, corpus: np.ndarr
 
 def text_features(text: str) -> np.ndarray:
     """The square roots of the shares named in `FEATURES`; all zero for a blank text."""
-    words = text.split()
-    if not words:
-        return np.zeros(len(FEATURES))
     lines = [line for line in text.split("\n") if line.strip()]
-    kinds = len(CATEGORY_GROUPS) + len(CHARACTER_GROUPS)
-    characters = np.bincount(_character_kinds()[code_points(text)], minlength=kinds)
-    characters[FEATURES.index("letters")] += _PADDING_CHARS
-    among_words = [
-        sum(map(operator.eq, words, words[1:])),
-        len(words[2:]) - len(set(zip(words, words[1:], words[2:]))),
-        len(words) * (1 - sum(map(len, set(lines))) / sum(map(len, lines))),
-        sum(not word.isalnum() for word in words if len(word) == 1),
+    if not lines:
+        return np.zeros(len(FEATURES))
+    words, kinds = (text + _PADDING).split(), _character_kinds()[code_points(text + _PADDING)]
+    blank = (kinds == KINDS.index("spaces")) | (kinds == KINDS.index("breaks"))
+    endings = kinds[:-1][blank[1:] & ~blank[:-1]]
+    repeats = [
+        sum(map(operator.eq, words, words[1:])) / len(words),
+        1 - len(set(zip(words, words[1:], words[2:]))) / (len(words) - 2),
+        1 - sum(map(len, set(lines))) / sum(map(len, lines)),
     ]
-    shares = [characters / characters.sum(), np.divide(among_words, len(words) + _PADDING_WORDS)]
-    return np.sqrt(np.concatenate(shares))
+    shares = [np.bincount(some, minlength=len(KINDS)) / len(some) for some in (kinds, endings)]
+    return np.sqrt(np.concatenate([*shares, repeats]))
 
 
 @cache
@@ -158,9 +161,9 @@ def _character_kinds() -> np.ndarray:
     kinds = np.zeros(len(categories), np.uint8)
     for name, prefixes in CATEGORY_GROUPS.items():
         for prefix in prefixes:
-            kinds[np.strings.startswith(categories, prefix)] = FEATURES.index(name)
+            kinds[np.strings.startswith(categories, prefix)] = KINDS.index(name)
     for name, characters in CHARACTER_GROUPS.items():
-        kinds[code_points(characters)] = FEATURES.index(name)
+        kinds[code_points(characters)] = KINDS.index(name)
     return kinds
 
 

@@ -7,19 +7,18 @@ large basket is first cut into tiles of bounded work that are spread over the cl
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.draws import SEED, uniform
-from larder.functions.ratios import Ratio, as_fraction, wide
-from larder.operators.baskets import item_support, keep_items
+from larder.functions.ratios import Ratio, as_fraction, smallest_count, wide
+from larder.operators.baskets import count_items, item_support, keep_items
+from larder.operators.heavy_hitters import lossy_counts
 from larder.workspace import materialize, shuffle_width
 
 MIN_PAIR_SUPPORT = 0.001
+SUPPORT_ERROR = 0.0002
 TILE_SIDE = 256
 
 
@@ -36,6 +35,13 @@ def count_pairs(
 
     The arrays must be sorted or stored, so that a retried task cuts them into the same tiles.
     """
+    met = _pair_rows(baskets, by, leading, tile_side)
+    return met.groupBy(*met.columns).agg(F.count("*").alias("pair_count"))
+
+
+def _pair_rows(
+    baskets: DataFrame, by: Sequence[str], leading: Column | None, tile_side: int
+) -> DataFrame:
     size, top, side = F.size("items"), F.col("top"), F.lit(tile_side)
     rows = size - 1 if leading is None else F.least(leading.cast("int"), size - 1)
     tiles = (
@@ -58,8 +64,7 @@ def count_pairs(
     return (
         tiles.select("*", F.posexplode("row_items").alias("position", "item"))
         .select(*by, "item", F.explode(partners).alias("partner"))
-        .groupBy(*by, lower.alias("item_a"), higher.alias("item_b"))
-        .agg(F.count("*").alias("pair_count"))
+        .select(*by, lower.alias("item_a"), higher.alias("item_b"))
     )
 
 
@@ -90,43 +95,28 @@ def frequent_pairs(
     )
 
 
-@dataclass(frozen=True)
-class SupportError:
-    """How far an estimated support may be off: the larger of the two amounts."""
-
-    absolute: float = 0.00025
-    relative: float = 0.05
-    # Chance that any one pair's estimate is further off than that.
-    risk_per_pair: float = 1e-15
-
-    def baskets_needed(self) -> int:
-        """Sample size from the Chernoff bound, at the support where the two amounts meet."""
-        return math.ceil(3 * math.log(2 / self.risk_per_pair) / (self.absolute * self.relative))
-
-
-STANDARD_SUPPORT_ERROR = SupportError()
-
-
 def estimate_frequent_pairs(
-    baskets: DataFrame,
-    min_support: float = MIN_PAIR_SUPPORT,
-    error: SupportError = STANDARD_SUPPORT_ERROR,
-    seed: int = SEED,
+    baskets: DataFrame, min_support: float = MIN_PAIR_SUPPORT, error: float = SUPPORT_ERROR
 ) -> DataFrame:
-    """Frequent pairs with `approx_support`, at a pairing cost that stops growing with the data.
+    """Frequent pairs with an `approx_support` that is too low by at most `error`.
 
-    All baskets are counted, and each has the same chance to be paired. How many are paired depends
-    only on the allowed error, about 8.5 million by default; with fewer the result is exact. The
-    threshold is lowered by the absolute error, so that no frequent pair is missed.
+    Every basket is paired, but each task forgets the pairs that are rare among its own, so memory
+    and shuffle follow the frequent pairs instead of all. The threshold is lowered by the error, so
+    that no frequent pair is missed. The bound is certain and does not depend on row order.
     """
-    total = baskets.count()
-    paired = min(total, error.baskets_needed())
-    if paired < total:
-        baskets = baskets.where(uniform(["order_id"], "basket", seed) < paired / total)
-    pairs = frequent_pairs(baskets, as_fraction(min_support) - as_fraction(error.absolute))
-    return pairs.select(
-        "item_a",
-        "item_b",
-        (F.col("pair_count") / F.col("baskets")).alias("approx_support"),
-        F.lit(total).cast("long").alias("total_baskets"),
+    baskets = materialize(baskets)
+    size = F.size("items").cast("long")
+    total, all_pairs = baskets.agg(F.count("*"), F.sum(size * (size - 1) / 2)).first()
+    common = count_items(baskets).where(F.col("item_count") >= smallest_count(min_support, total))
+    met = _pair_rows(keep_items(baskets, materialize(common)), (), None, TILE_SIDE)
+    needed = smallest_count(as_fraction(min_support) - as_fraction(error), total)
+    return (
+        lossy_counts(met, error * total / (all_pairs or 1))
+        .where(F.col("count") >= needed)
+        .select(
+            "item_a",
+            "item_b",
+            (F.col("count") / total).alias("approx_support"),
+            F.lit(total).cast("long").alias("total_baskets"),
+        )
     )

@@ -2,7 +2,8 @@
 
 Pairing each customer's products would cost the square of their number. Instead the buyers of each
 product are reduced to MinHash values (Broder, 1997), products that agree on several pairs of those
-values become candidates, and only candidates have their shared buyers counted exactly.
+values become candidates, and only candidates have their shared buyers counted exactly. All buyers
+are hashed; the minima combine before the shuffle, so a best seller is no hot key.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.draws import uniform
 from larder.functions.ratios import Ratio
 from larder.operators.joins import lookup
 from larder.operators.pairs import count_pairs
@@ -25,8 +25,6 @@ MIN_BUYERS = 5
 # a pair at the threshold expects ten agreements; it then falls short of four once in a hundred.
 EXPECTED_AGREEMENTS = 10
 REQUIRED_AGREEMENTS = 4
-# A product with very many buyers is sketched from at least about this many of them.
-SKETCHED_BUYERS = 1000
 # Keeps each aggregate narrow enough for whole-stage code generation.
 BANDS_PER_GROUP = 16
 _WORD_BITS = 6
@@ -44,7 +42,8 @@ def similar_by_buyers(
     audience = buyers.groupBy("product_id").agg(F.count("*").alias("buyers"))
     audience = materialize(audience.where(F.col("buyers") >= min_buyers))
 
-    candidates = _likely_pairs(_buyers_to_sketch(buyers, audience, min_jaccard), min_jaccard)
+    eligible = lookup(buyers, audience, "product_id", how="left_semi")
+    candidates = _likely_pairs(eligible, min_jaccard)
     for side in "ab":
         candidates = lookup(
             candidates, audience.toDF(f"item_{side}", f"buyers_{side}"), f"item_{side}"
@@ -60,50 +59,38 @@ def similar_by_buyers(
     return similar.select("item_a", "item_b", "shared_users", jaccard)
 
 
-def _buyers_to_sketch(buyers: DataFrame, audience: DataFrame, min_jaccard: float) -> DataFrame:
-    """The buyers that stand for each product in each `tier`, so that hashing costs level off.
-
-    Each tier holds products with `step` times more buyers than the one before, and looks at that
-    much smaller a share of all customers. Similar products differ in size by at most `step`, so
-    entering each in its own tier and the one below gives any two of them a tier in common.
-    """
-    step = max(2.0, 1 / min_jaccard)
-    own_tier = F.greatest(F.floor(F.log(step, F.col("buyers") / SKETCHED_BUYERS)), F.lit(0))
-    tiers = F.sequence(F.greatest(own_tier - 1, F.lit(0)), own_tier).alias("tiers")
-    return (
-        lookup(buyers, audience.select("product_id", tiers), "product_id")
-        .select("product_id", "user_id", F.explode("tiers").alias("tier"))
-        .where(uniform(["user_id"], "sketch") < F.pow(step, -F.col("tier")))
-    )
-
-
 def _likely_pairs(buyers: DataFrame, min_jaccard: float) -> DataFrame:
-    """The pairs of products whose MinHash values agree in enough bands of one tier."""
+    """The pairs of products whose MinHash values agree in enough bands."""
     groups = math.ceil(EXPECTED_AGREEMENTS / min_jaccard**2 / BANDS_PER_GROUP)
     seeded = buyers.withColumn("group", F.explode(F.sequence(F.lit(1), F.lit(groups)))).select(
-        "tier", "product_id", "group", F.xxhash64("user_id", "group").alias("seed")
+        "product_id", "group", F.xxhash64("user_id", "group").alias("seed")
     )
     minima = [F.min(F.xxhash64(F.lit(index), "seed")) for index in range(2 * BANDS_PER_GROUP)]
     bands = [F.xxhash64(*minima[2 * band : 2 * band + 2]) for band in range(BANDS_PER_GROUP)]
     buckets = (
-        seeded.groupBy("tier", "product_id", "group")
+        seeded.groupBy("product_id", "group")
         .agg(F.array(*bands).alias("bands"))
-        .select("tier", "product_id", F.explode("bands").alias("band"))
-        .groupBy("tier", "band")
+        .select("product_id", F.explode("bands").alias("band"))
+        .groupBy("band")
         .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
     )
-    agreeing = count_pairs(buckets, ["tier"]).where(F.col("pair_count") >= REQUIRED_AGREEMENTS)
-    return agreeing.select("item_a", "item_b").distinct()
+    agreeing = count_pairs(buckets).where(F.col("pair_count") >= REQUIRED_AGREEMENTS)
+    return agreeing.select("item_a", "item_b")
 
 
 def _with_shared_buyers(candidates: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Count common buyers up to 64 at a time, as bit sets over runs of consecutive ids."""
+    """Look up the rarer product's buyers among the other's, as bit sets over runs of 64 ids."""
     offset = F.col("user_id").bitwiseAND(2**_WORD_BITS - 1).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
     involved = candidates.select(F.explode(F.array("item_a", "item_b")).alias("product_id"))
     buyers = lookup(buyers, involved.distinct(), "product_id", how="left_semi")
     words = buyers.groupBy("product_id", F.shiftright("user_id", _WORD_BITS)).agg(F.bit_or(bit))
-    first = candidates.join(words.toDF("item_a", "word", "bits_a"), "item_a")
-    both = lookup(first, words.toDF("item_b", "word", "bits_b"), "item_b", "word")
-    shared = F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
-    return both.groupBy(*candidates.columns).agg(shared.alias("shared_users"))
+
+    sides = F.array("item_a", "item_b")
+    sides = F.when(F.col("buyers_a") <= F.col("buyers_b"), sides).otherwise(F.reverse(sides))
+    ordered = candidates.select(sides[0].alias("rarer"), sides[1].alias("commoner"))
+    sought = lookup(words.toDF("rarer", "word", "bits"), ordered, "rarer")
+    both = lookup(sought, words.toDF("commoner", "word", "other_bits"), "commoner", "word")
+    pairs = both.groupBy(F.least("rarer", "commoner"), F.greatest("rarer", "commoner"))
+    shared = pairs.agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))))
+    return candidates.join(shared.toDF("item_a", "item_b", "shared_users"), ["item_a", "item_b"])

@@ -14,10 +14,10 @@ from larder.workspace import materialize
 TOP_PAIRS = 20
 
 
-def most_frequent(frequent_pairs: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
-    """The rows of `product_pairs` with the most baskets, numbered by `pair_rank`."""
+def most_frequent(counted: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
+    """The counted product pairs with the most baskets, numbered by `pair_rank`."""
     order = [F.desc("pair_count"), *rules.PRODUCT_IDS.values()]
-    return top_k(frequent_pairs, order, k, "pair_rank")
+    return top_k(counted, order, k, "pair_rank")
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,16 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty product pairs that share the most baskets."""
-    return most_frequent(product_pairs(spark, data_dir))
+    """The twenty product pairs that share the most baskets, however few those are."""
+    views = Views(spark, data_dir)
+    item_sets = materialize(views.baskets())
+    leaders = most_frequent(pairs.count_pairs(item_sets).withColumnsRenamed(rules.PRODUCT_IDS))
+    measured = leaders.withColumn("support", F.col("pair_count") / item_sets.count())
+    return rules.with_names(measured, views.products()).select(*rules.PAIR_COLUMNS, "pair_rank")
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent pairs within a stated error, at a cost that levels off as baskets grow."""
+    """The frequent pairs within a stated error, without keeping a count for the rare ones."""
     estimates = pairs.estimate_frequent_pairs(Views(spark, data_dir).baskets())
     return estimates.withColumnsRenamed(rules.PRODUCT_IDS)
 

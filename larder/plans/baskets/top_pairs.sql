@@ -1,5 +1,9 @@
 -- The twenty most frequent pairs.
--- uses: product_pairs
-SELECT *, row_number() OVER (ORDER BY pair_count DESC, product_a_id, product_b_id)::INT AS pair_rank
-FROM product_pairs
+-- uses: pair_counts
+SELECT product_a_id, a.product_name AS product_a, product_b_id, b.product_name AS product_b,
+       pair_count, pair_count / (SELECT count(DISTINCT order_id) FROM basket_items) AS support,
+       row_number() OVER (ORDER BY pair_count DESC, product_a_id, product_b_id)::INT AS pair_rank
+FROM pair_counts
+JOIN products_enriched a ON a.product_id = product_a_id
+JOIN products_enriched b ON b.product_id = product_b_id
 QUALIFY pair_rank <= 20

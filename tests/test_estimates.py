@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from larder.catalog import sql_for
 from larder.operators.baskets import item_sets
-from larder.operators.pairs import SupportError, estimate_frequent_pairs, frequent_pairs
+from larder.operators.heavy_hitters import lossy_counts
+from larder.operators.pairs import estimate_frequent_pairs, frequent_pairs
 from larder.operators.similarity import similar_by_buyers
 from tests.helpers import frame, rows_of, run_sql
 
@@ -48,17 +49,25 @@ def test_estimated_pairs_include_every_frequent_one(result, truth):
     assert (pairs["total_baskets"][returned] == baskets).all()
 
 
-def test_estimated_pairs_hold_their_error_once_baskets_are_sampled(spark):
-    rng, error = random.Random(1), SupportError(absolute=0.02, relative=0.2, risk_per_pair=1e-6)
-    rows = [(order, int(rng.expovariate(0.3))) for order in range(40_000) for _ in range(4)]
-    assert error.baskets_needed() < 40_000 / 3
+def test_estimated_pairs_hold_their_error_beside_a_product_with_a_third_of_the_lines(spark):
+    rng = random.Random(1)
+    rows = [(order, int(rng.expovariate(0.4))) for order in range(40_000) for _ in range(4)]
     carts = item_sets(frame(spark, rows, "order_id bigint, product_id bigint"))
     exact = {row[:2]: row.pair_count / row.baskets for row in frequent_pairs(carts, 0.01).collect()}
-    found = {row[:2]: row for row in estimate_frequent_pairs(carts, 0.08, error).collect()}
+    found = {row[:2]: row for row in estimate_frequent_pairs(carts, 0.08, 0.02).collect()}
     assert {pair for pair, support in exact.items() if support >= 0.08} <= found.keys()
     for pair, row in found.items():
         assert row.total_baskets == 40_000
-        assert 0 < abs(row.approx_support - exact[pair]) <= max(0.02, 0.2 * exact[pair])
+        assert 0 < exact[pair] - row.approx_support <= 0.02
+
+
+def test_lossy_counts_keep_their_bound_and_forget_rare_values(spark):
+    value = F.when(F.col("id") % 50 == 0, -1).when(F.col("id") > 29_000, -2).otherwise(F.col("id"))
+    rows = spark.range(30_000, numPartitions=2).select(value.alias("value"))
+    exact = dict(rows.where("value < 0").groupBy("value").count().collect())
+    found = dict(lossy_counts(rows, 0.01, window=1000).collect())
+    assert found.keys() == exact.keys()
+    assert all(0 <= exact[value] - count <= 300 for value, count in found.items())
 
 
 def test_similar_products_are_exact_and_nearly_complete(result, data_dir):
@@ -90,7 +99,7 @@ def test_similarity_bounds_are_inclusive_for_any_ids(spark):
     assert sorted(map(tuple, found)) == [(1, 2, 2, 0.2), (1, 4, 5, 5 / 6)]
 
 
-def test_best_sellers_are_matched_from_a_share_of_their_buyers(spark):
+def test_best_sellers_are_matched_like_any_other_product(spark):
     sizes = [900, 4000, 4999, 5000, 24_000, 26_000, 130_000]
     customers = spark.range(max(sizes)).toDF("user_id")
     lines = customers.withColumn("product_id", F.explode(F.lit(sizes).cast("array<bigint>")))

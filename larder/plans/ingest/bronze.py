@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.csv_fields import file_name
@@ -13,7 +13,7 @@ from larder.sources.inputs import read_input
 from larder.sources.landing import land_files, read_exports
 from larder.sources.schemas import BRONZE_TABLES, ORDERS
 from larder.sources.warehouse import BRONZE, REPORTS, Warehouse
-from larder.workspace import concurrently, materialize, small_frame
+from larder.workspace import materialize, small_frame
 
 LINES_TABLE = "order_products"
 
@@ -45,19 +45,21 @@ def load_bronze(warehouse: Warehouse, landing: str, fraction: float = 1.0) -> Da
         whole = {name: df for name, df in sources.items() if name != LINES_TABLE}
     else:
         whole = {**sources, LINES_TABLE: sampling.stamp_sampling(sources[LINES_TABLE], fraction)}
-    warehouse.store_all(BRONZE, whole)
-    counts = concurrently(spark, [df.count for df in sources.values()])
-    source_rows = dict(zip(sources, counts, strict=True))
-    warehouse.verify(BRONZE, {name: source_rows[name] for name in whole})
+    parsed = {name: Observation() for name in whole}
+    tally = F.count("*").alias("records")
+    warehouse.store_all(BRONZE, {name: whole[name].observe(parsed[name], tally) for name in whole})
+    records = {name: observation.get["records"] for name, observation in parsed.items()}
+    warehouse.verify(BRONZE, records)
 
     orders = warehouse.read(BRONZE, "orders").select(*ORDERS)
     reports = {"bronze_order_quality": quality_report(orders, "order_id", ORDER_RANGES)}
     if fraction < 1:
         full = sampling.OrderHistory(orders, sources[LINES_TABLE])
+        records[LINES_TABLE] = full.lines.count()
         sample = store_sample(warehouse, LINES_TABLE, full, fraction)
         reports |= _sample_reports(full, sample, fraction)
     warehouse.store_all(REPORTS, reports)
-    return _load_summary(warehouse, source_rows)
+    return _load_summary(warehouse, records)
 
 
 def store_sample(

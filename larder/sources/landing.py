@@ -1,32 +1,30 @@
 """The landing folder of CSV exports: filling it, listing it and reading it.
 
-A very long export is kept in pieces, `orders.csv`, `orders.csv.part-00001` and so on, so that no
-single task has to write all of it. Only the first piece has a header; joined end to end, the
-pieces are the original file. Characters that Spark cannot read in a path are percent-escaped.
+A file's first line is its header, blank lines are skipped, and every other line is a record.
+Characters that Spark cannot read in a path are percent-escaped.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.csv_fields import is_blank, parse_field
+from larder.functions.csv_fields import is_blank, parse_field, split_fields
 from larder.sources import files, schemas
 from larder.workspace import materialize, new_folder
 
-LINES_PER_PIECE = 4_000_000
 BYTES_PER_MB = 1024 * 1024
 RENAME_THREADS = 16
 
-_PIECE_SUFFIX = r"\.part-([0-9]{5,})\z"
-
 
 class LandingFolderError(OSError):
     """The landing folder is missing or cannot be listed."""
@@ -39,30 +37,23 @@ class StagedFile(NamedTuple):
     folder: str
 
 
-def stage_files(
-    text_lines: DataFrame, landing: str, lines_per_piece: int = LINES_PER_PIECE
-) -> list[StagedFile]:
-    """Write rows of (source_file, line_no, line) out as files, ready to be moved to `landing`."""
+def stage_files(text_lines: DataFrame, landing: str) -> list[StagedFile]:
+    """Write rows of (source_file, line_no, line) out as files, ready to be moved to `landing`.
+
+    A file has one writer, so each is written by one task, which sorts it on disk if need be.
+    """
     staging = files.staging_path(text_lines.sparkSession, landing)
-    pieces = text_lines.withColumns(
-        {
-            "file": F.xxhash64("source_file"),
-            "piece": F.floor((F.col("line_no") - 1) / lines_per_piece),
-        }
-    )
+    keyed = text_lines.withColumn("file", F.xxhash64("source_file"))
     (
-        pieces.repartition("file", "piece")
-        .sortWithinPartitions("file", "piece", "line_no")
-        .select("file", "piece", "line")
+        keyed.repartition("file")
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file", "piece")
+        .partitionBy("file")
         .text(staging, compression="none", lineSep="\n")
     )
-    names = pieces.select("source_file", "file", "piece").distinct().collect()
-    return sorted(
-        StagedFile(_landed_name(source_file, piece), f"{staging}/file={file}/piece={piece}")
-        for source_file, file, piece in names
-    )
+    names = keyed.select("source_file", "file").distinct().collect()
+    return sorted(StagedFile(_landed_name(name), f"{staging}/file={file}") for name, file in names)
 
 
 def deliver_files(spark: SparkSession, staged: Iterable[StagedFile], landing: str) -> None:
@@ -79,9 +70,7 @@ def deliver_files(spark: SparkSession, staged: Iterable[StagedFile], landing: st
         list(pool.map(deliver, staged))
 
 
-def land_files(
-    text_lines: DataFrame, landing: str | None = None, lines_per_piece: int = LINES_PER_PIECE
-) -> str:
+def land_files(text_lines: DataFrame, landing: str | None = None) -> str:
     """Lay rows of (source_file, line_no, line) out as files in `landing`, or in a new folder.
 
     Returns the folder. One that an earlier call has finished is left as it is.
@@ -90,7 +79,7 @@ def land_files(
     landing = landing or new_folder(spark, "landing")
     finished = f"{landing}/_LANDED"
     if not files.exists(spark, finished):
-        deliver_files(spark, stage_files(text_lines, landing, lines_per_piece), landing)
+        deliver_files(spark, stage_files(text_lines, landing), landing)
         files.write_text(spark, finished, "")
     return landing
 
@@ -113,7 +102,7 @@ def file_inventory(spark: SparkSession, landing: str) -> DataFrame:
     position_in_first_split = F.when(
         F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()
     )
-    pieces = (
+    counted = (
         spark.read.text(landing, recursiveFileLookup=True)
         .select(
             "_metadata.file_path",
@@ -124,14 +113,13 @@ def file_inventory(spark: SparkSession, landing: str) -> DataFrame:
         .groupBy("file_path", "file_size")
         .agg(F.sum("filled").alias("lines"), F.min_by("filled", "position").alias("first_line"))
     )
-    path = F.col("file_path")
-    header_lines = F.when(path.rlike(_PIECE_SUFFIX), 0).otherwise(F.col("first_line"))
     sums = [
         F.coalesce(F.sum("file_size"), F.lit(0)).alias("size_bytes"),
-        F.coalesce(F.sum(F.col("lines") - header_lines), F.lit(0)).alias("records"),
+        F.coalesce(F.sum(F.col("lines") - F.col("first_line")), F.lit(0)).alias("records"),
     ]
-    per_file = pieces.groupBy(_source_file(spark, landing, path).alias("source_file")).agg(*sums)
-    total = pieces.agg(F.lit("TOTAL").alias("source_file"), *sums)
+    name = _source_file(spark, landing, F.col("file_path"))
+    per_file = counted.groupBy(name.alias("source_file")).agg(*sums)
+    total = counted.agg(F.lit("TOTAL").alias("source_file"), *sums)
     size_mb = (F.col("size_bytes") / BYTES_PER_MB).alias("size_mb")
     return per_file.unionByName(total).select("source_file", "size_bytes", size_mb, "records")
 
@@ -144,17 +132,16 @@ def read_text_lines(spark: SparkSession, landing: str) -> DataFrame:
     """
     check_landing(spark, landing)
     path = F.col("_metadata.file_path")
-    block = ["source_file", "piece", "file_block_start"]
+    block = ["source_file", "file_block_start"]
     text = materialize(
         spark.read.text(landing, recursiveFileLookup=True).select(
             _source_file(spark, landing, path).alias("source_file"),
-            F.zeroifnull(F.regexp_extract(path, _PIECE_SUFFIX, 1).try_cast("int")).alias("piece"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
     )
-    so_far = Window.partitionBy("source_file").orderBy("piece", "file_block_start")
+    so_far = Window.partitionBy("source_file").orderBy("file_block_start")
     shift = F.sum(F.count("*")).over(so_far) - F.max("position")
     shifts = text.groupBy(*block).agg(shift.alias("shift"))
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
@@ -172,38 +159,53 @@ def read_exports(
     check_landing(spark, landing)
     columns = schemas.CSV_FILES[file_names[0]]
     names = "{" + ",".join(file_names) + "}"
-
-    def scan(pattern: str, header: bool) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
-        return reader.csv(
-            landing,
-            schema=schemas.ddl(dict.fromkeys(columns, "string")),
-            header=header,
-            escape='"',
-            pathGlobFilter=pattern,
-            recursiveFileLookup=True,
-        ).select("*", "_metadata.file_path")
-
-    records = scan(names, header=True).unionByName(scan(f"{names}.part-[0-9]*", header=False))
-    return records.select(
-        *[parse_field(F.col(name), data_type).alias(name) for name, data_type in columns.items()],
-        _source_file(spark, landing, F.col("file_path")).alias("source_file"),
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(landing, pathGlobFilter=names, recursiveFileLookup=True)
+    records = (
+        lines.select("value", "_metadata.file_path", _is_header().alias("is_header"))
+        .where(~F.col("is_header") & ~is_blank(F.col("value")))
+        .select(split_fields(F.col("value")).alias("fields"), "file_path")
     )
+    values = [
+        parse_field(F.get("fields", position), data_type).alias(name)
+        for position, (name, data_type) in enumerate(columns.items())
+    ]
+    source_file = _source_file(spark, landing, F.col("file_path"))
+    return records.select(*values, source_file.alias("source_file"))
+
+
+def _is_header() -> Column:
+    """Whether a row of a text scan is the first line of its file.
+
+    Spark's CSV reader knows that, but it also drops lines of control characters, and streams offer
+    no row numbers. So one number per line goes to Python, which notes where the file changes.
+    """
+
+    @F.arrow_udf("boolean")
+    def begins_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            marks = np.append(previous, batch.to_numpy())
+            yield pa.array((marks[1:] != marks[:-1]) & (marks[1:] != 0))
+            previous = marks[-1]
+
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    mark = F.when(in_first_block, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
+    # The result depends on the rows before, so no filter may be moved ahead of it.
+    return begins_file.asNondeterministic()(mark)
 
 
-def _landed_name(source_file: str, piece: int) -> str:
+def _landed_name(source_file: str) -> str:
     """The path below the landing folder, which it can neither leave nor hide in."""
-    escaped = re.sub(r"(?<![^/])[._]", lambda lead: f"%{ord(lead[0]):02X}", quote(source_file))
-    return f"{escaped}.part-{piece:05d}" if piece else escaped
+    return re.sub(r"(?<![^/])[._]", lambda lead: f"%{ord(lead[0]):02X}", quote(source_file))
 
 
 def _source_file(spark: SparkSession, landing: str, file_uri: Column) -> Column:
-    """The export's own relative path, from the URI of one of its pieces."""
+    """The export's own relative path, from its URI."""
     prefix = files.uri_without_scheme(spark, landing) + "/"
     relative = F.substr(file_uri, F.instr(file_uri, prefix) + len(prefix))
     # One level of escapes belongs to the URI, the other to the file's name.
-    decoded = _unescape(_unescape(F.regexp_replace(relative, _PIECE_SUFFIX, "")))
-    return F.when(relative.contains("%") | relative.contains(".part-"), decoded).otherwise(relative)
+    return F.when(relative.contains("%"), _unescape(_unescape(relative))).otherwise(relative)
 
 
 def _unescape(text: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.sources import schemas
 from larder.sources.inputs import read_input
@@ -25,29 +26,28 @@ def as_text_lines(spark, exports: dict[str, list[str]]):
     return frame(spark, rows, schemas.RAW_CSV_LINES)
 
 
-@pytest.mark.parametrize(("lines_per_piece", "pieces"), [(1000, 1), (10, 5)])
-def test_pieces_join_up_to_the_original_file(spark, lines_per_piece, pieces):
+def test_a_file_lands_whole_however_far_its_line_numbers_reach(spark, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "5"})
     text_lines = as_text_lines(spark, {"raw/aisles.csv": AISLES})
-    landing = land_files(text_lines, lines_per_piece=lines_per_piece)
-    paths = sorted(Path(landing, "raw").glob("aisles.csv*"))
-    assert len(paths) == pieces
-    assert b"".join(path.read_bytes() for path in paths) == ("\n".join(AISLES) + "\n").encode()
+    landing = land_files(text_lines.withColumn("line_no", F.col("line_no") * 10**7))
+    (path,) = Path(landing, "raw").glob("aisles*")
+    assert path.read_bytes() == ("\n".join(AISLES) + "\n").encode()
 
 
-def test_lines_keep_their_numbers_through_pieces_and_blocks(spark, awkward_dir, configure):
+def test_lines_keep_their_numbers_through_blocks(spark, awkward_dir, configure):
     text_lines = read_input(spark, awkward_dir, "raw_csv_lines")
-    landing = land_files(text_lines, lines_per_piece=200)
+    landing = land_files(text_lines)
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
     assert_same_rows(read_text_lines(spark, landing), text_lines)
 
 
-def test_a_file_in_pieces_reads_like_a_whole_one(spark):
-    text_lines = as_text_lines(spark, {"raw/a b/aisles.csv": AISLES})
-    whole, pieces = land_files(text_lines), land_files(text_lines, lines_per_piece=10)
-    assert_same_rows(file_inventory(spark, pieces), file_inventory(spark, whole))
-    records = read_exports(spark, pieces, ["aisles.csv"])
-    assert_same_rows(records, read_exports(spark, whole, ["aisles.csv"]))
-    assert records.count() == 41
+def test_the_inventory_counts_the_records_that_are_loaded(spark):
+    exports = {"raw/a b/aisles.csv": [*AISLES, "\f", " \x01"], "raw/c/aisles.csv": AISLES[:1]}
+    landing = land_files(as_text_lines(spark, exports))
+    inventory = dict(file_inventory(spark, landing).select("source_file", "records").collect())
+    assert inventory == {"raw/a b/aisles.csv": 43, "raw/c/aisles.csv": 0, "TOTAL": 43}
+    records = read_exports(spark, landing, ["aisles.csv"])
+    assert (records.count(), records.where("aisle_id >= 0").count()) == (43, 40)
 
 
 def test_a_file_read_by_many_tasks_has_one_header(spark, tmp_path, configure):

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.ratios import wide
 from larder.operators.baskets import item_sets
 from larder.operators.cleaning import match_orders
 from larder.operators.features import mark_last_orders, with_line_totals
@@ -14,6 +15,8 @@ from larder.operators.joins import lookup
 from larder.operators.ranking import running_total
 
 MIN_REGULAR_PURCHASES = 3
+# Days are summed as whole ticks. A gap beyond the limit, which no calendar holds, counts as it.
+TICKS_PER_DAY = MAX_GAP_DAYS = 10**15
 # 2**12 registers per sketch give a standard error of 1.6%.
 SKETCH_BITS = 12
 # Percentile ranks are off by at most one part in this many.
@@ -75,8 +78,10 @@ def due_for_restock(
     """The products that a customer buys regularly and has gone without for their usual interval.
 
     Time is the running sum of the gaps between a customer's orders, and 'now' is their last order.
+    It is summed and compared exactly, so a product that is just due is so at any partitioning.
     """
-    gap = F.greatest("days_since_prior_order", F.lit(0.0)).alias("gap")
+    bounded = F.least(F.greatest("days_since_prior_order", F.lit(0.0)), F.lit(MAX_GAP_DAYS))
+    gap = wide(bounded.cast("decimal(31, 15)") * TICKS_PER_DAY).alias("gap")
     gaps = orders.select("user_id", "order_number", "order_id", gap)
     days = running_total(gaps, F.col("gap"), "day", ["order_number", "order_id"], by=["user_id"])
     regular = (
@@ -91,15 +96,16 @@ def due_for_restock(
         .where(F.col("purchases") >= min_purchases)
     )
     today = days.groupBy("user_id").agg(F.max("day").alias("today"))
-    interval = F.try_divide(F.col("last_day") - F.col("first_day"), F.col("purchases") - 1)
-    waited = F.col("today") - F.col("last_day")
-    due = lookup(regular, today, "user_id").where((interval > 0) & (waited >= interval))
+    span, waited = F.col("last_day") - F.col("first_day"), F.col("today") - F.col("last_day")
+    intervals = F.col("purchases") - 1
+    overdue = F.coalesce(F.try_multiply(waited, intervals) >= span, F.lit(True))
+    due = lookup(regular, today, "user_id").where((span > 0) & overdue)
     return due.select(
         "user_id",
         "product_id",
         "purchases",
-        interval.alias("usual_interval_days"),
-        waited.alias("days_since_bought"),
+        (span.cast("double") / intervals / TICKS_PER_DAY).alias("usual_interval_days"),
+        (waited.cast("double") / TICKS_PER_DAY).alias("days_since_bought"),
     )
 
 

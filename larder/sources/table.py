@@ -21,10 +21,10 @@ from pyspark.sql.types import StructType
 from larder.sources import files
 from larder.sources.journal import Journal
 
-# Upserts store changed rows only; after this many, the table is written out whole again.
+# Upserts store changed rows only; after this many, the newer ones are merged into one.
 MAX_PENDING_UPSERTS = 32
 
-_VERSION_COLUMN = "_written_in"
+_VERSION_COLUMN, _MARKER_COLUMN = "_written_in", "_key_only"
 _COMMIT_LOCK = threading.RLock()
 
 
@@ -87,23 +87,16 @@ class Table:
         schema = StructType.fromJson(chosen.schema)
         if not chosen.upsert_folders:
             return self._scan(chosen.folders, schema)
-        changes = self._scan(
-            chosen.upsert_folders, StructType(list(schema)).add(_VERSION_COLUMN, "integer")
-        )
-        values = F.struct(*[name for name in schema.names if name not in chosen.keys])
-        newest = (
-            changes.groupBy(*chosen.keys)
-            .agg(F.max_by(values, _VERSION_COLUMN).alias("_row"))
-            .select(*chosen.keys, "_row.*")
-        )
+        changes = self._changes(chosen, chosen.upsert_folders)
         untouched = self._scan(chosen.folders, schema).join(changes, chosen.keys, "left_anti")
-        return untouched.unionByName(newest).select(*schema.names)
+        current = _newest(changes, chosen.keys).where(F.isnull(_MARKER_COLUMN))
+        return untouched.select(*schema.names).union(current.select(*schema.names))
 
-    def last_written(self) -> DataFrame:
-        """Only the rows that the newest write stored, for a step that follows up on them."""
-        version = self._version(None)
-        newest = (version.upsert_folders or version.folders)[-1]
-        return self._scan([newest], StructType.fromJson(version.schema))
+    def written(self, version: int | None = None) -> DataFrame:
+        """Only the rows that one write stored, by default the newest, for a follow-up step."""
+        chosen = self._version(version)
+        rows = self._changes(chosen, (chosen.upsert_folders or chosen.folders)[-1:])
+        return rows.where(F.isnull(_MARKER_COLUMN)).drop(_VERSION_COLUMN, _MARKER_COLUMN)
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", **notes: Any) -> Version:
         """Replace all rows."""
@@ -134,18 +127,18 @@ class Table:
         """Insert or replace rows by `keys`, which must be filled and unique in `df`.
 
         `counters` are aggregates over `df` to record with the version. Columns of `df` that the
-        table lacks do not become part of it, but can feed those counters.
+        table lacks do not become part of it, but can feed those counters. Rows are stored in key
+        order, so that a filter on the first key skips most of them.
         """
         previous = self.latest()
         if previous is None:
-            return self.overwrite(df, **notes)
-        if len(previous.upsert_folders) >= MAX_PENDING_UPSERTS:
-            folders, pending = [self._write(self.read())[0]], []
-        else:
-            folders, pending = previous.folders, previous.upsert_folders
+            return self.overwrite(df.sort(*keys), **notes)
+        folders, pending = previous.folders, previous.upsert_folders
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            folders, pending = self._merge_pending(previous)
         schema = StructType.fromJson(previous.schema)
         stamped = df.withColumn(_VERSION_COLUMN, F.lit(previous.number + 1))
-        folder, metrics = self._write(stamped, counters)
+        folder, metrics = self._write(stamped.sortWithinPartitions(*keys), counters)
         return self._commit(
             "MERGE",
             schema,
@@ -156,6 +149,34 @@ class Table:
             keys=list(keys),
         )
 
+    def replace(self, groups: DataFrame, df: DataFrame, **notes: Any) -> Version:
+        """Give each key in `groups` the rows that `df` has for it, be they many or none."""
+        markers = groups.withColumn(_MARKER_COLUMN, F.lit(True))
+        rows = df.unionByName(markers, allowMissingColumns=True) if self.exists() else df
+        return self.upsert(rows, groups.columns, **notes)
+
+    def _changes(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(_VERSION_COLUMN, "integer")
+        return self._scan(folders, schema.add(_MARKER_COLUMN, "boolean"))
+
+    def _merge_pending(self, version: Version) -> tuple[list[str], list[str]]:
+        """Merge the newest folders, stopping at one that is over twice as large as they together.
+
+        So the work follows the size of the changes, and not that of the table.
+        """
+        pending = version.upsert_folders
+        sizes = [
+            sum(files.total_bytes(self.spark, f"{self.path}/{name}") for name in names)
+            for names in (version.folders, *zip(pending))
+        ]
+        spared = len(sizes) - 2
+        while spared > 0 and sizes[spared - 1] <= 2 * sum(sizes[spared:]):
+            spared -= 1
+        if spared == 0:
+            return [self._write(self.read().sort(*version.keys))[0]], []
+        merged = _newest(self._changes(version, pending[spared - 1 :]), version.keys)
+        return version.folders, [*pending[: spared - 1], self._write(merged.sort(*version.keys))[0]]
+
     def _version(self, number: int | None) -> Version:
         count = len(self._journal)
         if count == 0:
@@ -185,6 +206,12 @@ class Table:
         return version
 
 
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the last write that had any."""
+    latest = changes.groupBy(*keys).agg(F.max(_VERSION_COLUMN).alias(_VERSION_COLUMN))
+    return changes.join(latest, latest.columns, "left_semi")
+
+
 def _schema_after_append(previous: Version | None, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones; raises if the rows cannot be appended."""
     if previous is None:

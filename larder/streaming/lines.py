@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.functions.ratios import smallest_count
 from larder.operators.baskets import item_sets
-from larder.operators.cleaning import catalogued_lines
+from larder.operators.cleaning import attach_orders, catalogued_lines
 from larder.operators.features import PAIR
-from larder.operators.joins import lookup
+from larder.operators.joins import never_broadcast
+from larder.operators.key_ranges import near_keys
 from larder.operators.pairs import MIN_PAIR_SUPPORT, count_pairs
 from larder.operators.rules import PRODUCT_IDS
 from larder.plans.ingest.bronze import LINES_TABLE, read_with_lineage
@@ -20,17 +22,21 @@ from larder.plans.views import Views
 from larder.sources import schemas
 from larder.sources.inputs import read_input
 from larder.sources.landing import deliver_files, stage_files
+from larder.sources.table import Table
 from larder.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from larder.streaming.backfill import WAVES, backfill, catch_up, scattered_waves
-from larder.streaming.repeats import first_copies
-from larder.streaming.sinks import for_each_batch, lacks_batch, upsert_into
-from larder.workspace import materialize
+from larder.streaming.sinks import for_each_batch, lacks_batch, stored_near
+from larder.workspace import held_in_storage, materialize
 
 LANDED_LINES, POPULARITY = "live_order_products", "live_product_popularity"
-BASKETS, PAIR_COUNTS = "live_baskets", "live_pair_counts"
+BUYERS, BASKETS, PAIR_COUNTS = "live_buyers", "live_baskets", "live_pair_counts"
 # Pair counts are stored as increases; this many are summed into one again.
 MAX_STORED_INCREASES = 32
 
+_SALES_COUNTS = ("total_times_ordered", "times_reordered")
+
+Cleaner = Callable[[DataFrame], DataFrame]
+
 
 def track_landed_lines(landing: str, warehouse: Warehouse) -> DataStreamWriter:
     """Append the records of each new line file in `landing` to bronze, exactly once."""
@@ -47,26 +53,47 @@ def landed_lines(warehouse: Warehouse) -> DataFrame:
     return reader.parquet(f"{warehouse.root}/{BRONZE}/{LANDED_LINES}/data")
 
 
-def track_popularity(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep lines, reorders and distinct buyers per product, from cleaned lines."""
-    sales = lines.select("product_id", "reordered", F.lit(True).alias("is_sale"))
-    first_purchases = first_copies(lines.select(*PAIR), PAIR)
-    new_buyers = first_purchases.select("product_id", F.lit(False).alias("is_sale"))
-    totals = (
-        sales.unionByName(new_buyers, allowMissingColumns=True)
-        .groupBy("product_id")
-        .agg(
-            F.count_if("is_sale").alias("total_times_ordered"),
-            F.count_if(~F.col("is_sale")).alias("unique_users_ordered"),
-            F.sum("reordered").alias("times_reordered"),
-        )
-        .withColumn("product_reorder_rate", F.col("times_reordered") / F.col("total_times_ordered"))
-    )
-    return upsert_into(totals, warehouse.table(GOLD, POPULARITY), ["product_id"])
+def batch_cleaner(orders: DataFrame, products: DataFrame) -> Cleaner:
+    """A function that keeps a batch's lines of known orders and products, and adds the `user_id`.
+
+    It runs on each micro-batch, where adaptive execution splits a hot order or product; a join
+    within a stream would not. The orders are stored by id, so that a batch reads only its own part.
+    """
+    orders = materialize(orders.select("order_id", "user_id").sort("order_id"))
+    products = materialize(products.select("product_id"))
+
+    def clean(batch: DataFrame) -> DataFrame:
+        own_orders = near_keys(orders, batch, "order_id")
+        return attach_orders(catalogued_lines(batch, products), own_orders, ["user_id"])
+
+    return clean
+
+
+def track_popularity(lines: DataFrame, warehouse: Warehouse, clean: Cleaner) -> DataStreamWriter:
+    """Keep lines, reorders and distinct buyers per product.
+
+    Who has bought what is stored by customer. It is written after the totals, so that a repeated
+    batch finds the same buyers new.
+    """
+    totals, buyers = warehouse.table(GOLD, POPULARITY), warehouse.table(SILVER, BUYERS)
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        if not lacks_batch(buyers, batch_no):
+            return
+        sales = clean(batch).groupBy(*PAIR).agg(F.count("*"), F.sum("reordered"))
+        with held_in_storage(sales.toDF(*PAIR, *_SALES_COUNTS), warehouse.spark) as sales:
+            known = stored_near(buyers, sales, "user_id", like=sales)
+            new_buyers = sales.select(*PAIR).join(never_broadcast(known), list(PAIR), "left_anti")
+            if lacks_batch(totals, batch_no):
+                raised = _raised_totals(totals, sales, new_buyers)
+                totals.upsert(raised, ["product_id"], batch_no=batch_no)
+            buyers.upsert(new_buyers, PAIR, batch_no=batch_no)
+
+    return for_each_batch(lines.select("order_id", "product_id", "reordered"), totals, update)
 
 
-def track_pairs(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the number of baskets that each two products share, from cleaned lines.
+def track_pairs(lines: DataFrame, warehouse: Warehouse, clean: Cleaner) -> DataStreamWriter:
+    """Keep the number of baskets that each two products share.
 
     Baskets are stored, so a line that comes long after the rest of its order still meets them.
     A batch adds only the pairs that involve a product which is new to its basket.
@@ -75,11 +102,11 @@ def track_pairs(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def update(batch: DataFrame, batch_no: int) -> None:
         if lacks_batch(baskets, batch_no):
-            arrived = item_sets(batch)
-            stored = baskets.read() if baskets.exists() else arrived.limit(0)
+            arrived = item_sets(clean(batch))
+            stored = stored_near(baskets, batch, "order_id", like=arrived)
             baskets.upsert(_grown_baskets(stored, arrived), ["order_id"], batch_no=batch_no)
         if lacks_batch(counts, batch_no):
-            grown = baskets.last_written()
+            grown = baskets.written()
             opened = grown.where(F.col("added") == F.size("items")).count()
             total = counts.last_note("baskets", default=0) + opened
             increase = count_pairs(grown, leading=F.col("added"))
@@ -128,10 +155,22 @@ def stream_product_pairs(
     return current_pairs(_backfill_lines(spark, data_dir, output, track_pairs))
 
 
+def _raised_totals(totals: Table, sales: DataFrame, new_buyers: DataFrame) -> DataFrame:
+    """The totals of the products in `sales`, after adding those and their new buyers."""
+    first_purchases = new_buyers.withColumn("unique_users_ordered", F.lit(1))
+    parts = sales.unionByName(first_purchases, allowMissingColumns=True)
+    if totals.exists():
+        before = totals.read().join(sales.select("product_id").distinct(), "product_id")
+        parts = parts.unionByName(before, allowMissingColumns=True)
+    lines, reorders = _SALES_COUNTS
+    sums = [F.sum(name).alias(name) for name in (lines, "unique_users_ordered", reorders)]
+    rate = (F.sum(reorders) / F.sum(lines)).alias("product_reorder_rate")
+    return parts.groupBy("product_id").agg(*sums, rate)
+
+
 def _grown_baskets(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The baskets that gain products, with the `added` ones first in `items`."""
-    touched = stored.join(arrived.select("order_id"), "order_id", "left_semi")
-    touched = touched.select("order_id", F.col("items").alias("earlier"))
+    touched = never_broadcast(stored.select("order_id", F.col("items").alias("earlier")))
     earlier = F.coalesce("earlier", F.array())
     new = F.array_except("items", earlier)
     return (
@@ -146,19 +185,10 @@ def _summed(increases: DataFrame) -> DataFrame:
 
 
 def _backfill_lines(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    track: Callable[[DataFrame, Warehouse], DataStreamWriter],
+    spark: SparkSession, data_dir: str, output: str | None, track: Callable[..., DataStreamWriter]
 ) -> Warehouse:
     views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
-    # Stored once, since a stream evaluates its static side anew for every batch.
-    orders = materialize(views.orders().select("order_id", "user_id"))
-    products = materialize(views.products().select("product_id"))
-
-    def track_cleaned(raw: DataFrame) -> DataStreamWriter:
-        return track(lookup(catalogued_lines(raw, products), orders, "order_id"), warehouse)
-
-    lines = views.raw_lines()
-    backfill(lines, scattered_waves(lines), f"{warehouse.root}/inbox/order_lines", track_cleaned)
+    lines, clean = views.raw_lines(), batch_cleaner(views.orders(), views.products())
+    inbox = f"{warehouse.root}/inbox/order_lines"
+    backfill(lines, scattered_waves(lines), inbox, partial(track, warehouse=warehouse, clean=clean))
     return warehouse

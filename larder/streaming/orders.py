@@ -13,15 +13,17 @@ from larder.functions.validity import filled_gap, is_valid_order, quality_status
 from larder.operators.changes import newest_valid_changes, winning_changes
 from larder.operators.cleaning import summarise_orders
 from larder.operators.joins import lookup
+from larder.operators.key_ranges import near_keys
 from larder.sources.inputs import read_input
 from larder.sources.schemas import ORDER_VALUES
 from larder.sources.warehouse import GOLD, QUARANTINE, SILVER, Warehouse
 from larder.streaming.backfill import backfill, delivery_waves
 from larder.streaming.repeats import first_copies
-from larder.streaming.sinks import for_each_batch, lacks_batch, upsert_into
+from larder.streaming.sinks import for_each_batch, lacks_batch, stored_near, upsert_into
 
 CHANGES, HOURLY_VOLUME = "live_order_changes", "live_hourly_order_volume"
 CURRENT_ORDERS, USER_HISTORY = "live_orders", "live_user_order_history"
+ORDERS_BY_CUSTOMER = "live_orders_by_customer"
 
 
 def track_order_changes(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -76,20 +78,26 @@ def track_user_history(feed: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     """Keep each order's current version, and the summary of every customer that a batch affects.
 
     A correction can lower a maximum or move an order to another customer, which running totals
-    cannot undo. Both customers are therefore summarised again from their current orders.
+    cannot undo. Both customers are therefore summarised again from their current orders. These are
+    kept both by order and by customer, so that a batch reads only the parts that it touches.
     """
     orders, users = warehouse.table(SILVER, CURRENT_ORDERS), warehouse.table(SILVER, USER_HISTORY)
+    owned = warehouse.table(SILVER, ORDERS_BY_CUSTOMER)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         if lacks_batch(orders, batch_no):
             newest = newest_valid_changes(batch)
-            stored = orders.read() if orders.exists() else newest.limit(0)
+            stored = stored_near(orders, batch, "order_id", like=newest)
             orders.upsert(winning_changes(stored, newest), ["order_id"], batch_no=batch_no)
+        if lacks_batch(owned, batch_no):
+            owners = F.array_distinct(F.array_compact(F.array("user_id", "previous_user_id")))
+            filed = orders.written().withColumn("owner_id", F.explode(owners))
+            owned.upsert(filed, ["owner_id", "order_id"], batch_no=batch_no)
         if lacks_batch(users, batch_no):
-            owners = F.explode(F.array_compact(F.array("user_id", "previous_user_id")))
-            affected = orders.last_written().select(owners.alias("user_id")).distinct()
-            their_orders = lookup(orders.read(), affected, "user_id", how="left_semi")
-            summaries = affected.join(summarise_orders(their_orders), "user_id", "left")
+            affected = owned.written().select(F.col("owner_id").alias("user_id")).distinct()
+            nearby = near_keys(owned.read(), owned.written(), "owner_id").where("owner_id = user_id")
+            theirs = lookup(nearby, affected, "user_id", how="left_semi")
+            summaries = affected.join(summarise_orders(theirs), "user_id", "left")
             users.upsert(summaries, ["user_id"], batch_no=batch_no)
 
     return for_each_batch(feed, users, update)

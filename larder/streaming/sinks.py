@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from larder.operators.key_ranges import near_keys
 from larder.sources.table import Table
 from larder.workspace import held_in_storage
 
@@ -20,6 +21,11 @@ def lacks_batch(table: Table, batch_no: int) -> bool:
     return table.last_note("batch_no", default=-1) < batch_no
 
 
+def stored_near(table: Table, batch: DataFrame, key: str, like: DataFrame) -> DataFrame:
+    """The parts of a table that a batch touches; before its first write, no rows `like` those."""
+    return near_keys(table.read(), batch, key) if table.exists() else like.limit(0)
+
+
 def for_each_batch(
     stream: DataFrame, table: Table, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:

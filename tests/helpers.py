@@ -80,6 +80,14 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """The rows that the scans deliver when `df` is run; adaptive execution must be off."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = (leaves.apply(n).metrics().get("numOutputRows") for n in range(leaves.size()))
+    return sum(counter.get().value() for counter in counters if counter.isDefined())
+
+
 def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, allowing doubles to differ in their last digits."""
     found = actual.toArrow()

@@ -3,13 +3,15 @@
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.catalog import jobs
+from larder.operators.key_ranges import near_keys
 from larder.sources import schemas
 from larder.sources.warehouse import GOLD, Warehouse
-from larder.streaming import backfill, orders
+from larder.streaming import backfill, lines, orders, sinks
 from larder.streaming.lines import POPULARITY
-from tests.helpers import assert_same_rows, expected, frame, rows_of
+from tests.helpers import assert_same_rows, expected, frame, rows_of, rows_scanned
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -72,3 +74,48 @@ def test_a_large_wave_is_worked_off_in_several_batches(warehouse, awkward_dir, m
     found = jobs()["stream_product_popularity"](warehouse.spark, awkward_dir, warehouse.root)
     assert len(warehouse.table(GOLD, POPULARITY).history()) > backfill.WAVES
     assert_same_rows(found, expected(awkward_dir, "stream_product_popularity"))
+
+
+@pytest.mark.parametrize("track", [lines.track_popularity, lines.track_pairs, None])
+def test_a_small_batch_reads_only_the_stored_parts_it_touches(
+    spark, warehouse, tmp_path, configure, monkeypatch, track
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"})
+    count, inbox, reads = 6000, str(tmp_path / "inbox"), []
+    feed = frame(spark, [change(n, 0, n, n // 3, n % 3) for n in range(count)], schemas.ORDER_FEED)
+    rows = feed.withColumns({"product_id": F.col("order_id") % 3, "reordered": F.lit(1)})
+    clean = lines.batch_cleaner(feed, spark.range(3).toDF("product_id"))
+
+    def deliver(batch):
+        batch.write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+        tracked = track(stream, warehouse, clean) if track else None
+        backfill.catch_up(tracked or orders.track_user_history(stream, warehouse))
+
+    def noting_reads(*arguments):
+        reads.append(near_keys(*arguments))
+        return reads[-1]
+
+    deliver(rows)
+    for module in (lines, orders, sinks):
+        monkeypatch.setattr(module, "near_keys", noting_reads)
+    deliver(rows.where("order_id IN (5, 5990)").withColumn("change_id", F.col("change_id") + count))
+    assert len(reads) == 2 and all(0 < rows_scanned(read) < count / 3 for read in reads)
+
+
+def test_no_task_cleans_all_lines_of_a_hot_order(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+    order = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("order_id")
+    product = F.lit(1).alias("product_id")
+    batch = spark.range(60_000, numPartitions=12).select(order, product, F.rand(1))
+    known = spark.range(5000).select(F.col("id").alias("order_id"), F.col("id").alias("user_id"))
+    cleaned = lines.batch_cleaner(known, spark.range(2).toDF("product_id"))(batch)
+    tasks = cleaned.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    assert len(tasks) == 60_000 and tasks.value_counts().max() < 6000

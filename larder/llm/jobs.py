@@ -114,6 +114,20 @@ def token_store_digest(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+JOBS = (
+    toxicity_scores,
+    quality_scores,
+    language_predictions,
+    deduplicated_lines,
+    embedding_duplicates,
+    simhash_duplicates,
+    benchmark_contamination,
+    source_mixture,
+    shard_assignment,
+    token_store_digest,
+)
+
+
 def _decisions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

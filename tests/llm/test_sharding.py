@@ -5,6 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from larder.llm import jobs
+from larder.llm.__main__ import main
 from larder.llm.sharding import SHARD_COLUMNS, build_directory
 from larder.operators import joins
 from tests.helpers import frame, plan_of, rows_of
@@ -45,6 +46,12 @@ def test_job_fits_every_shard_and_needs_no_python(spark, data_dir):
     assert rows.shard_bytes.max() <= limit
 
 
+def test_command_line_stores_the_result(spark, data_dir, tmp_path):
+    main(["shard_assignment", "--data", data_dir, "--output", f"{tmp_path}/result"], spark)
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert rows_of(stored) == rows_of(jobs.shard_assignment(spark, data_dir))
+
+
 def test_a_hot_id_fills_pages_that_are_written_apart(spark, tmp_path):
     rows = [(7 if n % 3 == 0 else n, "x" * 100) for n in range(300)]
     docs = frame(spark, rows, "doc_id long, text string")

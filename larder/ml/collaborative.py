@@ -1,149 +1,105 @@
-"""Learning tastes by matrix factorisation, and finding each customer's best new products."""
+"""Recommending products by what other customers buy together with the ones a customer has.
 
-from __future__ import annotations
+The model is a short list of neighbours for each product, from exact pair counts over all baskets.
+Only neighbours and best sellers are scored, so the work per customer does not grow with the
+catalogue. Counts combine before each shuffle, so a product in every basket is no hot key.
+"""
 
-import math
-from dataclasses import dataclass
-from functools import partial
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.draws import SEED
-from larder.ml.fitting import tasks_for, training_rows
-from larder.operators.joins import lookup
+from larder.operators.baskets import count_items
+from larder.operators.features import PAIR
+from larder.operators.joins import lookup, stack, with_totals
+from larder.operators.pairs import count_pairs
 from larder.operators.ranking import number_rows, top_k
-from larder.workspace import concurrently, materialize, shuffle_width
+from larder.workspace import materialize
 
 RECOMMENDATIONS = 10
-TASTE_SETTINGS = {"rank": 16, "maxIter": 8, "regParam": 0.1, "alpha": 5.0}
-# The vectors of this many buyers take about 400 MB in a task.
-MAX_BUYERS_PER_ITEM = 5_000_000
-# A scoring task holds one block of customers and one of products, whatever the totals are.
-CUSTOMERS_PER_BLOCK, PRODUCTS_PER_BLOCK, CUSTOMERS_PER_STEP = 50_000, 50_000, 128
-
-
-@dataclass(frozen=True)
-class PurchaseMatrix:
-    """Who bought what, under the dense 32-bit numbers that MLlib needs in place of 64-bit ids."""
+NEIGHBOURS = 20
+# A customer's taste is read from this many of their most bought products.
+TASTE_PRODUCTS = 15
+# A product counts as having been in this many more baskets, so that a few do not prove much.
+DOUBT_BASKETS = 10
+POPULARITY_WEIGHT = 0.1
 
-    customers: DataFrame  # user_id, purchases, user_no
-    products: DataFrame  # product_id, purchases, product_no: 1 for the one with most buyers
-    cells: DataFrame  # user_no, product_no
 
-    @classmethod
-    def from_pairs(cls, bought: DataFrame) -> PurchaseMatrix:
-        """The matrix of a table with one row per `user_id` and `product_id`."""
+def companions(baskets: DataFrame) -> DataFrame:
+    """The `pair_count` of each `anchor_id` and each other `product_id` found in its baskets."""
+    directions = [
+        F.struct(F.col(anchor).alias("anchor_id"), F.col(other).alias("product_id"))
+        for anchor, other in (("item_a", "item_b"), ("item_b", "item_a"))
+    ]
+    return count_pairs(baskets).select(F.inline(F.array(*directions)), "pair_count")
 
-        def numbered(entity: str) -> DataFrame:
-            key, number = f"{entity}_id", f"{entity}_no"
-            counts = bought.groupBy(key).agg(F.count("*").alias("purchases"))
-            return materialize(number_rows(counts, [F.desc("purchases"), key], number))
 
-        tasks = [partial(numbered, "user"), partial(numbered, "product")]
-        customers, products = concurrently(bought.sparkSession, tasks)
-        cells = lookup(bought, customers.select("user_id", "user_no"), "user_id", how="left")
-        cells = lookup(cells, products, "product_id", how="left")
-        return cls(customers, products, materialize(cells.select("user_no", "product_no")))
+def purchase_counts(baskets: DataFrame) -> DataFrame:
+    """How many `baskets` of each `user_id` hold each `product_id`."""
+    bought = baskets.select("user_id", F.explode("items").alias("product_id"))
+    return bought.groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
-    def histories(self) -> DataFrame:
-        """Each customer with the product numbers they `bought`; the catalogue bounds the list."""
-        bought = self.cells.groupBy("user_no").agg(F.collect_list("product_no").alias("bought"))
-        return self.customers.join(bought, "user_no")
 
+def rank_by_buyers(purchases: DataFrame) -> DataFrame:
+    """Each product's `buyers`, their share of all customers as `reach`, and its `reach_rank`."""
+    products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = number_rows(products, [F.desc("buyers"), "product_id"], "reach_rank")
+    customers = purchases.agg(F.count_distinct("user_id").alias("customers"))
+    reach = (F.col("buyers") / F.col("customers")).alias("reach")
+    return with_totals(ranked, customers).select(*ranked.columns, reach)
 
-def learn_tastes(matrix: PurchaseMatrix) -> tuple[DataFrame, DataFrame]:
-    """The customers and the products of the matrix, each with a vector `taste`.
 
-    This is alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008). A cell
-    says only that a product was bought, since the aim is first purchases and not repeats.
+def find_neighbours(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each `anchor_id`, the products with the highest `affinity`.
 
-    MLlib solves each item in one task that holds all its buyers. A best seller is therefore entered
-    as several items, each with a share of the buyers. The chance of buying any of them is the sum
-    of their scores, so the product's taste is the sum of their vectors.
+    That is the share of the anchor's baskets in which the product is bought for the first time, if
+    first purchases are as common there as among all of the product's purchases.
     """
-    product_count = max(1, matrix.products.count())
-    shards = F.ceil(F.col("purchases") / MAX_BUYERS_PER_ITEM)
-    item = F.col("product_no") + F.pmod(F.hash("user_no"), shards) * product_count
-    ratings = lookup(matrix.cells, matrix.products, "product_no", how="left").select(
-        F.col("user_no").alias("user"), item.alias("item"), F.lit(1).alias("rating")
-    )
-    als = ALS(implicitPrefs=True, seed=SEED, **TASTE_SETTINGS)
-    with training_rows(ratings, ["user", "item"]) as rows:
-        model = als.setNumBlocks(tasks_for(matrix.cells.count())).fit(rows)
-
-    product_no = ((F.col("id") - 1) % product_count + 1).alias("product_no")
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("features"))))
-    product_tastes = model.itemFactors.groupBy(product_no).agg(summed.alias("taste"))
-    return (
-        matrix.customers.join(model.userFactors.toDF("user_no", "taste"), "user_no"),
-        matrix.products.join(product_tastes, "product_no"),
+    counts = materialize(count_items(baskets))
+    novelty = counts.withColumnRenamed("item", "product_id").join(popularity, "product_id")
+    novelty = novelty.select("product_id", (F.col("buyers") / F.col("item_count")).alias("novelty"))
+    pairs = lookup(companions(baskets), counts.toDF("anchor_id", "anchor_count"), "anchor_id")
+    affinity = F.col("pair_count") / (F.col("anchor_count") + DOUBT_BASKETS) * F.col("novelty")
+    scored = lookup(pairs, novelty, "product_id").select(
+        "anchor_id", "product_id", affinity.alias("affinity")
     )
+    return top_k(scored, [F.desc("affinity"), "product_id"], NEIGHBOURS, "rank", by=["anchor_id"])
 
 
 def best_new_products(
-    matrix: PurchaseMatrix,
-    customer_tastes: DataFrame,
-    product_tastes: DataFrame,
-    k: int = RECOMMENDATIONS,
-    products_per_block: int = PRODUCTS_PER_BLOCK,
+    purchases: DataFrame, neighbours: DataFrame, popular: DataFrame, k: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """Each customer's `k` highest-scoring products among all that they have not bought.
+    """Each customer's `k` best products among those they have not bought.
 
-    Scores are a matrix product computed block by block; only the winners of a block become rows.
+    A product scores its affinities to the customer's most bought ones. Their `popular` products
+    add a little for their reach, which also fills the list where neighbours run out.
     """
-    width = shuffle_width(matrix.cells.sparkSession)
-    blocks = {
-        "user": max(width, math.ceil(matrix.customers.count() / CUSTOMERS_PER_BLOCK)),
-        "product": max(1, math.ceil(matrix.products.count() / products_per_block)),
-    }
-
-    def in_blocks(df: DataFrame, own: str, other: str):
-        placed = df.withColumn(f"{own}_block", F.col(f"{own}_no") % blocks[own]).withColumn(
-            f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-        )
-        keys = ["user_block", "product_block"]
-        return placed.repartition(width, *keys).groupBy(*keys)
-
-    def block_winners(customers: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
-        if customers.empty or products.empty:
-            return pd.DataFrame()
-        products = products.sort_values("product_no")
-        columns, vectors = pd.Index(products["product_no"]), np.stack(products["taste"]).T
-        vectors, keep, winners = vectors.astype(np.float64), min(k, len(products)), []
-        for start in range(0, len(customers), CUSTOMERS_PER_STEP):
-            step = customers.iloc[start : start + CUSTOMERS_PER_STEP]
-            scores = np.stack(step["taste"]) @ vectors
-            rows = np.repeat(np.arange(len(step)), step["bought"].map(len))
-            bought = columns.get_indexer(np.concatenate(step["bought"].to_numpy()))
-            scores[rows[bought >= 0], bought[bought >= 0]] = -np.inf
-            best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
-            found = {
-                "user_id": np.repeat(step["user_id"].to_numpy(), keep),
-                "product_id": products["product_id"].to_numpy()[best].ravel(),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-            winners.append(pd.DataFrame(found)[np.isfinite(found["score"])])
-        return pd.concat(winners)
-
-    shoppers = matrix.histories().join(customer_tastes.select("user_no", "taste"), "user_no")
-    winners = (
-        in_blocks(shoppers, "user", "product")
-        .cogroup(in_blocks(product_tastes, "product", "user"))
-        .applyInPandas(block_winners, "user_id bigint, product_id bigint, score double")
-    )
-    ranked = top_k(winners, [F.desc("score"), "product_id"], k, "rec_rank", by=["user_id"])
+    most_bought = [F.desc("baskets"), "product_id"]
+    tastes = top_k(purchases, most_bought, TASTE_PRODUCTS, "rank", by=["user_id"])
+    anchors = tastes.select("user_id", F.col("product_id").alias("anchor_id"))
+    votes = [
+        lookup(anchors, neighbours, "anchor_id").select(*PAIR, F.col("affinity").alias("vote")),
+        popular.select(*PAIR, (POPULARITY_WEIGHT * F.col("reach")).alias("vote")),
+    ]
+    # Decimals add up alike in any order, so equal scores stay tied at any partitioning.
+    score = F.sum(F.col("vote").cast("decimal(8, 7)")).cast("double").alias("score")
+    scored = stack(votes).groupBy(*PAIR).agg(score).join(purchases, list(PAIR), "left_anti")
+    ranked = top_k(scored, [F.desc("score"), "product_id"], k, "rec_rank", by=["user_id"])
     return ranked.select("user_id", "rec_rank", "product_id", "score")
 
 
-def popular_new_products(matrix: PurchaseMatrix, k: int = RECOMMENDATIONS) -> DataFrame:
+def popular_new_products(
+    purchases: DataFrame, popularity: DataFrame, k: int = RECOMMENDATIONS
+) -> DataFrame:
     """The baseline: each customer's `k` most widely bought products among those new to them."""
+    # A customer has one row per product, so the catalogue bounds this list.
+    histories = (
+        lookup(purchases, popularity, "product_id", how="left")
+        .groupBy("user_id")
+        .agg(F.collect_list("reach_rank").alias("bought"))
+    )
     enough = F.sequence(F.lit(1), F.size("bought") + k)
-    picks = F.explode(F.slice(F.array_except(enough, "bought"), 1, k)).alias("product_no")
-    picked = matrix.histories().select("user_id", picks)
-    return lookup(picked, matrix.products, "product_no").select("user_id", "product_id")
+    picks = F.explode(F.slice(F.array_except(enough, "bought"), 1, k)).alias("reach_rank")
+    picked = histories.select("user_id", picks)
+    return lookup(picked, popularity, "reach_rank").select(*PAIR, "reach")

@@ -77,9 +77,14 @@ def multi_line_share(sizes: DataFrame, min_size: int = 2) -> DataFrame:
     )
 
 
+def distinct_items(item: str = "product_id") -> Column:
+    """The aggregate behind `item_sets`."""
+    return F.sort_array(F.collect_set(item)).alias("items")
+
+
 def item_sets(lines: DataFrame, item: str = "product_id") -> DataFrame:
     """Per order, its distinct non-null values of `item` as the sorted array `items`."""
-    return lines.groupBy("order_id").agg(F.sort_array(F.collect_set(item)).alias("items"))
+    return lines.groupBy("order_id").agg(distinct_items(item))
 
 
 def count_items(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

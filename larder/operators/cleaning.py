@@ -74,7 +74,8 @@ def match_orders(per_order: DataFrame, orders: DataFrame, columns: Iterable[str]
 
 def enrich_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """The wide fact table. Repeated lines stay; lines of unknown orders or products go."""
-    ordered = attach_orders(lines.select(*schemas.LINES), orders)
+    timing = never_broadcast(orders.select("order_id", "user_id", *ORDER_TIMING))
+    ordered = lookup(lines.select(*schemas.LINES), timing, "order_id", prune=True)
     return lookup(ordered, products.select("product_id", *PRODUCT_DETAILS), "product_id").select(
         "order_id",
         "user_id",

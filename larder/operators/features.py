@@ -36,6 +36,15 @@ PAIR_FEATURES = (
     "is_favorite_product",
 )
 
+_SUMMED_PER_PRODUCT = (
+    "lines",
+    "reorders",
+    "cart_position_sum",
+    "cart_positions",
+    "first_order_lines",
+)
+_DETAILS = ("product_id", *PRODUCT_NAMES, "product_reorder_rate")
+
 
 def order_sequence() -> Column:
     """What puts a customer's orders in order: their number, and the id where numbers tie."""
@@ -49,24 +58,27 @@ def mark_last_orders(orders: DataFrame) -> DataFrame:
     return lookup(orders, last, "user_id", how="left").select(*orders.columns, is_last)
 
 
+def line_totals(lines: DataFrame, *further: Column) -> DataFrame:
+    """Each order's number of `lines` and of `reorders`, and further aggregates of its lines."""
+    counts = [F.count("*").alias("lines"), F.sum("reordered").alias("reorders")]
+    return lines.groupBy("order_id").agg(*counts, *further)
+
+
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each order's number of `lines` and of `reorders`; both are null without lines."""
-    totals = lines.groupBy("order_id").agg(
-        F.count("*").alias("lines"), F.sum("reordered").alias("reorders")
-    )
-    return orders.join(never_broadcast(totals), "order_id", "left")
+    """Add each order's `line_totals`, which are null without lines."""
+    return orders.join(never_broadcast(line_totals(lines)), "order_id", "left")
 
 
 def customer_rfm(
-    orders: DataFrame, lines: DataFrame, cutoffs: RfmCutoffs = STANDARD_CUTOFFS
+    orders: DataFrame, totals: DataFrame, cutoffs: RfmCutoffs = STANDARD_CUTOFFS
 ) -> DataFrame:
     """Ordering habits, RFM scores and segment of each customer who has at least one line.
 
     Recency is the gap before the latest order, as the data has no calendar, and basket size stands
-    in for spend, as it has no prices. Lines of orders that are not in `orders` are ignored.
+    in for spend, as it has no prices. The `line_totals` of other orders are ignored.
     """
     habits = (
-        with_line_totals(orders, lines)
+        orders.join(never_broadcast(totals), "order_id", "left")
         .groupBy("user_id")
         .agg(
             F.max_by("days_since_prior_order", order_sequence()).alias("recency_days"),
@@ -177,20 +189,37 @@ def customer_features(rfm: DataFrame, purchases: DataFrame, products: DataFrame)
     )
 
 
-def product_sales(purchases: DataFrame) -> DataFrame:
-    """Sales measures per product."""
-    lines = F.sum("lines")
-    cart_position = F.try_divide(F.sum("cart_position_sum"), F.sum("cart_positions"))
-    return purchases.groupBy("product_id").agg(
-        lines.alias("total_times_ordered"),
+def product_totals(purchases: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
+    """Counts and sums per product, which add up over any division of the customers."""
+    totals = purchases.groupBy("product_id").agg(
         F.count("*").alias("unique_users_ordered"),
-        F.sum("reorders").alias("times_reordered"),
-        lines.alias("total_orders"),
-        (F.sum("reorders") / lines).alias("product_reorder_rate"),
-        cart_position.alias("avg_cart_position"),
-        (F.sum("first_order_lines") / lines).alias("first_order_ratio"),
-        F.sum("first_order_lines").alias("first_order_count"),
+        F.count("reorders").alias("flagged_buyers"),
+        *[F.sum(name).alias(name) for name in _SUMMED_PER_PRODUCT],
     )
+    if baskets is None:
+        return totals
+    orders = count_items(baskets).toDF("product_id", "unique_orders_with_product")
+    return totals.join(orders, "product_id")
+
+
+def sales_measures(totals: DataFrame) -> DataFrame:
+    """The sales measures that follow from `product_totals`."""
+    lines, reorders = F.col("lines"), F.when(F.col("flagged_buyers") > 0, F.col("reorders"))
+    measures = {
+        "total_times_ordered": lines,
+        "times_reordered": reorders,
+        "total_orders": lines,
+        "product_reorder_rate": reorders / lines,
+        "avg_cart_position": F.try_divide("cart_position_sum", "cart_positions"),
+        "first_order_ratio": F.col("first_order_lines") / lines,
+        "first_order_count": F.col("first_order_lines"),
+    }
+    return totals.withColumns(measures).drop("flagged_buyers", *_SUMMED_PER_PRODUCT)
+
+
+def product_sales(purchases: DataFrame) -> DataFrame:
+    """Sales measures per product."""
+    return sales_measures(product_totals(purchases))
 
 
 def by_popularity() -> list[Column]:
@@ -203,10 +232,9 @@ def rank_products(purchases: DataFrame) -> DataFrame:
     return number_rows(product_sales(purchases), by_popularity(), "popularity_rank")
 
 
-def product_features(purchases: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
-    """The product feature table; products that were never ordered are absent."""
-    orders = count_items(baskets).toDF("product_id", "unique_orders_with_product")
-    measures = rank_products(purchases).join(orders, "product_id")
+def product_features(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The product feature table, from `product_totals` with baskets; unsold products are absent."""
+    measures = number_rows(sales_measures(totals), by_popularity(), "popularity_rank")
     return measures.join(products, "product_id").select(
         "product_id",
         *PRODUCT_NAMES,
@@ -242,9 +270,13 @@ def with_pair_features(purchases: DataFrame, favorites: int = FAVORITE_PRODUCTS)
 def customer_product_features(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """The customer-product feature table, with each product's names and overall reorder rate."""
     sold = product_sales(purchases).join(products, "product_id")
-    details = materialize(sold.select("product_id", *PRODUCT_NAMES, "product_reorder_rate"))
-    pairs = with_pair_features(purchases).select("product_id", "user_id", *PAIR_FEATURES)
-    return lookup(pairs, details, "product_id", how="left")
+    return with_product_details(with_pair_features(purchases), materialize(sold.select(*_DETAILS)))
+
+
+def with_product_details(pairs: DataFrame, sold: DataFrame) -> DataFrame:
+    """The `PAIR_FEATURES` beside the names and the reorder rate of their products."""
+    pairs = pairs.select("product_id", "user_id", *PAIR_FEATURES)
+    return lookup(pairs, sold.select(*_DETAILS), "product_id", how="left")
 
 
 def interaction_stats(pair_table: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from larder.operators.baskets import count_items, keep_items
 from larder.operators.joins import stack
 from larder.operators.pairs import MIN_PAIR_SUPPORT
 from larder.operators.rules import ACTIONABLE, RuleBounds
-from larder.workspace import materialize
+from larder.workspace import Iterations, materialize
 
 MIN_ITEMSET_BASKETS = 20
 
@@ -41,8 +41,9 @@ def mine_itemsets(
         F.col("items").alias("tail"),
         F.lit(1).alias("weight"),
     )
+    iterations = Iterations()
     while True:
-        branches = materialize(_extend_prefixes(branches))
+        branches = iterations.advance(_extend_prefixes(branches))
         counts = (
             branches.select("prefix", "weight", F.explode("tail").alias("item"))
             .groupBy("prefix", "item")

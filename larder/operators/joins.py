@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *ids: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *ids: str, how: str = "inner", prune: bool = False
+) -> DataFrame:
     """Join `facts` to a table with one row per integer id, keeping the facts' columns first.
 
     Adaptive execution splits a hot key's partition only if both sides come straight from a
@@ -24,10 +26,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, *ids: str, how: str = "inner"
     aggregated by the id breaks the first condition, and grouping by the id afterwards breaks the
     second. Matching on the ids' bitwise complements finds the same rows and restores both.
 
-    Where every fact has a match, prefer `how="left"`: Spark then never broadcasts the facts.
+    Where every fact has a match, prefer `how="left"`: Spark then never broadcasts the facts. With
+    `prune` the ids are compared as well, so that a filter on them reaches a large dimension's scan.
     """
     renamed = {name: f"_matched_{name}" for name in ids}
     condition = [F.bitwise_not(name) == F.bitwise_not(other) for name, other in renamed.items()]
+    if prune:
+        condition += [F.col(name) == F.col(other) for name, other in renamed.items()]
     return facts.join(dimension.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

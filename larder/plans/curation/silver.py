@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import audits, cleaning, profiling
+from larder.operators import audits, baskets, cleaning, profiling
 from larder.operators.joins import stack
 from larder.operators.ranking import top_k
 from larder.plans.views import Views
 from larder.sources import schemas
+from larder.sources.inputs import history_fingerprint
 from larder.sources.warehouse import REPORTS, SILVER, Warehouse
+from larder.workspace import concurrently
 
 SILVER_TABLES = (
     "orders_cleaned",
@@ -22,19 +25,19 @@ SILVER_TABLES = (
 )
 
 
-def build_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> DataFrame:
+def build_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], inputs: str) -> DataFrame:
     """Store and validate the silver layer; one row per table with its size and keys."""
-    store_silver(warehouse, bronze)
+    store_silver(warehouse, bronze, inputs)
     return validate_silver(warehouse, bronze)
 
 
-def store_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> None:
-    """Overwrite the silver tables from the five bronze tables, given by name."""
+def store_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], inputs: str) -> None:
+    """Overwrite the silver tables from the five bronze tables, whose fingerprint is `inputs`."""
 
     def store(**tables: DataFrame) -> list[DataFrame]:
         stamp = {"silver_processing_time": F.current_timestamp()}
         stamped = {name: df.withColumns(stamp) for name, df in tables.items()}
-        return warehouse.store_all(SILVER, stamped)
+        return warehouse.store_all(SILVER, stamped, made_from={"inputs": inputs})
 
     orders, products = store(
         orders_cleaned=cleaning.clean_orders(bronze["orders"].select(*schemas.ORDERS)),
@@ -61,13 +64,21 @@ def validate_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> Da
         "silver_cleaning_funnel": audits.cleaning_funnel(bronze["orders"].select(*schemas.ORDERS)),
         "silver_enrichment_gaps": gaps,
     }
-    summary, funnel, _ = warehouse.store_all(REPORTS, reports)
+    known_lines = cleaning.catalogued_lines(bronze["order_products"], stored["products_enriched"])
+    kept = cleaning.match_orders(baskets.basket_sizes(known_lines), stored["orders_cleaned"])
+    steps = [
+        partial(warehouse.store_all, REPORTS, reports),
+        bronze["products"].select("product_id").distinct().count,
+        kept.agg(profiling.sum_or_zero("basket_size")).first,
+    ]
+    (summary, funnel, _), products, (lines,) = concurrently(warehouse.spark, steps)
 
     sizes = {row.table_name: row for row in summary.collect()}
     expected = {
         "orders_cleaned": funnel.first().final_rows,
-        "products_enriched": bronze["products"].select("product_id").distinct().count(),
+        "products_enriched": products,
         "user_order_history": sizes["orders_cleaned"].distinct_users,
+        "order_products_enriched": lines,
     }
     warehouse.verify(SILVER, expected)
     return summary
@@ -91,10 +102,11 @@ def inputs_as_bronze(views: Views) -> dict[str, DataFrame]:
 
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
-    """The warehouse for these inputs, after storing its silver tables if any is missing."""
-    warehouse = Warehouse.for_inputs(spark, data_dir, output)
-    if not warehouse.has_tables(SILVER, SILVER_TABLES):
-        store_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)))
+    """The warehouse for these inputs, after storing its silver tables unless they are current."""
+    inputs = history_fingerprint(spark, data_dir)
+    warehouse = Warehouse.for_inputs(spark, inputs, output)
+    if warehouse.stale(SILVER, SILVER_TABLES, {"inputs": inputs}):
+        store_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)), inputs)
     return warehouse
 
 
@@ -104,8 +116,9 @@ def silver_layer_build(spark: SparkSession, data_dir: str, output: str | None =
     Stores `orders_cleaned`, `products_enriched`, `user_order_history` and `order_products_enriched`
     with the time of processing, and reports the rows lost at each step and the names still missing.
     """
-    warehouse = Warehouse.for_inputs(spark, data_dir, output)
-    return build_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)))
+    inputs = history_fingerprint(spark, data_dir)
+    warehouse = Warehouse.for_inputs(spark, inputs, output)
+    return build_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)), inputs)
 
 
 def orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import features, profiling
-from larder.operators.baskets import item_sets
+from larder.operators.baskets import distinct_items
 from larder.operators.cleaning import unique_columns
 from larder.operators.clustering import z_order
 from larder.operators.ranking import top_k
@@ -18,7 +18,7 @@ from larder.plans.curation.silver import SILVER_TABLES, warehouse_with_silver
 from larder.plans.views import Views
 from larder.sources.table import Table
 from larder.sources.warehouse import GOLD, REPORTS, SILVER, Warehouse
-from larder.workspace import concurrently, materialize
+from larder.workspace import concurrently, materialize, materialize_all
 
 # The columns by which each feature table is looked up, and therefore clustered.
 FEATURE_TABLES = {
@@ -27,40 +27,47 @@ FEATURE_TABLES = {
     "user_product_features": ("user_id", "product_id"),
 }
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+TARGET_FILE_ROWS = 4_000_000
 MIN_CLUSTERED_FILES = 8
 
 
 def build_gold(warehouse: Warehouse) -> DataFrame:
     """Store, cluster and validate the feature tables; one row per table with its size."""
     store_features(warehouse, FEATURE_TABLES)
-    rewrites = [
-        partial(cluster_table, warehouse.table(GOLD, name), columns)
-        for name, columns in FEATURE_TABLES.items()
-    ]
-    concurrently(warehouse.spark, rewrites)
     return validate_gold(warehouse)
 
 
 def store_features(warehouse: Warehouse, names: Collection[str]) -> None:
-    """Overwrite the named feature tables, each noting the silver versions it was made from."""
-    made_from = warehouse.versions(SILVER, SILVER_TABLES)
+    """Overwrite the named feature tables, each noting the silver versions it was made from.
+
+    The lines are reduced twice, per order and per customer and product, and every table is
+    clustered as it is written.
+    """
+    spark, made_from = warehouse.spark, warehouse.versions(SILVER, SILVER_TABLES)
     orders = warehouse.read(SILVER, "orders_cleaned")
     lines = warehouse.read(SILVER, "order_products_enriched")
     products = warehouse.read(SILVER, "products_enriched")
-    purchases = materialize(features.purchase_totals(lines))
-    rfm, baskets = features.customer_rfm(orders, lines), item_sets(lines)
-    builders = {
-        "user_features": partial(features.customer_features, rfm, purchases, products),
-        "product_features": partial(features.product_features, purchases, baskets, products),
-        "user_product_features": partial(features.customer_product_features, purchases, products),
-    }
+    purchases, baskets = materialize_all(
+        features.purchase_totals(lines), features.line_totals(lines, distinct_items())
+    )
+
+    def rows_and_keys(name: str) -> tuple[DataFrame, DataFrame]:
+        if name == "user_features":
+            rfm = materialize(features.customer_rfm(orders, baskets))
+            return features.customer_features(rfm, purchases, products), rfm
+        if name == "product_features":
+            totals = features.product_totals(purchases, baskets)
+            return (materialize(features.product_features(totals, products)),) * 2
+        return features.customer_product_features(purchases, products), purchases
 
     def store(name: str) -> None:
-        rows = unique_columns(builders[name]())
-        stamped = rows.withColumn("gold_processing_time", F.current_timestamp())
+        rows, keys = rows_and_keys(name)
+        file_count = max(MIN_CLUSTERED_FILES, math.ceil(keys.count() / TARGET_FILE_ROWS))
+        clustered = z_order(unique_columns(rows), FEATURE_TABLES[name], file_count, keys)
+        stamped = clustered.withColumn("gold_processing_time", F.current_timestamp())
         warehouse.store(GOLD, name, stamped, made_from=made_from)
 
-    concurrently(warehouse.spark, [partial(store, name) for name in names])
+    concurrently(spark, [partial(store, name) for name in names])
 
 
 def validate_gold(warehouse: Warehouse) -> DataFrame:
@@ -70,7 +77,12 @@ def validate_gold(warehouse: Warehouse) -> DataFrame:
     stored = {name: warehouse.read(GOLD, name) for name in FEATURE_TABLES}
     summary = warehouse.store(REPORTS, "gold_summary", profiling.summarise_tables(stored, measures))
     pairs = summary.where(F.col("table_name") == "user_product_features").first()
-    expected = {"user_features": pairs.distinct_users, "product_features": pairs.distinct_products}
+    buyers = stored["product_features"].agg(profiling.sum_or_zero("unique_users_ordered"))
+    expected = {
+        "user_features": pairs.distinct_users,
+        "product_features": pairs.distinct_products,
+        "user_product_features": buyers.first()[0],
+    }
     warehouse.verify(GOLD, expected)
     return summary
 
@@ -89,9 +101,7 @@ def warehouse_with_gold(
 ) -> Warehouse:
     """The warehouse for these inputs, with the named feature tables as new as its silver layer."""
     warehouse = warehouse_with_silver(spark, data_dir, output)
-    silver = warehouse.versions(SILVER, SILVER_TABLES)
-    stale = [name for name in names if warehouse.table(GOLD, name).last_note("made_from") != silver]
-    if stale:
+    if stale := warehouse.stale(GOLD, names, warehouse.versions(SILVER, SILVER_TABLES)):
         store_features(warehouse, stale)
     return warehouse
 
@@ -114,7 +124,8 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product sold: popularity, reach, reorder rate, cart position and overall rank."""
     views = Views(spark, data_dir)
-    return features.product_features(views.purchases(), views.baskets(), views.enriched_products())
+    totals = features.product_totals(views.purchases(), views.baskets())
+    return features.product_features(totals, views.enriched_products())
 
 
 def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:

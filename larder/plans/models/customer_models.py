@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +10,15 @@ from larder.functions.draws import TEST, train_or_test
 from larder.ml import churn, clusters, lifetime_value
 from larder.ml.fitting import classify, fit_on_train
 from larder.operators.features import product_diversity
+from larder.operators.segments import value_by_segment
 from larder.plans.models.tracking import record_classifier, record_metrics
 from larder.plans.views import Views
-from larder.sources.warehouse import GOLD, ML, Warehouse
+from larder.sources.inputs import history_fingerprint
+from larder.sources.warehouse import GOLD, ML, REPORTS, Warehouse
 from larder.workspace import materialize
 
 CUSTOMER = ["user_id"]
+VALUE_MODEL = "lifetime_value"
 
 
 def churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,20 +45,27 @@ def lifetime_value_model(
     Items stand in for value, as the data has no prices. A fifth of the customers is held out, and
     the mean absolute error on them is added to `ml.model_metrics`.
     """
-    views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
-    examples = _with_split(lifetime_value.value_examples(views.orders(), views.catalogued_lines()))
-    model = fit_on_train(lifetime_value.estimator(), examples, CUSTOMER)
-    location = warehouse.save_model("lifetime_value", model)
-    predictions = lifetime_value.predict_items(model, examples).select(
-        "user_id", "early_items", "later_items", "split", "predicted_items"
-    )
-    stored = warehouse.store(GOLD, "lifetime_value", predictions)
-    error = F.abs(F.col("predicted_items") - F.col("later_items"))
-    test_error = stored.where(F.col("split") == TEST).agg(
-        F.count("*").alias("test_customers"), F.avg(error).alias("mean_absolute_error")
-    )
-    record_metrics(warehouse, "lifetime_value", location, test_error)
-    return stored
+    warehouse = Warehouse.for_inputs(spark, history_fingerprint(spark, data_dir), output)
+    return _train_lifetime_value(warehouse, _value_examples(Views(spark, data_dir)))
+
+
+def segment_lifetime_value(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Show the realised and the predicted lifetime value of each RFM segment, in items.
+
+    `item_pct` is the segment's share of all items, and `value_index` its mean over that of all
+    customers. Predictions come from the saved lifetime value model, which is trained only if there
+    is none. The report is stored as `reports.segment_lifetime_value`.
+    """
+    views = Views(spark, data_dir)
+    warehouse = Warehouse.for_inputs(spark, history_fingerprint(spark, data_dir), output)
+    examples = _value_examples(views)
+    if warehouse.model_location(VALUE_MODEL) is None:
+        _train_lifetime_value(warehouse, examples)
+    model = PipelineModel.load(warehouse.model_location(VALUE_MODEL))
+    report = value_by_segment(views.rfm(), lifetime_value.predict_items(model, examples))
+    return warehouse.store(REPORTS, "segment_lifetime_value", report)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,5 +80,24 @@ def customer_clusters(spark: SparkSession, data_dir: str, output: str | None = N
     return found.members
 
 
+def _value_examples(views: Views) -> DataFrame:
+    return _with_split(lifetime_value.value_examples(views.orders(), views.catalogued_lines()))
+
+
+def _train_lifetime_value(warehouse: Warehouse, examples: DataFrame) -> DataFrame:
+    model = fit_on_train(lifetime_value.estimator(), examples, CUSTOMER)
+    location = warehouse.save_model(VALUE_MODEL, model)
+    predictions = lifetime_value.predict_items(model, examples).select(
+        "user_id", "early_items", "later_items", "split", "predicted_items"
+    )
+    stored = warehouse.store(GOLD, "lifetime_value", predictions)
+    error = F.abs(F.col("predicted_items") - F.col("later_items"))
+    test_error = stored.where(F.col("split") == TEST).agg(
+        F.count("*").alias("test_customers"), F.avg(error).alias("mean_absolute_error")
+    )
+    record_metrics(warehouse, VALUE_MODEL, location, test_error)
+    return stored
+
+
 def _with_split(examples: DataFrame) -> DataFrame:
     return materialize(examples.withColumn("split", train_or_test(CUSTOMER)))

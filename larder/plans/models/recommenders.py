@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.draws import train_or_test
-from larder.ml import collaborative, next_basket
+from larder.functions.draws import TEST, train_or_test
+from larder.ml import cold_start, collaborative, demand_forecast, next_basket
 from larder.ml.fitting import classify, fit_on_train
-from larder.operators.cleaning import attach_orders
+from larder.operators.baskets import item_sets
+from larder.operators.cleaning import match_orders
 from larder.operators.features import PAIR, mark_last_orders
 from larder.plans.models.tracking import record_classifier, record_metrics
 from larder.plans.views import Views
+from larder.sources.schemas import ddl
 from larder.sources.warehouse import GOLD, ML, Warehouse
-from larder.workspace import materialize
+from larder.workspace import materialize, small_frame
 
 
 def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,30 +40,108 @@ def next_basket_model(spark: SparkSession, data_dir: str, output: str | None = N
 def collaborative_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Recommend ten products that are new to each customer, from the tastes of similar ones.
+    """Recommend ten products that are new to each customer, from what others buy with theirs.
 
     Last orders are held out. The recommendations that turn up in them are recorded as hits, beside
-    the hits of simply recommending best sellers. The model is the two tables of taste vectors.
+    the hits of simply recommending best sellers. The model is `ml.product_neighbours` together with
+    `ml.product_reach`.
     """
     views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
-    orders = mark_last_orders(views.orders())
-    lines = attach_orders(views.catalogued_lines(), orders, ["user_id", "is_last"])
-    bought = materialize(lines.select(*PAIR, "is_last").distinct())
-    matrix = collaborative.PurchaseMatrix.from_pairs(bought.where(~F.col("is_last")))
-    customer_tastes, product_tastes = collaborative.learn_tastes(matrix)
-    model = {"customer_tastes": customer_tastes, "product_tastes": product_tastes}
-    best = collaborative.best_new_products(matrix, *warehouse.store_all(ML, model))
+    baskets = _baskets_with(views, mark_last_orders(views.orders()), "is_last")
+    known = baskets.where(~F.col("is_last"))
+    purchases = materialize(collaborative.purchase_counts(known))
+    reach = warehouse.store(ML, "product_reach", collaborative.rank_by_buyers(purchases))
+    model = "product_neighbours"
+    neighbours = warehouse.store(ML, model, collaborative.find_neighbours(known, reach))
+    popular = materialize(collaborative.popular_new_products(purchases, reach))
+    best = collaborative.best_new_products(purchases, neighbours, popular)
     stored = warehouse.store(GOLD, "new_product_recommendations", best)
+    _record_hits(warehouse, "collaborative", model, baskets.where("is_last"), stored, popular)
+    return stored
+
+
+def cold_start_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Recommend ten products to newcomers, from the first one that they put in their cart.
 
-    def hits(recommended: DataFrame, metric: str) -> DataFrame:
-        found = recommended.join(bought.where("is_last"), list(PAIR), "left_semi")
-        return found.agg(F.count("*").alias(metric))
+    A fifth of the customers plays the newcomers, and the model learns from the others' baskets. It
+    is the table `ml.opening_lists`, where the null anchor has the list for an empty cart. Hits in
+    the newcomers' first orders are recorded beside those of the usual first-order products.
+    """
+    views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
+    is_newcomer = train_or_test(["user_id"]) == TEST
+    orders = materialize(views.orders().select("order_id", "user_id", "order_number"))
+    baskets = _baskets_with(views, orders.where(~is_newcomer))
+    carts = materialize(cold_start.first_carts(orders, views.catalogued_lines()))
 
-    record_metrics(
-        warehouse,
-        "collaborative",
-        warehouse.table(ML, "product_tastes").path,
-        hits(stored, "hits"),
-        hits(collaborative.popular_new_products(matrix), "baseline_hits"),
+    empty_cart = small_frame(spark, [{"anchor_id": None}], "anchor_id bigint")
+    anchors = empty_cart.union(views.raw("products").select("product_id"))
+    shares = materialize(cold_start.basket_shares(baskets))
+    lists = cold_start.opening_lists(anchors, shares, baskets)
+    model, newcomers = "opening_lists", carts.where(is_newcomer)
+    recommended = cold_start.recommend(newcomers, warehouse.store(ML, model, lists)).select(
+        "user_id", "rec_rank", "first_product_id", "product_id", "score"
     )
+    stored = warehouse.store(GOLD, "newcomer_recommendations", recommended)
+
+    usual = materialize(cold_start.basket_shares(carts.where(~is_newcomer)))
+    baseline = cold_start.recommend(newcomers, cold_start.opening_lists(anchors, usual))
+    _record_hits(warehouse, "cold_start", model, newcomers, stored, baseline)
     return stored
+
+
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Forecast for every product how many customers' next orders will hold it, to plan stock.
+
+    `next_demand` is the forecast. To test it, the last basket of each customer with two or more is
+    hidden: `actual_demand` counts those baskets, `backtest_demand` forecasts them, and
+    `baseline_demand` supposes that everyone keeps their habits. Both errors are recorded in
+    `ml.model_metrics`, and the model is the table `ml.demand_weights`.
+    """
+    views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
+    baskets = _baskets_with(views, views.orders(), "order_number")
+    signals = partial(demand_forecast.signals, materialize(demand_forecast.tally_demand(baskets)))
+    weights = demand_forecast.fit_weights(signals(demand_forecast.TRAINING))
+    model = warehouse.table(ML, "demand_weights")
+    model.overwrite(small_frame(spark, [weights], ddl(dict.fromkeys(weights, "double"))))
+
+    expected = demand_forecast.forecast(weights)
+    backtest = signals(demand_forecast.BACKTEST).select("product_id", "actual", "habit", expected)
+    backtest = backtest.toDF("product_id", "actual_demand", "baseline_demand", "backtest_demand")
+    outlook = signals(demand_forecast.FORECAST).select("product_id", expected.alias("next_demand"))
+    catalogue = views.raw("products").select("product_id").dropna().distinct()
+    forecasts = catalogue.join(backtest, "product_id", "left").join(outlook, "product_id", "left")
+    stored = warehouse.store(GOLD, "demand_forecast", forecasts.fillna(0))
+
+    errors = [
+        F.sum(F.abs(F.col(f"{name}_demand") - F.col("actual_demand"))).alias(f"{name}_error")
+        for name in ("backtest", "baseline")
+    ]
+    record_metrics(warehouse, "demand_forecast", model.path, stored.agg(*errors))
+    return stored
+
+
+def _baskets_with(views: Views, orders: DataFrame, *columns: str) -> DataFrame:
+    """The stored baskets of the given orders, with their `user_id` and further order columns."""
+    item_lists = item_sets(views.catalogued_lines())
+    return materialize(match_orders(item_lists, orders, ["user_id", *columns]))
+
+
+def _record_hits(
+    warehouse: Warehouse,
+    name: str,
+    model_table: str,
+    held_out: DataFrame,
+    recommended: DataFrame,
+    baseline: DataFrame,
+) -> None:
+    """Record how many recommendations, and how many of the baseline's, are in held-out baskets."""
+    bought = held_out.select("user_id", F.explode("items").alias("product_id"))
+    hits = [
+        rows.join(bought, list(PAIR), "left_semi").agg(F.count("*").alias(metric))
+        for metric, rows in {"hits": recommended, "baseline_hits": baseline}.items()
+    ]
+    record_metrics(warehouse, name, warehouse.table(ML, model_table).path, *hits)

@@ -17,7 +17,7 @@ from larder.plans.ingest.bronze import load_bronze
 from larder.plans.models.reorder_training import train_models
 from larder.plans.overview import table_sizes
 from larder.sources import files
-from larder.sources.inputs import read_input
+from larder.sources.inputs import history_fingerprint, read_input
 from larder.sources.journal import Journal
 from larder.sources.landing import check_landing, land_files
 from larder.sources.schemas import BRONZE_TABLES
@@ -74,7 +74,7 @@ def stages(
 
     def silver() -> DataFrame:
         bronze = {name: warehouse.read(BRONZE, name) for name in BRONZE_TABLES}
-        return build_silver(warehouse, bronze)
+        return build_silver(warehouse, bronze, history_fingerprint(warehouse.spark, warehouse.root))
 
     return {
         "bronze": partial(load_bronze, warehouse, landing, fraction),

@@ -77,7 +77,8 @@ class Views:
 
     def rfm(self, cutoffs: RfmCutoffs = STANDARD_CUTOFFS) -> DataFrame:
         """Habits, scores and segment of each customer."""
-        return features.customer_rfm(self.orders(), self.catalogued_lines(), cutoffs)
+        totals = features.line_totals(self.catalogued_lines())
+        return features.customer_rfm(self.orders(), totals, cutoffs)
 
     def purchases(self) -> DataFrame:
         """Totals per customer and product."""

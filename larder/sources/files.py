@@ -93,9 +93,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     move(spark, draft, path)
 
 
-def fingerprint(spark: SparkSession, folder: str) -> str:
-    """A short text that changes when any file below `folder` is added, removed or rewritten."""
-    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when any file below `paths` is added, removed or rewritten."""
+    listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
     digest = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
     return digest.first()[0] or "empty"
 

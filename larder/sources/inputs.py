@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.csv_fields import file_name
 from larder.sources import files, schemas
+from larder.sources.table import Table
 from larder.sources.warehouse import BRONZE, Warehouse
 
 LINE_TABLES = {"prior": "order_products_prior", "train": "order_products_train"}
@@ -17,16 +18,31 @@ LINE_TABLES = {"prior": "order_products_prior", "train": "order_products_train"}
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, which saves Spark a job to infer one."""
-    columns, path = schemas.INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
-    export = schemas.EXPORTS.get(name)
-    if export and not files.exists(spark, path):
-        loaded = Warehouse(spark, data_dir).table(BRONZE, export.bronze_table)
-        if loaded.exists():
-            return loaded.read().where(file_name() == export.file_name).select(*columns)
-    return spark.read.schema(schemas.ddl(columns)).parquet(path)
+    columns = schemas.INPUT_TABLES[name]
+    if loaded := _loaded_table(spark, data_dir, name):
+        return loaded.read().where(file_name() == schemas.EXPORTS[name].file_name).select(*columns)
+    return spark.read.schema(schemas.ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order lines: those of customers' last orders and all others."""
     prior, train = (read_input(spark, data_dir, name) for name in LINE_TABLES.values())
     return prior.unionByName(train)
+
+
+def history_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes with the files of the orders, lines and catalogue."""
+    paths = set()
+    for name in schemas.EXPORTS:
+        loaded = _loaded_table(spark, data_dir, name)
+        paths.update(loaded.folders() if loaded else [f"{data_dir}/{name}.parquet"])
+    return files.fingerprint(spark, *(path for path in paths if files.exists(spark, path)))
+
+
+def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """The bronze table that stands in for an input table, if the folder has only that."""
+    export = schemas.EXPORTS.get(name)
+    if export is None or files.exists(spark, f"{data_dir}/{name}.parquet"):
+        return None
+    loaded = Warehouse(spark, data_dir).table(BRONZE, export.bronze_table)
+    return loaded if loaded.exists() else None

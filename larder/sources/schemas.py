@@ -49,6 +49,13 @@ SCORING_LOG = {
     "prediction": "double",
     "probability": "double",
 }
+CAMPAIGN_SENDS = {
+    "send_id": "bigint",
+    "user_id": "bigint",
+    "campaign": "string",
+    "test_group": "string",
+    "sent_at": "timestamp",
+}
 RAW_CSV_LINES = {"source_file": "string", "line_no": "bigint", "line": "string"}
 
 INPUT_TABLES = {
@@ -60,6 +67,8 @@ INPUT_TABLES = {
     "departments": DEPARTMENTS,
     "segment_playbook": SEGMENT_PLAYBOOK,
     "order_feed": ORDER_FEED,
+    "order_feed_lines": {**LINES, "delivery_no": "int"},
+    "campaign_sends": CAMPAIGN_SENDS,
     "scoring_log": SCORING_LOG,
     "raw_csv_lines": RAW_CSV_LINES,
 }

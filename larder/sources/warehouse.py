@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -37,14 +37,12 @@ class Warehouse:
         return cls(spark, output or new_folder(spark, "warehouse"))
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
+    def for_inputs(cls, spark: SparkSession, fingerprint: str, output: str | None) -> Warehouse:
         """The warehouse at `output`, or the one this application keeps for these input files.
 
         Jobs that build on one another's tables meet here. Changed inputs get a new warehouse.
         """
-        if output is None:
-            output = f"{shared_folder(spark)}/warehouse-{files.fingerprint(spark, data_dir)}"
-        return cls(spark, output)
+        return cls(spark, output or f"{shared_folder(spark)}/warehouse-{fingerprint}")
 
     def table(self, layer: str, name: str) -> Table:
         """A table of this warehouse, written or not."""
@@ -59,9 +57,9 @@ class Warehouse:
         names = files.list_names(self.spark, f"{self.root}/{layer}")
         return [name for name in names if self.table(layer, name).exists()]
 
-    def has_tables(self, layer: str, names: Collection[str]) -> bool:
-        """Whether all the named tables have a complete version."""
-        return all(self.table(layer, name).exists() for name in names)
+    def stale(self, layer: str, names: Iterable[str], made_from: Mapping[str, Any]) -> list[str]:
+        """Those of the named tables that are missing or were last made from other sources."""
+        return [n for n in names if self.table(layer, n).last_note("made_from") != made_from]
 
     def versions(self, layer: str, names: Collection[str]) -> dict[str, int]:
         """The current version of each named table, for what is derived from them to note."""
@@ -74,16 +72,18 @@ class Warehouse:
         log.info("Stored %s.%s: %d rows", layer, name, version.metrics["written_rows"])
         return table.read(version.number)
 
-    def store_all(self, layer: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    def store_all(
+        self, layer: str, tables: Mapping[str, DataFrame], **notes: Any
+    ) -> list[DataFrame]:
         """Overwrite several independent tables at once."""
-        writes = [partial(self.store, layer, name, df) for name, df in tables.items()]
+        writes = [partial(self.store, layer, name, df, **notes) for name, df in tables.items()]
         return concurrently(self.spark, writes)
 
     def derive(
         self, layer: str, name: str, made_from: Mapping[str, Any], build: Callable[[], DataFrame]
     ) -> DataFrame:
         """Read a table, after building it anew unless it was last made from the same sources."""
-        if self.table(layer, name).last_note("made_from") != made_from:
+        if self.stale(layer, [name], made_from):
             return self.store(layer, name, build(), made_from=made_from)
         return self.read(layer, name)
 

@@ -95,7 +95,8 @@ def track_user_history(feed: DataFrame, warehouse: Warehouse) -> DataStreamWrite
             owned.upsert(filed, ["owner_id", "order_id"], batch_no=batch_no)
         if lacks_batch(users, batch_no):
             affected = owned.written().select(F.col("owner_id").alias("user_id")).distinct()
-            nearby = near_keys(owned.read(), owned.written(), "owner_id").where("owner_id = user_id")
+            still_owned = owned.read().where(F.col("owner_id") == F.col("user_id"))
+            nearby = near_keys(still_owned, owned.written(), "owner_id")
             theirs = lookup(nearby, affected, "user_id", how="left_semi")
             summaries = affected.join(summarise_orders(theirs), "user_id", "left")
             users.upsert(summaries, ["user_id"], batch_no=batch_no)

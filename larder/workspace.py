@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -32,16 +34,21 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 MAX_CONCURRENT_ACTIONS = 8
 
 _LIBRARY_ARCHIVE = "larder-library.zip"
+_SHIPPING_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on storage that every executor can reach."""
+    """This application's folder on storage that every executor can reach.
+
+    Only a local session may leave the setting out. All its tasks run on one machine, so it gets a
+    temporary folder there, which goes when the application ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="larder-")
+        root = ScratchFolder(spark, Path(tempfile.gettempdir()).as_uri()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
         return shared_folder(spark)
@@ -67,6 +74,11 @@ def materialize(df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
     return _stored_in(scratch_folder(df.sparkSession), df, partition_by)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent DataFrames at once."""
+    return concurrently(frames[0].sparkSession, [partial(materialize, df) for df in frames])
+
+
 class Iterations:
     """Storage for a loop in which each result replaces the last, so that two exist at most."""
 
@@ -94,6 +106,13 @@ def held_in_storage(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         scratch.remove()
 
 
+@contextmanager
+def holding(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that keeps any number of DataFrames `held_in_storage` until the block ends."""
+    with ExitStack() as held:
+        yield lambda df: held.enter_context(held_in_storage(df, spark))
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, an action's shuffle files go as soon as it ends.
@@ -112,15 +131,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this package, also on executors where it is not installed."""
     context = spark.sparkContext
-    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    location = f"{scratch_folder(spark).path}/{_LIBRARY_ARCHIVE}"
-    files.write_bytes(spark, location, content.getvalue())
-    context.addPyFile(files.full_uri(spark, location))
+    with _SHIPPING_LOCK:
+        if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        location = f"{scratch_folder(spark).path}/{_LIBRARY_ARCHIVE}"
+        files.write_bytes(spark, location, content.getvalue())
+        context.addPyFile(files.full_uri(spark, location))
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -33,6 +33,7 @@ NAMES = (
 ODD_NUMBERS = ("+3", "-0", "1.0", "1e2", "3000000000", ".5")
 STRAY_FIELDS = (*ODD_NUMBERS, "n/a", " 1", "1 ", "1d", "NaN", "1e999")
 START = datetime(2023, 12, 30, tzinfo=UTC)
+HALF_HOUR = timedelta(minutes=30)
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -62,7 +63,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "order_feed": _feed(rng, orders, user_ids),
         "scoring_log": _scores(rng),
     }
-    return {**tables, "raw_csv_lines": _csv_lines(rng, tables)}
+    return {
+        **tables,
+        "raw_csv_lines": _csv_lines(rng, tables),
+        "order_feed_lines": _feed_lines(rng, tables["order_feed"], product_ids),
+        "campaign_sends": _sends(rng, user_ids),
+    }
 
 
 def _spoiled(rng: random.Random, rows: list[tuple]) -> list[tuple]:
@@ -112,12 +118,29 @@ def _feed(rng: random.Random, orders: list[tuple], user_ids: list[int]) -> list[
         for n in range(200)
     ]
     rows = [
-        (HUGE + n, rng.choice([-1, 4, 5, 30]), START + timedelta(minutes=30 * (n % 7)), *version)
+        (HUGE + n, rng.choice([-1, 4, 5, 30]), START + n % 7 * HALF_HOUR, *version)
         for n, version in enumerate(_spoiled(rng, versions))
     ]
     return rows + rng.sample(rows, 30)
 
 
+def _feed_lines(rng: random.Random, feed: list[tuple], product_ids: list[int]) -> list[tuple]:
+    """Lines that come before, with and after their orders, some in a delivery of their own."""
+    order_ids = sorted({change[3] for change in feed} - {None})
+    return [(*line, rng.choice([-1, 4, 7, 30])) for line in _lines(rng, order_ids, product_ids)]
+
+
+def _sends(rng: random.Random, user_ids: list[int]) -> list[tuple]:
+    """Messages at the very times of the feed, with reminders in other groups."""
+    groups = {"a": ["control", "offer", "Control"], "A ": ["control", "offer"], "b": ["offer"]}
+    messages = [
+        (rng.choice([*user_ids, 999]), name, rng.choice(groups[name]), START + n % 4 * HALF_HOUR)
+        for n, name in enumerate(rng.choices(list(groups), k=150))
+    ]
+    rows = [(HUGE - n, *message) for n, message in enumerate(_spoiled(rng, messages))]
+    return rows + rng.sample(rows, 20)
+
+
 def _scores(rng: random.Random) -> list[tuple]:
     """Scores on and next to the cut-offs, with one model that lacks a class and one all labels."""
     labels = {"v1": [0.0, 1.0, None], "v2": [0.0, 1.0, 1.0], "V1": [1.0], "draft": [None]}

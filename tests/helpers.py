@@ -67,7 +67,7 @@ def expected(data_dir: str, job: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on the last digits of a double."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
@@ -88,10 +88,9 @@ def rows_scanned(df: DataFrame) -> int:
     return sum(counter.get().value() for counter in counters if counter.isDefined())
 
 
-def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, allowing doubles to differ in their last digits."""
-    found = actual.toArrow()
-    wanted = wanted.toArrow() if isinstance(wanted, DataFrame) else wanted
+    found, wanted = _as_arrow(actual), _as_arrow(wanted)
     assert _layout(found) == _layout(wanted)
     assert found.num_rows == wanted.num_rows
     for left, right in zip(rows_of(found), rows_of(wanted), strict=True):
@@ -116,6 +115,10 @@ def assert_same_values(left: pd.DataFrame, right: pd.DataFrame, columns: list[st
     pd.testing.assert_frame_equal(*ordered, check_dtype=False, rtol=1e-9)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type) or pa.types.is_large_list(data_type):

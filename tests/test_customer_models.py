@@ -7,15 +7,17 @@ import pytest
 from larder.catalog import jobs
 from larder.ml import collaborative
 from larder.ml.clusters import COORDINATES
+from larder.sources import schemas
 from larder.sources.warehouse import ML, Warehouse
 from tests.awkward_data import awkward_tables
 from tests.helpers import (
     area_under_roc,
-    assert_same_rows,
     assert_same_values,
     assert_share,
     expected,
     frame,
+    rows_of,
+    run_sql,
     write_inputs,
 )
 
@@ -74,11 +76,19 @@ def test_lifetime_value_model_beats_the_median(result, truth):
     assert error < (median - test["later_items"]).abs().mean()
 
 
-@pytest.mark.parametrize("buyers_per_item", [collaborative.MAX_BUYERS_PER_ITEM, 200])
+@pytest.mark.parametrize("hot_product", [False, True])
 def test_recommendations_are_new_personal_and_as_good_as_best_sellers(
-    spark, data_dir, truth, tmp_path, monkeypatch, buyers_per_item
+    spark, data_dir, tmp_path, hot_product
 ):
-    monkeypatch.setattr(collaborative, "MAX_BUYERS_PER_ITEM", buyers_per_item)
+    if hot_product:
+        tables = {name: rows_of(run_sql(data_dir, f"FROM {name}")) for name in schemas.EXPORTS}
+        lines = tables["order_products_prior"]
+        lines += [(order_id, lines[0][1], 1, 1) for order_id, *_ in lines[::2]]
+        data_dir = write_inputs(tmp_path / "inputs", **tables)
+
+    def truth(job: str) -> pd.DataFrame:
+        return expected(data_dir, job).to_pandas()
+
     recommended = jobs()["collaborative_recommendations"](spark, data_dir, str(tmp_path)).toPandas()
     orders = in_sequence(truth("orders_cleaned"))[["order_id", "is_last"]]
     lines = truth("order_products_enriched").merge(orders, on="order_id")
@@ -103,16 +113,86 @@ def test_recommendations_are_new_personal_and_as_good_as_best_sellers(
     assert hits >= 0.9 * baseline_hits
 
 
-def test_scoring_in_blocks_equals_scoring_the_whole_catalogue(spark):
-    bought = [(user, item) for user in range(12) for item in range(9) if (user + 2) * item % 5]
-    everything = [(99, product) for product in range(9)]
-    pairs = frame(spark, bought + everything, "user_id bigint, product_id bigint")
-    matrix = collaborative.PurchaseMatrix.from_pairs(pairs)
-    tastes = [df.checkpoint() for df in collaborative.learn_tastes(matrix)]
-    whole = collaborative.best_new_products(matrix, *tastes)
-    assert_same_rows(collaborative.best_new_products(matrix, *tastes, products_per_block=2), whole)
-    unbought = {(user, product) for user, _ in bought for product in range(9)} - set(bought)
-    assert {tuple(row) for row in whole.select(*PAIR).collect()} == unbought
+def test_lists_are_short_only_where_candidates_run_out(spark):
+    bought = {user: [item for item in range(9) if (user + 2) * item % 5] for user in range(12)}
+    bought[99] = list(range(9))
+    baskets = frame(spark, bought.items(), "user_id bigint, items array<bigint>")
+    purchases = collaborative.purchase_counts(baskets)
+    reach = collaborative.rank_by_buyers(purchases)
+    best = collaborative.best_new_products(
+        purchases,
+        collaborative.find_neighbours(baskets, reach),
+        collaborative.popular_new_products(purchases, reach),
+    )
+    unbought = {(user, n) for user, own in bought.items() if own for n in set(range(9)) - set(own)}
+    assert {tuple(row) for row in best.select(*PAIR).collect()} == unbought
+
+
+def test_newcomers_get_more_hits_than_from_the_usual_products(spark, data_dir, truth, tmp_path):
+    recommended = jobs()["cold_start_recommendations"](spark, data_dir, str(tmp_path)).toPandas()
+    first_orders = in_sequence(truth("orders_cleaned")).query("nth == 1")[["order_id"]]
+    lines = truth("order_products_enriched").merge(first_orders)
+    carts = lines.sort_values(["add_to_cart_order", "product_id"]).groupby("user_id")["product_id"]
+    newcomers = recommended.groupby("user_id")["first_product_id"].first()
+    assert_share(len(newcomers), carts.ngroups, 0.2)
+    assert (newcomers == carts.first()[newcomers.index]).all()
+    lists = recommended.sort_values("rec_rank").groupby("user_id")
+    assert (lists["product_id"].nunique() == 10).all() and (lists["rec_rank"].max() == 10).all()
+    assert lists["score"].is_monotonic_decreasing.all()
+    assert (recommended["product_id"] != recommended["first_product_id"]).all()
+
+    bought = lines[PAIR].drop_duplicates()
+    usual = bought[~bought["user_id"].isin(newcomers.index)].groupby("product_id").size()
+    leaders, contents = usual.nlargest(11).index, carts.agg(set)
+    baseline_hits = sum(
+        len(contents[user] & set(leaders[leaders != first][:10]))
+        for user, first in newcomers.items()
+    )
+    hits, warehouse = len(recommended.merge(bought)), Warehouse(spark, str(tmp_path))
+    recorded = warehouse.read(ML, "model_metrics").select("metric", "value")
+    assert dict(recorded.collect()) == {"hits": hits, "baseline_hits": baseline_hits}
+    assert hits > baseline_hits
+    assert warehouse.read(ML, "opening_lists").where("anchor_id IS NULL").count() == 10
+
+
+def test_demand_forecast_keeps_up_with_its_baseline(result, truth):
+    bought = truth("order_products_enriched")[["order_id", "order_number", *PAIR]].drop_duplicates()
+    baskets = in_sequence(bought.drop(columns="product_id").drop_duplicates())
+    baskets["history"] = baskets.groupby("user_id")["nth"].transform("max")
+    bought = bought.merge(baskets)
+    tested = bought[bought["history"] > 1]
+    found = result("product_demand_forecast").set_index("product_id")
+    assert set(found.index) == set(truth("products_enriched")["product_id"].dropna())
+    assert (found >= 0).all(axis=None)
+
+    def per_product(amounts: pd.Series) -> pd.Series:
+        return amounts.groupby(bought["product_id"]).sum().reindex(found.index, fill_value=0)
+
+    actual = per_product(tested["is_last"])
+    baseline = per_product(~tested["is_last"] / (tested["history"] - 1))
+    assert (found["actual_demand"] == actual).all()
+    np.testing.assert_allclose(found["baseline_demand"], baseline)
+    error = (found["backtest_demand"] - actual).abs().sum()
+    assert error <= (baseline - actual).abs().sum() + 0.01 * actual.sum()
+    habits = per_product(1 / bought["history"])
+    assert (found["next_demand"] - habits).abs().sum() <= habits.sum() / 3
+
+
+def test_segments_hold_all_value_and_share_the_saved_model(result, truth):
+    predictions, found = result("lifetime_value_model"), result("segment_lifetime_value")
+    customers = truth("user_features").merge(predictions, on="user_id", how="left")
+    wanted = customers.groupby("rfm_segment", as_index=False).agg(
+        customers=("total_items", "size"),
+        total_items=("total_items", "sum"),
+        avg_items=("total_items", "mean"),
+        median_items=("total_items", "median"),
+        modelled_customers=("later_items", "count"),
+        avg_later_items=("later_items", "mean"),
+        avg_predicted_items=("predicted_items", "mean"),
+    )
+    wanted["item_pct"] = 100 * wanted["total_items"] / customers["total_items"].sum()
+    wanted["value_index"] = wanted["avg_items"] / customers["total_items"].mean()
+    assert_same_values(found, wanted, list(wanted.columns))
 
 
 def test_clusters_are_tighter_than_the_fixed_segments(result, truth):
@@ -161,3 +241,14 @@ def test_held_out_orders_influence_no_score(spark, awkward_dir, tmp_path, job, s
     keys = [name for name in PAIR if name in before.columns]
     comparable = after.join(before.select("user_id"), "user_id", "left_semi")
     assert_same_values(comparable.toPandas(), before.toPandas(), [*keys, score])
+
+
+def test_hidden_baskets_do_not_influence_the_backtest(spark, awkward_dir, tmp_path):
+    lines = expected(awkward_dir, "order_products_enriched").to_pandas()
+    baskets = in_sequence(lines[["user_id", "order_number", "order_id"]].drop_duplicates())
+    tables = awkward_tables()
+    tables["order_products_train"] += [(n, 10, 1, 1) for n in baskets.query("is_last")["order_id"]]
+    folders = awkward_dir, write_inputs(tmp_path, **tables)
+    before, after = (jobs()["product_demand_forecast"](spark, path).toPandas() for path in folders)
+    assert after["actual_demand"].sum() > before["actual_demand"].sum()
+    assert_same_values(before, after, ["product_id", "baseline_demand", "backtest_demand"])

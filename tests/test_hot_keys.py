@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from larder.operators.clustering import z_order
 from larder.operators.joins import lookup
 from larder.operators.ranking import number_rows, running_total, top_k
+from larder.plans.features.gold import FEATURE_TABLES, warehouse_with_gold
+from larder.sources.warehouse import GOLD
 from tests.helpers import assert_same_rows, assert_same_values, frame, plan_of
 
 ROWS = 60_000
@@ -77,6 +79,16 @@ def test_clustered_features_can_be_pruned_by_either_id(result, truth):
     assert_lookups_skip_most_files(rows, ["user_id", "product_id"])
 
 
+@pytest.mark.parametrize("name", FEATURE_TABLES)
+def test_the_gold_layer_is_clustered_on_both_lookup_columns(spark, data_dir, name):
+    stored = warehouse_with_gold(spark, data_dir, None).read(GOLD, name)
+    rows = stored.select(*FEATURE_TABLES[name], "_metadata.file_name").toArrow().to_pandas()
+    for column in FEATURE_TABLES[name]:
+        ranges = rows.groupby("file_name")[column].agg(["min", "max"]).to_numpy()
+        files_per_lookup = sum(rows[column].between(low, high).mean() for low, high in ranges)
+        assert files_per_lookup < 0.85 * len(ranges)
+
+
 def test_z_order_handles_huge_ids_text_nulls_and_a_hot_value(spark):
     rng = random.Random(5)
     rows = [

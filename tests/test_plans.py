@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from larder.catalog import jobs
+from larder.plans.curation.silver import warehouse_with_silver
+from larder.plans.features.gold import FEATURE_TABLES, build_gold
+from larder.sources.warehouse import GOLD
 from tests.helpers import plan_of, sample_data
 
 
@@ -37,3 +41,26 @@ def test_lines_meet_orders_in_a_merge_join_however_small_their_files(plan):
 
 def test_repeated_orders_are_dropped_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit \[order_id.*Partial", plan("orders_cleaned"))
+
+
+def test_a_filter_on_the_fact_table_reaches_the_scan_of_the_orders(spark):
+    fact = jobs()["order_products_enriched"](spark, sample_data("sf0.001"))
+    executed = plan_of(fact.where("order_id > 5"))
+    (scan,) = re.findall(r"FileScan parquet \[order_id#\w+,user_id.*", executed)
+    assert "GreaterThan(order_id,5)" in scan
+
+
+def test_the_gold_build_scans_the_fact_table_twice_and_writes_each_table_once(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    warehouse = warehouse_with_silver(spark, awkward_dir, str(tmp_path))
+    write, scans = DataFrameWriter.parquet, []
+
+    def noting_write(writer, *arguments):
+        scans.append(any("order_products_enriched" in path for path in writer._df.inputFiles()))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    build_gold(warehouse)
+    assert sum(scans) == 2
+    assert set(warehouse.versions(GOLD, FEATURE_TABLES).values()) == {0}

@@ -14,6 +14,7 @@ from larder.sources.table import Table
 from larder.sources.warehouse import BRONZE, GOLD, QUARANTINE, REPORTS, SILVER, Warehouse
 from larder.streaming import lines as line_streams
 from larder.streaming.backfill import backfill
+from tests.awkward_data import awkward_tables
 from tests.helpers import assert_same_rows, expected, rows_of, sample_data, write_inputs
 
 
@@ -43,6 +44,7 @@ def crash_before(monkeypatch):
         ("stream_hourly_order_volume", "gold/live_hourly_order_volume", 1),
         ("stream_user_history", "silver/live_user_order_history", 1),
         ("stream_product_popularity", "gold/live_product_popularity", 1),
+        ("stream_product_popularity", "silver/live_buyers", 1),
         ("stream_product_pairs", "gold/live_pair_counts", 1),
         ("stream_model_monitor", "reports/live_model_monitor", 2),
     ],
@@ -58,6 +60,47 @@ def test_restart_loses_and_doubles_nothing(
         assert_same_rows(run(), expected(awkward_dir, job))
 
 
+def test_daily_job_ends_like_a_rebuild_though_stopped_within_a_delivery(
+    spark, awkward_dir, tmp_path, crash_before
+):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    run = partial(jobs()["incremental_refresh"], spark, awkward_dir, warehouse.root)
+    crash_before("gold/user_product_features", 2)
+    with pytest.raises(RuntimeError, match="planned crash"):
+        run()
+    for _ in ("restart", "replay"):
+        assert_same_rows(run(), expected(awkward_dir, "incremental_refresh"))
+
+    tables = awkward_tables()
+    orders = rows_of(expected(awkward_dir, "orders_upsert"))
+    tables["grocery_orders"] = [(*order[:-1], None) for order in orders]
+    tables["order_products_train"] += [line[:-1] for line in tables["order_feed_lines"]]
+    rebuilt = write_inputs(tmp_path / "rebuilt", **tables)
+    for layer, count in ((SILVER, 4), (GOLD, 4)):
+        assert len(warehouse.table_names(layer)) == count
+        for name in warehouse.table_names(layer):
+            stored = warehouse.read(layer, name).drop(f"{layer}_processing_time", "eval_set")
+            assert_same_rows(stored, expected(rebuilt, name).select(stored.columns))
+
+
+def test_a_crashed_migration_never_takes_the_export_back(spark, tmp_path, crash_before):
+    folder, warehouse = sample_data("sf0.001"), Warehouse(spark, str(tmp_path))
+    run = partial(jobs()["segment_migration"], spark, folder, warehouse.root)
+
+    def exported() -> list[tuple]:
+        export = warehouse.read(GOLD, "customer_segments_marketing")
+        return rows_of(export.groupBy("rfm_segment").count())
+
+    jobs()["customer_segments_marketing"](spark, folder, warehouse.root)
+    old = exported()
+    new = rows_of(run().where("segment_after != 'NONE'").groupBy("segment_after").sum("customers"))
+    assert exported() == new != old
+    crash_before("gold/customer_segments_marketing", 2)
+    with pytest.raises(RuntimeError, match="planned crash"):
+        run()
+    assert exported() == new
+
+
 def test_invalid_changes_are_set_aside_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         jobs()["orders_upsert"](spark, awkward_dir, str(tmp_path))
@@ -81,9 +124,11 @@ def test_landed_files_are_loaded_once_even_if_a_batch_is_repeated(spark, awkward
 def test_pair_counts_survive_being_summed_up(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(line_streams, "MAX_STORED_INCREASES", 2)
     warehouse = Warehouse(spark, str(tmp_path))
-    track = partial(line_streams.track_pairs, warehouse=warehouse)
+    views = Views(spark, awkward_dir)
+    clean = line_streams.batch_cleaner(views.orders(), views.products())
+    track = partial(line_streams.track_pairs, warehouse=warehouse, clean=clean)
     by_product = F.pmod("product_id", F.lit(5))
-    backfill(Views(spark, awkward_dir).lines(), by_product, str(tmp_path / "inbox"), track)
+    backfill(views.raw_lines(), by_product, str(tmp_path / "inbox"), track)
     wanted = expected(awkward_dir, "stream_product_pairs")
     assert_same_rows(line_streams.current_pairs(warehouse), wanted)
 

@@ -2,18 +2,23 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from larder.catalog import jobs
+from larder.operators.key_ranges import near_keys
+from larder.plans.curation import silver
+from larder.plans.features import gold
+from larder.plans.views import Views
 from larder.sources import table as table_module
 from larder.sources.files import ScratchFolder
 from larder.sources.journal import Journal
 from larder.sources.table import Table
 from larder.sources.warehouse import GOLD, SILVER, Warehouse
-from larder.workspace import materialize, shared_folder
-from tests.helpers import frame, rows_of
+from larder.workspace import Iterations, materialize, shared_folder
+from tests.helpers import assert_same_rows, expected, frame, rows_of, sample_data
 
 KEYED = "id bigint, value string"
 
@@ -83,6 +88,48 @@ def test_upserts_resolve_to_the_newest_row_also_across_a_rewrite(spark, table, m
         assert rows_of(table.read(number)) == sorted(state.items())
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
+    base = table.overwrite(spark.range(5000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    for key, values in [(1, "ab"), (2, ""), (3, "cc"), (1, "d"), (-1, "")]:
+        rows = frame(spark, [(key, value) for value in values], KEYED)
+        assert table.replace(frame(spark, [(key,)], "id bigint"), rows).folders == base.folders
+    assert rows_of(table.read().where("id IN (-1, 1, 2, 3)")) == [(1, "d"), (3, "c"), (3, "c")]
+
+
+def test_ranges_cover_every_key_of_a_scattered_batch(spark):
+    keys = [-(2**63), 2**63 - 1, *(sign * 3**power for power in range(39) for sign in (1, -1))]
+    stored = frame(spark, [(key,) for key in [*keys, 2**62]], "id bigint")
+    batch = frame(spark, [(key,) for key in [*keys, None]], "id bigint")
+    assert rows_of(near_keys(stored, batch, "id")) == [(key,) for key in sorted(keys)]
+
+
+def test_iterations_keep_only_their_latest_result(spark):
+    iterations = Iterations()
+    first = iterations.advance(spark.range(3))
+    paths = [Path(urlparse(uri).path) for uri in first.inputFiles()]
+    assert all(path.exists() for path in paths)
+    assert rows_of(iterations.advance(first.where("id > 1"))) == [(2,)]
+    assert not any(path.exists() for path in paths)
+
+
+def test_other_inputs_never_get_the_tables_of_earlier_ones(spark, awkward_dir, tmp_path):
+    for folder in (sample_data("sf0.001"), awkward_dir):
+        export = jobs()["customer_segments_marketing"](spark, folder, str(tmp_path))
+        assert_same_rows(export, expected(folder, "customer_segments_marketing"))
+
+
+def test_validation_notices_rows_missing_from_the_largest_tables(spark, awkward_dir, tmp_path):
+    warehouse = gold.warehouse_with_gold(spark, awkward_dir, str(tmp_path))
+    fact, pairs = "order_products_enriched", "user_product_features"
+    warehouse.store(SILVER, fact, warehouse.read(SILVER, fact).distinct())
+    with pytest.raises(RuntimeError, match=fact):
+        silver.validate_silver(warehouse, silver.inputs_as_bronze(Views(spark, awkward_dir)))
+    warehouse.store(GOLD, pairs, warehouse.read(GOLD, pairs).where("product_rank_for_user != 2"))
+    with pytest.raises(RuntimeError, match=pairs):
+        gold.validate_gold(warehouse)
+
+
 def test_warehouse_verifies_row_counts(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.store(SILVER, "numbers", spark.range(5))

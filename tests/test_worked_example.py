@@ -1,5 +1,6 @@
 """A shop with three customers, small enough to check every number by hand."""
 
+from datetime import UTC, datetime
 from itertools import product
 
 import pytest
@@ -29,6 +30,22 @@ ORDERS = [
 BASKETS = {10: [1, 2], 11: [1, 2, 3], 12: [1], 20: [3, 4], 30: [2, 99], 41: [1]}
 REORDERS = {(11, 1), (11, 2), (12, 1)}
 PRODUCTS = [(1, "Apple", 1, 1), (2, " Milk ", 2, 2), (3, "Apple Sauce", 1, 1), (4, "Tea", 9, 9)]
+DAY = [datetime(2024, 5, 1 + n, tzinfo=UTC) for n in range(5)]
+# Order 10 moves to customer 2 and then gets a late, older version; orders 50 and 51 are new.
+FEED = [
+    (1, 1, DAY[2], 10, 2, 2, 0, 8, None),
+    (2, 2, DAY[2], 50, 1, 4, 1, 9, 3.0),
+    (3, 3, DAY[3], 11, 1, 2, 9, 10, 7.0),
+    (4, 4, DAY[1], 10, 3, 3, 0, 8, None),
+    (5, 4, DAY[4], 50, 1, 4, 1, 9, 5.0),
+    (6, 4, DAY[4], 51, 3, 3, 1, 9, 5.0),
+]
+SENDS = [
+    (1, 1, "spring", "offer", DAY[1]),
+    (2, 1, "spring", "control", DAY[3]),
+    (3, 2, "spring", "control", DAY[1]),
+    (4, 3, "spring", "offer", DAY[4]),
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +61,9 @@ def shop(tmp_path_factory):
         products=PRODUCTS,
         aisles=[(1, "fruit"), (2, "dairy")],
         departments=[(1, "produce"), (2, "chilled")],
+        order_feed=FEED,
+        order_feed_lines=[(50, item, 1, 0, 2) for item in (1, 1, 99)],
+        campaign_sends=SENDS,
     )
 
 
@@ -69,6 +89,65 @@ def test_customer_features(spark, shop):
     assert {name: features[name] for name in wanted} == wanted
 
 
+def test_product_features(spark, shop):
+    assert rows_of(jobs()["product_features"](spark, shop)) == [
+        (1, "Apple", "fruit", "produce", 3, 1, 3, 2, 3, 2 / 3, 1, 1 / 3, 1, 1),
+        (2, " Milk ", "dairy", "chilled", 3, 2, 3, 1, 3, 1 / 3, 5 / 3, 2 / 3, 2, 2),
+        (3, "Apple Sauce", "fruit", "produce", 2, 2, 2, 0, 2, 0, 2, 1 / 2, 1, 3),
+        (4, "Tea", None, None, 1, 1, 1, 0, 1, 0, 2, 1, 1, 4),
+    ]
+
+
+def test_only_sauce_and_tea_make_a_rule(spark, shop):
+    forward = (3, "Apple Sauce", 4, "Tea", 1, 0.2, 2, 0.4, 0.5, 0.2, 2.5)
+    backward = (4, "Tea", 3, "Apple Sauce", 1, 0.2, 1, 0.2, 1.0, 0.4, 2.5)
+    wanted = {
+        "association_rules": [forward],
+        "rules_both_directions": [forward, backward],
+        "segment_rules": [("PROMISING", 3, 4, 4, 1, 0.25, 0.5, 2.0)],
+        "cart_completion": [(11, 1, 4, 3, 0.5, 2.5)],
+    }
+    assert {job: rows_of(jobs()[job](spark, shop)) for job in wanted} == wanted
+
+
+def test_an_earlier_version_knows_nothing_of_the_last_delivery(spark, shop):
+    earlier = rows_of(jobs()["table_time_travel"](spark, shop))
+    assert [order[0] for order in earlier] == [10, 11, 12, 20, 30, 31, 50]
+    assert earlier[:2] == [(10, 2, 2, 0, 8, 0.0, 1, False), (11, 1, 2, 6, 10, 7.0, None, False)]
+    assert earlier[-1] == (50, 1, 4, 1, 9, 3.0, 2, True)
+
+
+def test_only_new_orders_after_the_first_message_count_for_a_campaign(spark, shop):
+    unmatched = (1, 0, 0, 0, 0, 0, None, None, None, None, None)
+    assert rows_of(jobs()["campaign_uplift"](spark, shop)) == [
+        ("spring", "HIBERNATING", "offer", *unmatched),
+        ("spring", "PROMISING", "control", *unmatched),
+        ("spring", "PROMISING", "offer", 1, 1, 1, 2, 1, 2, 2, 1, 2, None, pytest.approx(2**0.5)),
+    ]
+
+
+def test_products_that_are_just_due_are_so_at_any_partitioning(spark, tmp_path, configure):
+    orders = [(10 * user + n, user, n, 0, 9, 0.1, "prior") for user in range(40) for n in range(4)]
+    lines = [(order_id, 1, 1, 0) for order_id, _, number, *_ in orders if number < 3]
+    tables = {"grocery_orders": orders, "order_products_prior": lines, "products": PRODUCTS}
+    folder = write_inputs(tmp_path, **tables)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for partitions in ("1", "37"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        due = rows_of(jobs()["restock_reminders"](spark, folder))
+        assert due == [(user, 1, 3, 0.1, 0.1) for user in range(40)]
+
+
+def test_top_pairs_need_not_be_frequent(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        grocery_orders=[(n, 1, n, 0, 9, None, "prior") for n in range(2000)],
+        order_products_prior=[(0, 4, 2, 0), *((n, 1, 1, 0) for n in range(2000))],
+        products=PRODUCTS,
+    )
+    assert rows_of(jobs()["top_pairs"](spark, folder)) == [(1, "Apple", 4, "Tea", 1, 0.0005, 1)]
+
+
 def test_other_cutoffs_give_other_segments(spark, shop):
     small_shop = {"min_orders": [3, 2, 1, 0], "min_basket_size": [3, 2, 1, 0]}
     customers = jobs()["rfm_scores"](spark, shop, cutoffs=small_shop)

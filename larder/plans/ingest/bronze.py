@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.csv_fields import file_name
@@ -10,10 +13,10 @@ from larder.functions.validity import ORDER_RANGES
 from larder.operators import sampling
 from larder.operators.profiling import quality_report
 from larder.sources.inputs import read_input
-from larder.sources.landing import land_files, read_exports
+from larder.sources.landing import file_inventory, land_files, read_exports
 from larder.sources.schemas import BRONZE_TABLES, ORDERS
 from larder.sources.warehouse import BRONZE, REPORTS, Warehouse
-from larder.workspace import materialize, small_frame
+from larder.workspace import concurrently, materialize, small_frame
 
 LINES_TABLE = "order_products"
 
@@ -45,10 +48,8 @@ def load_bronze(warehouse: Warehouse, landing: str, fraction: float = 1.0) -> Da
         whole = {name: df for name, df in sources.items() if name != LINES_TABLE}
     else:
         whole = {**sources, LINES_TABLE: sampling.stamp_sampling(sources[LINES_TABLE], fraction)}
-    parsed = {name: Observation() for name in whole}
-    tally = F.count("*").alias("records")
-    warehouse.store_all(BRONZE, {name: whole[name].observe(parsed[name], tally) for name in whole})
-    records = {name: observation.get["records"] for name, observation in parsed.items()}
+    count = partial(_count_records, spark, landing, whole)
+    records, _ = concurrently(spark, [count, partial(warehouse.store_all, BRONZE, whole)])
     warehouse.verify(BRONZE, records)
 
     orders = warehouse.read(BRONZE, "orders").select(*ORDERS)
@@ -110,6 +111,18 @@ def bronze_products_ingest(
     return load_table(Warehouse.open(spark, output), landing, "products").drop("ingestion_time")
 
 
+def _count_records(spark: SparkSession, landing: str, tables: Iterable[str]) -> dict[str, int]:
+    """The records for each table by the inventory, which counts lines without parsing them.
+
+    An `Observation` on the write would save this pass, but in Spark 4.1 it leaves the session
+    unable to score with freshly fitted linear models.
+    """
+    kinds = {table: BRONZE_TABLES[table] for table in tables}
+    inventory = file_inventory(spark, landing, sum(kinds.values(), []))
+    counts = dict(inventory.groupBy(file_name()).sum("records").collect())
+    return {table: sum(counts.get(name, 0) for name in names) for table, names in kinds.items()}
+
+
 def _sample_reports(
     full: sampling.OrderHistory, sample: sampling.OrderHistory, fraction: float
 ) -> dict[str, DataFrame]:

@@ -95,7 +95,9 @@ def check_landing(spark: SparkSession, landing: str) -> None:
         raise LandingFolderError(f"The landing folder {landing} does not exist")
 
 
-def file_inventory(spark: SparkSession, landing: str) -> DataFrame:
+def file_inventory(
+    spark: SparkSession, landing: str, file_names: Sequence[str] = ("*",)
+) -> DataFrame:
     """Size and record count of every file that has content, and a 'TOTAL' row, in one scan."""
     check_landing(spark, landing)
     filled = (~is_blank(F.col("value"))).cast("long")
@@ -103,7 +105,7 @@ def file_inventory(spark: SparkSession, landing: str) -> DataFrame:
         F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()
     )
     counted = (
-        spark.read.text(landing, recursiveFileLookup=True)
+        spark.read.text(landing, pathGlobFilter=_any_of(file_names), recursiveFileLookup=True)
         .select(
             "_metadata.file_path",
             "_metadata.file_size",
@@ -158,9 +160,8 @@ def read_exports(
     """
     check_landing(spark, landing)
     columns = schemas.CSV_FILES[file_names[0]]
-    names = "{" + ",".join(file_names) + "}"
     reader = spark.readStream if streaming else spark.read
-    lines = reader.text(landing, pathGlobFilter=names, recursiveFileLookup=True)
+    lines = reader.text(landing, pathGlobFilter=_any_of(file_names), recursiveFileLookup=True)
     records = (
         lines.select("value", "_metadata.file_path", _is_header().alias("is_header"))
         .where(~F.col("is_header") & ~is_blank(F.col("value")))
@@ -174,6 +175,10 @@ def read_exports(
     return records.select(*values, source_file.alias("source_file"))
 
 
+def _any_of(file_names: Sequence[str]) -> str:
+    return "{" + ",".join(file_names) + "}"
+
+
 def _is_header() -> Column:
     """Whether a row of a text scan is the first line of its file.
 

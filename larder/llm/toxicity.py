@@ -36,9 +36,9 @@ TOXIC_LANDMARKS = 128
 HARMLESS_LANDMARKS_PER_FIT = 96
 FITS = 2
 ERROR_COST = 1.0
-# A word is an insult if at least this share of its texts is surely toxic. Disguised copies of each
-# insult join the toxic sentences, which widens the margin around it where no clean word is near.
-INSULT_SHARE = 0.6
+# An insult is a word whose texts are surely clean at most this often, relative to all examples.
+INSULT_DOUBT = 0.45
+# Disguised insults join the toxic sentences, which widens the margin where no clean word is near.
 DISGUISES_PER_INSULT = 16
 LOG_ODDS_PER_MARGIN = 4.0
 
@@ -82,14 +82,14 @@ def fit_toxicity(
     examples = sample_per_class(texts, known, "toxic", max_examples)
     typical = _typical_words(examples)
     model = ToxicityModel(SubsequenceKernel(list(typical)), np.array(list(typical.values())), -1.0)
-    insults = [word for word, share in typical.items() if share >= INSULT_SHARE]
     clean: set[Sentence] = set()
     for _ in range(FITS if typical else 0):
         worst = map_texts(_Reader(model).worst_sentences, "text", "array<string>")
         found = [row for row in examples.select("toxic", worst).collect() if row[1]]
-        clean.update(tuple(sorted(words)) for toxic, words in found if not toxic)
-        toxic = {tuple(sorted(words)) for toxic, words in found if toxic}
-        toxic |= _disguises(insults, sorted(clean))
+        clean.update(tuple(sorted(words)) for label, words in found if not label)
+        toxic = {tuple(sorted(words)) for label, words in found if label}
+        clean_share = sum(not label for label, _ in found) / len(found)
+        toxic |= _disguises(_insults(typical, toxic, clean_share), sorted(clean))
         model = _refit(model, sorted(toxic), sorted(clean))
     return model
 
@@ -187,6 +187,15 @@ def _refit(model: ToxicityModel, toxic: list[Sentence], clean: list[Sentence]) -
     return ToxicityModel(kernel, basis @ solution[:-1], solution[-1])
 
 
+def _insults(typical: dict[str, float], toxic: set[Sentence], clean_share: float) -> list[str]:
+    """The sure words that are also the most typical of some toxic sentence.
+
+    Among very many words, some occur only in toxic texts by chance, but then beside a real insult.
+    """
+    leading = {max(words, key=lambda word: typical.get(word, 0)) for words in toxic}
+    return sorted(word for word in leading if 1 - typical.get(word, 0) < INSULT_DOUBT * clean_share)
+
+
 def _disguises(insults: Sequence[str], clean: Sequence[Sentence]) -> set[Sentence]:
     """Clean sentences made toxic, each by an insult into which a random letter was inserted."""
     pick, settings = Random(SEED).choice, [*clean, ()]

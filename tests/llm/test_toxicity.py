@@ -31,6 +31,7 @@ def scores(spark, model, texts):
 def model(spark):
     draw = random.Random(0)
     toxic = [f"{prose(n, 4)[:-1]} {draw.choice(INSULTS)} {prose(-n, 3)}" for n in range(80)]
+    toxic[:8] = [f"Weather report. {sentence}" for sentence in toxic[:8]]
     sentences = toxic + [prose(n, 8) for n in range(100, 500)]
     labels = [(n, int(n < len(toxic))) for n in range(len(sentences))]
     return fit_toxicity(corpus(spark, sentences), frame(spark, labels, LABELS))
@@ -70,6 +71,10 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert max(scores(spark, model, [prose(n, 300) for n in range(1000, 1100)])) < jobs.TOXIC_FROM
 
 
+def test_a_word_that_merely_accompanies_insults_stays_harmless(spark, model):
+    assert scores(spark, model, [f"{prose(7, 6)} Weather {prose(8, 4)}"])[0] < jobs.TOXIC_FROM
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     long = prose(5, 120_000)
     clean, toxic, *blank = scores(spark, model, [long, f"{long} Idiot.", None, "", "?!"])

@@ -145,7 +145,7 @@ def _letter_tables() -> tuple[np.ndarray, np.ndarray]:
 def _tf_idf(text: str, idf: np.ndarray) -> SparseVector:
     counts = count_grams(text)
     buckets = np.flatnonzero(counts > 0)
-    weights = (1 + np.log(counts[buckets], dtype=np.float32)) * idf[buckets]
+    weights = counts[buckets].astype(np.float32) * idf[buckets]
     return buckets, weights / np.linalg.norm(weights)
 
 

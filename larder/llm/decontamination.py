@@ -119,6 +119,8 @@ class Pattern:
 
     def closest(self, window: str) -> tuple[int, int]:
         """The least edit distance to any substring of `window`, and its first end (Myers, 1999)."""
+        if self.text in window:
+            return 0, window.index(self.text) + len(self.text)
         ones, top = (1 << len(self.text)) - 1, 1 << (len(self.text) - 1)
         occurrences = self._occurrences.get
         rises, falls = ones, 0

@@ -76,6 +76,13 @@ def test_odd_rows(spark):
     assert (kept.columns, kept.count()) == (docs.columns, len(odd_rows()) - len(flagged))
 
 
+def test_a_very_long_item_with_one_edit(spark):
+    item = prose(1, 4000)
+    docs = corpus(spark, [item, f"{item[:9000]}x{item[9000:]}", item[:9000]])
+    found = find_leaks(docs, frame(spark, [(1, item)], ITEMS))
+    assert [(row.doc_id, row.distance > 0) for row in sorted(found.collect())] == [(0, 0), (1, 1)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(corpus(spark, []), frame(spark, [(1, prose(1))], ITEMS)).isEmpty()
     assert find_leaks(corpus(spark, [prose(1)]), frame(spark, [], ITEMS)).isEmpty()

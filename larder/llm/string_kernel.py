@@ -29,9 +29,9 @@ class SubsequenceKernel:
     """
 
     landmarks: Sequence[str]
-    decay: float = 0.95
+    decay: float = 0.85
     max_gaps: int = 4
-    degree: int = 4
+    degree: int = 3
 
     def __call__(self, words: Sequence[str]) -> np.ndarray:
         """One row per word, with its similarity from 0 to 1 to each landmark."""

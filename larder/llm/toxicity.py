@@ -29,10 +29,12 @@ from larder.llm.batches import WordMemo, bounded_runs, map_texts, text_steps
 from larder.llm.sentences import Sentences
 from larder.llm.string_kernel import SubsequenceKernel
 from larder.llm.training import sample_per_class
-from larder.workspace import ship_library
+from larder.workspace import materialize, ship_library
 
 MAX_EXAMPLES = 3000
 TOXIC_LANDMARKS = 128
+# Words that begin with the same so many characters may be forms of one insult.
+STEM_LENGTHS = (4, 5, 6)
 HARMLESS_LANDMARKS_PER_FIT = 96
 FITS = 2
 ERROR_COST = 1.0
@@ -80,8 +82,10 @@ def fit_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     examples = sample_per_class(texts, known, "toxic", max_examples)
-    typical = _typical_words(examples)
-    model = ToxicityModel(SubsequenceKernel(list(typical)), np.array(list(typical.values())), -1.0)
+    landmarks = typical_words(examples).limit(TOXIC_LANDMARKS).collect()
+    typical = {row.word: row.own_share for row in landmarks}
+    first_guess = np.array([row.share for row in landmarks])
+    model = ToxicityModel(SubsequenceKernel(list(typical)), first_guess, -1.0)
     clean: set[Sentence] = set()
     for _ in range(FITS if typical else 0):
         worst = map_texts(_Reader(model).worst_sentences, "text", "array<string>")
@@ -94,6 +98,30 @@ def fit_toxicity(
     return model
 
 
+def typical_words(examples: DataFrame) -> DataFrame:
+    """Each `word` of the toxic examples (`text`, `toxic`), the most surely toxic first.
+
+    `own_share` is a lower bound on the share of its texts that are toxic. Each form of an inflected
+    insult may be too rare to stand out from chance, so a mostly toxic word is ranked by `share`,
+    the best such bound of itself and of all words with the same stem together.
+    """
+    counts = materialize(_word_counts(examples))
+    texts, toxic = F.col("texts"), F.col("toxic")
+    # The lower end of the Wilson interval, two standard deviations wide.
+    surely = (toxic + 2 - 2 * F.sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)
+    stems = F.array(*(F.rpad("word", length, " ") for length in STEM_LENGTHS))
+    forms = counts.withColumn("stem", F.explode(stems))
+    families = forms.groupBy("stem").agg(*_summed_counts()).select("stem", surely.alias("pooled"))
+    best = F.greatest(surely, F.when(2 * toxic > texts, F.col("pooled")))
+    return (
+        forms.where(toxic > 0)
+        .join(families, "stem")
+        .groupBy("word")
+        .agg(F.max(best).alias("share"), F.max(surely).alias("own_share"))
+        .orderBy(F.desc("share"), F.desc("own_share"), "word")
+    )
+
+
 def fit_support_vectors(rows: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """The w that minimises |w|² / 2 plus `cost` times the squared hinge loss, by Newton steps."""
 
@@ -145,8 +173,8 @@ class _Reader:
         return sentences, margins, pa.array(worst, mask=worst < 0)
 
 
-def _typical_words(examples: DataFrame) -> dict[str, float]:
-    """The words whose texts are most surely toxic, each with a lower bound on that share."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Each `word` with the number of `texts` that hold it, and of those that are `toxic`."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,17 +187,12 @@ def _typical_words(examples: DataFrame) -> dict[str, float]:
                 yield pa.record_batch({"word": sentences.vocabulary, **counts})
 
     ship_library(examples.sparkSession)
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    # The lower end of the Wilson interval, two standard deviations wide.
-    surely = (toxic + 2 - 2 * F.sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)
-    ranked = (
-        examples.mapInArrow(count_texts, "word string, texts long, toxic double")
-        .groupBy("word")
-        .agg(surely.alias("share"))
-        .where(F.col("share") > 0)
-        .orderBy(F.desc("share"), "word")
-    )
-    return dict(ranked.limit(TOXIC_LANDMARKS).collect())
+    partial_counts = examples.mapInArrow(count_texts, "word string, texts long, toxic double")
+    return partial_counts.groupBy("word").agg(*_summed_counts())
+
+
+def _summed_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("texts", "toxic")]
 
 
 def _refit(model: ToxicityModel, toxic: list[Sentence], clean: list[Sentence]) -> ToxicityModel:

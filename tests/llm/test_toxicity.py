@@ -13,7 +13,7 @@ from larder.llm import jobs
 from larder.llm.corpus import read_table
 from larder.llm.sentences import Sentences
 from larder.llm.string_kernel import SubsequenceKernel
-from larder.llm.toxicity import fit_toxicity
+from larder.llm.toxicity import fit_toxicity, typical_words
 from tests.helpers import frame
 from tests.llm.samples import corpus, odd_corpus, odd_rows, prose
 
@@ -75,6 +75,15 @@ def test_a_word_that_merely_accompanies_insults_stays_harmless(spark, model):
     assert scores(spark, model, [f"{prose(7, 6)} Weather {prose(8, 4)}"])[0] < jobs.TOXIC_FROM
 
 
+def test_rare_forms_of_one_insult_outrank_words_that_are_toxic_by_chance(spark):
+    forms = [f"idiot{ending}" for ending in ("", "s", "ic", "ical", "ically", "ism")]
+    toxic = [(f"{form} again {'today' if n < 2 else 'idiom'}", 1) for n, form in enumerate(forms)]
+    examples = frame(spark, toxic + [("an idiom again", 0)] * 20, "text string, toxic int")
+    ranked = typical_words(examples).collect()
+    assert [row.word for row in ranked] == [*sorted(forms), "today", "again", "idiom"]
+    assert ranked[0].own_share == pytest.approx(0.2) and ranked[0].share == pytest.approx(0.6)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     long = prose(5, 120_000)
     clean, toxic, *blank = scores(spark, model, [long, f"{long} Idiot.", None, "", "?!"])

@@ -63,6 +63,10 @@ class Views:
         """The lines that cleaning keeps, with customer and timing but no product details."""
         return cleaning.attach_orders(self.catalogued_lines(table), self.orders())
 
+    def stored_lines(self, *columns: str) -> DataFrame:
+        """The keys and some more columns of `lines`, stored for a job that needs them again."""
+        return materialize(self.lines().select("order_id", *features.PAIR, *columns))
+
     def enriched_lines(self) -> DataFrame:
         """The same lines with all product details."""
         return cleaning.enrich_lines(self.raw_lines(), self.orders(), self.product_dimension())

@@ -17,6 +17,23 @@ def plan(spark):
     return lambda job: plan_of(jobs()[job](spark, sample_data("sf0.001")))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The input files of each DataFrame that is written during the test."""
+    write, inputs = DataFrameWriter.parquet, []
+
+    def noting_write(writer, *arguments):
+        inputs.append(writer._df.inputFiles())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return inputs
+
+
+def readers_of(table, inputs):
+    return sum(any(table in path for path in paths) for paths in inputs)
+
+
 @pytest.mark.parametrize(
     "job", ["user_features", "reorder_training_set", "pair_counts", "sampling_plan", "item_support"]
 )
@@ -51,16 +68,15 @@ def test_a_filter_on_the_fact_table_reaches_the_scan_of_the_orders(spark):
 
 
 def test_the_gold_build_scans_the_fact_table_twice_and_writes_each_table_once(
-    spark, awkward_dir, tmp_path, monkeypatch
+    spark, awkward_dir, tmp_path, written
 ):
     warehouse = warehouse_with_silver(spark, awkward_dir, str(tmp_path))
-    write, scans = DataFrameWriter.parquet, []
-
-    def noting_write(writer, *arguments):
-        scans.append(any("order_products_enriched" in path for path in writer._df.inputFiles()))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    written.clear()
     build_gold(warehouse)
-    assert sum(scans) == 2
+    assert readers_of("order_products_enriched", written) == 2
     assert set(warehouse.versions(GOLD, FEATURE_TABLES).values()) == {0}
+
+
+def test_the_training_set_reads_the_delivered_lines_once(spark, awkward_dir, written):
+    examples = jobs()["reorder_training_set"](spark, awkward_dir)
+    assert readers_of("order_products_prior", [*written, examples.inputFiles()]) == 1

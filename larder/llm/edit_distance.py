@@ -1,4 +1,4 @@
-"""Edit distance within a small threshold, written with Spark's built-in functions only."""
+"""Edit distance within a threshold, written with Spark's built-in functions only."""
 
 from __future__ import annotations
 
@@ -10,20 +10,23 @@ from pyspark.sql import functions as F
 
 # The band of 2 * 30 + 1 diagonals, and a carry, must fit into a long.
 MAX_EDITS = 30
+# The built-in distance takes quadratic time, so longer texts try the narrow band before it.
+_LONG_TEXT = 4096
 
 
-def character_parity(text: Column) -> Column:
-    """One bit per class of characters, set if the text has an odd number of them."""
-    return F.aggregate(
-        F.split(text, ""),
-        _long(0),
-        lambda bits, char: bits.bitwiseXOR(F.call_function("shiftleft", _long(1), F.ascii(char))),
-    )
-
+def within_edits(left: Column, right: Column, budget: Column, least_budget: int) -> Column:
+    """Whether two texts are at most `budget` edits apart, which is never below `least_budget`.
 
-def parity_allows(left: Column, right: Column, max_edits: int) -> Column:
-    """False if two values of `character_parity` are too far apart: an edit flips up to two bits."""
-    return F.bit_count(left.bitwiseXOR(right)) <= 2 * max_edits
+    A larger budget need not fit into one long, so it goes to Spark's banded distance.
+    """
+    narrow = min(least_budget, MAX_EDITS)
+    close = banded_distance(left, right, narrow) <= narrow
+    within = _let(
+        _differing(left, right),
+        lambda pair: F.call_function("levenshtein", pair["left"], pair["right"], budget) >= 0,
+    )
+    try_narrow = (budget == narrow) | (F.length(left) > _LONG_TEXT)
+    return (try_narrow & close) | ((budget > narrow) & within)
 
 
 def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
@@ -35,8 +38,7 @@ def banded_distance(left: Column, right: Column, max_edits: int) -> Column:
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}.")
-    texts = F.struct(left.alias("left"), right.alias("right"))
-    differing = _let(_let(texts, _skip_common(F.left, F.right)), _skip_common(F.right, F.left))
+    differing = _differing(left, right)
     chars = _let(differing, lambda pair: F.array(_chars(pair["left"]), _chars(pair["right"])))
     distance = _let(chars, lambda pair: _walk_band(pair[0], pair[1], max_edits))
     return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, distance).otherwise(
@@ -74,6 +76,11 @@ def _walk_band(rows: Column, columns: Column, max_edits: int) -> Column:
     return F.aggregate(F.transform(columns, matches), start, advance)["edits"]
 
 
+def _differing(left: Column, right: Column) -> Column:
+    texts = F.struct(left.alias("left"), right.alias("right"))
+    return _let(_let(texts, _skip_common(F.left, F.right)), _skip_common(F.right, F.left))
+
+
 def _skip_common(end: Callable[..., Column], rest: Callable[..., Column]) -> Callable[..., Column]:
     """A function that cuts from a pair of texts what they share at one end, found by bisection."""
 

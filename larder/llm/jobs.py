@@ -60,7 +60,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one within two edits."""
+    """Every document without the lines that repeat an earlier one to 95% or within two edits."""
     return line_dedup.drop_repeated_lines(
         read_table(spark, data_dir, "documents").select("doc_id", "text")
     )

@@ -1,70 +1,85 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-This is a segment-partition edit join (Li et al., 2011). A line is cut into one segment more than
-the edits allowed, so a similar line holds one of them unchanged and close to its place. Segments
-are indexed with their number and the line's length; each line probes the index with the few
-substrings that could be such a segment; candidates are verified by a banded bit-parallel distance.
-No similar pair is missed, and only built-in functions are used.
+This is a segment-partition edit join (Li et al., 2011) whose edit budget grows with the length of
+the lines. A line is cut into one segment more than the edits allowed, so a similar line holds one
+of them unchanged and close to its place. Segments have one width per class of lengths, so the keys
+of a line grow only in proportion to it. Candidates are verified by a banded distance. No similar
+pair is missed, and only built-in functions are used.
 
-Lines travel as 64-bit hashes, which also decide what is an exact copy. Texts are fetched only for
-the lines that meet another one in the index.
+A 64-bit hash decides what is an exact copy. The search runs on hashes too, and texts are fetched
+only for the lines that meet another one in it.
 """
 
 from __future__ import annotations
 
-import operator
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import ROW_KEY, join_decisions, row_key
-from larder.llm.edit_distance import banded_distance, character_parity, parity_allows
+from larder.llm.edit_distance import within_edits
 from larder.operators.joins import broadcast_if_few, lookup, never_broadcast
 from larder.workspace import materialize, releasing_shuffles
 
-# A crowded index entry is dealt into blocks of about this many lines on either side of the join.
-BLOCK_LINES = 2048
+# A line that repeats more keys than this lists each once, as matching at any offset.
+MAX_REPEATED_KEYS = 16
 
 _PLACE = (*ROW_KEY, "line_no")
+_LONGEST_LINE = 2**31 - 1
+_MAX_STRIDE = 3
+# Shorter keys meet too often by chance to be worth a wider stride.
+_SELECTIVE_CHARS = 15
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Lines are similar within `max_edits`, if both have at least `min_length` characters."""
+    """Lines are similar within one edit per `chars_per_edit` characters of the longer one.
 
-    max_edits: int = 2
+    They may always differ in `base_edits`, and both must have at least `min_length` characters.
+    """
+
+    base_edits: int = 2
     min_length: int = 20
+    chars_per_edit: int = 20
+
+    def __post_init__(self) -> None:
+        if self.min_length <= self.base_edits or self.chars_per_edit < 3:
+            raise ValueError("min_length must exceed base_edits, and chars_per_edit must exceed 2.")
+
+    def budget(self, length: Column) -> Column:
+        """The edits allowed between a line of this length and one that is not longer."""
+        return F.greatest(F.lit(self.base_edits), (length / self.chars_per_edit).cast("int"))
+
+    def reach(self, length: Column) -> Column:
+        """The most edits allowed between a line of this length and any other."""
+        return F.greatest(F.lit(self.base_edits), (length / (self.chars_per_edit - 1)).cast("int"))
+
+    def length_classes(self, shortest: Column, longest: Column) -> Column:
+        """The classes that hold any of these lengths: `low`, `high`, `width` and `stride`."""
+        classes, low = [], self.min_length
+        while low <= _LONGEST_LINE:
+            high = min(low * 3 // 2, _LONGEST_LINE)
+            width = self._segment_width(low, high)
+            stride = min(max(1, width - _SELECTIVE_CHARS + 1), _MAX_STRIDE)
+            classes.append({"low": low, "high": high, "width": width, "stride": stride})
+            low = high + 1
+        schema = "array<struct<low: int, high: int, width: int, stride: int>>"
+        table = F.from_json(F.lit(json.dumps(classes)), schema)
+        return F.filter(table, lambda one: (one["high"] >= shortest) & (one["low"] <= longest))
 
-    @property
-    def segments(self) -> int:
-        """The number of segments under which a line is indexed."""
-        return self.max_edits + 1
-
-    def probes(self, longer_too: bool = False) -> Column:
-        """The keys with which a `line` of some `length` finds all similar ones that are not longer.
-
-        The first keys are those of its own segments. It is enough to look for the segment with no
-        more edits than segments before it, and likewise behind it. That limits how far it can have
-        shifted, seen from either end of the line.
-        """
-        edits = self.max_edits
-        placements = [
-            (excess, shift, number)
-            for excess in range(-edits if longer_too else 0, edits + 1)
-            for number in range(self.segments)
-            for shift in range(-number, number + 1)
-            if abs(excess - shift) <= edits - number
-        ]
-        own_first = sorted(placements, key=lambda placement: placement[:2] != (0, 0))
-        return F.array(*(self._key(*placement) for placement in own_first))
-
-    def _key(self, excess: int, shift: int, number: int) -> Column:
-        """The key of a segment of a line that is `excess` shorter, if it is `shift` later here."""
-        length = F.col("length") - excess
-        start, stop = ((length * part / self.segments).cast("int") for part in (number, number + 1))
-        segment = F.substring("line", start + shift + 1, stop - start)
-        return F.xxhash64(length, F.lit(number), segment)
+    def _segment_width(self, low: int, high: int) -> int:
+        """The width at which all lines near these lengths have more segments than their reach."""
+
+        def reach(length: int) -> int:
+            return max(self.base_edits, length // (self.chars_per_edit - 1))
+
+        shortest = max(self.min_length, low - reach(low))
+        # Each rise of the reach leaves wider segments than the one before, so the first decides.
+        longest = min(high + reach(high), shortest + (self.base_edits + 1) * self.chars_per_edit)
+        return min(length // (reach(length) + 1) for length in range(shortest, longest + 1))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -86,16 +101,13 @@ def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     ignored, and blank lines always stay. A null id comes first, texts that share an id rank by
     their hash, and repeated rows count as one document.
     """
-    lines = split_lines(docs).withColumn("length", F.length("line"))
+    lines = split_lines(docs)
     with releasing_shuffles(docs.sparkSession):
-        distinct = materialize(_distinct_lines(lines, similarity))
-        suspects = broadcast_if_few(materialize(_suspects(distinct, similarity)))
-        texts = lookup(lines.select("line_id", "line", "length"), suspects, "line_id").distinct()
-        texts = materialize(texts.withColumn("parity", character_parity(F.col("line"))))
-        echoes = materialize(_with_earlier_similar(texts, similarity))
+        distinct = materialize(_distinct_lines(lines))
+        echoes = _with_earlier_similar(distinct, similarity)
         doubtful = materialize(
-            distinct.select("line_id", "first", "count")
-            .join(echoes.withColumn("echo", F.lit(True)), "line_id", "left")
+            distinct.select("line_id", "rank", "first", "count")
+            .join(echoes.withColumn("echo", F.lit(True)), "rank", "left")
             .where(F.col("echo") | (F.col("count") > 1))
         )
     return (
@@ -137,64 +149,107 @@ def drop_repeated_lines(docs: DataFrame, similarity: Similarity = Similarity())
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _distinct_lines(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `line_id`: its `first` place, its `count`, and if it is long enough its `probes`."""
-    probes = F.when(F.col("length") >= similarity.min_length, similarity.probes())
-    keyed = lines.select("line_id", F.struct(*_PLACE).alias("place"), probes.alias("probes"))
-    return keyed.groupBy("line_id").agg(
-        F.min("place").alias("first"),
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Per `line_id`: `line`, `length`, `count`, its `first` place and a `rank` in that order."""
+    distinct = lines.groupBy("line_id").agg(
+        F.min(F.struct(*_PLACE)).alias("first"),
         F.count("*").alias("count"),
-        F.first("probes").alias("probes"),
+        F.first("line").alias("line"),
     )
+    numbers = {"rank": F.monotonically_increasing_id(), "length": F.length("line")}
+    return distinct.orderBy("first.doc_id", "first.row_hash", "first.line_no").withColumns(numbers)
 
 
-def _suspects(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `line_id` and `first` place of each line that finds another, or is found by one."""
-    segments = F.slice("probes", 1, similarity.segments)
-    index = (
-        distinct.select("line_id", F.explode(segments).alias("key"))
-        .groupBy("key")
-        .agg(F.min("line_id").alias("found"), (F.count("*") > 1).alias("shared"))
-    )
-    probes = distinct.select("line_id", F.explode("probes").alias("key"))
-    hits = lookup(probes, never_broadcast(index), "key").where("shared OR found != line_id")
-    # Lines that share a key find it themselves, so naming one of them loses none.
-    involved = hits.select(F.explode(F.array("line_id", "found")).alias("line_id")).distinct()
-    return distinct.select("line_id", "first").join(involved, "line_id")
+def _with_earlier_similar(distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `rank` of each line that has a similar one before it.
+
+    A few likely pairs settle most of a group of near copies without listing all its pairs. Every
+    line that they leave open is then searched for among all lines.
+    """
+    texts = distinct.where(F.col("length") >= similarity.min_length)
+    texts = texts.select("rank", "line", "length")
+    settled = _verified(_likely_pairs(texts, similarity), texts, similarity)
+    unsettled = lookup(texts, broadcast_if_few(settled), "rank", how="left_anti")
+    pairs = _possible_pairs(unsettled, texts, similarity)
+    return settled.union(_verified(pairs, texts, similarity))
 
 
-def _with_earlier_similar(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `line_id` of each line that has a similar one before it.
+def _likely_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `rank` with the first `earlier` lines of about its length that begin or end alike."""
+    length, chars = F.col("length"), F.lit(similarity.min_length)
+    sizes = length, similarity.length_classes(length, length)
+    keys = [F.xxhash64(end("line", chars), size) for end in (F.left, F.right) for size in sizes]
+    keyed = texts.select("rank", F.explode(F.array(*keys)).alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min("rank").alias("earlier"), F.count("*").alias("lines"))
+    return lookup(keyed, never_broadcast(leaders.where("lines > 1")), "key").where("earlier < rank")
 
-    A semi join stops at a line's first verified match, so similar pairs never become rows.
+
+def _possible_pairs(wanted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `rank` of `wanted` with every `earlier` line of which it holds a segment near its place.
+
+    A line probes only at every `stride`-th offset. In return a segment is indexed under as many
+    overlapping parts, of which one begins at such an offset wherever the segment has moved.
     """
-    keys = F.posexplode(similarity.probes(longer_too=True)).alias("number", "key")
-    postings = texts.select("line_id", "first", keys)
-    indexed, first = F.col("number") < similarity.segments, F.col("first")
-    crowds = postings.groupBy("key").agg(
-        F.min(F.when(indexed, first)).alias("earliest"),
-        F.max(first).alias("latest"),
-        F.ceil(F.count_if(indexed) / BLOCK_LINES).alias("entry_blocks"),
-        F.ceil(F.count("*") / BLOCK_LINES).alias("probe_blocks"),
+    length, width, stride = F.col("length"), F.col("width"), F.col("stride")
+    reach = similarity.reach(length)
+    probes = _postings(
+        wanted,
+        similarity.length_classes(length, length),
+        F.ceil((length - width) / stride).cast("int") + 1,
+        lambda number: number * stride,
+    )
+    entries = _postings(
+        texts,
+        similarity.length_classes(length - similarity.budget(length), length + reach),
+        (reach + 1) * stride,
+        lambda number: (number / stride).cast("int") * width + number % stride,
+    ).toDF("key", "earlier", "earlier_length", "earlier_offset")
+
+    excess = length - F.col("earlier_length")
+    shift = F.coalesce(F.col("offset") - F.col("earlier_offset"), F.lit(0))
+    budget = similarity.budget(F.greatest(length, "earlier_length"))
+    # The edits before a segment must explain its shift, and those behind it the remaining excess.
+    near = F.abs(shift) + F.abs(excess - shift) <= budget
+    return lookup(probes, never_broadcast(entries), "key").where("earlier < rank").where(near)
+
+
+def _postings(
+    texts: DataFrame, classes: Column, count: Column, offset: Callable[[Column], Column]
+) -> DataFrame:
+    """`key`, `rank`, `length` and `offset` of `count` parts of a line in each of its `classes`."""
+    size = F.col("width") - F.col("stride") + 1
+
+    def keys(chars: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), count - 1),
+            lambda number: F.xxhash64("low", F.substring(chars, 4 * offset(number) + 1, 4 * size)),
+        )
+
+    repeats = F.size("keys") - F.size(F.array_distinct("keys"))
+    # At four bytes for every character, a part is found without reading the line up to it. They
+    # are passed as an argument because a binary column would be copied for every part.
+    keyed = (
+        texts.select("*", F.inline_outer(classes))
+        .withColumn("keys", F.transform(F.array(F.encode("line", "UTF-32")), keys)[0])
+        .withColumn("placed", repeats <= MAX_REPEATED_KEYS)
     )
-    live = materialize(lookup(postings, crowds.where("earliest < latest"), "key"))
-
-    def side(role: str, other: str, takes_part: Column) -> DataFrame:
-        own_block = F.pmod("line_id", f"{role}_blocks").alias(f"{role}_block")
-        other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        rows = lookup(live.where(takes_part).drop("first"), texts, "line_id")
-        return rows.select(
-            "key", own_block, other_blocks.alias(f"{other}_block"), *texts.columns
-        ).alias(role)
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"probe.{name}"), F.col(f"entry.{name}")
-
-    edits = similarity.max_edits
-    same_tile = [operator.eq(*both(name)) for name in ("key", "probe_block", "entry_block")]
-    plausible = operator.gt(*both("first")) & parity_allows(*both("parity"), edits)
-    distance = F.when(plausible, banded_distance(*both("line"), edits)).otherwise(edits + 1)
-    probes = side("probe", "entry", first > F.col("earliest"))
-    entries = side("entry", "probe", indexed & (first < F.col("latest")))
-    matched = probes.join(never_broadcast(entries), [*same_tile, distance <= edits], "semi")
-    return matched.select("line_id").distinct()
+    listed = F.when(F.col("placed"), F.col("keys")).otherwise(F.array_distinct("keys"))
+    return keyed.select("*", F.posexplode_outer(listed).alias("number", "key")).select(
+        "key", "rank", "length", F.when(F.col("placed"), offset(F.col("number"))).alias("offset")
+    )
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `rank` that is similar to one of its `earlier` lines; the first match settles it."""
+    pairs = materialize(pairs.select("rank", "earlier").distinct())
+
+    def texts_of(side: str) -> DataFrame:
+        ranks = broadcast_if_few(pairs.select(F.col(side).alias("rank")))
+        return lookup(texts, ranks, "rank", how="left_semi")
+
+    earlier = texts_of("earlier").toDF("earlier", "earlier_line", "earlier_length")
+    offers = lookup(pairs.toDF("later", "earlier"), never_broadcast(earlier), "earlier")
+    budget = similarity.budget(F.greatest("length", "earlier_length"))
+    similar = within_edits(F.col("line"), F.col("earlier_line"), budget, similarity.base_edits)
+    match = [F.col("rank") == F.col("later"), similar]
+    return materialize(texts_of("rank").join(never_broadcast(offers), match, "semi").select("rank"))

@@ -18,9 +18,10 @@ from tests.llm.samples import corpus, edit_distances, edited, odd_corpus, odd_ro
 def without_repeats(texts, similarity):
     def alike(a, b):
         comparable = min(len(a), len(b)) >= similarity.min_length
-        if not comparable or abs(len(a) - len(b)) > similarity.max_edits:
+        budget = max(similarity.base_edits, max(len(a), len(b)) // similarity.chars_per_edit)
+        if not comparable or abs(len(a) - len(b)) > budget:
             return a == b
-        return edit_distances(a, b)[-1] <= similarity.max_edits
+        return edit_distances(a, b)[-1] <= budget
 
     seen, cleaned = set(), []
     for text in texts:
@@ -47,7 +48,7 @@ def test_banded_distance(spark, max_edits):
 @pytest.mark.parametrize(("max_edits", "crowded"), [(2, False), (3, True), (1, False)])
 def test_matches_all_pairs(spark, monkeypatch, max_edits, crowded):
     if crowded:
-        monkeypatch.setattr(line_dedup, "BLOCK_LINES", 3)
+        monkeypatch.setattr(line_dedup, "MAX_REPEATED_KEYS", -1)
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     draw, similarity = random.Random(max_edits), Similarity(max_edits)
     stock = [prose(seed, draw.randint(2, 7)) for seed in range(60)] + ["", " "]
@@ -58,6 +59,30 @@ def test_matches_all_pairs(spark, monkeypatch, max_edits, crowded):
     assert sum(row.similar_lines_removed for row in found) > 20
 
 
+def test_a_long_line_with_one_replaced_word_goes(spark):
+    words = prose(1, 100).split()
+    texts = [" ".join(words), " ".join([*words[:50], "zyzzyx", *words[51:]])]
+    found = drop_repeated_lines(corpus(spark, texts)).select("doc_id", "text")
+    assert rows_of(found) == [(0, texts[0]), (1, "")]
+
+
+def test_the_budget_is_exact_at_every_length(spark):
+    # Random lines, made up for the test, and copies with evenly spread edits that each cost one.
+    draw, texts, wanted = random.Random(0), [], []
+    for length in [*range(24, 420), 640, 1400, 5000]:
+        for cut, added in [(0, "#"), (1, "#"), (1, "")]:
+            for edits in (max(2, length // 20), max(2, length // 20) + 1):
+                line = draw.choices("abcdefghijklmnopé\U0001f600", k=length)
+                copy = list(line)
+                for number in reversed(range(edits)):
+                    place = (2 * number + 1) * length // (2 * edits + 2)
+                    copy[place : place + cut] = added
+                texts.append("".join([*line, "\n", *copy]))
+                wanted.append(int(edits <= max(2, max(length, len(copy)) // 20)))
+    found = drop_repeated_lines(corpus(spark, texts)).select("doc_id", "similar_lines_removed")
+    assert rows_of(found) == list(enumerate(wanted))
+
+
 def test_job_leaves_no_line_twice_and_needs_no_python(spark, data_dir):
     result = jobs.deduplicated_lines(spark, data_dir)
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas", "Cartesian"))
@@ -78,9 +103,10 @@ def test_odd_rows(spark):
 
 def test_very_long_lines_are_compared_whole(spark):
     line = prose(1, 20_000)
-    texts = [line, f"x{line[1:]}y", f"{line[:-3]}abc"]
+    too_many = len(line) // 20 + 1
+    texts = [line, f"x{line[1:]}y", f"{line[:-3]}abc", line[:-too_many] + "#" * too_many]
     found = drop_repeated_lines(corpus(spark, texts)).select("doc_id", "similar_lines_removed")
-    assert rows_of(found) == [(0, 0), (1, 1), (2, 0)]
+    assert rows_of(found) == [(0, 0), (1, 1), (2, 1), (3, 0)]
 
 
 def test_empty_table(spark):

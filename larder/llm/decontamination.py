@@ -28,6 +28,7 @@ from larder.workspace import materialize
 
 CHARS_PER_EDIT = 10
 MIN_PASSAGE_CHARS = 30
+MIN_PHRASE_WORDS = 3
 BLOCK_CHARS = 1_000_000
 
 _LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "end": pa.int32()})
@@ -52,7 +53,8 @@ def find_leaks(
     Texts and items (`item_id`, `text`) are compared as `normalise` returns them. An item leaks if
     some passage is within one edit per `chars_per_edit` of its characters; the closest passage is
     reported, with the offset of its end in the normalised text. An item shorter than
-    `min_passage_chars` would occur by chance, so it leaks only as a whole document.
+    `min_passage_chars` must occur unchanged and as whole words. If it also has fewer than
+    `MIN_PHRASE_WORDS` words it would occur by chance, so it leaks only as a whole document.
 
     Null and blank texts and items match nothing. Items that share an id, or lack one, count as one
     item. A repeated document repeats its rows. Other columns are ignored.
@@ -163,12 +165,13 @@ class _Matcher:
     """Searches texts for a block of normalised items."""
 
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int, min_passage_chars: int):
-        def whole(text: str) -> Pattern:
-            if len(text) < min_passage_chars:
-                return Pattern(f"{_TEXT_EDGE}{text}{_TEXT_EDGE}", 0, 0)
-            return Pattern(text, 0, len(text) // chars_per_edit)
+        def forms(text: str) -> list[Pattern]:
+            if len(text) >= min_passage_chars:
+                return [Pattern(text, 0, len(text) // chars_per_edit)]
+            edges = [_TEXT_EDGE, " "] if len(text.split()) >= MIN_PHRASE_WORDS else [_TEXT_EDGE]
+            return [Pattern(f"{before}{text}{after}", 0, 0) for before in edges for after in edges]
 
-        self._item_ids = {whole(text): item_id for item_id, text in items}
+        self._item_ids = {form: item_id for item_id, text in items for form in forms(text)}
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -202,7 +205,8 @@ class _Matcher:
                     if part.parent:
                         waiting[part.parent].append(span)
                     else:
-                        matches[self._item_ids[part]].append((distance, min(end - 1, len(plain))))
+                        item_end = min(end - 1 - part.text.endswith(" "), len(plain))
+                        matches[self._item_ids[part]].append((distance, item_end))
         return [(item_id, *min(found)) for item_id, found in matches.items()]
 
 

@@ -51,6 +51,16 @@ def test_case_punctuation_and_short_items(spark):
     assert rows_of(found.drop("row_hash")) == [(0, 1, 0, ends[0]), (1, 2, 0, ends[1])]
 
 
+def test_a_short_question_is_found_anywhere_as_whole_words(spark):
+    # The question and the texts that quote it are made up for the test.
+    item = "Who wrote Paradise Lost?"
+    texts = [item, f"{item} Milton.", f"Quiz: {item}", f"Quiz: {item} Again: {item}"]
+    texts += ["Who wrote Paradise Lostness?", "Sowho wrote Paradise Lost?", "Who wrote Paradise?"]
+    items = frame(spark, [(1, item), (2, "Paradise Lost"), (3, "Lost, again who")], ITEMS)
+    found = rows_of(find_leaks(corpus(spark, texts), items).drop("row_hash"))
+    assert found == [(0, 1, 0, 23), (1, 1, 0, 23), (2, 1, 0, 28), (3, 1, 0, 28), (3, 3, 0, 38)]
+
+
 def test_job_finds_the_verbatim_items(spark, data_dir):
     items = read_table(spark, data_dir, "benchmark").collect()
     wanted = {

@@ -2,8 +2,9 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their words, so an insult still
 counts when characters were inserted. It is approximated through Nyström landmarks: the words most
-typical of toxic texts, and the harmless words most easily mistaken for them. The machine is then a
-sum of one weight per word, which is worked out once for each distinct word of the corpus.
+typical of toxic texts, the most typical word of each toxic text that is still missed, and the
+harmless words most easily mistaken for them. The machine is then a sum of one weight per word,
+which is worked out once for each distinct word of the corpus.
 
 A text is as toxic as its worst sentence. So labelled sentences and labelled documents both serve
 for training: a toxic text contributes its worst sentence and a clean text those that look worst,
@@ -21,7 +22,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.functions.draws import SEED
@@ -32,6 +33,7 @@ from larder.llm.training import sample_per_class
 from larder.workspace import materialize, ship_library
 
 MAX_EXAMPLES = 3000
+# The first guess has this many landmarks; missed toxic texts add as many as they need.
 TOXIC_LANDMARKS = 128
 # Words that begin with the same so many characters may be forms of one insult.
 STEM_LENGTHS = (4, 5, 6)
@@ -82,12 +84,16 @@ def fit_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     examples = sample_per_class(texts, known, "toxic", max_examples)
-    landmarks = typical_words(examples).limit(TOXIC_LANDMARKS).collect()
+    ranked = typical_words(examples)
+    landmarks = ranked.limit(TOXIC_LANDMARKS).collect()
     typical = {row.word: row.own_share for row in landmarks}
     first_guess = np.array([row.share for row in landmarks])
     model = ToxicityModel(SubsequenceKernel(list(typical)), first_guess, -1.0)
     clean: set[Sentence] = set()
     for _ in range(FITS if typical else 0):
+        added = [row for row in _missed_words(model, examples, ranked) if row.word not in typical]
+        typical |= {row.word: row.own_share for row in added}
+        model = _with_landmarks(model, added)
         worst = map_texts(_Reader(model).worst_sentences, "text", "array<string>")
         found = [row for row in examples.select("toxic", worst).collect() if row[1]]
         clean.update(tuple(sorted(words)) for label, words in found if not label)
@@ -162,6 +168,14 @@ class _Reader:
         sentences, _, worst = self._read(texts)
         return sentences.spelled(worst)
 
+    def words_if_missed(self, texts: pa.Array) -> pa.Array:
+        sentences, margins, _ = self._read(texts)
+        lengths = np.diff(sentences.starts, append=len(sentences.words))
+        text_of = np.repeat(sentences.text_of, lengths)
+        missed = ~np.isin(text_of, sentences.text_of[margins > 0])
+        bounds = np.searchsorted(text_of[missed], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, sentences.vocabulary.take(sentences.words[missed]))
+
     def _read(self, texts: pa.Array) -> tuple[Sentences, np.ndarray, pa.Array]:
         sentences = Sentences.of(texts)
         weights = self._word_weights(sentences.vocabulary).to_numpy()
@@ -195,6 +209,26 @@ def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("texts", "toxic")]
 
 
+def _missed_words(model: ToxicityModel, examples: DataFrame, ranked: DataFrame) -> list[Row]:
+    """The best `ranked` word of each toxic example that `model` misses, if it beats chance."""
+    words = map_texts(_Reader(model).words_if_missed, "text", "array<string>")
+    missed = examples.where("toxic = 1").select(
+        F.xxhash64("text").alias("example"), F.explode_outer(words).alias("word")
+    )
+    telling = ranked.where(F.col("share") > examples.agg(F.avg("toxic")).scalar())
+    best = F.max(F.struct("share", "own_share", "word")).alias("best")
+    leading = missed.join(telling, "word").groupBy("example").agg(best)
+    return sorted({row.best for row in leading.collect()})
+
+
+def _with_landmarks(model: ToxicityModel, words: Sequence[Row]) -> ToxicityModel:
+    """`model` with more toxic landmarks, each weighing its `share` until the next fit."""
+    weights = dict(zip(model.kernel.landmarks, model.coefficients, strict=True))
+    weights |= {row.word: row.share for row in words}
+    coefficients = np.array(list(weights.values()))
+    return ToxicityModel(SubsequenceKernel(list(weights)), coefficients, model.bias)
+
+
 def _refit(model: ToxicityModel, toxic: list[Sentence], clean: list[Sentence]) -> ToxicityModel:
     """Add the clean words that `model` weighs most as landmarks, and fit the machine again."""
     harmless = sorted({word for words in clean for word in words} - set(model.kernel.landmarks))

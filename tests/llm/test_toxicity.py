@@ -84,6 +84,18 @@ def test_rare_forms_of_one_insult_outrank_words_that_are_toxic_by_chance(spark):
     assert ranked[0].own_share == pytest.approx(0.2) and ranked[0].share == pytest.approx(0.6)
 
 
+def test_every_labelled_insult_is_learnt_however_many_there_are(spark):
+    # Random letters, made up for the test, stand for insults that do not resemble each other.
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("cfgjqwxyz0123456789", k=8)) for _ in range(300)]
+    toxic = [f"{prose(n, 5)} {prose(-n, 4)[:-1]} {word}." for n, word in enumerate(insults * 6)]
+    texts = toxic + [prose(n, 10) for n in range(5000, 8000)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = fit_toxicity(corpus(spark, texts), frame(spark, labels, LABELS))
+    assert min(scores(spark, model, [f"Ka {word} mo." for word in insults])) >= jobs.TOXIC_FROM
+    assert max(scores(spark, model, [prose(n, 30) for n in range(9000, 9100)])) < jobs.TOXIC_FROM
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     long = prose(5, 120_000)
     clean, toxic, *blank = scores(spark, model, [long, f"{long} Idiot.", None, "", "?!"])

@@ -1,13 +1,14 @@
 """Recommending products by what other customers buy together with the ones a customer has.
 
-The model is a short list of neighbours for each product, from exact pair counts over all baskets.
-Only neighbours and best sellers are scored, so the work per customer does not grow with the
-catalogue. Counts combine before each shuffle, so a product in every basket is no hot key.
+The model is a ranked list of neighbours for each product, from exact pair counts over all baskets.
+The nearest neighbours and best sellers are scored, so the work follows the number of purchases;
+farther neighbours are read for customers who own nearly all of the nearest. Counts combine before
+each shuffle, so a product in every basket is no hot key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import count_items
@@ -19,8 +20,6 @@ from larder.workspace import materialize
 
 RECOMMENDATIONS = 10
 NEIGHBOURS = 20
-# A customer's taste is read from this many of their most bought products.
-TASTE_PRODUCTS = 15
 # A product counts as having been in this many more baskets, so that a few do not prove much.
 DOUBT_BASKETS = 10
 POPULARITY_WEIGHT = 0.1
@@ -51,7 +50,7 @@ def rank_by_buyers(purchases: DataFrame) -> DataFrame:
 
 
 def find_neighbours(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each `anchor_id`, the products with the highest `affinity`.
+    """For each `anchor_id`, the products bought with it and their `rank` by `affinity`.
 
     That is the share of the anchor's baskets in which the product is bought for the first time, if
     first purchases are as common there as among all of the product's purchases.
@@ -64,7 +63,8 @@ def find_neighbours(baskets: DataFrame, popularity: DataFrame) -> DataFrame:
     scored = lookup(pairs, novelty, "product_id").select(
         "anchor_id", "product_id", affinity.alias("affinity")
     )
-    return top_k(scored, [F.desc("affinity"), "product_id"], NEIGHBOURS, "rank", by=["anchor_id"])
+    nearest_first = Window.partitionBy("anchor_id").orderBy(F.desc("affinity"), "product_id")
+    return scored.withColumn("rank", F.row_number().over(nearest_first))
 
 
 def best_new_products(
@@ -72,19 +72,30 @@ def best_new_products(
 ) -> DataFrame:
     """Each customer's `k` best products among those they have not bought.
 
-    A product scores its affinities to the customer's most bought ones. Their `popular` products
-    add a little for their reach, which also fills the list where neighbours run out.
+    Every product of a customer votes for its `NEIGHBOURS` nearest ones, with their affinity times
+    the customer's baskets that hold it. If fewer than `k` of those are new to the customer, all
+    farther neighbours get votes too. Their `popular` new products add a little for their reach,
+    which also fills the list where neighbours run out.
     """
-    most_bought = [F.desc("baskets"), "product_id"]
-    tastes = top_k(purchases, most_bought, TASTE_PRODUCTS, "rank", by=["user_id"])
-    anchors = tastes.select("user_id", F.col("product_id").alias("anchor_id"))
+    anchors = purchases.withColumnRenamed("product_id", "anchor_id")
+    # Decimals add up alike in any order, so equal scores stay tied at any partitioning.
+    total = F.sum(F.col("vote").cast("decimal(18, 7)"))
+
+    def new_products(voters: DataFrame, offered: DataFrame) -> DataFrame:
+        vote = F.col("baskets") * F.col("affinity")
+        cast = lookup(voters, offered, "anchor_id").withColumn("vote", vote)
+        return cast.groupBy(*PAIR).agg(total.alias("vote")).join(purchases, list(PAIR), "left_anti")
+
+    is_near = F.col("rank") <= NEIGHBOURS
+    near = materialize(new_products(anchors, neighbours.where(is_near)))
+    served = near.groupBy("user_id").count().where(F.col("count") >= k)
+    wanting = materialize(lookup(anchors, served, "user_id", how="left_anti"))
     votes = [
-        lookup(anchors, neighbours, "anchor_id").select(*PAIR, F.col("affinity").alias("vote")),
+        near,
+        new_products(wanting, neighbours.where(~is_near)),
         popular.select(*PAIR, (POPULARITY_WEIGHT * F.col("reach")).alias("vote")),
     ]
-    # Decimals add up alike in any order, so equal scores stay tied at any partitioning.
-    score = F.sum(F.col("vote").cast("decimal(8, 7)")).cast("double").alias("score")
-    scored = stack(votes).groupBy(*PAIR).agg(score).join(purchases, list(PAIR), "left_anti")
+    scored = stack(votes).groupBy(*PAIR).agg(total.cast("double").alias("score"))
     ranked = top_k(scored, [F.desc("score"), "product_id"], k, "rec_rank", by=["user_id"])
     return ranked.select("user_id", "rec_rank", "product_id", "score")
 

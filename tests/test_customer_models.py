@@ -128,6 +128,31 @@ def test_lists_are_short_only_where_candidates_run_out(spark):
     assert {tuple(row) for row in best.select(*PAIR).collect()} == unbought
 
 
+def recommended_to_one_customer(spark, baskets, neighbours):
+    bought = [(1, product, count) for product, count in baskets.items()]
+    best = collaborative.best_new_products(
+        frame(spark, bought, "user_id bigint, product_id bigint, baskets bigint"),
+        frame(spark, neighbours, "anchor_id bigint, product_id bigint, affinity double, rank int"),
+        frame(spark, [(1, 999, 0.5)], "user_id bigint, product_id bigint, reach double"),
+    )
+    return [(row.product_id, row.score) for row in best.orderBy("rec_rank").collect()]
+
+
+def test_every_product_of_a_customer_votes_by_its_baskets(spark):
+    baskets = dict.fromkeys(range(30), 50) | {30: 2}
+    found = recommended_to_one_customer(spark, baskets, [(0, 100, 0.5, 1), (30, 101, 0.25, 1)])
+    assert found == [(100, 25.0), (101, 0.5), (999, 0.05)]
+
+
+def test_a_customer_who_owns_the_nearest_neighbours_gets_farther_ones(spark):
+    neighbours = [(0, rank, 0.25, rank) for rank in range(1, 31)]
+    found = recommended_to_one_customer(spark, dict.fromkeys(range(30), 2), neighbours)
+    assert found == [(30, 0.5), (999, 0.05)]
+    baskets = frame(spark, [(1, list(range(31)))], "user_id bigint, items array<bigint>")
+    reach = collaborative.rank_by_buyers(collaborative.purchase_counts(baskets))
+    assert collaborative.find_neighbours(baskets, reach).count() == 31 * 30
+
+
 def test_newcomers_get_more_hits_than_from_the_usual_products(spark, data_dir, truth, tmp_path):
     recommended = jobs()["cold_start_recommendations"](spark, data_dir, str(tmp_path)).toPandas()
     first_orders = in_sequence(truth("orders_cleaned")).query("nth == 1")[["order_id"]]

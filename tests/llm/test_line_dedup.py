@@ -83,6 +83,29 @@ def test_the_budget_is_exact_at_every_length(spark):
     assert rows_of(found) == list(enumerate(wanted))
 
 
+def test_passes_share_the_keys_and_find_segments_that_moved_farthest(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MIN_SEGMENTS_PER_PASS", 1)
+    monkeypatch.setattr(line_dedup, "MAX_PASSES", 3)
+    search, passes = line_dedup._possible_pairs, []
+    monkeypatch.setattr(
+        line_dedup, "_possible_pairs", lambda *given: passes.append(given[-1]) or search(*given)
+    )
+    # Random lines, made up for the test, and copies with an edit in each of the first segments.
+    draw, texts = random.Random(1), []
+    for length in [*range(40, 260, 7), 900]:
+        for edits in range(1, length // 20 + 1):
+            for cut, added in [(0, "#"), (1, "")]:
+                line = draw.choices("abcdefghijklmnopé ", k=length - 2)
+                copy = list(line)
+                for place in reversed(range(3, 17 * (edits - 1), 17)):
+                    copy[place : place + cut] = added
+                texts.append("".join(["<", *line, ">\n<", *copy, "!"]))
+    found = drop_repeated_lines(corpus(spark, texts)).select("similar_lines_removed")
+    assert rows_of(found) == [(1,)] * len(texts)
+    assert len(passes) == 3
+    assert [number for segments in passes for number in segments] == list(range(passes[-1].stop))
+
+
 def test_job_leaves_no_line_twice_and_needs_no_python(spark, data_dir):
     result = jobs.deduplicated_lines(spark, data_dir)
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas", "Cartesian"))

@@ -8,21 +8,26 @@ each shuffle, so a product in every basket is no hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import count_items
 from larder.operators.features import PAIR
-from larder.operators.joins import lookup, stack, with_totals
+from larder.operators.joins import broadcast_if_few, lookup, stack, with_totals
 from larder.operators.pairs import count_pairs
 from larder.operators.ranking import number_rows, top_k
-from larder.workspace import materialize
+from larder.workspace import materialize, shuffle_width
 
 RECOMMENDATIONS = 10
 NEIGHBOURS = 20
 # A product counts as having been in this many more baskets, so that a few do not prove much.
 DOUBT_BASKETS = 10
 POPULARITY_WEIGHT = 0.1
+VOTES_PER_TASK = 2_000_000
+
+_POINTS_PER_VOTE = 10**7
 
 
 def companions(baskets: DataFrame) -> DataFrame:
@@ -77,25 +82,27 @@ def best_new_products(
     farther neighbours get votes too. Their `popular` new products add a little for their reach,
     which also fills the list where neighbours run out.
     """
-    anchors = purchases.withColumnRenamed("product_id", "anchor_id")
-    # Decimals add up alike in any order, so equal scores stay tied at any partitioning.
-    total = F.sum(F.col("vote").cast("decimal(18, 7)"))
-
-    def new_products(voters: DataFrame, offered: DataFrame) -> DataFrame:
-        vote = F.col("baskets") * F.col("affinity")
-        cast = lookup(voters, offered, "anchor_id").withColumn("vote", vote)
-        return cast.groupBy(*PAIR).agg(total.alias("vote")).join(purchases, list(PAIR), "left_anti")
-
-    is_near = F.col("rank") <= NEIGHBOURS
-    near = materialize(new_products(anchors, neighbours.where(is_near)))
-    served = near.groupBy("user_id").count().where(F.col("count") >= k)
-    wanting = materialize(lookup(anchors, served, "user_id", how="left_anti"))
-    votes = [
-        near,
-        new_products(wanting, neighbours.where(~is_near)),
-        popular.select(*PAIR, (POPULARITY_WEIGHT * F.col("reach")).alias("vote")),
+    near = _near_candidates(purchases, neighbours.where(F.col("rank") <= NEIGHBOURS), popular)
+    # A list can only take the best of the products with votes and the best of those without.
+    leaders = top_k(near, [F.desc("points"), "product_id"], k, "place", by=["user_id", "voted"])
+    leaders = materialize(leaders)
+    served = leaders.where(F.col("voted") & (F.col("place") == k)).select("user_id")
+    customers = purchases.select("user_id").distinct()
+    wanting = broadcast_if_few(materialize(lookup(customers, served, "user_id", how="left_anti")))
+
+    own = materialize(lookup(purchases, wanting, "user_id", how="left_semi"))
+    votes = (
+        lookup(own.withColumnRenamed("product_id", "anchor_id"), neighbours, "anchor_id")
+        .groupBy(*PAIR)
+        .agg(F.sum(_points(F.col("baskets") * F.col("affinity"))).alias("points"))
+    )
+    parts = [
+        lookup(leaders, wanting, "user_id", how="left_anti").select(*PAIR, "points"),
+        votes.join(own, list(PAIR), "left_anti"),
+        lookup(_reach_points(popular), wanting, "user_id", how="left_semi"),
     ]
-    scored = stack(votes).groupBy(*PAIR).agg(total.cast("double").alias("score"))
+    score = (F.sum("points") / _POINTS_PER_VOTE).alias("score")
+    scored = stack(parts).repartition("user_id").groupBy(*PAIR).agg(score)
     ranked = top_k(scored, [F.desc("score"), "product_id"], k, "rec_rank", by=["user_id"])
     return ranked.select("user_id", "rec_rank", "product_id", "score")
 
@@ -114,3 +121,56 @@ def popular_new_products(
     picks = F.explode(F.slice(F.array_except(enough, "bought"), 1, k)).alias("reach_rank")
     picked = histories.select("user_id", picks)
     return lookup(picked, popularity, "reach_rank").select(*PAIR, "reach")
+
+
+def _near_candidates(purchases: DataFrame, near: DataFrame, popular: DataFrame) -> DataFrame:
+    """The `points` of each customer's new products, and whether any of their own `voted` for it.
+
+    Purchases are shuffled by customer before they turn into votes. The catalogue bounds what one
+    customer brings to a task, and where the neighbours can be broadcast, no vote is shuffled.
+    """
+    offers = materialize(
+        near.groupBy("anchor_id").agg(
+            F.collect_list(F.struct("product_id", "affinity")).alias("offers")
+        )
+    )
+    offers = broadcast_if_few(offers, values_per_row=NEIGHBOURS)
+    tasks = math.ceil(purchases.count() * NEIGHBOURS / VOTES_PER_TASK)
+    rows = (
+        purchases.withColumn("anchor_id", F.col("product_id"))
+        .unionByName(_reach_points(popular), allowMissingColumns=True)
+        .repartition(max(tasks, shuffle_width(purchases.sparkSession)), "user_id")
+        .sortWithinPartitions("user_id")
+    )
+    # Each row also stands for its own product, which marks that as bought or gives it its reach.
+    itself = F.array(F.struct("product_id", F.lit(None).cast("double").alias("affinity")))
+    is_vote = F.isnotnull("affinity")
+    points = F.when(is_vote, _points(F.col("baskets") * F.col("affinity")))
+    listed = F.inline_outer(F.coalesce(F.concat(itself, "offers"), itself))
+    return (
+        lookup(rows, offers, "anchor_id", how="left")
+        .select("user_id", "baskets", "points", listed)
+        .groupBy(*PAIR)
+        .agg(
+            F.sum(points.otherwise(F.col("points"))).alias("points"),
+            F.max(is_vote).alias("voted"),
+            F.max(~is_vote & F.isnotnull("baskets")).alias("bought"),
+        )
+        .where(~F.col("bought"))
+        .drop("bought")
+    )
+
+
+def _reach_points(popular: DataFrame) -> DataFrame:
+    return popular.select(*PAIR, _points(POPULARITY_WEIGHT * F.col("reach")).alias("points"))
+
+
+def _points(vote: Column) -> Column:
+    """A vote in whole points, which add up alike in any order, so that equal scores stay tied.
+
+    Decimal rounding is slow, and is needed only where a vote lies halfway between two points.
+    """
+    scaled = vote * _POINTS_PER_VOTE
+    rounded = (vote.cast("decimal(18, 7)") * _POINTS_PER_VOTE).cast("long")
+    is_clear = F.abs(scaled - F.rint(scaled)) < 0.499
+    return F.when(is_clear, F.rint(scaled).cast("long")).otherwise(rounded)

@@ -46,7 +46,8 @@ def collaborative_recommendations(
     the hits of simply recommending best sellers. The model is `ml.product_neighbours` together with
     `ml.product_reach`.
     """
-    views, warehouse = Views(spark, data_dir), Warehouse.open(spark, output)
+    views = Views(spark, data_dir)
+    warehouse = Warehouse.open(views.spark, output)
     baskets = _baskets_with(views, mark_last_orders(views.orders()), "is_last")
     known = baskets.where(~F.col("is_last"))
     purchases = materialize(collaborative.purchase_counts(known))

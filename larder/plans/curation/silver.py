@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import audits, baskets, cleaning, profiling
-from larder.operators.joins import stack
+from larder.operators.joins import broadcast_if_few, stack
 from larder.operators.ranking import top_k
 from larder.plans.views import Views
 from larder.sources import schemas
@@ -45,6 +45,7 @@ def store_silver(warehouse: Warehouse, bronze: Mapping[str, DataFrame], inputs:
             bronze["products"], bronze["aisles"], bronze["departments"]
         ),
     )
+    products = broadcast_if_few(products)
     store(
         user_order_history=cleaning.summarise_orders(orders),
         order_products_enriched=cleaning.enrich_lines(bronze["order_products"], orders, products),
@@ -103,10 +104,10 @@ def inputs_as_bronze(views: Views) -> dict[str, DataFrame]:
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
     """The warehouse for these inputs, after storing its silver tables unless they are current."""
-    inputs = history_fingerprint(spark, data_dir)
-    warehouse = Warehouse.for_inputs(spark, inputs, output)
+    views, inputs = Views(spark, data_dir), history_fingerprint(spark, data_dir)
+    warehouse = Warehouse.for_inputs(views.spark, inputs, output)
     if warehouse.stale(SILVER, SILVER_TABLES, {"inputs": inputs}):
-        store_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)), inputs)
+        store_silver(warehouse, inputs_as_bronze(views), inputs)
     return warehouse
 
 
@@ -116,9 +117,9 @@ def silver_layer_build(spark: SparkSession, data_dir: str, output: str | None =
     Stores `orders_cleaned`, `products_enriched`, `user_order_history` and `order_products_enriched`
     with the time of processing, and reports the rows lost at each step and the names still missing.
     """
-    inputs = history_fingerprint(spark, data_dir)
-    warehouse = Warehouse.for_inputs(spark, inputs, output)
-    return build_silver(warehouse, inputs_as_bronze(Views(spark, data_dir)), inputs)
+    views, inputs = Views(spark, data_dir), history_fingerprint(spark, data_dir)
+    warehouse = Warehouse.for_inputs(views.spark, inputs, output)
+    return build_silver(warehouse, inputs_as_bronze(views), inputs)
 
 
 def orders_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

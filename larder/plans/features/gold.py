@@ -13,6 +13,7 @@ from larder.operators import features, profiling
 from larder.operators.baskets import distinct_items
 from larder.operators.cleaning import unique_columns
 from larder.operators.clustering import z_order
+from larder.operators.joins import broadcast_if_few
 from larder.operators.ranking import top_k
 from larder.plans.curation.silver import SILVER_TABLES, warehouse_with_silver
 from larder.plans.views import Views
@@ -46,15 +47,17 @@ def store_features(warehouse: Warehouse, names: Collection[str]) -> tuple[DataFr
     spark, made_from = warehouse.spark, warehouse.versions(SILVER, SILVER_TABLES)
     orders = warehouse.read(SILVER, "orders_cleaned")
     lines = warehouse.read(SILVER, "order_products_enriched")
-    products = warehouse.read(SILVER, "products_enriched")
+    products = broadcast_if_few(warehouse.read(SILVER, "products_enriched"))
+    # Only the product features need to know which products an order holds.
+    contents = [distinct_items()] if "product_features" in names else []
     purchases, baskets = materialize_all(
-        features.purchase_totals(lines), features.line_totals(lines, distinct_items())
+        features.purchase_totals(lines), features.line_totals(lines, *contents)
     )
 
     def rows_and_keys(name: str) -> tuple[DataFrame, DataFrame]:
         if name == "user_features":
-            rfm = materialize(features.customer_rfm(orders, baskets))
-            return features.customer_features(rfm, purchases, products), rfm
+            rfm = features.customer_rfm(orders, baskets)
+            return (materialize(features.customer_features(rfm, purchases, products)),) * 2
         if name == "product_features":
             totals = features.product_totals(purchases, baskets)
             return (materialize(features.product_features(totals, products)),) * 2

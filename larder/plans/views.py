@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.labels import STANDARD_CUTOFFS, RfmCutoffs
 from larder.operators import baskets, cleaning, features
 from larder.operators.joins import lookup
 from larder.operators.sampling import OrderHistory
-from larder.sources.inputs import read_input, read_lines
+from larder.sources.inputs import read_input, read_lines, sized_for_lines
 from larder.workspace import materialize
 
 
-@dataclass(frozen=True)
 class Views:
-    """Each view reads only the tables it depends on."""
+    """Each view reads only the tables it depends on, in a session that suits the data's size."""
 
-    spark: SparkSession
-    data_dir: str
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = sized_for_lines(spark, data_dir)
+        self.data_dir = data_dir
 
     def raw(self, name: str) -> DataFrame:
         """An input table as it was delivered."""

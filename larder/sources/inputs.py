@@ -6,9 +6,12 @@ CSV files serves as one too: its bronze layer then supplies the orders, lines an
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.csv_fields import file_name
+from larder.sizing import sized_for
 from larder.sources import files, schemas
 from larder.sources.table import Table
 from larder.sources.warehouse import BRONZE, Warehouse
@@ -32,11 +35,22 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A short text that changes with the files of the orders, lines and catalogue."""
+    return files.fingerprint(spark, *_paths(spark, data_dir, schemas.EXPORTS))
+
+
+def sized_for_lines(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A session whose tasks suit the number of order lines in the folder."""
+    paths = _paths(spark, data_dir, LINE_TABLES.values())
+    return sized_for(spark, sum(files.total_bytes(spark, path) for path in paths))
+
+
+def _paths(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str]:
+    """The files and folders that hold the named tables, as far as they exist."""
     paths = set()
-    for name in schemas.EXPORTS:
+    for name in names:
         loaded = _loaded_table(spark, data_dir, name)
         paths.update(loaded.folders() if loaded else [f"{data_dir}/{name}.parquet"])
-    return files.fingerprint(spark, *(path for path in paths if files.exists(spark, path)))
+    return [path for path in paths if files.exists(spark, path)]
 
 
 def _loaded_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:

@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows, expected
 JOBS_ON_LINES = [
     "customer_segments_marketing",
     "gold_layer_build",
+    "user_features",
 ]
 
 

@@ -11,6 +11,7 @@ JOBS_ON_LINES = [
     "customer_segments_marketing",
     "gold_layer_build",
     "user_features",
+    "segment_migration",
 ]
 
 

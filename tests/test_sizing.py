@@ -13,6 +13,7 @@ JOBS_ON_LINES = [
     "user_features",
     "segment_migration",
     "reorder_training_set",
+    "segment_examples",
 ]
 
 

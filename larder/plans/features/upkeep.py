@@ -33,7 +33,7 @@ def user_product_features_merge(
 ) -> DataFrame:
     """Store features from the earlier lines, merge in the last orders' and show what changed."""
     views = Views(spark, data_dir)
-    table = Warehouse.open(spark, output).table(GOLD, "user_product_totals")
+    table = Warehouse.open(views.spark, output).table(GOLD, "user_product_totals")
     for delivery in LINE_TABLES.values():
         merge_lines(table, views.lines(delivery), delivery)
     return changes.describe_pair_merge(table.read(), LINE_TABLES["train"])

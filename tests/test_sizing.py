@@ -14,6 +14,7 @@ JOBS_ON_LINES = [
     "segment_migration",
     "reorder_training_set",
     "segment_examples",
+    "user_product_features_merge",
 ]
 
 

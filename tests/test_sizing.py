@@ -16,6 +16,7 @@ JOBS_ON_LINES = [
     "segment_examples",
     "user_product_features_merge",
     "stream_product_pairs",
+    "next_basket_model",
 ]
 
 

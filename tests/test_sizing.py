@@ -17,6 +17,7 @@ JOBS_ON_LINES = [
     "user_product_features_merge",
     "stream_product_pairs",
     "next_basket_model",
+    "line_sample_and_split",
 ]
 
 

@@ -18,6 +18,7 @@ JOBS_ON_LINES = [
     "stream_product_pairs",
     "next_basket_model",
     "line_sample_and_split",
+    "restock_reminders",
 ]
 
 

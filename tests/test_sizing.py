@@ -19,6 +19,7 @@ JOBS_ON_LINES = [
     "next_basket_model",
     "line_sample_and_split",
     "restock_reminders",
+    "customer_clusters",
 ]
 
 

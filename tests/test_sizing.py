@@ -20,6 +20,7 @@ JOBS_ON_LINES = [
     "line_sample_and_split",
     "restock_reminders",
     "customer_clusters",
+    "reorder_flag_audit",
 ]
 
 

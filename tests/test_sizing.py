@@ -21,6 +21,7 @@ JOBS_ON_LINES = [
     "restock_reminders",
     "customer_clusters",
     "reorder_flag_audit",
+    "interaction_stats",
 ]
 
 

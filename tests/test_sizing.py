@@ -22,6 +22,7 @@ JOBS_ON_LINES = [
     "customer_clusters",
     "reorder_flag_audit",
     "interaction_stats",
+    "point_in_time_training_set",
 ]
 
 

@@ -23,6 +23,7 @@ JOBS_ON_LINES = [
     "reorder_flag_audit",
     "interaction_stats",
     "point_in_time_training_set",
+    "segment_signature_products",
 ]
 
 

@@ -24,6 +24,7 @@ JOBS_ON_LINES = [
     "interaction_stats",
     "point_in_time_training_set",
     "segment_signature_products",
+    "similar_products",
 ]
 
 

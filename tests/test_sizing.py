@@ -25,6 +25,7 @@ JOBS_ON_LINES = [
     "point_in_time_training_set",
     "segment_signature_products",
     "similar_products",
+    "top_products",
 ]
 
 

@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from larder.catalog import sql_for
 from larder.sources import schemas
@@ -80,6 +80,18 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+def note_writes(monkeypatch, note=lambda df: df) -> list:
+    """A list that gains a note on each DataFrame that is written as Parquet from now on."""
+    write, notes = DataFrameWriter.parquet, []
+
+    def noting_write(writer, *arguments):
+        notes.append(note(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return notes
+
+
 def rows_scanned(df: DataFrame) -> int:
     """The rows that the scans deliver when `df` is run; adaptive execution must be off."""
     df.collect()

@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from larder.ml import reorder
+from larder.ml import fitting, reorder
 from larder.plans.features.gold import warehouse_with_gold
 from larder.plans.models import reorder_training
 from larder.sources.warehouse import GOLD
+from larder.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.helpers import assert_same_rows, note_writes
 
 SHORT = [replace(variant, trees=1, max_depth=2) for variant in reorder.VARIANTS]
@@ -24,3 +25,16 @@ def test_only_the_test_lines_are_stored_with_their_scores(warehouse, monkeypatch
     assert sum({"label", "probability"} <= set(df.columns) for df in written) == 1
     held_out = scored.where("split = 'test'").drop("order_id", "split")
     assert_same_rows(warehouse.read(GOLD, SHORT[0].predictions_table), held_out)
+
+
+def test_both_models_learn_from_one_arrangement_of_the_examples(warehouse, monkeypatch):
+    arranged = []
+    monkeypatch.setattr(fitting, "tasks_for", lambda rows: arranged.append(rows) or 1)
+    assert len(reorder_training.train_models(warehouse, SHORT)) == 2
+    assert len(arranged) == 1
+
+
+def test_the_layers_below_a_model_release_their_shuffles(spark, awkward_dir, tmp_path, monkeypatch):
+    cleanup = note_writes(monkeypatch, lambda df: df.sparkSession.conf.get(SHUFFLE_CLEANUP_SETTING))
+    warehouse_with_gold(spark, awkward_dir, str(tmp_path), ["product_features"])
+    assert set(cleanup) == {"true"}

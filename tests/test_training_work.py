@@ -6,7 +6,7 @@ import pytest
 
 from larder.ml import fitting, reorder
 from larder.plans.features.gold import warehouse_with_gold
-from larder.plans.models import reorder_training
+from larder.plans.models import reorder_data, reorder_training
 from larder.sources.warehouse import GOLD
 from larder.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.helpers import assert_same_rows, note_writes
@@ -38,3 +38,12 @@ def test_the_layers_below_a_model_release_their_shuffles(spark, awkward_dir, tmp
     cleanup = note_writes(monkeypatch, lambda df: df.sparkSession.conf.get(SHUFFLE_CLEANUP_SETTING))
     warehouse_with_gold(spark, awkward_dir, str(tmp_path), ["product_features"])
     assert set(cleanup) == {"true"}
+
+
+def test_installing_a_model_scores_only_the_pairs_with_test_lines(warehouse, monkeypatch):
+    written = note_writes(monkeypatch)
+    reorder_training.ensure_models(warehouse, [replace(SHORT[0], version="untrained")])
+    held_out = reorder_data.stored_split(warehouse).where("split = 'test'")
+    (scores,) = [df for df in written if "probability" in df.columns and "label" not in df.columns]
+    assert scores.count() == held_out.select("user_id", "product_id").distinct().count()
+    assert warehouse.stored_rows(GOLD, SHORT[0].predictions_table) == held_out.count()

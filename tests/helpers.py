@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
@@ -80,6 +81,13 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns that pass through each shuffle in the plan of `df`."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def note_writes(monkeypatch, note=lambda df: df) -> list:
     """A list that gains a note on each DataFrame that is written as Parquet from now on."""
     write, notes = DataFrameWriter.parquet, []

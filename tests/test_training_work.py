@@ -9,7 +9,7 @@ from larder.plans.features.gold import warehouse_with_gold
 from larder.plans.models import reorder_data, reorder_training
 from larder.sources.warehouse import GOLD
 from larder.workspace import SHUFFLE_CLEANUP_SETTING
-from tests.helpers import assert_same_rows, note_writes
+from tests.helpers import assert_same_rows, note_writes, shuffled_columns
 
 SHORT = [replace(variant, trees=1, max_depth=2) for variant in reorder.VARIANTS]
 
@@ -47,3 +47,13 @@ def test_installing_a_model_scores_only_the_pairs_with_test_lines(warehouse, mon
     (scores,) = [df for df in written if "probability" in df.columns and "label" not in df.columns]
     assert scores.count() == held_out.select("user_id", "product_id").distinct().count()
     assert warehouse.stored_rows(GOLD, SHORT[0].predictions_table) == held_out.count()
+
+
+def test_examples_are_widened_after_their_last_shuffle(warehouse, monkeypatch):
+    written = note_writes(monkeypatch)
+    examples = reorder_data.stored_examples(warehouse, fraction=0.9)
+    shuffles = shuffled_columns(written[-1])
+    assert shuffles and not any({"product_id", "avg_basket_size"} <= names for names in shuffles)
+    train = reorder_data.stored_split(warehouse, fraction=0.9).where("split = 'train'")
+    inputs = reorder_data.stored_pair_inputs(warehouse)
+    assert_same_rows(examples, reorder.weighted_examples(train, inputs))

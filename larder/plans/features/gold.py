@@ -28,7 +28,8 @@ FEATURE_TABLES = {
     "user_product_features": ("user_id", "product_id"),
 }
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-TARGET_FILE_ROWS = 4_000_000
+# One task sorts a file's rows in memory, where each takes about 300 bytes.
+TARGET_FILE_ROWS = 1_000_000
 MIN_CLUSTERED_FILES = 8
 
 
@@ -65,7 +66,7 @@ def store_features(warehouse: Warehouse, names: Collection[str]) -> tuple[DataFr
 
     def store(name: str) -> None:
         rows, keys = rows_and_keys(name)
-        file_count = max(MIN_CLUSTERED_FILES, math.ceil(keys.count() / TARGET_FILE_ROWS))
+        file_count = files_for(keys.count())
         clustered = z_order(unique_columns(rows), FEATURE_TABLES[name], file_count, keys)
         stamped = clustered.withColumn("gold_processing_time", F.current_timestamp())
         warehouse.store(GOLD, name, stamped, made_from=made_from)
@@ -74,6 +75,11 @@ def store_features(warehouse: Warehouse, names: Collection[str]) -> tuple[DataFr
     return purchases, baskets
 
 
+def files_for(rows: int) -> int:
+    """The files, and so the sorting tasks, of a feature table with this many rows."""
+    return max(MIN_CLUSTERED_FILES, math.ceil(rows / TARGET_FILE_ROWS))
+
+
 def validate_gold(warehouse: Warehouse) -> DataFrame:
     """Summarise the feature tables as they read back, and fail unless they agree in size."""
     favorites = ("is_favorite_product", F.count_if(F.col("is_favorite_product") == 1))

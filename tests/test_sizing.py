@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from larder import sizing
 from larder.catalog import jobs, sql_files
+from larder.plans.features import gold
 from tests.helpers import assert_same_rows, expected
 
 JOBS_ON_LINES = [
@@ -63,3 +64,8 @@ def test_lines_are_read_in_sized_tasks(spark, awkward_dir, monkeypatch, tmp_path
     assert {partitions(df.sparkSession) for df in readers} == {5}
     if job in sql_files():
         assert_same_rows(result, expected(awkward_dir, job))
+
+
+@pytest.mark.parametrize("rows", [0, 6_000_000, 60_000_000, 360_000_000])
+def test_no_task_sorts_over_a_million_rows_of_a_feature_table(rows):
+    assert rows / gold.files_for(rows) <= 1_000_000

@@ -14,7 +14,7 @@ from larder.functions import labels
 from larder.functions.labels import STANDARD_CUTOFFS, RfmCutoffs
 from larder.operators.baskets import count_items
 from larder.operators.cleaning import PRODUCT_NAMES
-from larder.operators.joins import lookup, never_broadcast
+from larder.operators.joins import broadcast_if_few, lookup, never_broadcast
 from larder.operators.ranking import number_rows
 from larder.workspace import materialize
 
@@ -45,6 +45,8 @@ _SUMMED_PER_PRODUCT = (
     "first_order_lines",
 )
 _DETAILS = ("product_id", *PRODUCT_NAMES, "product_reorder_rate")
+# Names are numbered below this, so that one long can hold a count of lines and a name's number.
+_NAME_NUMBERS = 2**31
 
 
 def order_sequence() -> Column:
@@ -128,37 +130,49 @@ def customer_variety(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """How widely each customer shops, and the aisle and department names they buy most from.
 
     Ids that share a name count together for the favourite. A null name can win, but loses ties.
+    Names go through the aggregations as their numbers in that order, which spares a sort of all
+    the groups.
     """
     categories = ("aisle", "department")
+    names = products.select(F.explode(F.array(*[f"{c}_name" for c in categories])).alias("name"))
+    names = materialize(number_rows(names.dropna().distinct(), ["name"], "name_no"))
+    for category in categories:
+        numbered = names.toDF(f"{category}_name", f"{category}_no")
+        products = products.join(numbered, f"{category}_name", "left")
+    places = products.select("product_id", "aisle_id", "aisle_no", "department_id", "department_no")
     placements = [
         F.struct(
             F.lit(number).alias("category"),
             F.col(f"{category}_id").alias("id"),
-            F.col(f"{category}_name").alias("name"),
+            F.col(f"{category}_no").alias("name_no"),
         )
         for number, category in enumerate(categories)
     ]
     totals = [F.sum(name).alias(name) for name in ("lines", "products")]
-    # One shuffle, made before the names widen the rows, serves all three aggregations.
+    # One shuffle, made before the catalogue widens the rows, serves all three aggregations.
     by_customer = purchases.select(*PAIR, "lines").repartition("user_id")
-    names = (
-        lookup(by_customer, products, "product_id", how="left")
+    per_name = (
+        lookup(by_customer, broadcast_if_few(materialize(places)), "product_id", how="left")
         .select("user_id", "lines", F.lit(1).alias("products"), F.inline(F.array(*placements)))
-        .groupBy("user_id", "category", "id", "name")
+        .groupBy("user_id", "category", "id", "name_no")
         .agg(*totals)
-        .groupBy("user_id", "category", "name")
+        .groupBy("user_id", "category", "name_no")
         .agg(*totals, F.count("id").alias("ids"))
     )
 
     is_aisle = F.col("category") == categories.index("aisle")
-    most_lines = F.struct(-F.col("lines"), F.isnull("name"), "name")
-    return names.groupBy("user_id").agg(
+    most_lines = F.coalesce("name_no", F.lit(_NAME_NUMBERS - 1)) - F.col("lines") * _NAME_NUMBERS
+    variety = per_name.groupBy("user_id").agg(
         F.sum(F.when(is_aisle, F.col("products"))).alias("unique_products_ordered"),
         F.sum(F.when(is_aisle, F.col("ids"))).alias("unique_aisles_shopped"),
         F.sum(F.when(~is_aisle, F.col("ids"))).alias("unique_departments_shopped"),
-        F.min_by("name", F.when(is_aisle, most_lines)).alias("favorite_aisle"),
-        F.min_by("name", F.when(~is_aisle, most_lines)).alias("favorite_department"),
+        F.pmod(F.min(F.when(is_aisle, most_lines)), _NAME_NUMBERS).alias("aisle_no"),
+        F.pmod(F.min(F.when(~is_aisle, most_lines)), _NAME_NUMBERS).alias("department_no"),
     )
+    for category in categories:
+        favorites = names.toDF(f"favorite_{category}", f"{category}_no")
+        variety = lookup(variety, favorites, f"{category}_no", how="left").drop(f"{category}_no")
+    return variety
 
 
 def customer_features(rfm: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def store_features(warehouse: Warehouse, names: Collection[str]) -> tuple[DataFr
     spark, made_from = warehouse.spark, warehouse.versions(SILVER, SILVER_TABLES)
     orders = warehouse.read(SILVER, "orders_cleaned")
     lines = warehouse.read(SILVER, "order_products_enriched")
-    products = broadcast_if_few(warehouse.read(SILVER, "products_enriched"))
+    catalogue = warehouse.read(SILVER, "products_enriched")
+    products = broadcast_if_few(catalogue)
     # Only the product features need to know which products an order holds.
     contents = [distinct_items()] if "product_features" in names else []
     purchases, baskets = materialize_all(
@@ -58,7 +59,7 @@ def store_features(warehouse: Warehouse, names: Collection[str]) -> tuple[DataFr
     def rows_and_keys(name: str) -> tuple[DataFrame, DataFrame]:
         if name == "user_features":
             rfm = features.customer_rfm(orders, baskets)
-            return (materialize(features.customer_features(rfm, purchases, products)),) * 2
+            return (materialize(features.customer_features(rfm, purchases, catalogue)),) * 2
         if name == "product_features":
             totals = features.product_totals(purchases, baskets)
             return (materialize(features.product_features(totals, products)),) * 2

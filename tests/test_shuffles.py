@@ -2,8 +2,9 @@
 
 import re
 
+from larder.catalog import jobs
 from larder.operators import features
-from tests.helpers import frame, plan_of, rows_of
+from tests.helpers import frame, plan_of, rows_of, shuffled_columns
 
 
 def test_favourite_names_are_found_without_grouping_or_sorting_by_text(spark):
@@ -22,3 +23,9 @@ def test_favourite_names_are_found_without_grouping_or_sorting_by_text(spark):
         (9, 2, 1, 1, None, None),
     ]
     assert not re.search(r"SortAggregate|Aggregate\(.*name#", plan_of(variety))
+
+
+def test_the_training_set_shuffles_no_customer_inputs_once_per_product(spark, awkward_dir):
+    shuffles = shuffled_columns(jobs()["reorder_training_set"](spark, awkward_dir))
+    assert sum("label" in names for names in shuffles) == 1
+    assert not any({"product_id", "avg_basket_size"} <= names for names in shuffles)

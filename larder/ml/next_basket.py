@@ -33,15 +33,20 @@ def point_in_time_examples(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """
     orders = mark_last_orders(orders)
     earlier = ~F.col("is_last")
+    details = ["user_id", "order_number", "is_last"]
+    # Grouping on the join's own key merges an order's repeated lines without another shuffle.
+    purchases = (
+        attach_orders(lines, orders, details)
+        .groupBy(F.bitwise_not("order_id"), "product_id", *details)
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("reordered") == 1).alias("reorders"))
+    )
     pairs = materialize(
-        attach_orders(lines, orders, ["user_id", "order_number", "is_last"])
-        .groupBy("user_id", "product_id")
-        .agg(
-            F.max(F.col("is_last").cast("double")).alias("label"),
-            F.count_distinct(F.when(earlier, F.col("order_id"))).alias("pair_orders"),
+        purchases.groupBy("user_id", "product_id").agg(
+            F.max("is_last").cast("double").alias("label"),
+            F.count_if(earlier).alias("pair_orders"),
             F.max(F.when(earlier, F.col("order_number"))).alias("last_bought"),
-            F.count_if(earlier).alias("lines"),
-            F.count_if(earlier & (F.col("reordered") == 1)).alias("reorders"),
+            F.sum(F.when(earlier, F.col("lines")).otherwise(0)).alias("lines"),
+            F.sum(F.when(earlier, F.col("reorders")).otherwise(0)).alias("reorders"),
         )
     )
     reorder_share = F.try_divide(F.sum("reorders"), F.sum("lines"))

@@ -4,7 +4,7 @@ import re
 
 from larder.catalog import jobs
 from larder.operators import features
-from tests.helpers import frame, plan_of, rows_of, shuffled_columns
+from tests.helpers import frame, note_writes, plan_of, rows_of, shuffled_columns
 
 
 def test_favourite_names_are_found_without_grouping_or_sorting_by_text(spark):
@@ -29,3 +29,9 @@ def test_the_training_set_shuffles_no_customer_inputs_once_per_product(spark, aw
     shuffles = shuffled_columns(jobs()["reorder_training_set"](spark, awkward_dir))
     assert sum("label" in names for names in shuffles) == 1
     assert not any({"product_id", "avg_basket_size"} <= names for names in shuffles)
+
+
+def test_next_basket_examples_take_two_shuffles_of_the_lines(spark, awkward_dir, monkeypatch):
+    written = note_writes(monkeypatch)
+    jobs()["point_in_time_training_set"](spark, awkward_dir)
+    assert sum(names > {"product_id"} for names in shuffled_columns(written[0])) == 2

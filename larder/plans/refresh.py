@@ -16,6 +16,7 @@ from larder.plans.features.gold import FEATURE_TABLES, build_gold
 from larder.plans.ingest.bronze import load_bronze
 from larder.plans.models.reorder_training import train_models
 from larder.plans.overview import table_sizes
+from larder.sizing import sized_for
 from larder.sources import files
 from larder.sources.inputs import history_fingerprint, read_input
 from larder.sources.journal import Journal
@@ -25,6 +26,8 @@ from larder.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 log = logging.getLogger(__name__)
 
+# An order line takes about this many times the room in CSV that it takes in Parquet.
+CSV_BYTES_PER_STORED_BYTE = 5
 LISTED_TABLES = {
     BRONZE: [*BRONZE_TABLES],
     SILVER: [*SILVER_TABLES],
@@ -49,7 +52,8 @@ def refresh(
     others it starts from the beginning.
     """
     check_landing(spark, landing)
-    warehouse = Warehouse(spark, output)
+    stored_bytes = files.total_bytes(spark, landing) // CSV_BYTES_PER_STORED_BYTE
+    warehouse = Warehouse(sized_for(spark, stored_bytes), output)
     progress = Journal(spark, f"{output}/refresh_progress")
     inputs = {"files": files.fingerprint(spark, landing), "fractions": [fraction, model_fraction]}
     state = progress.latest()

@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.csv_fields import is_blank, parse_field, split_fields
+from larder.operators.joins import broadcast_if_few
 from larder.sources import files, schemas
-from larder.workspace import materialize, new_folder
+from larder.workspace import materialize, new_folder, small_frame
 
 BYTES_PER_MB = 1024 * 1024
 RENAME_THREADS = 16
+MAX_WRITING_TASKS = 1024
 
 
 class LandingFolderError(OSError):
@@ -40,20 +42,28 @@ class StagedFile(NamedTuple):
 def stage_files(text_lines: DataFrame, landing: str) -> list[StagedFile]:
     """Write rows of (source_file, line_no, line) out as files, ready to be moved to `landing`.
 
-    A file has one writer, so each is written by one task, which sorts it on disk if need be.
+    A file has one writer, so each is written by one task, which sorts it on disk if need be. The
+    files are dealt out by falling length, so that no task gets two of the longest.
     """
-    staging = files.staging_path(text_lines.sparkSession, landing)
-    keyed = text_lines.withColumn("file", F.xxhash64("source_file"))
+    spark = text_lines.sparkSession
+    staging = files.staging_path(spark, landing)
+    lengths = dict(text_lines.groupBy("source_file").count().collect())
+    names = sorted(lengths, key=lambda name: (-lengths[name], name))
+    numbers = [{"source_file": name, "file": number} for number, name in enumerate(names)]
+    numbered = small_frame(spark, numbers, "source_file string, file int")
     (
-        keyed.repartition("file")
+        text_lines.join(broadcast_if_few(numbered), "source_file")
+        .select("file", "line_no", "line")
+        .repartitionById(max(1, min(len(names), MAX_WRITING_TASKS)), "file")
         .sortWithinPartitions("file", "line_no")
         .select("file", "line")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file")
         .text(staging, compression="none", lineSep="\n")
     )
-    names = keyed.select("source_file", "file").distinct().collect()
-    return sorted(StagedFile(_landed_name(name), f"{staging}/file={file}") for name, file in names)
+    return sorted(
+        StagedFile(_landed_name(name), f"{staging}/file={file}") for file, name in enumerate(names)
+    )
 
 
 def deliver_files(spark: SparkSession, staged: Iterable[StagedFile], landing: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import jobs, line_dedup
 from larder.llm.corpus import read_table
-from larder.llm.edit_distance import banded_distance
+from larder.llm.edit_distance import banded_distance, within_edits
 from larder.llm.line_dedup import Similarity, drop_repeated_lines
 from larder.operators import joins
 from tests.helpers import frame, plan_of, rows_of
@@ -106,6 +106,66 @@ def test_passes_share_the_keys_and_find_segments_that_moved_farthest(spark, monk
     assert [number for segments in passes for number in segments] == list(range(passes[-1].stop))
 
 
+def test_shortcuts_by_words_agree_with_the_distance(spark):
+    draw = random.Random(2)
+    texts = [prose(seed, draw.randint(1, 14)) for seed in range(600)]
+    pairs = [(t, edited(t, draw.randint(0, 6), draw, "x  "), draw.randint(2, 5)) for t in texts]
+    pairs += [("aaa bbb ccc ddd", "a a b b ccc ddd", 2), ("a a b b c c ddd", "aaa bbb ccc ddd", 2)]
+    within = within_edits(F.col("a"), F.col("b"), F.col("budget"), 2)
+    rows = frame(spark, pairs, "a string, b string, budget int").select("*", within).collect()
+    for a, b, budget, found in rows:
+        assert found == (edit_distances(a, b)[-1] <= budget), (a, b)
+
+
+def test_counting_pieces_rules_out_no_pair_at_its_exact_distance(spark):
+    draw, pairs = random.Random(4), []
+    for seed in range(120):
+        text, moved = prose(seed, draw.randint(20, 40)), "\U0001f600" * draw.randint(1, 25)
+        copies = [moved + text[: -len(moved)], f"{moved}{text[:-1]}#", f"#{text[1:]}{moved}"]
+        copy = edited(draw.choice([text, *copies]), draw.choice([0, 5, 30]), draw)
+        distance = edit_distances(text, copy)[-1]
+        for budget in {max(2, distance - 1), max(2, distance)}:
+            pairs += [(a, b, budget, distance <= budget) for a, b in [(text, copy), (copy, text)]]
+    within = within_edits(F.col("a"), F.col("b"), F.col("budget"), 2)
+    judged = frame(spark, pairs, "a string, b string, budget int, similar boolean")
+    assert rows_of(judged.where(~within.eqNullSafe(F.col("similar")))) == []
+
+
+def test_lines_of_words_are_searched_only_where_words_begin(spark, monkeypatch):
+    search, cut = line_dedup._possible_pairs, []
+    monkeypatch.setattr(
+        line_dedup, "_possible_pairs", lambda *given: cut.append(given[0].count()) or search(*given)
+    )
+    texts = [prose(seed, 150, ("ka", "é", "mo", "\U0001f600", "su")) for seed in range(20)]
+    copies = [f"#{text[1:-1]}#" for text in texts]
+    found = drop_repeated_lines(corpus(spark, texts + copies)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == texts + [""] * len(copies)
+    assert sum(cut) == 0
+
+
+@pytest.mark.parametrize("share", [1, 0.25])
+def test_no_copy_is_lost_between_the_two_kinds_of_segment(spark, monkeypatch, share):
+    monkeypatch.setattr(line_dedup, "MIN_CHARS_PER_WORD_PASS", 1)
+    monkeypatch.setattr(line_dedup, "WORD_PASS_SHARE", share)
+    # Random lines, made up for the test, and copies that differ at both ends and evenly between.
+    draw, groups = random.Random(3), []
+    for _ in range(300):
+        length, spaces = draw.randint(24, 200), " " * draw.randint(1, 5)
+        line = draw.choices(f"abcdefghijé\U0001f600\r{spaces}", k=length)
+        copies = [["<", *line, ">"]]
+        for end in "#!":
+            copy, edits = [end, *line, end], length // 20 + draw.randint(-3, -1)
+            for number in range(edits, 0, -1):
+                place = number * length // (edits + 1)
+                cut, added = draw.choice([(0, " "), (0, "#"), (1, "#"), (1, "")])
+                copy[place : place + cut] = added
+            copies.append(copy)
+        copies.append([*copies[1][:-1], "?"])
+        groups.append("\n".join(map("".join, draw.sample(copies, 3))))
+    found = drop_repeated_lines(corpus(spark, groups)).orderBy("doc_id").collect()
+    assert [[row.text] for row in found] == [without_repeats([g], Similarity()) for g in groups]
+
+
 def test_job_leaves_no_line_twice_and_needs_no_python(spark, data_dir):
     result = jobs.deduplicated_lines(spark, data_dir)
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Pandas", "Cartesian"))
